@@ -1,0 +1,53 @@
+"""Helpers for writing expressions as SQL text.
+
+Bills are wide, and most operators build one expression per column. As text, each costs a single
+call into the JVM, where the same expression built from Column objects costs dozens.
+"""
+
+from __future__ import annotations
+
+import math
+import re
+from collections.abc import Iterable, Mapping
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def named(**expressions: str) -> list[Column]:
+    """One column per keyword, for ``select`` and ``agg``."""
+    return [F.expr(f"{expression} AS `{name}`") for name, expression in expressions.items()]
+
+
+def number(value: float | None) -> str:
+    """A DOUBLE literal that reads back as exactly ``value``."""
+    if value is None:
+        return "double(NULL)"
+    return f"({float(value)!r}D)" if math.isfinite(value) else f"double('{value}')"
+
+
+def text(value: str) -> str:
+    """A string literal that is safe from quoting tricks and from variable substitution."""
+    return "'" + re.sub(r"['\\${}]", lambda match: f"\\u{ord(match.group()):04x}", value) + "'"
+
+
+def identifier(name: str) -> str:
+    """A quoted column, table or database name."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def array(items: Iterable[str]) -> str:
+    """An array of the given expressions."""
+    return f"array({', '.join(items)})"
+
+
+def stack(expressions: Mapping[str, str], name: str, value: str) -> str:
+    """A generator with one row per entry: its key in column ``name``, its expression in ``value``."""
+    entries = ", ".join(f"{text(key)}, {expression}" for key, expression in expressions.items())
+    return f"stack({len(expressions)}, {entries}) AS ({name}, {value})"
+
+
+def names_where(conditions: Mapping[str, str]) -> str:
+    """An array of the keys whose condition is true, in the order given."""
+    parts = (f"if({condition}, array({text(name)}), array())" for name, condition in conditions.items())
+    return f"concat({', '.join(parts)})"
