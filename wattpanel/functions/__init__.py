@@ -1 +1 @@
-"""SQL fragments that the operators share: scalar expressions, aggregates and literals."""
+"""Column expressions that the operators share. All are built-in Spark functions."""

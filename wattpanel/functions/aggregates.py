@@ -2,54 +2,67 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 # Approximate quantiles are off by at most one part in this many of the rows.
-SKETCH_ACCURACY = 10_000
+SKETCH_ACCURACY = 5_000
 
 
-def varies(value: str) -> str:
+def varies(value: Column | str) -> Column:
     """Whether a column has two different values. A computed variance may miss zero by a hair."""
-    return f"(min({value}) < max({value}))"
+    return F.min(value) < F.max(value)
 
 
-def pearson(x: str, y: str) -> str:
+def pearson(x: str, y: str) -> Column:
     """Correlation over the rows where both are known.
 
     The built-in ``corr`` fails in ANSI mode if one side is constant.
     """
-    paired_x, paired_y = f"if({y} IS NULL, NULL, {x})", f"if({x} IS NULL, NULL, {y})"
-    ratio = f"try_divide(covar_pop({x}, {y}), stddev_pop({paired_x}) * stddev_pop({paired_y}))"
-    return f"if({varies(paired_x)} AND {varies(paired_y)}, {ratio}, NULL)"
+    paired_x, paired_y = F.when(F.isnotnull(y), F.col(x)), F.when(F.isnotnull(x), F.col(y))
+    ratio = F.try_divide(F.covar_pop(x, y), F.stddev_pop(paired_x) * F.stddev_pop(paired_y))
+    return F.when(varies(paired_x) & varies(paired_y), ratio)
 
 
-def approx_median(value: str) -> str:
+def approx_median(value: str) -> Column:
     """One of the values, near the middle, from a mergeable sketch of bounded size."""
-    return f"percentile_approx({value}, 0.5, {SKETCH_ACCURACY})"
+    return F.percentile_approx(value, 0.5, SKETCH_ACCURACY)
+
+
+def mean_error(actual: str, predicted: str) -> Column:
+    """The bias: positive if the predictions are too low."""
+    return F.avg(_error(actual, predicted))
 
 
-def mean_absolute_error(actual: str, predicted: str) -> str:
+def mean_absolute_error(actual: str, predicted: str) -> Column:
     """Mean distance between two columns."""
-    return f"avg(abs({actual} - {predicted}))"
+    return F.avg(F.abs(_error(actual, predicted)))
 
 
-def mean_squared_error(actual: str, predicted: str) -> str:
+def mean_squared_error(actual: str, predicted: str) -> Column:
     """Mean squared distance between two columns."""
-    return f"avg(({actual} - {predicted}) * ({actual} - {predicted}))"
+    error = _error(actual, predicted)
+    return F.avg(error * error)
 
 
-def root_mean_squared_error(actual: str, predicted: str) -> str:
+def root_mean_squared_error(actual: str, predicted: str) -> Column:
     """Root of the mean squared error, in the unit of the columns."""
-    return f"sqrt({mean_squared_error(actual, predicted)})"
+    return F.sqrt(mean_squared_error(actual, predicted))
 
 
-def r_squared(actual: str, predicted: str) -> str:
+def r_squared(actual: str, predicted: str) -> Column:
     """Share of the variance of ``actual`` that the prediction accounts for."""
     return _share_explained(actual, mean_squared_error(actual, predicted))
 
 
-def explained_variance(actual: str, predicted: str) -> str:
+def explained_variance(actual: str, predicted: str) -> Column:
     """Like ``r_squared``, but blind to a constant bias."""
-    return _share_explained(actual, f"var_pop({actual} - {predicted})")
+    return _share_explained(actual, F.var_pop(_error(actual, predicted)))
+
+
+def _error(actual: str, predicted: str) -> Column:
+    return F.col(actual) - F.col(predicted)
 
 
-def _share_explained(actual: str, unexplained: str) -> str:
-    return f"if({varies(actual)}, 1 - try_divide({unexplained}, var_pop({actual})), NULL)"
+def _share_explained(actual: str, unexplained: Column) -> Column:
+    return F.when(varies(actual), 1 - F.try_divide(unexplained, F.var_pop(actual)))

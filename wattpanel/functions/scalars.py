@@ -2,61 +2,70 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterable, Sequence
 
-from wattpanel.functions.sql import number
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-_IS_DATED = "year >= 1000 AND year <= 9999 AND month >= 1 AND month <= 12"
+from wattpanel.functions.columns import any_of, as_column, total
 
-# First day of the billed month, and that month as 'YYYY-MM'. Impossible dates never raise an error.
-PERIOD_DATE = f"if({_IS_DATED}, make_date(int(year), int(month), 1), NULL)"
-PERIOD_LABEL = f"if({_IS_DATED}, concat(string(year), '-', lpad(string(month), 2, '0')), 'undated')"
+_IS_DATED = "year BETWEEN 1000 AND 9999 AND month BETWEEN 1 AND 12"
 
 
-def is_finite(value: str) -> str:
-    """False for NaN, which Spark orders above infinity, and for both infinities."""
-    return f"(abs({value}) < double('inf'))"
+def period_date() -> Column:
+    """The first day of the billed month; null, not an error, where ``year`` and ``month`` make no date."""
+    return F.when(F.expr(_IS_DATED), F.expr("make_date(int(year), int(month), 1)"))
 
 
-def finite_or_null(value: str) -> str:
+def period_label() -> Column:
+    """The billed month as 'YYYY-MM', or 'undated'."""
+    return F.when(F.expr(_IS_DATED), F.expr("concat(year, '-', lpad(month, 2, '0'))")).otherwise("undated")
+
+
+def is_finite(value: Column | str) -> Column:
+    """False for both infinities and for NaN, which Spark orders above infinity."""
+    return F.abs(value) < math.inf
+
+
+def finite_or_null(value: Column | str) -> Column:
     """The value, with NaN and infinities turned into null."""
-    return f"if({is_finite(value)}, {value}, NULL)"
+    return F.when(is_finite(value), as_column(value))
 
 
-def count_true(flags: Sequence[str]) -> str:
+def count_true(flags: Sequence[str]) -> Column:
     """How many of the flags are true; null counts as false."""
-    return "(" + " + ".join(f"if({flag}, 1, 0)" for flag in flags) + ")"
+    return total(F.col(flag).eqNullSafe(True).cast("int") for flag in flags)
 
 
-def bit_mask(conditions: Sequence[str]) -> str:
+def bit_mask(conditions: Iterable[Column]) -> Column:
     """An integer whose bit ``i`` is set where condition ``i`` is true."""
-    return "(" + " + ".join(["0", *(f"if({test}, {1 << bit}, 0)" for bit, test in enumerate(conditions))]) + ")"
+    return total(F.when(condition, 1 << bit).otherwise(0) for bit, condition in enumerate(conditions))
 
 
-def decode_dummies(flags: Sequence[str], prefix: str) -> str:
-    """The level behind a set of dummies: the true flag's suffix, '1', 'conflict' or 'unknown'."""
-    levels = " ".join(f"WHEN {flag} THEN '{flag.removeprefix(prefix)}'" for flag in flags)
-    return (
-        f"CASE WHEN {count_true(flags)} > 1 THEN 'conflict' {levels} "
-        f"WHEN NOT ({' OR '.join(flags)}) THEN '1' ELSE 'unknown' END"
-    )
+def decode_dummies(flags: Sequence[str], prefix: str) -> Column:
+    """The level behind a set of dummies: the true flag's suffix, '1' if all are false, 'conflict' or 'unknown'."""
+    level = F.when(count_true(flags) > 1, "conflict")
+    for flag in flags:
+        level = level.when(F.col(flag), flag.removeprefix(prefix))
+    return level.when(~any_of(map(F.col, flags)), "1").otherwise("unknown")
 
 
-def utc_date(timestamp: str) -> str:
+def utc_date(timestamp: Column | str) -> Column:
     """The date of an instant in UTC, whatever the session's time zone."""
-    return f"date_from_unix_date(int(floor(unix_seconds({timestamp}) / 86400)))"
+    return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / 86_400).cast("int"))
 
 
-def bin_number(value: str, low: float, high: float, bins: int) -> str:
+def bin_number(value: Column | str, low: float, high: float, bins: int) -> Column:
     """The equal-width bin, from 1, of a value in ``[low, high]``. The last bin includes ``high``."""
     if low == high:
-        return "1"
-    return f"int(least({bins}, floor(({value} - {number(low)}) / {number(high - low)} * {bins}) + 1))"
+        return F.lit(1)
+    return F.least(F.lit(bins), F.floor((as_column(value) - low) / (high - low) * bins) + 1).cast("int")
 
 
-def uniform_draw(columns: Sequence[str], seed: int) -> str:
+def uniform_draw(columns: Sequence[str], seed: int) -> Column:
     """A number in ``[0, 1)`` that looks random but depends only on the seed and the row's values.
 
     Unlike ``rand`` it is the same after a task retry, a repartition or a change of row order.
     """
-    return f"(shiftrightunsigned(xxhash64({seed}L, {', '.join(columns)}), 11) / {number(2.0**53)})"
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed).cast("bigint"), *columns), 11) / 2.0**53

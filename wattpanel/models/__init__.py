@@ -1 +1,6 @@
-"""Regression models of usage, fitted from sums that Spark aggregates."""
+"""Regression models of usage, fitted from sums that Spark aggregates.
+
+``pyspark.ml`` solves least squares directly only up to 4,096 features, and one indicator per location
+soon exceeds that. Beyond it, its optimiser needs hundreds of passes over the bills. Here the bills are
+reduced once to the sums that determine the optimum, and any number of models is fitted from those.
+"""

@@ -8,12 +8,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattpanel.functions.sql import array, named, stack, text
+from wattpanel.functions.columns import named
 from wattpanel.schema import INCOME_FLAGS
+from wattpanel.sources.inputs import read_input
+from wattpanel.sources.scratch import Measured, measure
 
 
 @dataclass(frozen=True)
@@ -28,22 +31,27 @@ class Policies:
     column_tags: DataFrame
     tag_grants: DataFrame
 
+    @classmethod
+    def read(cls, spark: SparkSession, folder: str) -> Policies:
+        """The policies from a folder that holds the three tables as Parquet."""
+        return cls(*(read_input(spark, folder, name) for name in ("row_policies", "column_tags", "tag_grants")))
+
     def grantees(self) -> DataFrame:
         """Every principal that a row policy names."""
-        return self.row_policies.selectExpr("explode(grantees) AS grantee").dropna().distinct()
+        return self.row_policies.select(F.explode("grantees").alias("grantee")).dropna().distinct()
 
-    def scopes(self) -> DataFrame:
+    @cached_property
+    def scopes(self) -> Measured:
         """Each permitted (grantee, zipcode) once, so that overlapping policies cannot multiply rows."""
-        listed = self.row_policies.selectExpr("explode(grantees) AS grantee", "zipcodes")
-        return listed.selectExpr("grantee", "explode(zipcodes) AS zipcode").dropna().distinct()
+        listed = self.row_policies.select(F.explode("grantees").alias("grantee"), "zipcodes")
+        return measure(listed.select("grantee", F.explode("zipcodes").alias("zipcode")).dropna().distinct())
 
     def column_rights(self, grantees: DataFrame, columns: Sequence[str]) -> DataFrame:
         """For each grantee and column, the column's ``policy_tag`` and whether it is ``readable``."""
-        tags = self.column_tags.selectExpr("tagged_column AS column_name", "policy_tag")
         held = self.tag_grants.selectExpr("grantee", "policy_tag", "true AS held").distinct()
         return (
-            grantees.selectExpr("grantee", f"explode({array(map(text, columns))}) AS column_name")
-            .join(tags, "column_name", "left")
+            grantees.select("grantee", F.explode(F.lit(list(columns))).alias("column_name"))
+            .join(self.column_tags.withColumnRenamed("tagged_column", "column_name"), "column_name", "left")
             .join(held, ["grantee", "policy_tag"], "left")
             .selectExpr("grantee", "column_name", "policy_tag", "policy_tag IS NULL OR held IS NOT NULL AS readable")
         )
@@ -51,19 +59,20 @@ class Policies:
     def hidden_columns(self, reader: str, columns: Sequence[str]) -> set[str]:
         """Those of ``columns`` that the reader must not see."""
         held = self.tag_grants.where(F.col("grantee") == reader)
-        tagged = self.column_tags.where(f"array_contains({array(map(text, columns))}, tagged_column)")
+        tagged = self.column_tags.where(F.col("tagged_column").isin(*columns))
         return {row.tagged_column for row in tagged.join(held, "policy_tag", "left_anti").collect()}
 
 
 def visible_rows(curated: DataFrame, policies: Policies) -> DataFrame:
     """One copy of each row per ``grantee`` that may see it, with that grantee's hidden columns null."""
-    hidden = (
-        policies.column_rights(policies.grantees(), curated.columns)
-        .groupBy("grantee")
-        .agg(*named(hidden="collect_set(if(readable, NULL, column_name))"))
+    rights = policies.column_rights(policies.grantees(), curated.columns)
+    may_read = {name: f"may_read_{name}" for name in curated.columns}
+    by_grantee = rights.groupBy("grantee").pivot("column_name", curated.columns).agg(F.bool_and("readable"))
+    return (
+        curated.join(policies.scopes.join_side(), "zipcode")
+        .join(measure(by_grantee.withColumnsRenamed(may_read)).join_side(), "grantee")
+        .select("grantee", *(F.when(F.col(right), F.col(name)).alias(name) for name, right in may_read.items()))
     )
-    masked = (f"if(array_contains(hidden, '{name}'), NULL, {name}) AS {name}" for name in curated.columns)
-    return curated.join(policies.scopes().join(hidden, "grantee"), "zipcode").selectExpr("grantee", *masked)
 
 
 def scope_totals(curated: DataFrame, policies: Policies) -> DataFrame:
@@ -71,7 +80,7 @@ def scope_totals(curated: DataFrame, policies: Policies) -> DataFrame:
     zipcodes = curated.groupBy("zipcode").agg(
         *named(bills="count(*)", fills="count_if(was_imputed)", readings="count(lusage)", total="sum(lusage)")
     )
-    seen = policies.grantees().join(policies.scopes().join(zipcodes, "zipcode"), "grantee", "left")
+    seen = policies.grantees().join(zipcodes.join(policies.scopes.join_side(), "zipcode"), "grantee", "left")
     return seen.groupBy("grantee").agg(
         *named(
             n="coalesce(sum(bills), 0)",
@@ -84,29 +93,24 @@ def scope_totals(curated: DataFrame, policies: Policies) -> DataFrame:
 
 def exposure_audit(curated: DataFrame, policies: Policies, columns: Sequence[str] = INCOME_FLAGS) -> DataFrame:
     """For each principal and sensitive column, how many households' values it can actually read."""
-    scopes = policies.scopes()
     homes = (
-        curated.join(scopes, "zipcode", "left_semi")
+        policies.scopes.prefilter(curated, ["zipcode"])
         .groupBy("zipcode", "hh_id")
-        .agg(*named(bills="count(*)", **{name: f"count({name})" for name in columns}))
+        .agg(*named(bills="count(*)", **{name: F.count(name) for name in columns}))
     )
     households = (
-        homes.join(scopes, "zipcode")
+        homes.join(policies.scopes.join_side(), "zipcode")
         .groupBy("grantee", "hh_id")
-        .agg(*named(**{name: f"sum({name})" for name in ("bills", *columns)}))
+        .agg(*(F.sum(name).alias(name) for name in ("bills", *columns)))
     )
     seen = (
         households.groupBy("grantee")
-        .agg(*named(bills="sum(bills)", **{name: f"count_if({name} > 0)" for name in columns}))
-        .selectExpr("grantee", "bills", stack({name: name for name in columns}, "column_name", "households"))
+        .agg(*named(bills="sum(bills)", **{name: F.count_if(F.col(name) > 0) for name in columns}))
+        .unpivot(["grantee", "bills"], list(columns), "column_name", "households")
     )
     principals = policies.grantees().union(policies.tag_grants.select("grantee").dropna()).distinct()
-    return (
-        policies.column_rights(principals, columns)
-        .join(seen, ["grantee", "column_name"], "left")
-        .selectExpr(
-            "* EXCEPT (bills, households)",
-            "coalesce(bills, 0) AS n_visible",
-            "if(readable, coalesce(households, 0), 0) AS n_households_exposed",
-        )
+    rights = policies.column_rights(principals, columns)
+    return rights.join(seen, ["grantee", "column_name"], "left").select(
+        *rights.columns,
+        *named(n_visible="coalesce(bills, 0)", n_households_exposed="if(readable, coalesce(households, 0), 0)"),
     )

@@ -1,131 +1,140 @@
 """The baseline imputer: a missing reading takes the median of the closest group that has readings.
 
 The groups, closest first, are level 1, the bill's (year, month, mozip); level 2, its (zipcode, month)
-over all years; and level 3, all bills.
+over all years; and level 3, all bills. A bill with a null key skips the levels that use the key.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattpanel.functions.aggregates import approx_median
-from wattpanel.functions.sql import named, names_where, stack, text
-from wattpanel.operators.quantiles import medians
-from wattpanel.schema import USAGE
-from wattpanel.sources.scratch import materialize, materialize_measured
+from wattpanel.functions.columns import any_of, named, names_where
+from wattpanel.operators.quantiles import medians, stacked
+from wattpanel.operators.staging import with_reading, without_reading
+from wattpanel.schema import LOCATION, USAGE
+from wattpanel.sources.scratch import measure
 
 STRATEGY = "median_by_mozip_zipcode_month"
-LOCATION = ("year", "month", "mozip")
-GROUP = ("level", "year", "month", "place")
-BROADCAST_BYTES = 128 * 1024 * 1024
+SEASON = ("zipcode", "month")
 
-# The values of GROUP for a bill at each level.
-_LEVELS = {
-    1: "1, year, month, mozip",
-    2: "2, bigint(NULL), month, zipcode",
-    3: "3, bigint(NULL), bigint(NULL), string(NULL)",
-}
+# One key for the groups of all levels. The parts that a level does not use are null.
+GROUP = ("level", "year", "month", "place")
 
 
 def in_groups(rows: DataFrame, *columns: str, levels: Sequence[int] = (1, 2, 3)) -> DataFrame:
     """One copy of ``columns`` per row and level, keyed by ``GROUP``, so that one scan serves all levels."""
-    groups = ", ".join(_LEVELS[level] for level in levels)
-    return rows.selectExpr(f"stack({len(levels)}, {groups}) AS ({', '.join(GROUP)})", *columns)
+    key = named(
+        year="if(level = 1, year, NULL)",
+        month="if(level < 3, month, NULL)",
+        place="CASE level WHEN 1 THEN mozip WHEN 2 THEN zipcode END",
+    )
+    return rows.withColumn("level", F.explode(F.lit(list(levels)))).select("level", *key, *columns)
 
 
 class GroupLookup:
-    """One ``entry`` per group of the hierarchy, computed once and ready to be joined to bills."""
-
-    def __init__(self, groups: DataFrame, entry: str) -> None:
-        self.groups, size = materialize_measured(
-            groups.selectExpr(*GROUP, f"{entry} AS entry"), bytes="sum(128 + coalesce(octet_length(place), 0))"
-        )
-        self.is_small = (size["bytes"] or 0) <= BROADCAST_BYTES
-
-    def attach(self, rows: DataFrame, **fields: str) -> DataFrame:
-        """Add one column per keyword: that field of the entry, from the closest level where it is known."""
-        joined = (
-            rows.join(self._level(1, "year", "month", "place AS mozip"), list(LOCATION), "left")
-            .join(self._level(2, "place AS zipcode", "month"), ["zipcode", "month"], "left")
-            .withColumn("level3", self.groups.where("level = 3").select("entry").scalar())
-        )
-        closest = (f"coalesce(level1.{field}, level2.{field}, level3.{field}) AS {name}" for name, field in fields.items())
-        return joined.selectExpr(*rows.columns, *closest)
-
-    def attach_where(self, rows: DataFrame, condition: str, **fields: str) -> DataFrame:
-        """Like ``attach``, for when only the rows that meet ``condition`` need the new columns.
+    """Statistics of the groups of all levels, computed once and ready to be joined to bills."""
+
+    def __init__(self, groups: DataFrame) -> None:
+        fields = [field for field in groups.schema if field.name not in GROUP[1:]]
+        is_overall = F.expr("level = 3")
+        self._groups = measure(groups, **{field.name: F.max(F.when(is_overall, F.col(field.name))) for field in fields})
+        self.overall = {field.name: F.lit(self._groups.metrics[field.name]).cast(field.dataType) for field in fields}
+
+    def attach(self, rows: DataFrame, **statistics: str) -> DataFrame:
+        """Add one column per keyword: that statistic, from the closest level where it is known."""
+        joined = rows.join(self.by_location(), list(LOCATION), "left").join(self.by_zipcode(), list(SEASON), "left")
+        closest = {
+            name: F.coalesce(f"level1.{statistic}", f"level2.{statistic}", self.overall[statistic])
+            for name, statistic in statistics.items()
+        }
+        return joined.select(*rows.columns, *named(**closest))
+
+    def attach_where(self, rows: DataFrame, is_needed: Column, **statistics: str) -> DataFrame:
+        """Like ``attach``, for when only some rows need the new columns.
 
         If the lookup is too large to broadcast, the other rows bypass the joins and their shuffles.
+        A stream is never split, since that would double its state.
         """
-        if self.is_small:
-            return self.attach(rows, **fields)
-        others = rows.where(f"({condition}) IS NOT TRUE")
-        return self.attach(rows.where(condition), **fields).unionByName(others, allowMissingColumns=True)
+        if self._groups.is_small or rows.isStreaming:
+            return self.attach(rows, **statistics)
+        attached = self.attach(rows.where(is_needed), **statistics)
+        return attached.unionByName(rows.where(~is_needed), allowMissingColumns=True)
+
+    def by_location(self) -> DataFrame:
+        """Level 1 as a join side, with its statistics in the struct ``level1``."""
+        return self._level(1, "year", "month", "place AS mozip")
+
+    def by_zipcode(self) -> DataFrame:
+        """Level 2 as a join side, with its statistics in the struct ``level2``."""
+        return self._level(2, "place AS zipcode", "month")
 
     def _level(self, level: int, *keys: str) -> DataFrame:
-        entries = self.groups.where(f"level = {level}").selectExpr(*keys, f"entry AS level{level}")
-        return F.broadcast(entries) if self.is_small else entries
+        groups = self._groups.join_side().where(F.col("level") == level)
+        return groups.select(*map(F.expr, keys), F.struct(*self.overall).alias(f"level{level}"))
 
 
-def exact_medians(staged: DataFrame) -> GroupLookup:
-    """The exact median of known usage in every group."""
-    known = in_groups(staged.where("lusage IS NOT NULL"), "lusage")
-    return GroupLookup(medians(known, GROUP, "lusage"), "struct(level, n, median)")
+def exact_medians(staged: DataFrame, levels: Sequence[int] = (1, 2, 3)) -> GroupLookup:
+    """The number ``n`` of readings and their exact ``median`` in every group."""
+    return GroupLookup(medians(in_groups(with_reading(staged), "lusage", levels=levels), GROUP, "lusage"))
 
 
 def approximate_medians(staged: DataFrame) -> GroupLookup:
-    """A sketched median of known usage in every group, from a single scan."""
-    known = in_groups(staged.where("lusage IS NOT NULL"), "lusage")
-    groups = known.groupBy(*GROUP).agg(*named(n="count(*)", median=approx_median("lusage")))
-    return GroupLookup(groups, "struct(level, n, median)")
+    """Like ``exact_medians``, but sketched from a single scan."""
+    groups = in_groups(with_reading(staged), "lusage").groupBy(*GROUP)
+    return GroupLookup(groups.agg(*named(n="count(*)", median=approx_median("lusage"))))
 
 
 def apply_fill(rows: DataFrame, fill: str, strategy: str) -> DataFrame:
-    """Put the column ``fill`` where ``lusage`` is missing, and record it in ``was_imputed`` and ``impute_strategy``."""
-    columns = (f"coalesce(lusage, {fill}) AS lusage" if name == "lusage" else name for name in rows.columns)
-    return rows.selectExpr(
-        *columns, "lusage IS NULL AS was_imputed", f"if(lusage IS NULL, {text(strategy)}, NULL) AS impute_strategy"
+    """Put the column ``fill`` where ``lusage`` is missing, and add ``was_imputed`` and ``impute_strategy``."""
+    is_missing = F.isnull("lusage")
+    return rows.withColumns(
+        {
+            "was_imputed": is_missing,
+            "impute_strategy": F.when(is_missing, strategy),
+            "lusage": F.coalesce("lusage", fill),
+        }
     )
 
 
 def fill_usage(staged: DataFrame, lookup: GroupLookup | None = None) -> DataFrame:
     """Fill missing ``lusage`` from ``lookup``, by default the exact medians of the same bills."""
-    estimated = (lookup or exact_medians(staged)).attach_where(staged, "lusage IS NULL", fill="median")
+    estimated = (lookup or exact_medians(staged)).attach_where(staged, F.isnull("lusage"), fill="median")
     return apply_fill(estimated, "fill", STRATEGY).drop("fill")
 
 
 def trace_fills(staged: DataFrame, lookup: GroupLookup | None = None) -> DataFrame:
     """The bills without a reading, with their ``fill``, its ``impute_level`` and its ``n_donors``."""
-    gaps = staged.where("lusage IS NULL")
-    traced = (lookup or exact_medians(staged)).attach(gaps, fill="median", level="level", donors="n")
-    return traced.selectExpr(*gaps.columns, "fill", "coalesce(level, 3) AS impute_level", "coalesce(donors, 0) AS n_donors")
+    lookup = lookup or exact_medians(staged)
+    traced = lookup.attach(without_reading(staged), fill="median", impute_level="level", n_donors="n")
+    return traced.fillna({"impute_level": 3, "n_donors": 0})
 
 
 def fills_by_place(staged: DataFrame, lookup: GroupLookup) -> DataFrame:
     """``trace_fills`` with one row per location and zipcode, whose bills all get the same fill."""
-    return (
-        trace_fills(staged, lookup)
-        .groupBy(*LOCATION, "zipcode")
-        .agg(*named(n_filled="count(*)", impute_level="min(impute_level)", n_donors="min(n_donors)", fill="min(fill)"))
+    places = trace_fills(staged, lookup).groupBy(*LOCATION, "zipcode")
+    return places.agg(
+        *named(n_filled="count(*)", impute_level="min(impute_level)", n_donors="min(n_donors)", fill="min(fill)")
     )
 
 
 def fill_columns(staged: DataFrame, columns: Sequence[str] = USAGE) -> DataFrame:
     """Fill several columns, each from its own medians, and list the filled ones in ``imputed_columns``."""
-    readings = staged.selectExpr(*LOCATION, "zipcode", stack({name: name for name in columns}, "name", "reading"))
-    by_column = medians(in_groups(readings.where("reading IS NOT NULL"), "name", "reading"), [*GROUP, "name"], "reading")
-    by_group = by_column.groupBy(*GROUP).agg(*named(**{name: f"max(if(name = '{name}', median, NULL))" for name in columns}))
-    lookup = GroupLookup(by_group, f"struct({', '.join(columns)})")
-
-    gaps = {name: f"{name} IS NULL" for name in columns}
-    has_gap = " OR ".join(gaps.values())
-    return lookup.attach_where(staged, has_gap, **{f"{name}_fill": name for name in columns}).selectExpr(
-        *(f"coalesce({name}, {name}_fill) AS {name}" if name in columns else name for name in staged.columns),
-        f"{names_where(gaps)} AS imputed_columns",
-        f"{has_gap} AS was_imputed",
+    readings = in_groups(stacked(staged, columns, *LOCATION, "zipcode"), "column_name", "value")
+    by_column = medians(readings, [*GROUP, "column_name"], "value")
+    lookup = GroupLookup(by_column.groupBy(*GROUP).pivot("column_name", list(columns)).max("median"))
+
+    gaps = {name: F.isnull(name) for name in columns}
+    has_gap = any_of(gaps.values())
+    fills = {f"{name}_fill": name for name in columns}
+    return (
+        lookup.attach_where(staged, has_gap, **fills)
+        .withColumns({"imputed_columns": names_where(gaps), "was_imputed": has_gap})
+        .withColumns({name: F.coalesce(name, fill) for fill, name in fills.items()})
+        .drop(*fills)
     )
 
 
@@ -137,19 +146,8 @@ def location_medians(staged: DataFrame) -> DataFrame:
 
 def fallback_medians(staged: DataFrame) -> DataFrame:
     """Levels 2 and 3 as a table: what a bill of each zipcode and month gets if its location has no reading."""
-    groups = materialize(medians(in_groups(staged, "lusage", levels=(2, 3)), GROUP, "lusage"))
-    by_zipcode = groups.where("level = 2").selectExpr("place AS zipcode", "month", "n", "median")
-    return (
-        staged.select("zipcode", "month")
-        .distinct()
-        .join(by_zipcode, ["zipcode", "month"], "left")
-        .withColumn("global_median", groups.where("level = 3").select("median").scalar())
-        .selectExpr(
-            "zipcode",
-            "month",
-            "coalesce(n, 0) AS n_known",
-            "median",
-            "global_median",
-            "coalesce(median, global_median) AS fallback",
-        )
-    )
+    lookup = exact_medians(staged, levels=(2, 3))
+    seasons = staged.select(*SEASON).distinct().join(lookup.by_zipcode(), list(SEASON), "left")
+    return seasons.select(
+        *SEASON, *named(n_known="coalesce(level2.n, 0)", median="level2.median", global_median=lookup.overall["median"])
+    ).withColumn("fallback", F.coalesce("median", "global_median"))

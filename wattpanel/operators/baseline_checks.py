@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wattpanel.functions.aggregates import mean_absolute_error, root_mean_squared_error
-from wattpanel.functions.sql import named, stack
+from wattpanel.functions.columns import named
 from wattpanel.operators.baseline import GROUP, GroupLookup, fill_usage, in_groups, trace_fills
 from wattpanel.operators.deliveries import VERSION, newest
-from wattpanel.operators.quantiles import medians, order_statistics
+from wattpanel.operators.quantiles import medians, order_statistics, stacked
+from wattpanel.operators.staging import with_reading
 from wattpanel.schema import BILL_KEY
-from wattpanel.sources.scratch import materialize
+from wattpanel.sources.scratch import measure
 
 
 def leave_one_out_errors(staged: DataFrame) -> DataFrame:
@@ -19,13 +21,16 @@ def leave_one_out_errors(staged: DataFrame) -> DataFrame:
     No median is computed per row. Taking one value out of a sorted group shifts the values from there
     on down by one, so three values in the middle of the group determine every such median.
     """
-    known = staged.where("lusage IS NOT NULL")
-    ranks = [f"n DIV 2 + {step}" for step in (-1, 0, 1)]
-    middles = order_statistics(in_groups(known, "lusage"), GROUP, "lusage", ranks).where("n > 1")
-    placed = GroupLookup(middles, "struct(level, n, picks)").attach(known, impute_level="level", n="n", middle="picks")
-
-    lower, upper = (f"if(lusage > middle[{index}], middle[{index}], middle[{index + 1}])" for index in (0, 1))
-    estimates = placed.selectExpr("*", f"if(n % 2 = 0, {lower}, ({lower} + {upper}) / 2) AS estimate")
+    known = with_reading(staged)
+    half = F.expr("n DIV 2")
+    middles = order_statistics(in_groups(known, "lusage"), GROUP, "lusage", low=half - 1, mid=half, high=half + 1)
+    lookup = GroupLookup(middles.where("n > 1"))
+    estimates = (
+        lookup.attach(known, impute_level="level", n="n", low="low", mid="mid", high="high")
+        .where("impute_level IS NOT NULL")
+        .selectExpr("*", "if(lusage > low, low, mid) AS lower", "if(lusage > mid, mid, high) AS upper")
+        .selectExpr("*", "if(n % 2 = 0, lower, (lower + upper) / 2) AS estimate")
+    )
     return estimates.groupBy("month", "impute_level").agg(
         *named(
             n="count(*)",
@@ -37,41 +42,35 @@ def leave_one_out_errors(staged: DataFrame) -> DataFrame:
 
 def impact_by_zipcode(staged: DataFrame) -> DataFrame:
     """Mean, median and spread of each zipcode's usage before and after filling."""
-    phases = {"before": "if(was_imputed, NULL, lusage)", "after": "lusage"}
-    filled = fill_usage(staged)
-    moments = filled.groupBy("zipcode").agg(
-        *named(
-            n="count(*)",
-            imputed_n="count_if(was_imputed)",
-            **{f"avg_{phase}": f"avg({usage})" for phase, usage in phases.items()},
-            **{f"std_{phase}": f"stddev_samp({usage})" for phase, usage in phases.items()},
-        )
+    phases = ("before", "after")
+    usage = fill_usage(staged).selectExpr("zipcode", "if(was_imputed, NULL, lusage) AS before", "lusage AS after")
+    moments = usage.groupBy("zipcode").agg(
+        *named(n="count(*)", imputed_n="count_if(before IS NULL)"),
+        *(F.avg(phase).alias(f"avg_{phase}") for phase in phases),
+        *(F.stddev_samp(phase).alias(f"std_{phase}") for phase in phases),
     )
     middles = (
-        medians(filled.selectExpr("zipcode", stack(phases, "phase", "usage")), ["zipcode", "phase"], "usage")
+        medians(stacked(usage, phases, "zipcode"), ["zipcode", "column_name"], "value")
         .groupBy("zipcode")
-        .agg(*named(**{f"median_{phase}": f"max(if(phase = '{phase}', median, NULL))" for phase in phases}))
+        .pivot("column_name", list(phases))
+        .max("median")
+        .withColumnsRenamed({phase: f"median_{phase}" for phase in phases})
     )
     statistics = (f"{statistic}_{phase}" for phase in phases for statistic in ("avg", "median", "std"))
-    return moments.join(middles, "zipcode", "left").selectExpr("zipcode", "n", "imputed_n", *statistics)
+    return moments.join(middles, "zipcode", "left").select("zipcode", "n", "imputed_n", *statistics)
 
 
 def errors_against_deliveries(staged: DataFrame, staged_deliveries: DataFrame) -> DataFrame:
     """By month, how the fills compare with the newest real readings delivered for the same bills."""
-    readings = staged_deliveries.where("lusage IS NOT NULL").selectExpr(*BILL_KEY, *VERSION, "lusage AS actual")
-    # Spark splits a skewed join only if both sides are shuffled for it, which an aggregate's output is not.
-    actuals = materialize(newest(readings).select(*BILL_KEY, "actual"))
-    return (
-        trace_fills(staged)
-        .join(actuals, list(BILL_KEY), "left")
-        .groupBy("period_date")
-        .agg(
-            *named(
-                n_filled="count(*)",
-                n_matched="count(actual)",
-                avg_fill="avg(if(actual IS NULL, NULL, fill))",
-                avg_actual="avg(actual)",
-                mae=mean_absolute_error("actual", "fill"),
-            )
+    readings = with_reading(staged_deliveries).select(*BILL_KEY, *VERSION, F.col("lusage").alias("actual"))
+    actuals = measure(newest(readings).drop(*VERSION))
+    compared = trace_fills(staged).join(actuals.join_side(), list(BILL_KEY), "left")
+    return compared.groupBy("period_date").agg(
+        *named(
+            n_filled="count(*)",
+            n_matched="count(actual)",
+            avg_fill="avg(if(actual IS NULL, NULL, fill))",
+            avg_actual="avg(actual)",
+            mae=mean_absolute_error("actual", "fill"),
         )
     )

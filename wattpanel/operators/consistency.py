@@ -7,13 +7,22 @@ rows of a household or location. Counts are built up through aggregates that com
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from wattpanel.functions.sql import array, named
-from wattpanel.operators.baseline import LOCATION
+from wattpanel.functions.columns import named
 from wattpanel.operators.quantiles import quantiles
 from wattpanel.operators.staging import with_household
-from wattpanel.schema import BILL_COLUMNS, BILL_KEY, FLAGS, HISTORY, KEY_AND_PLACE, STUDY_WINDOW, StudyWindow
-from wattpanel.sources.scratch import materialize
+from wattpanel.schema import (
+    BILL_COLUMNS,
+    BILL_KEY,
+    FLAGS,
+    HISTORY,
+    KEY_AND_PLACE,
+    LOCATION,
+    STUDY_WINDOW,
+    StudyWindow,
+)
+from wattpanel.sources.scratch import measure
 
 # A reading must pass a fence by more than this, so that floating-point error alone flags nothing.
 _FENCE_TOLERANCE = 1e-9
@@ -22,21 +31,20 @@ _MONTHS_PER_MASK = 62
 
 def duplicate_bills(staged: DataFrame) -> DataFrame:
     """Households billed several times in a month; ``n_versions`` is 1 if the bills are plain copies."""
-    versions = with_household(staged).groupBy(*BILL_COLUMNS).count()
+    bills = with_household(staged)
+    repeated = measure(bills.groupBy(*BILL_KEY).count().where("count > 1"))
+    versions = repeated.prefilter(bills, BILL_KEY).groupBy(*BILL_COLUMNS).count()
     readings = versions.groupBy(*BILL_KEY, "lusage").agg(*named(bills="sum(count)", versions="count(*)"))
-    return (
-        readings.groupBy(*BILL_KEY)
-        .agg(
-            *named(
-                n="sum(bills)",
-                n_versions="sum(versions)",
-                n_readings="count(lusage)",
-                min_lusage="min(lusage)",
-                max_lusage="max(lusage)",
-            )
+    keys = readings.groupBy(*BILL_KEY).agg(
+        *named(
+            n="sum(bills)",
+            n_versions="sum(versions)",
+            n_readings="count(lusage)",
+            min_lusage="min(lusage)",
+            max_lusage="max(lusage)",
         )
-        .where("n > 1")
     )
+    return keys.where("n > 1")
 
 
 def mozip_conflicts(staged: DataFrame) -> DataFrame:
@@ -65,10 +73,12 @@ def household_conflicts(staged: DataFrame) -> DataFrame:
 def _value_counts(households: DataFrame) -> DataFrame:
     # Most bills of a household agree, so they are collapsed before being turned into one row per column.
     profiles = households.groupBy("hh_id", "zipcode", "size_sqft", *HISTORY).count()
-    values = [f"'{name}', string({name}), double(NULL)" for name in ("zipcode", "size_sqft")]
-    values += [f"'{name}', string(NULL), {name}" for name in HISTORY]
+    blank = {"label": "string(NULL)", "amount": "double(NULL)"}
+    values = {name: {**blank, "label": F.col(name).cast("string")} for name in ("zipcode", "size_sqft")}
+    values |= {name: {**blank, "amount": name} for name in HISTORY}
+    cells = F.array(*(F.struct(*named(column_name=F.lit(name), **value)) for name, value in values.items()))
     return (
-        profiles.selectExpr("hh_id", "count", f"stack({len(values)}, {', '.join(values)}) AS (column_name, label, amount)")
+        profiles.select("hh_id", "count", F.inline(cells))
         .where("label IS NOT NULL OR amount IS NOT NULL")
         .groupBy("hh_id", "column_name", "label", "amount")
         .agg(*named(bills="sum(count)"))
@@ -78,22 +88,22 @@ def _value_counts(households: DataFrame) -> DataFrame:
 
 
 def _flag_counts(households: DataFrame) -> DataFrame:
-    counts = array(
-        f"struct('{flag}' AS column_name, if(min({flag}) < max({flag}), 2L, 1L) AS n_values, count({flag}) AS n_known)"
-        for flag in FLAGS
-    )
-    return households.groupBy("hh_id").agg(*named(counts=counts)).selectExpr("hh_id", "inline_outer(counts)")
+    counts = []
+    for flag in FLAGS:
+        n_values = (F.min(flag) < F.max(flag)).cast("bigint") + 1
+        counts.append(F.struct(*named(column_name=F.lit(flag), n_values=n_values, n_known=F.count(flag))))
+    return households.groupBy("hh_id").agg(F.array(*counts).alias("counts")).select("hh_id", F.inline_outer("counts"))
 
 
 def panel_gaps(staged: DataFrame, window: StudyWindow = STUDY_WINDOW) -> DataFrame:
     """Each household's coverage of the study months, which count as consecutive across years."""
     if len(window.months) > _MONTHS_PER_MASK:
         raise ValueError(f"coverage can be measured over at most {_MONTHS_PER_MASK} months")
-    calendar = array(f"{year * 100 + month}L" for year, month in window.months)
-    month_bit = f"shiftleft(1L, int(array_position({calendar}, year * 100 + month)))"
+    calendar = F.lit([year * 100 + month for year, month in window.months])
     coverage = (
         with_household(staged)
-        .selectExpr("hh_id", "period_date", "lusage", f"{month_bit} AS bit")
+        .withColumn("position", F.array_position(calendar, F.expr("year * 100 + month")))
+        .withColumn("bit", F.expr("shiftleft(1L, int(position))"))
         .groupBy("hh_id")
         .agg(
             *named(
@@ -118,10 +128,9 @@ def panel_gaps(staged: DataFrame, window: StudyWindow = STUDY_WINDOW) -> DataFra
 
 def usage_outliers(staged: DataFrame, reach: float = 1.5) -> DataFrame:
     """Readings more than ``reach`` interquartile ranges outside the quartiles of their location and month."""
-    quartiles = materialize(quantiles(staged, LOCATION, "lusage", q1=0.25, q3=0.75))
-    side = (
-        f"CASE WHEN (q1 - {reach} * (q3 - q1)) - lusage > {_FENCE_TOLERANCE} THEN 'low' "
-        f"WHEN lusage - (q3 + {reach} * (q3 - q1)) > {_FENCE_TOLERANCE} THEN 'high' END"
-    )
-    judged = staged.join(quartiles, list(LOCATION)).selectExpr(*KEY_AND_PLACE, "lusage", "q1", "q3", f"{side} AS side")
-    return judged.where("side IS NOT NULL")
+    quartiles = measure(quantiles(staged, LOCATION, "lusage", q1=0.25, q3=0.75))
+    usage, q1, q3 = F.col("lusage"), F.col("q1"), F.col("q3")
+    is_low = q1 - reach * (q3 - q1) - usage > _FENCE_TOLERANCE
+    is_high = usage - (q3 + reach * (q3 - q1)) > _FENCE_TOLERANCE
+    outliers = staged.join(quartiles.join_side(), list(LOCATION)).where(is_low | is_high)
+    return outliers.select(*KEY_AND_PLACE, usage, q1, q3, F.when(is_low, "low").otherwise("high").alias("side"))

@@ -2,54 +2,66 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from pyspark.sql import DataFrame
-
-from wattpanel.functions.sql import named
+from wattpanel.functions.columns import named
 from wattpanel.operators.staging import with_household
 from wattpanel.schema import BILL_KEY
+from wattpanel.sources.scratch import Measured, measure
 
 # The version issued last wins, whenever it arrived; the delivery id breaks ties.
 VERSION = ("sent_at", "delivery_id")
 
 
-def newest(rows: DataFrame, version: Sequence[str] = VERSION, **aggregates: str) -> DataFrame:
-    """The whole newest row of each household and month, with any further SQL aggregates over its versions.
+def newest(rows: DataFrame, **aggregates: Column | str) -> DataFrame:
+    """The whole newest row of each household and month, with any further aggregates over its versions.
 
     Rows without a household have no identity and are left out. This is an aggregate rather than a
     window, so a key with very many versions is reduced on the map side, and it works on streams.
     """
     others = [name for name in rows.columns if name not in BILL_KEY]
-    winner = f"max_by(struct({', '.join(others)}), struct({', '.join(version)}))"
+    winner = F.max_by(F.struct(*others), F.struct(*VERSION))
     winners = with_household(rows).groupBy(*BILL_KEY).agg(*named(winner=winner, **aggregates))
-    return winners.selectExpr(*BILL_KEY, "winner.*", *aggregates)
+    return winners.select(*BILL_KEY, "winner.*", *aggregates)
 
 
-def pending_changes(stored: DataFrame, winners: DataFrame) -> DataFrame:
+def pending_changes(stored: DataFrame, staged_deliveries: DataFrame) -> DataFrame:
     """The winning deliveries that are newer than the stored rows of their key, with their ``action``.
 
     Loaded rows have no version and lose against any delivery. A bill is 'updated' if the load had it
     and 'inserted' if not, however many deliveries have followed since.
     """
-    version = f"struct({', '.join(VERSION)})"
+    winners = measure(newest(staged_deliveries))
+    version = F.struct(*VERSION)
     held = (
-        stored.join(winners, list(BILL_KEY), "left_semi")
+        winners.prefilter(stored, BILL_KEY)
         .groupBy(*BILL_KEY)
         .agg(
-            *named(
-                held=f"max(if(delivery_id IS NULL, NULL, {version}))",
-                was_loaded="bool_or(action IS DISTINCT FROM 'inserted')",
-            )
+            # Only loaded rows share a key, so these maxima come from one and the same row.
+            F.struct(*(F.max(name).alias(name) for name in VERSION)).alias("held"),
+            *named(was_loaded="bool_or(action IS DISTINCT FROM 'inserted')"),
         )
     )
     return (
-        winners.join(held, list(BILL_KEY), "left")
-        .where(f"held IS NULL OR {version} > held")
-        .selectExpr(*winners.columns, "if(was_loaded, 'updated', 'inserted') AS action")
+        winners.rows.join(held, list(BILL_KEY), "left")
+        .where(F.isnull("held.delivery_id") | (version > F.col("held")))
+        .select(*winners.rows.columns, *named(action="if(was_loaded, 'updated', 'inserted')"))
     )
 
 
-def apply_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
+def apply_changes(stored: DataFrame, changes: Measured) -> DataFrame:
     """Replace all stored rows of each changed household and month by its one new row."""
-    return stored.join(changes, list(BILL_KEY), "left_anti").unionByName(changes, allowMissingColumns=True)
+    untouched = stored.join(changes.join_side(), list(BILL_KEY), "left_anti")
+    return untouched.unionByName(changes.rows, allowMissingColumns=True)
+
+
+def differing_months(expected: DataFrame, stored: DataFrame) -> DataFrame:
+    """The values of ``period_date`` in which two sets of curated rows differ. Only checksums are shuffled.
+
+    A bill gets a new ``ingestion_ts`` whenever it is loaded or merged, which spares reading its other columns.
+    """
+    checksum = F.xxhash64("ingestion_ts", "hh_id", "zipcode", "mozip", "lusage", "was_imputed").cast("decimal(20)")
+    signed = expected.select("period_date", *named(checksum=checksum)).union(stored.select("period_date", -checksum))
+    balances = signed.groupBy("period_date").agg(*named(balance="sum(checksum)"))
+    return balances.where("balance != 0").select("period_date")

@@ -3,84 +3,97 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from wattpanel.functions.aggregates import SKETCH_ACCURACY
+from wattpanel.functions.columns import named
 from wattpanel.functions.scalars import bin_number
-from wattpanel.functions.sql import array, named, number, stack
-from wattpanel.operators.quantiles import quantiles
+from wattpanel.operators.quantiles import quantiles, stacked
 
 BINS = 50
 
 
-def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per column: count, mean, sample standard deviation, extremes and exact quartiles."""
-    values = {name: f"double({name})" for name in columns}
-    summaries = array(
-        f"struct('{name}' AS column_name, count({value}) AS n, avg({value}) AS mean, "
-        f"stddev_samp({value}) AS std, min({value}) AS min, max({value}) AS max)"
-        for name, value in values.items()
+@dataclass(frozen=True)
+class _Axis:
+    """Equal-width bins between the extremes of a column."""
+
+    column: str
+    low: float
+    high: float
+    bins: int
+
+    def bin(self) -> Column:
+        return bin_number(self.column, self.low, self.high, self.bins)
+
+    def value_at(self, widths: Column) -> Column:
+        return self.low + widths * (self.high - self.low) / max(self.bins, 1)
+
+
+def _axes(rows: DataFrame, columns: Sequence[str], bins: int) -> list[_Axis]:
+    """One axis per column, from one scan. A constant column has one bin, a column without values none."""
+    extremes = rows.agg(*(F.array(F.min(name), F.max(name)) for name in columns)).first()
+    return [
+        _Axis(name, 0.0, 0.0, 0) if low is None else _Axis(name, float(low), float(high), bins if low < high else 1)
+        for name, (low, high) in zip(columns, extremes)
+    ]
+
+
+def describe(rows: DataFrame, columns: Sequence[str], **aggregates: Column) -> DataFrame:
+    """One row per column: count, mean, sample standard deviation, extremes and exact quartiles.
+
+    Each keyword is an aggregate over all rows, which every result row repeats.
+    """
+    numbers = rows.withColumns({name: F.col(name).cast("double") for name in columns})
+    summaries = (
+        F.struct(
+            *named(column_name=F.lit(name), n=F.count(name), mean=F.avg(name), std=F.stddev_samp(name)),
+            *named(min=F.min(name), max=F.max(name)),
+        )
+        for name in columns
     )
-    moments = rows.selectExpr(f"{summaries} AS summaries").selectExpr("inline(summaries)")
-    stacked = rows.selectExpr(stack(values, "column_name", "value"))
-    quartiles = quantiles(stacked, ["column_name"], "value", p25=0.25, p50=0.5, p75=0.75).drop("n")
-    return moments.join(quartiles, "column_name", "left").selectExpr(
-        "column_name", "n", "mean", "std", "min", "p25", "p50", "p75", "max"
+    moments = numbers.agg(*named(summaries=F.array(*summaries), **aggregates)).select("*", F.inline("summaries"))
+    quartiles = quantiles(stacked(numbers, columns), ["column_name"], "value", p25=0.25, p50=0.5, p75=0.75)
+    return moments.join(quartiles.drop("n"), "column_name", "left").select(
+        "column_name", "n", "mean", "std", "min", "p25", "p50", "p75", "max", *aggregates
     )
 
 
-def histogram(rows: DataFrame, column: str, bins: int = BINS, **conditions: str) -> DataFrame:
+def histogram(rows: DataFrame, column: str, bins: int = BINS, **conditions: Column) -> DataFrame:
     """Equal-width bins between a column's extremes, empty ones included, with their edges and count ``n``.
 
-    Each keyword adds a count of the values whose row meets that SQL condition. A constant column has
-    one bin, and a column without values has none.
+    Each keyword adds a count of the values whose row meets that condition.
     """
-    known = rows.where(f"{column} IS NOT NULL")
-    low, high = known.selectExpr(f"min({column})", f"max({column})").first()
-    if low == high:
-        bins, low, high = (0, 0.0, 0.0) if low is None else (1, low, high)
-    counted = {"n": "true", **conditions}
-    counts = (
-        known.selectExpr("*", f"{bin_number(column, low, high, bins)} AS bin")
-        .groupBy("bin")
-        .agg(*named(**{name: f"count_if({condition})" for name, condition in counted.items()}))
-    )
-    edges = rows.sparkSession.range(1, bins + 1, numPartitions=1).selectExpr(
-        "int(id) AS bin",
-        f"{_position('id - 1', low, high, bins)} AS lower_edge",
-        f"if(id = {bins}, {number(high)}, {_position('id', low, high, bins)}) AS upper_edge",
+    known = rows.where(F.isnotnull(column))
+    (axis,) = _axes(known, [column], bins)
+    counted = {"n": F.count("*"), **{name: F.count_if(condition) for name, condition in conditions.items()}}
+    counts = known.groupBy(axis.bin().alias("bin")).agg(*named(**counted))
+    number = F.col("id").cast("int")
+    edges = rows.sparkSession.range(1, axis.bins + 1, numPartitions=1).select(
+        *named(
+            bin=number,
+            lower_edge=axis.value_at(number - 1),
+            upper_edge=F.when(number == axis.bins, axis.high).otherwise(axis.value_at(number)),
+        )
     )
     return edges.join(counts, "bin", "left").fillna(0, list(counted))
 
 
 def density_grid(rows: DataFrame, x: str, y: str, bins: int = BINS) -> DataFrame:
     """A scatter plot of all rows: the non-empty cells of a grid over two columns, with their centres."""
-    points = rows.where(f"{x} IS NOT NULL AND {y} IS NOT NULL")
-    extremes = points.selectExpr(f"min({x})", f"max({x})", f"min({y})", f"max({y})").first()
-    x_low, x_high, y_low, y_high = (extreme or 0.0 for extreme in extremes)
-    cells = points.selectExpr(
-        f"{bin_number(x, x_low, x_high, bins)} AS x_bin", f"{bin_number(y, y_low, y_high, bins)} AS y_bin"
-    )
-    return (
-        cells.groupBy("x_bin", "y_bin")
-        .agg(*named(n="count(*)"))
-        .selectExpr(
-            "*",
-            f"{_position('x_bin - 0.5D', x_low, x_high, bins)} AS x_center",
-            f"{_position('y_bin - 0.5D', y_low, y_high, bins)} AS y_center",
-        )
+    points = rows.where(F.isnotnull(x) & F.isnotnull(y))
+    x_axis, y_axis = _axes(points, [x, y], bins)
+    cells = points.groupBy(*named(x_bin=x_axis.bin(), y_bin=y_axis.bin())).agg(*named(n="count(*)"))
+    return cells.withColumns(
+        {"x_center": x_axis.value_at(F.col("x_bin") - 0.5), "y_center": y_axis.value_at(F.col("y_bin") - 0.5)}
     )
 
 
 def percentiles(rows: DataFrame, column: str) -> DataFrame:
     """Percentiles 0 to 100 from one sketch; the two ends are exact. No values give no rows."""
-    inner = array(number(percent / 100) for percent in range(1, 100))
-    points = f"concat(array(min({column})), percentile_approx({column}, {inner}, {SKETCH_ACCURACY}), array(max({column})))"
-    sketched = rows.selectExpr(f"count({column}) AS n", f"{points} AS points")
-    return sketched.selectExpr("n", "posexplode(points) AS (percentile, value)").select("percentile", "n", "value")
-
-
-def _position(widths: str, low: float, high: float, bins: int) -> str:
-    """The value that lies ``widths`` bins above ``low``."""
-    return f"({number(low)} + ({widths}) * {number(high - low)} / {max(bins, 1)})"
+    inner = F.percentile_approx(column, [percent / 100 for percent in range(1, 100)], SKETCH_ACCURACY)
+    points = F.concat(F.array(F.min(column)), inner, F.array(F.max(column)))
+    sketched = rows.agg(*named(n=F.count(column), points=points))
+    return sketched.select("n", F.posexplode("points").alias("percentile", "value")).select("percentile", "n", "value")

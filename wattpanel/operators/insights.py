@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from wattpanel.functions.aggregates import approx_median, pearson
-from wattpanel.functions.scalars import decode_dummies
-from wattpanel.functions.sql import named, stack
+from wattpanel.functions.columns import as_column, named
+from wattpanel.functions.scalars import decode_dummies, period_label
 from wattpanel.operators.distributions import histogram, percentiles
 from wattpanel.operators.quality import run_checks
 from wattpanel.operators.quantiles import medians
-from wattpanel.operators.staging import with_household, with_period
+from wattpanel.operators.staging import with_household
 from wattpanel.schema import HISTORY, HISTORY_BY_MONTH, INCOME_FLAGS, SIZE_FLAGS, STUDY_WINDOW, StudyWindow
 
 # A sketch of households keeps the 2**14 smallest hashes: exact up to there, then off by about 0.8%.
@@ -23,19 +24,18 @@ def _before_and_after(before: DataFrame, after: DataFrame) -> DataFrame:
 
 def imputation_summary(staged: DataFrame, curated: DataFrame) -> DataFrame:
     """Usage before and after imputation. ``miss`` counts the gaps before and the fills after."""
-
-    def summary(rows: DataFrame, missing: str) -> DataFrame:
-        return rows.agg(
-            *named(median=approx_median("lusage"), avg="avg(lusage)", n="count(*)", miss=f"count_if({missing})")
-        )
-
-    return _before_and_after(summary(staged, "lusage IS NULL"), summary(curated, "was_imputed"))
+    summary = named(median=approx_median("lusage"), avg="avg(lusage)", n="count(*)")
+    return _before_and_after(
+        staged.agg(*summary, *named(miss="count_if(lusage IS NULL)")),
+        curated.agg(*summary, *named(miss="count_if(was_imputed)")),
+    )
 
 
 def imputation_histograms(staged: DataFrame, curated: DataFrame) -> DataFrame:
     """The histogram of usage before and after imputation, with the fills in each bin."""
     return _before_and_after(
-        histogram(staged, "lusage", imputed_n="false"), histogram(curated, "lusage", imputed_n="was_imputed")
+        histogram(staged, "lusage", imputed_n=F.lit(False)),
+        histogram(curated, "lusage", imputed_n=F.col("was_imputed")),
     )
 
 
@@ -54,10 +54,17 @@ def monthly_usage(rows: DataFrame) -> DataFrame:
     return rows.groupBy("month").agg(*named(avg_lusage="avg(lusage)", n="count(*)")).orderBy("month")
 
 
-def imputed_by_month(rows: DataFrame, imputed: str = "was_imputed") -> DataFrame:
-    """How many bills of each calendar month meet the SQL condition ``imputed``."""
-    counts = rows.groupBy("month").agg(*named(n="count(*)", imputed_n=f"count_if({imputed})"))
-    return counts.selectExpr("*", "imputed_n / n AS imputed_share").orderBy("month")
+def readings_by_period(bills: DataFrame) -> DataFrame:
+    """For each billed month its bills, its missing readings, and the mean and greatest of the others."""
+    return bills.groupBy("period_date").agg(
+        *named(n="count(*)", miss_lusage="count_if(lusage IS NULL)", avg_lusage="avg(lusage)", max_lusage="max(lusage)")
+    )
+
+
+def imputed_by_month(rows: DataFrame, is_imputed: Column | str = "was_imputed") -> DataFrame:
+    """How many bills of each calendar month were imputed."""
+    counts = rows.groupBy("month").agg(*named(n="count(*)", imputed_n=F.count_if(as_column(is_imputed))))
+    return counts.withColumn("imputed_share", F.expr("imputed_n / n")).orderBy("month")
 
 
 def curated_totals(curated: DataFrame, *keys: str) -> DataFrame:
@@ -88,25 +95,28 @@ def run_totals(curated_runs: DataFrame) -> DataFrame:
 def history_correlation(curated: DataFrame, months: int = 3) -> DataFrame:
     """One row with the correlation of usage with each of the first history columns."""
     columns = enumerate(HISTORY[:months], start=1)
-    return curated.agg(*named(**{f"corr_l{index}": pearson("lusage", column) for index, column in columns}))
+    return curated.agg(*(pearson("lusage", column).alias(f"corr_l{index}") for index, column in columns))
 
 
 def history_correlation_by_month(staged: DataFrame) -> DataFrame:
     """For each billed month, the correlation of real readings with every history column."""
-    pairs = staged.selectExpr("year", "month", "lusage", stack({name: name for name in HISTORY}, "history_column", "past"))
+    pairs = staged.unpivot(["year", "month", "lusage"], list(HISTORY), "history_column", "past")
     return pairs.groupBy("year", "month", "history_column").agg(
         *named(n_pairs="count(lusage, past)", corr=pearson("lusage", "past"))
     )
 
 
+def with_segment(bills: DataFrame) -> DataFrame:
+    """Add ``persons`` and ``income_band``, decoded from the household size and income dummies."""
+    return bills.withColumns(
+        {"persons": decode_dummies(SIZE_FLAGS, "hhsize"), "income_band": decode_dummies(INCOME_FLAGS, "income")}
+    )
+
+
 def usage_by_segment(staged: DataFrame) -> DataFrame:
     """Usage and missing readings for each combination of household size and income band."""
     segment = ["persons", "income_band"]
-    bills = staged.select(
-        "hh_id",
-        "lusage",
-        *named(persons=decode_dummies(SIZE_FLAGS, "hhsize"), income_band=decode_dummies(INCOME_FLAGS, "income")),
-    )
+    bills = with_segment(staged)
     totals = bills.groupBy(*segment).agg(
         *named(
             n="count(*)",
@@ -115,7 +125,8 @@ def usage_by_segment(staged: DataFrame) -> DataFrame:
             avg_lusage="avg(lusage)",
         )
     )
-    return totals.join(medians(bills, segment, "lusage").selectExpr(*segment, "median AS median_lusage"), segment, "left")
+    middles = medians(bills, segment, "lusage").select(*segment, *named(median_lusage="median"))
+    return totals.join(middles, segment, "left")
 
 
 def same_month_trend(staged: DataFrame, window: StudyWindow = STUDY_WINDOW) -> DataFrame:
@@ -123,16 +134,16 @@ def same_month_trend(staged: DataFrame, window: StudyWindow = STUDY_WINDOW) -> D
 
     Holding the households fixed, and weighing them equally, keeps moves and repeated bills out of the trend.
     """
-    history = " ".join(f"WHEN {month} THEN {column}" for month, column in HISTORY_BY_MONTH.items())
+    history = (F.when(F.col("month") == month, F.col(column)) for month, column in HISTORY_BY_MONTH.items())
     means = {
-        "avg_2009": f"avg(CASE month {history} END)",
-        **{f"avg_{year}": f"avg(if(year = {year}, lusage, NULL))" for year in window.years},
+        "avg_2009": F.avg(F.coalesce(*history)),
+        **{f"avg_{year}": F.avg(F.when(F.col("year") == year, F.col("lusage"))) for year in window.years},
     }
     households = with_household(staged).groupBy("hh_id", "zipcode", "month").agg(*named(**means))
     return (
         households.dropna(subset=list(means))
         .groupBy("zipcode", "month")
-        .agg(*named(n_households="count(*)", **{name: f"avg({name})" for name in means}))
+        .agg(*named(n_households="count(*)", **{name: F.avg(name) for name in means}))
     )
 
 
@@ -142,11 +153,12 @@ def household_counts(staged: DataFrame) -> DataFrame:
     Monthly sketches are merged into the overall one, so bills are read once. The estimate depends only
     on the set of ids. They are hashed first because the sketch would ignore an empty id.
     """
-    sketch = f"theta_sketch_agg(if(hh_id IS NULL, NULL, xxhash64(hh_id)), {_SKETCH_BITS})"
-    monthly = staged.groupBy("zipcode", "year", "month").agg(*named(bills="count(*)", sketch=sketch))
+    sketch = F.theta_sketch_agg(F.when(F.isnotnull("hh_id"), F.xxhash64("hh_id")), _SKETCH_BITS)
+    estimate = F.theta_sketch_estimate(F.theta_union_agg("sketch", _SKETCH_BITS))
     return (
-        with_period(monthly)
-        .selectExpr("zipcode", "explode(array(period, 'all')) AS period", "bills", "sketch")
+        staged.groupBy("zipcode", "year", "month")
+        .agg(*named(bills="count(*)", sketch=sketch))
+        .withColumn("period", F.explode(F.array(period_label(), F.lit("all"))))
         .groupBy("zipcode", "period")
-        .agg(*named(n="sum(bills)", n_households=f"theta_sketch_estimate(theta_union_agg(sketch, {_SKETCH_BITS}))"))
+        .agg(*named(n="sum(bills)", n_households=estimate))
     )

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from wattpanel.functions.sql import array, named
+from wattpanel.functions.columns import named
 from wattpanel.sources.scratch import materialize
 
 
@@ -15,13 +17,11 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
 
     Rows are sorted into ranges and numbered within each; one count per range gives its offset.
     """
-    ranged = materialize(
-        rows.orderBy(*order).selectExpr("*", "spark_partition_id() AS part", "monotonically_increasing_id() AS serial")
-    )
-    parts = sorted(ranged.groupBy("part").agg(*named(size="count(*)", first="min(serial)")).collect())
-    shifts, before = {}, 0
+    positions = named(part=F.spark_partition_id(), serial=F.monotonically_increasing_id())
+    ranged = materialize(rows.orderBy(*order).select("*", *positions))
+    parts = sorted(ranged.groupBy("part").agg(F.count("*"), F.min("serial")).collect())
+    shifts, before = np.zeros(parts[-1].part + 1 if parts else 1, dtype=np.int64), 0
     for part, size, first in parts:
         shifts[part] = before - first
         before += size
-    shift_of = array(f"{shifts.get(part, 0)}L" for part in range(max(shifts, default=0) + 1))
-    return ranged.selectExpr(*rows.columns, f"serial + {shift_of}[part] AS {name}")
+    return ranged.select(*rows.columns, (F.col("serial") + F.get(F.lit(shifts), "part")).alias(name))

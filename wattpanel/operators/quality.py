@@ -2,22 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql.types import StringType
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField
 
+from wattpanel.functions.columns import any_of, named, names_where, not_true
 from wattpanel.functions.scalars import count_true, finite_or_null, is_finite
-from wattpanel.functions.sql import array, named, names_where, stack
 from wattpanel.operators.staging import is_staged
 from wattpanel.schema import BILL_SCHEMA, INCOME_FLAGS, KEY_AND_PLACE, SIZE_FLAGS, STUDY_WINDOW, USAGE, StudyWindow
 
 
-def violations(window: StudyWindow = STUDY_WINDOW) -> dict[str, str]:
-    """SQL conditions that are true for a bill with an impossible value. Nulls violate nothing."""
+def violations(window: StudyWindow = STUDY_WINDOW) -> dict[str, Column]:
+    """Conditions that are true for a bill with an impossible value. Nulls violate nothing."""
     return {
-        "bad_year": f"NOT {window.has_year}",
-        "bad_month": f"NOT {window.has_month}",
-        "bad_hhsize": f"{count_true(SIZE_FLAGS)} > 1",
-        "bad_income": f"{count_true(INCOME_FLAGS)} > 1",
+        "bad_year": ~window.has_year(),
+        "bad_month": ~window.has_month(),
+        "bad_hhsize": count_true(SIZE_FLAGS) > 1,
+        "bad_income": count_true(INCOME_FLAGS) > 1,
     }
 
 
@@ -28,65 +29,70 @@ def run_checks(bills: DataFrame, *keys: str, window: StudyWindow = STUDY_WINDOW)
     return bills.groupBy(*keys).agg(
         *named(
             n="count(*)",
-            miss_lusage=f"count_if({usage} IS NULL)",
+            miss_lusage=F.count_if(usage.isNull()),
             miss_children="count_if(children IS NULL)",
             miss_size="count_if(size_sqft IS NULL)",
-            **{rule: f"count_if({broken[rule]})" for rule in ("bad_month", "bad_year", "bad_hhsize", "bad_income")},
-            min_lusage=f"min({usage})",
-            max_lusage=f"max({usage})",
-            avg_lusage=f"avg({usage})",
+            **{rule: F.count_if(broken[rule]) for rule in ("bad_month", "bad_year", "bad_hhsize", "bad_income")},
+            min_lusage=F.min(usage),
+            max_lusage=F.max(usage),
+            avg_lusage=F.avg(usage),
         )
     )
 
 
 def checks_by_location(staged: DataFrame) -> DataFrame:
     """The suite per zipcode and month; ``outage`` marks those without a single reading."""
-    checks = run_checks(staged, "zipcode", "period_date")
-    return checks.selectExpr("* EXCEPT (bad_month, bad_year)", "miss_lusage = n AS outage")
+    checks = run_checks(staged, "zipcode", "period_date").drop("bad_month", "bad_year")
+    return checks.withColumn("outage", F.expr("miss_lusage = n"))
 
 
 def out_of_range(raw: DataFrame, window: StudyWindow = STUDY_WINDOW) -> DataFrame:
     """Each year and month outside the study window, with its row count and the total of its check."""
-    broken = violations(window)
-    offending = {f"bad_{column}": f"if({broken[f'bad_{column}']}, {column}, NULL)" for column in ("month", "year")}
+    bad_month, bad_year = ~window.has_month(), ~window.has_year()
     counts = (
-        raw.where(f"{broken['bad_month']} OR {broken['bad_year']}")
-        .selectExpr(stack(offending, "check_name", "value"))
-        .where("check_name IS NOT NULL AND value IS NOT NULL")
+        raw.where(bad_month | bad_year)
+        .select(*named(bad_month=F.when(bad_month, F.col("month")), bad_year=F.when(bad_year, F.col("year"))))
+        .unpivot([], ["bad_month", "bad_year"], "check_name", "value")
+        .where("value IS NOT NULL")
         .groupBy("check_name", "value")
         .agg(*named(n="count(*)"))
     )
-    return counts.join(counts.groupBy("check_name").agg(*named(check_total="sum(n)")), "check_name")
+    one_row_per_check = counts.groupBy("check_name").agg(*named(check_total="sum(n)"))
+    return counts.join(F.broadcast(one_row_per_check), "check_name")
 
 
 def missing_by_column(raw: DataFrame, window: StudyWindow = STUDY_WINDOW) -> DataFrame:
     """One row per bill column with its missing values, by kind in the raw rows and in all after staging."""
-    profiles = []
-    for field in BILL_SCHEMA:
-        nonfinite = f"count_if(NOT {is_finite(field.name)})" if field.name in USAGE else "0L"
-        empty = f"count_if({field.name} = '')" if isinstance(field.dataType, StringType) else "0L"
-        profiles.append(
-            f"struct('{field.name}' AS column_name, count(*) - count({field.name}) AS blank, "
-            f"{nonfinite} AS nonfinite, {empty} AS empty, "
-            f"count_if(staged AND {finite_or_null(field.name) if field.name in USAGE else field.name} IS NULL) AS gaps)"
-        )
-    totals = raw.selectExpr("*", f"{is_staged(window)} AS staged").selectExpr(
-        "count(*) AS raw_n", "count_if(staged) AS staged_n", f"{array(profiles)} AS profiles"
+    totals = raw.withColumn("staged", is_staged(window)).agg(
+        *named(raw_n="count(*)", staged_n="count_if(staged)", columns=F.array(*map(_missing_counts, BILL_SCHEMA)))
     )
-    return totals.selectExpr("raw_n", "staged_n", "inline(profiles)").selectExpr(
+    return totals.select("raw_n", "staged_n", F.inline("columns")).selectExpr(
         "column_name",
         "raw_n",
-        "blank AS raw_null",
-        "nonfinite AS raw_nonfinite",
-        "empty AS raw_empty",
+        "raw_n - raw_known AS raw_null",
+        "raw_nonfinite",
+        "raw_empty",
         "staged_n",
-        "gaps AS staged_missing",
-        "try_divide(gaps, staged_n) AS staged_share",
+        "staged_missing",
+        "try_divide(staged_missing, staged_n) AS staged_share",
+    )
+
+
+def _missing_counts(field: StructField) -> Column:
+    value, is_usage = F.col(field.name), field.name in USAGE
+    return F.struct(
+        *named(
+            column_name=F.lit(field.name),
+            raw_known=F.count(value),
+            raw_nonfinite=F.count_if(~is_finite(value)) if is_usage else "0L",
+            raw_empty=F.count_if(value == "") if isinstance(field.dataType, StringType) else "0L",
+            staged_missing=F.count_if(F.col("staged") & F.isnull(finite_or_null(value) if is_usage else value)),
+        )
     )
 
 
 def split_by_rules(raw: DataFrame, window: StudyWindow = STUDY_WINDOW) -> tuple[DataFrame, DataFrame]:
     """The bills that pass every rule, and the others with the names of their broken rules in ``failed``."""
-    rules = {"missing_key": " OR ".join(f"{column} IS NULL" for column in KEY_AND_PLACE), **violations(window)}
-    fails = " OR ".join(rules.values())
-    return raw.where(f"({fails}) IS NOT TRUE"), raw.where(fails).selectExpr("*", f"{names_where(rules)} AS failed")
+    rules = {"missing_key": any_of(map(F.isnull, KEY_AND_PLACE)), **violations(window)}
+    fails = any_of(rules.values())
+    return raw.where(not_true(fails)), raw.where(fails).withColumn("failed", names_where(rules))

@@ -4,84 +4,70 @@ Spark's ``median`` and ``percentile`` hold all values of a group in the memory o
 wanted value is located instead:
 
 1. A histogram per group, combined on the map side, tells which *band* of values holds the wanted
-   rank, and the rank within that band.
+   rank, and how many values lie below that band.
 2. A band with too many values is cut into finer ones by another histogram, as often as needed.
-3. Only the values inside the remaining bands are sorted.
+3. Only the values inside the remaining bands are shuffled and sorted.
 
-No task sorts more than ``band_limit`` values of one band, and a band of equal values needs no sort
-however large it is. Usually the input is read twice; it must give the same rows each time.
+A band of equal values needs no sort however large it is. The input is read twice, and must give the
+same rows each time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
+from wattpanel.functions.columns import any_of, named
 from wattpanel.functions.scalars import is_finite
-from wattpanel.functions.sql import array, named, number
-from wattpanel.sources.scratch import materialize_measured
+from wattpanel.limits import SORTED_VALUES
+from wattpanel.sources.scratch import Measured, materialize, measure
 
-BAND_LIMIT = 2_000_000
-
-# Buckets of the first histogram. They rise with the value and need no knowledge of the data; being
-# logarithmic, fewer than 200,000 of them cover all doubles.
-_BUCKET = "int(signum(value) * log1p(abs(value)) * 128)"
+# Buckets of the first histogram. They rise with the value, need no knowledge of the data, and are
+# at most 200,001 per group.
+_BUCKET = "int(signum(value) * least(sqrt(sqrt(abs(value))) * 512, 100000))"
 
 # Equal-width parts of a band. Halving avoids overflow, and the maximum gets a part of its own so
 # that every cut makes progress.
-_PARTS = 4096
-_PART = f"if(value = hi, {_PARTS + 1}, int(coalesce(try_divide(value / 2 - lo / 2, hi / 2 - lo / 2), 0) * {_PARTS}))"
+_PART = "if(value = hi, -1, int(try_divide(value / 2 - lo / 2, hi / 2 - lo / 2) * 4096))"
 
-_HISTOGRAM = {"size": "count(*)", "lo": "min(value)", "hi": "max(value)"}
-_BAND_IDENTITY = ("grp", "n", "slot", "bucket")
-_IS_SETTLED = "(lo = hi OR rank = 0 OR rank = size - 1)"
+_BAR = {"size": "count(*)", "lo": "min(value)", "hi": "max(value)"}
 
 
-def order_statistics(
-    rows: DataFrame, keys: Sequence[str], value: str, ranks: Sequence[str], band_limit: int = BAND_LIMIT
-) -> DataFrame:
-    """Per group, the number ``n`` of finite values and the array ``picks`` of those at the given ranks.
+def order_statistics(rows: DataFrame, keys: Sequence[str], value: str, **ranks: Column) -> DataFrame:
+    """Per group, the number ``n`` of finite values and, for each keyword, the value at that rank.
 
-    Each rank is a SQL expression of ``n`` that counts from 0; one outside the group picks null.
-    Null is a key like any other. A group without finite values has no row.
+    A rank is an expression of ``n`` that counts from 0; one outside the group gives null. Null is a
+    key like any other. A group without finite values has no row.
     """
     values = (
-        rows.selectExpr(f"struct({', '.join(keys) or '0'}) AS grp", f"double({value}) AS value")
+        rows.select(*keys, F.col(value).cast("double").alias("value"))
         .where(is_finite("value"))
-        .selectExpr("*", f"{_BUCKET} AS bucket")
-    )
-    too_large = f"(size > {band_limit} AND NOT {_IS_SETTLED})"
-    bands = _first_bands(values, ranks)
-    while True:
-        bands, found = materialize_measured(bands, too_large=f"sum(int({too_large}))")
-        if not found["too_large"]:
-            break
-        bands = bands.where(f"NOT {too_large}").unionByName(_narrowed(values, bands.where(too_large)))
-
-    settled = bands.where(_IS_SETTLED).selectExpr("grp", "n", "slot", "if(rank = 0, lo, hi) AS value")
-    searched = (
-        _inside(values, bands.where(f"NOT {_IS_SETTLED}"))
-        .selectExpr("*", "row_number() OVER (PARTITION BY grp, slot ORDER BY value) - 1 AS position")
-        .where("position = rank")
-        .selectExpr("grp", "n", "slot", "value")
+        .withColumn("bucket", F.expr(_BUCKET))
     )
-    picks = array(f"max(if(slot = {slot}, value, NULL))" for slot in range(len(ranks)))
-    picked = settled.unionByName(searched).groupBy("grp", "n").agg(*named(picks=picks))
-    return picked.selectExpr(*(f"grp.{key} AS {key}" for key in keys), "n", "picks")
+    start, end = F.col("below"), F.expr("below + size")
+    holds = {name: (rank >= start) & (rank < end) for name, rank in ranks.items()}
+    values, bands = _locate(values, keys, any_of(holds.values()))
 
+    # A run is a stretch of equal values: a whole constant band, or one value of any other band.
+    constant = bands.rows.where("lo = hi").select(*keys, "n", "below", "size", F.col("lo").alias("value"))
+    single = _inside(values, bands, keys, F.expr("lo < hi")).withColumn("size", F.lit(1)).select(*constant.columns)
+    in_band = Window.partitionBy(*keys, "n", "below").orderBy("value")
+    runs = constant.union(single).repartition(*keys, "n").withColumn("below", start + F.row_number().over(in_band) - 1)
+    picks = {name: F.max(F.when(condition, F.col("value"))) for name, condition in holds.items()}
+    return runs.groupBy(*keys, "n").agg(*named(**picks))
 
-def quantiles(
-    rows: DataFrame, keys: Sequence[str], value: str, band_limit: int = BAND_LIMIT, **shares: float
-) -> DataFrame:
+
+def quantiles(rows: DataFrame, keys: Sequence[str], value: str, **shares: float) -> DataFrame:
     """Per group, ``n`` and one linearly interpolated quantile per keyword, as in ``q1=0.25``."""
-    positions = {name: f"({number(share)} * (n - 1))" for name, share in shares.items()}
-    ranks = [f"{side}({position})" for position in positions.values() for side in ("floor", "ceil")]
-    columns = []
-    for index, (name, position) in enumerate(positions.items()):
-        below, above, weight = f"picks[{2 * index}]", f"picks[{2 * index + 1}]", f"({position} % 1)"
-        columns.append(f"if({below} = {above}, {below}, {below} * (1 - {weight}) + {above} * {weight}) AS {name}")
-    return order_statistics(rows, keys, value, ranks, band_limit).selectExpr(*keys, "n", *columns)
+    ranks, results = {}, {}
+    for name, share in shares.items():
+        position = F.expr("n - 1") * share
+        ranks |= {f"{name}_floor": F.floor(position), f"{name}_ceil": F.ceil(position)}
+        lower, upper, weight = F.col(f"{name}_floor"), F.col(f"{name}_ceil"), position % 1
+        results[name] = F.when(lower == upper, lower).otherwise(lower * (1 - weight) + upper * weight)
+    return order_statistics(rows, keys, value, **ranks).select(*keys, "n", *named(**results))
 
 
 def medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -89,31 +75,44 @@ def medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     return quantiles(rows, keys, value, median=0.5)
 
 
-def _first_bands(values: DataFrame, ranks: Sequence[str]) -> DataFrame:
-    in_order = "PARTITION BY grp ORDER BY bucket ROWS BETWEEN UNBOUNDED PRECEDING AND"
-    histogram = values.groupBy("grp", "bucket").agg(*named(**_HISTOGRAM))
-    cumulated = histogram.selectExpr(
-        "*",
-        f"sum(size) OVER ({in_order} CURRENT ROW) - size AS below",
-        f"sum(size) OVER ({in_order} UNBOUNDED FOLLOWING) AS n",
-    )
-    return _holding_rank(cumulated.selectExpr("*", f"posexplode({array(ranks)}) AS (slot, rank)"))
+def stacked(rows: DataFrame, columns: Sequence[str], *keep: str) -> DataFrame:
+    """One row of ``column_name`` and ``value`` per numeric column, so that one search serves all columns."""
+    return rows.unpivot(list(keep), list(columns), "column_name", "value")
 
 
-def _narrowed(values: DataFrame, bands: DataFrame) -> DataFrame:
-    parts = _inside(values, bands).selectExpr(*_BAND_IDENTITY, "rank", "value", f"{_PART} AS part")
-    histogram = parts.groupBy(*_BAND_IDENTITY, "rank", "part").agg(*named(**_HISTOGRAM))
-    below = "sum(size) OVER (PARTITION BY grp, slot ORDER BY part ROWS UNBOUNDED PRECEDING) - size AS below"
-    return _holding_rank(histogram.selectExpr("*", below))
+def _locate(values: DataFrame, keys: Sequence[str], is_wanted: Column) -> tuple[DataFrame, Measured]:
+    """The wanted bands, each constant or small enough to sort, and a table that has all their values."""
+    is_crowded = F.expr("lo < hi") & (F.col("size") > SORTED_VALUES.of(values.sparkSession))
 
+    def wanted(bars: DataFrame) -> Measured:
+        return measure(bars.where(is_wanted), crowded=F.max(is_crowded))
 
-def _holding_rank(histogram: DataFrame) -> DataFrame:
-    """The bars that hold their row's rank, as bands with the rank counted from their own start."""
-    return histogram.where("rank >= below AND rank < below + size").selectExpr(
-        *_BAND_IDENTITY, "lo", "hi", "size", "rank - below AS rank"
+    bands = wanted(_histogram(values, keys))
+    if bands.metrics["crowded"]:
+        values = materialize(_inside(values, bands, keys, F.expr("lo < hi")).select(*values.columns))
+    while bands.metrics["crowded"]:
+        finer = _finer_histogram(_inside(values, bands, keys, is_crowded), keys)
+        bands = wanted(bands.rows.where(~is_crowded).unionByName(finer))
+    return values, bands
+
+
+def _histogram(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    in_group = Window.partitionBy(*keys).orderBy("bucket")
+    whole_group = in_group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    bars = values.groupBy(*keys, "bucket").agg(*named(**_BAR))
+    return bars.withColumns(
+        {"below": F.sum("size").over(in_group) - F.col("size"), "n": F.sum("size").over(whole_group)}
     )
 
 
-def _inside(values: DataFrame, bands: DataFrame) -> DataFrame:
-    """Values paired with the bands they lie in. The bucket in the join key spreads a hot group."""
-    return values.join(bands, ["grp", "bucket"]).where("value >= lo AND value <= hi")
+def _finer_histogram(banded: DataFrame, keys: Sequence[str]) -> DataFrame:
+    in_band = Window.partitionBy(*keys, "below").orderBy("lo")
+    bars = banded.groupBy(*keys, "bucket", "n", "below", *named(part=_PART)).agg(*named(**_BAR))
+    return bars.withColumn("below", F.expr("below - size") + F.sum("size").over(in_band)).drop("part")
+
+
+def _inside(values: DataFrame, bands: Measured, keys: Sequence[str], condition: Column) -> DataFrame:
+    """The values that lie in a band that meets the condition. The bucket in the join key spreads a hot group."""
+    place = F.struct(*keys, "bucket").alias("group_bucket")
+    chosen = bands.join_side().where(condition).select(place, "n", "below", "lo", "hi")
+    return values.select("*", place).join(chosen, "group_bucket").where("value BETWEEN lo AND hi")

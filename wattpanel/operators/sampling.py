@@ -7,9 +7,9 @@ Identical rows draw alike, which also keeps a copy of a held-out bill out of the
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wattpanel.functions.scalars import uniform_draw
-from wattpanel.functions.sql import number
 from wattpanel.schema import BILL_COLUMNS
 
 SEED = 42
@@ -20,32 +20,30 @@ PREVIEW_ROWS = 100_000
 
 def with_split(staged: DataFrame, share: float = HOLDOUT_SHARE, seed: int = SEED) -> DataFrame:
     """Add ``split``: 'missing' without a reading, else 'test' with probability ``share``, else 'train'."""
-    held_out = f"{uniform_draw(BILL_COLUMNS, seed)} < {number(share)}"
-    return staged.selectExpr(
-        "*", f"CASE WHEN lusage IS NULL THEN 'missing' WHEN {held_out} THEN 'test' ELSE 'train' END AS split"
-    )
+    is_held_out = uniform_draw(BILL_COLUMNS, seed) < share
+    split = F.when(F.isnull("lusage"), "missing").when(is_held_out, "test").otherwise("train")
+    return staged.withColumn("split", split)
 
 
 def with_fold(staged: DataFrame, folds: int, seed: int = SEED) -> DataFrame:
     """Add ``fold``, a number from 0 to ``folds - 1``."""
-    return staged.selectExpr("*", f"int({uniform_draw(BILL_COLUMNS, seed)} * {folds}) AS fold")
+    return staged.withColumn("fold", (uniform_draw(BILL_COLUMNS, seed) * folds).cast("int"))
 
 
 def sample(rows: DataFrame, size: int = PLOT_ROWS, seed: int = SEED) -> DataFrame:
     """Exactly ``size`` rows, or all if there are fewer: those with the smallest draws.
 
     A plain top-k would send ``size`` rows from every partition to one task. So the draws are first
-    counted by their power of two, and only the lowest powers that fill the sample are sorted.
+    counted by their power of two, of which there are 55, and only the lowest powers are sorted.
     """
-    drawn = rows.selectExpr("*", f"{uniform_draw(rows.columns, seed)} AS draw").selectExpr(
-        "*", "coalesce(ceil(log2(draw)), -64) AS power"
-    )
+    draw = uniform_draw(rows.columns, seed)
+    power = F.coalesce(F.ceil(F.log2(draw)), F.lit(-64))
     cutoff, candidates = 0, 0
-    for power, count in sorted(drawn.groupBy("power").count().collect()):
-        cutoff, candidates = power, candidates + count
+    for exponent, count in sorted(rows.groupBy(power).count().collect()):
+        cutoff, candidates = exponent, candidates + count
         if candidates >= size:
             break
-    return drawn.where(f"power <= {cutoff}").orderBy("draw", *rows.columns).limit(size).select(*rows.columns)
+    return rows.where(power <= cutoff).orderBy(draw, *rows.columns).limit(size)
 
 
 def scatter_sample(staged: DataFrame, size: int = PLOT_ROWS, seed: int = SEED) -> DataFrame:

@@ -1,52 +1,56 @@
-"""From raw bills to staged bills, and the accounting of what is lost on the way."""
+"""From raw bills to staged and curated bills, and the accounting of what is lost on the way."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from wattpanel.functions.scalars import PERIOD_DATE, PERIOD_LABEL, finite_or_null
-from wattpanel.functions.sql import named
-from wattpanel.schema import STUDY_WINDOW, USAGE, StudyWindow
+from wattpanel.functions.columns import all_of, any_of, named, names_where, not_true
+from wattpanel.functions.scalars import finite_or_null, period_date, period_label
+from wattpanel.schema import REQUIRED_COLUMNS, STUDY_WINDOW, USAGE, StudyWindow
 
 
-def staging_rules(window: StudyWindow = STUDY_WINDOW) -> dict[str, str]:
+def staging_rules(window: StudyWindow = STUDY_WINDOW) -> dict[str, Column]:
     """What a bill must satisfy to be staged, keyed by the name of the failure."""
     return {
-        "bad_year": window.has_year,
-        "bad_month": window.has_month,
-        "no_zipcode": "zipcode IS NOT NULL",
-        "no_mozip": "mozip IS NOT NULL",
+        "bad_year": window.has_year(),
+        "bad_month": window.has_month(),
+        "no_zipcode": F.isnotnull("zipcode"),
+        "no_mozip": F.isnotnull("mozip"),
     }
 
 
-def is_staged(window: StudyWindow = STUDY_WINDOW) -> str:
-    """SQL condition for the bills that staging keeps. All of it can be pushed into a Parquet scan."""
-    return "(" + " AND ".join(staging_rules(window).values()) + ")"
+def is_staged(window: StudyWindow = STUDY_WINDOW) -> Column:
+    """True for the bills that staging keeps. All of it can be pushed into a Parquet scan."""
+    return all_of(staging_rules(window).values())
 
 
 def stage(bills: DataFrame, window: StudyWindow = STUDY_WINDOW) -> DataFrame:
-    """Keep the located bills of the study window, and add ``period_date``.
+    """Keep the located bills of the study window, blank their non-finite usage, and add ``period_date``.
 
-    NaN and infinite usage (the log of zero) becomes null, so that from here on null is the only way
-    to be missing. Repeated rows stay, text is left as it is, and further columns pass through.
+    Repeated rows stay, text is left as it is, and further columns pass through.
     """
-    columns = (f"{finite_or_null(name)} AS {name}" if name in USAGE else f"`{name}`" for name in bills.columns)
-    return bills.where(is_staged(window)).selectExpr(*columns, f"{PERIOD_DATE} AS period_date")
+    return with_period_date(with_finite_usage(bills.where(is_staged(window))))
+
+
+def with_finite_usage(bills: DataFrame) -> DataFrame:
+    """Turn NaN and infinite usage (the log of zero) into null, from here on the only way to be missing."""
+    return bills.withColumns({name: finite_or_null(name) for name in USAGE})
 
 
 def with_period_date(bills: DataFrame) -> DataFrame:
     """Add the first day of the billed month, null where year and month make no date."""
-    return bills.selectExpr("*", f"{PERIOD_DATE} AS period_date")
+    return bills.withColumn("period_date", period_date())
 
 
 def with_period(bills: DataFrame) -> DataFrame:
     """Add the billed month as 'YYYY-MM', or 'undated'."""
-    return bills.selectExpr("*", f"{PERIOD_LABEL} AS period")
+    return bills.withColumn("period", period_label())
 
 
 def stamp(rows: DataFrame) -> DataFrame:
     """Add ``ingestion_ts``. Spark fixes the time once per write, so all rows of a load share it."""
-    return rows.selectExpr("*", "current_timestamp() AS ingestion_ts")
+    return rows.withColumn("ingestion_ts", F.current_timestamp())
 
 
 def with_household(rows: DataFrame) -> DataFrame:
@@ -54,6 +58,23 @@ def with_household(rows: DataFrame) -> DataFrame:
     return rows.where("hh_id IS NOT NULL")
 
 
+def with_reading(rows: DataFrame) -> DataFrame:
+    """The rows whose usage is known."""
+    return rows.where("lusage IS NOT NULL")
+
+
+def without_reading(rows: DataFrame) -> DataFrame:
+    """The rows whose usage has to be imputed."""
+    return rows.where("lusage IS NULL")
+
+
+def split_by_required(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that the curated table accepts, and the others with the required columns they are ``lacking``."""
+    lacks = {name: F.isnull(name) for name in REQUIRED_COLUMNS}
+    is_refused = any_of(lacks.values())
+    return rows.where(~is_refused), rows.where(is_refused).withColumn("lacking", names_where(lacks))
+
+
 def partition_contents(raw: DataFrame) -> DataFrame:
     """Rows and zipcodes in each ``period`` of the raw table."""
     by_zipcode = raw.groupBy("period", "zipcode").count()
@@ -64,12 +85,14 @@ def partition_contents(raw: DataFrame) -> DataFrame:
 
 def reconcile_layers(raw: DataFrame, window: StudyWindow = STUDY_WINDOW) -> DataFrame:
     """A funnel from raw to curated: how many rows each rule removes, and how many are left after it."""
-    rules = {**staging_rules(window), "no_hh_id": "hh_id IS NOT NULL"}
-    fates = dict(enumerate([*rules, "curated"], start=1))
-    failures = " ".join(f"WHEN ({rule}) IS NOT TRUE THEN {step}" for step, rule in enumerate(rules.values(), start=1))
-    funnel = ", ".join(
-        f"struct('{fate}' AS fate, {step} AS step, count_if(step = {step}) AS n, count_if(step > {step}) AS n_left)"
-        for step, fate in fates.items()
+    rules = {**staging_rules(window), "no_hh_id": F.isnotnull("hh_id")}
+    failures = (F.when(not_true(rule), step) for step, rule in enumerate(rules.values(), start=1))
+    steps = raw.select(F.coalesce(*failures, F.lit(len(rules) + 1)).alias("step"))
+    funnel = (
+        F.struct(
+            *named(fate=F.lit(fate), step=F.lit(step)),
+            *named(n=F.count_if(steps.step == step), n_left=F.count_if(steps.step > step)),
+        )
+        for step, fate in enumerate([*rules, "curated"], start=1)
     )
-    steps = raw.selectExpr(f"CASE {failures} ELSE {len(fates)} END AS step")
-    return steps.selectExpr(f"array({funnel}) AS funnel").selectExpr("inline(funnel)")
+    return steps.agg(F.array(*funnel).alias("funnel")).select(F.inline("funnel"))

@@ -3,53 +3,46 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wattpanel.functions.sql import array, named, text
+from wattpanel.functions.columns import named
 from wattpanel.schema import BILL_SCHEMA
 from wattpanel.sources.csv_records import records_of_texts, type_records
-from wattpanel.sources.scratch import materialize
+from wattpanel.sources.scratch import materialize, measure
 
 
 def audit_uploads(uploads: DataFrame, schema: StructType = BILL_SCHEMA) -> DataFrame:
     """One row per file: its records by outcome, whether its header fits, and the file it repeats."""
-    header = r"transform(cells, cell -> lower(btrim(cell, ' \t')))"
-    expected = array(text(name.lower()) for name in schema.names)
-    counts = (
+    header = F.transform("cells", lambda cell: F.lower(F.btrim(cell, F.lit(" \t"))))
+    expected = F.lit([name.lower() for name in schema.names])
+    loads = F.expr("record_no > 0 AND reason IS NULL")
+    counts = {
+        "n_records": "count_if(record_no > 0)",
+        "n_bad": "count_if(record_no > 0 AND reason IS NOT NULL)",
+        "n_loaded": F.count_if(loads),
+        "n_short": F.count_if(loads & (F.size("cells") < len(schema))),
+    }
+    contents = (
         type_records(records_of_texts(uploads), schema)
         .groupBy("file_id")
-        .agg(
-            *named(
-                records="count_if(record_no > 0)",
-                bad="count_if(record_no > 0 AND reason IS NOT NULL)",
-                short=f"count_if(record_no > 0 AND reason IS NULL AND size(cells) < {len(schema)})",
-                fitting_headers=f"count_if(record_no = 0 AND {header} = {expected})",
-            )
-        )
+        .agg(*named(**counts, header_ok=F.bool_or(F.expr("record_no = 0") & (header == expected))))
     )
     return (
         _with_originals(uploads)
-        .join(counts, "file_id", "left")
-        .selectExpr(
-            "file_id",
-            "object_name",
-            "coalesce(records, 0) AS n_records",
-            "coalesce(bad, 0) AS n_bad",
-            "coalesce(records - bad, 0) AS n_loaded",
-            "coalesce(short, 0) AS n_short",
-            "fitting_headers <=> 1 AS header_ok",
-            "nullif(original, file_id) AS copy_of",
-        )
+        .join(contents, "file_id", "left")
+        .fillna({**dict.fromkeys(counts, 0), "header_ok": False})
+        .select("file_id", "object_name", *counts, "header_ok", *named(copy_of="nullif(original, file_id)"))
     )
 
 
 def _with_originals(uploads: DataFrame) -> DataFrame:
     """Each file with the lowest id among the files of the same content. Only digests are shuffled."""
-    digests = materialize(uploads.selectExpr("file_id", "object_name", "sha2(csv_text, 256) AS digest"))
-    originals = materialize(digests.groupBy("digest").agg(*named(original="min(file_id)")))
-    return digests.join(originals, "digest")
+    digests = materialize(uploads.select("file_id", "object_name", F.sha2("csv_text", 256).alias("digest")))
+    contents = digests.groupBy("digest").agg(*named(original="min(file_id)", copies="count(*)"))
+    return digests.join(measure(contents.where("copies > 1")).join_side(), "digest", "left")
 
 
-def refused_files(parsed: DataFrame) -> DataFrame:
+def refused_files(bad_records: DataFrame) -> DataFrame:
     """The files that have a bad record, with the number of those in ``n_bad``."""
-    return parsed.where("reason IS NOT NULL").groupBy("file_id", "object_name").agg(*named(n_bad="count(*)"))
+    return bad_records.groupBy("file_id", "object_name").agg(*named(n_bad="count(*)"))

@@ -1,5 +1,5 @@
 """Ready-made queries: functions of ``(spark, data_dir)`` over a folder of input tables.
 
 A query that stores tables does so in a scratch warehouse of its own. Where SQL can state a query's
-result, a ``*_SQL`` constant beside it does so in DuckDB's dialect, and the tests compare the two.
+result, a file of the same name in ``sql/`` does so in DuckDB's dialect, and the tests compare the two.
 """

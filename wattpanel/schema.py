@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from importlib import resources
 from pathlib import Path
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Type names allowed in a schema file.
@@ -51,6 +53,7 @@ BILL_COLUMNS = tuple(BILL_SCHEMA.names)
 REQUIRED_COLUMNS = tuple(field.name for field in CURATED_SCHEMA if not field.nullable)
 BILL_KEY = ("hh_id", "year", "month")
 KEY_AND_PLACE = (*BILL_KEY, "zipcode", "mozip")
+LOCATION = ("year", "month", "mozip")
 
 # The history columns hold fixed months, April to September 2009. They are not rolling lags.
 HISTORY = tuple(f"lusage{number}" for number in range(1, 7))
@@ -75,15 +78,13 @@ class StudyWindow:
         if not self.years or not 1 <= self.first_month <= self.last_month <= 12:
             raise ValueError("a study window needs a year and 1 <= first_month <= last_month <= 12")
 
-    @property
-    def has_year(self) -> str:
-        """SQL condition on ``year``; null if the year is."""
-        return f"(year IN ({', '.join(map(str, self.years))}))"
+    def has_year(self) -> Column:
+        """Whether a bill's ``year`` is under study; null if the year is."""
+        return F.col("year").isin(*self.years)
 
-    @property
-    def has_month(self) -> str:
-        """SQL condition on ``month``; null if the month is."""
-        return f"(month >= {self.first_month} AND month <= {self.last_month})"
+    def has_month(self) -> Column:
+        """Whether a bill's ``month`` is under study; null if the month is."""
+        return F.col("month").between(self.first_month, self.last_month)
 
     @property
     def months(self) -> list[tuple[int, int]]:

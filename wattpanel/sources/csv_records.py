@@ -2,7 +2,7 @@
 
 Spark's CSV reader cannot serve a quarantine: it drops surplus cells silently, cannot tell an empty
 cell from an absent one, does not number records, and gives a whole file to one task as soon as
-quoted cells may span lines. Everything here is a built-in expression.
+quoted cells may span lines. So the text is cut with built-in string functions instead.
 
 A *records* frame has ``file_id``, ``object_name``, ``record_no`` and ``record``. Empty lines are no
 records, and record 0 is the header.
@@ -10,34 +10,40 @@ records, and record 0 is the header.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
+import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from wattpanel.functions.sql import array, identifier, named, names_where, text
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DoubleType, StringType, StructType
+
+from wattpanel.functions.columns import named, names_where
 from wattpanel.schema import BILL_SCHEMA
+from wattpanel.session import cached
 
 # The CSV dialect as regular expressions. They never backtrack, so a cell may be of any length.
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _RECORD = rf'(?:[^"\r\n]++|(?<![^,\n]){_QUOTED}|"|\r(?!\n|\z))++'
 _CELL = rf"((?:{_QUOTED})?+[^,]*+),"
-_DECIMAL = r"\A\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\s*+\z"
-_INFINITY = r"(?i)\A\s*[+-]?inf(?:inity)?\s*\z"
+_NUMBER = r"(?i)\A\s*+[+-]?+(?:(?:\d++\.?+\d*+|\.\d++)(?:e[+-]?+\d++)?+|inf(?:inity)?+)\s*+\z"
 _NOT_A_NUMBER = r"(?i)\A\s*[+-]?nan\s*\z"
+_BYTE_ORDER_MARK = "﻿"
 
-# A record that runs over more lines than this in a block-wise read means that a quote was never closed.
+# A record with more lines than this in one block of a large file means that a quote was never closed.
 MAX_RECORD_LINES = 10_000
 
 
 def records_of_texts(files: DataFrame) -> DataFrame:
     """The records of files held whole in the column ``csv_text``."""
-    body = r"if(startswith(csv_text, '\uFEFF'), substr(csv_text, 2), csv_text)"
-    records = files.selectExpr(
-        "file_id", "object_name", f"posexplode(regexp_extract_all({body}, r'{_RECORD}', 0)) AS (record_no, record)"
-    )
+    text = F.col("csv_text")
+    body = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
+    found = F.regexp_extract_all(body, F.lit(_RECORD), 0)
+    records = files.select("file_id", "object_name", F.posexplode(found).alias("record_no", "record"))
     cores = files.sparkSession.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() >= cores:
+    if files.rdd.getNumPartitions() > cores:
         return records
-    # Text compresses so well that a table of uploads may scan as fewer tasks than there are cores.
+    # Text compresses so well that a table of uploads may scan as too few tasks to keep all cores busy.
     return records.repartition(cores, "file_id", "record_no")
 
 
@@ -49,25 +55,25 @@ def records_of_lines(lines: DataFrame) -> DataFrame:
     quotes up to it. Blocks count their quotes independently, and a running sum over one row per block
     tells each of them whether it starts inside a quoted cell.
     """
-    in_block = "PARTITION BY file_id, block ORDER BY position ROWS UNBOUNDED PRECEDING"
-    counted = lines.selectExpr(
-        "*", """(length(line) - length(replace(line, '"'))) % 2 AS flips""", r"line IN ('', '\r') AS blank"
-    ).selectExpr("*", f"sum(flips) OVER ({in_block}) % 2 AS parity")
+    in_block = Window.partitionBy("file_id", "block").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
+    counted = lines.select(
+        "*", *named(flips="""(length(line) - length(replace(line, '"'))) % 2""", blank=r"line IN ('', '\r')")
+    ).withColumn("parity", F.sum("flips").over(in_block) % 2)
+    closed = F.expr("int(closes)")
     numbered = (
         counted.join(_block_starts(counted), ["file_id", "block"])
-        .selectExpr("*", "parity = starts_quoted AS closes")
+        .withColumn("closes", F.expr("parity = starts_quoted"))
         .where("NOT (closes AND blank)")
-        .selectExpr("*", f"records_before + sum(int(closes)) OVER ({in_block}) - int(closes) AS record_no")
+        .withColumn("record_no", F.col("records_before") + F.sum(closed).over(in_block) - closed)
     )
     single = numbered.where("closes AND flips = 0").selectExpr("file_id", "object_name", "record_no", "line AS record")
-    return single.unionByName(_rejoined(numbered.where("NOT closes OR flips = 1"))).selectExpr(
-        "file_id", "object_name", "record_no", r"regexp_replace(record, r'\r\z', '') AS record"
-    )
+    records = single.unionByName(_rejoined(numbered.where("NOT closes OR flips = 1")))
+    return records.withColumn("record", F.regexp_replace("record", r"\r\z", ""))
 
 
 def _block_starts(counted: DataFrame) -> DataFrame:
     """For each block, whether it starts inside quotes and how many records end before it."""
-    earlier = "PARTITION BY file_id ORDER BY block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    earlier = Window.partitionBy("file_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = counted.groupBy("file_id", "block").agg(
         *named(
             flips="sum(flips)",
@@ -75,28 +81,36 @@ def _block_starts(counted: DataFrame) -> DataFrame:
             ends_if_quoted="count_if(parity = 1 AND NOT blank)",
         )
     )
-    ends = "if(starts_quoted = 1, ends_if_quoted, ends_if_unquoted)"
-    return blocks.selectExpr("*", f"coalesce(sum(flips) OVER ({earlier}), 0) % 2 AS starts_quoted").selectExpr(
-        "file_id", "block", "starts_quoted", f"coalesce(sum({ends}) OVER ({earlier}), 0) AS records_before"
+    ends = F.expr("if(starts_quoted = 1, ends_if_quoted, ends_if_unquoted)")
+    return (
+        blocks.withColumn("starts_quoted", F.zeroifnull(F.sum("flips").over(earlier)) % 2)
+        .withColumn("records_before", F.zeroifnull(F.sum(ends).over(earlier)))
+        .select("file_id", "block", "starts_quoted", "records_before")
     )
 
 
 def _rejoined(fragments: DataFrame) -> DataFrame:
     """Put the lines of each multi-line record together again."""
-    runaway = f"count(*) OVER (PARTITION BY file_id, block, record_no) > {MAX_RECORD_LINES}"
-    checked = fragments.selectExpr("*", f"if({runaway}, raise_error('unclosed quote in ' || object_name), line) AS part")
-    return checked.groupBy("file_id", "object_name", "record_no").agg(
-        *named(record=r"array_join(sort_array(collect_list(struct(block, position, part))).part, '\n')")
+    is_runaway = F.count("*").over(Window.partitionBy("file_id", "block", "record_no")) > MAX_RECORD_LINES
+    part = F.when(is_runaway, F.expr("raise_error('unclosed quote in ' || object_name)")).otherwise(F.col("line"))
+    return (
+        fragments.withColumn("part", part)
+        .groupBy("file_id", "object_name", "record_no")
+        .agg(*named(record=r"array_join(sort_array(collect_list(struct(block, position, part))).part, '\n')"))
     )
 
 
 def with_cells(records: DataFrame) -> DataFrame:
     """Replace ``record`` by ``cells``, its unquoted but untrimmed cells."""
-    unquote = """if(cell LIKE '"%"', replace(substr(cell, 2, length(cell) - 2), '""', '"'), cell)"""
-    quoted_cells = f"transform(regexp_extract_all(record || ',', r'{_CELL}', 1), cell -> {unquote})"
-    return records.selectExpr(
-        "* EXCEPT (record)", f"""if(contains(record, '"'), {quoted_cells}, split(record, ',')) AS cells"""
-    )
+    record = F.col("record")
+    quoted_cells = F.transform(F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_CELL), 1), _unquoted)
+    cells = F.when(record.contains('"'), quoted_cells).otherwise(F.split(record, ","))
+    return records.withColumn("cells", cells).drop("record")
+
+
+def _unquoted(cell: Column) -> Column:
+    inside = F.substr(cell, F.lit(2), F.length(cell) - 2)
+    return F.when(cell.like('"%"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(cell)
 
 
 def type_records(records: DataFrame, schema: StructType = BILL_SCHEMA) -> DataFrame:
@@ -106,38 +120,40 @@ def type_records(records: DataFrame, schema: StructType = BILL_SCHEMA) -> DataFr
     a record that can be loaded, else 'extra_cells' or 'bad_cell'; ``bad_columns`` names the cells
     that do not fit their type and ``first_bad_value`` shows the first of them.
     """
-    cells = {field.name: f"get(cells, {position})" for position, field in enumerate(schema)}
-    misfits = {name: rf"{identifier(name)} IS NULL AND {cell} RLIKE r'\S'" for name, cell in cells.items()}
-    first_bad = f"int(array_position({array(map(text, cells))}, get(bad_columns, 0)))"
+    cells = {name: F.get("cells", position) for position, name in enumerate(schema.names)}
+    misfits = {
+        field.name: F.isnull(field.name) & cells[field.name].rlike(r"\S")
+        for field in schema
+        if not isinstance(field.dataType, StringType)
+    }
+    reason = F.when(F.size("cells") > len(schema), "extra_cells").when(F.size("bad_columns") > 0, "bad_cell")
+    first_bad = F.array_position(F.lit(schema.names), F.get("bad_columns", 0)).cast("int") - 1
     return (
         with_cells(records)
-        .selectExpr("*", *(f"{_typed(cells[field.name], field)} AS {identifier(field.name)}" for field in schema))
+        .withColumns({field.name: _typed(cells[field.name], field.dataType) for field in schema})
         # As a generator's output the verdict stays out of reach of filter pushdown, which would
         # otherwise split the record again for every column.
-        .selectExpr("*", f"explode(array({names_where(misfits)})) AS bad_columns")
-        .selectExpr(
-            "*",
-            f"CASE WHEN size(cells) > {len(schema)} THEN 'extra_cells' "
-            "WHEN size(bad_columns) > 0 THEN 'bad_cell' END AS reason",
-            f"get(cells, {first_bad} - 1) AS first_bad_value",
-        )
+        .withColumn("bad_columns", F.explode(F.array(names_where(misfits))))
+        .withColumns({"reason": reason, "first_bad_value": F.get("cells", first_bad)})
     )
 
 
 def parse_bills(records: DataFrame, schema: StructType = BILL_SCHEMA) -> DataFrame:
-    """``type_records`` for the records below the headers."""
-    return type_records(records.where("record_no > 0"), schema)
+    """``type_records`` for the records below the headers. Only bad records keep their ``cells``."""
+    typed = type_records(records.where("record_no > 0"), schema)
+    return typed.withColumn("cells", F.expr("if(reason IS NULL, NULL, cells)"))
 
 
-def _typed(cell: str, field: StructField) -> str:
-    """The cell as the field's type, or null. Casts trim white space themselves."""
-    filled = f"if({cell} = '', NULL, {cell})"
-    if isinstance(field.dataType, StringType):
-        return filled
-    if isinstance(field.dataType, DoubleType):
+@contextmanager
+def parsed_once(records: DataFrame, schema: StructType = BILL_SCHEMA) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The good bills and the bad records, which share one parse for the length of the block."""
+    with cached(parse_bills(records, schema)) as parsed:
+        yield parsed.where("reason IS NULL").select("file_id", *schema.names), parsed.where("reason IS NOT NULL")
+
+
+def _typed(cell: Column, kind: DataType) -> Column:
+    """The cell as the given type, or null. Casts trim white space themselves."""
+    if isinstance(kind, DoubleType):
         # A bare cast would also accept Java literals such as 1f and 0x1p3.
-        return (
-            f"CASE WHEN {cell} RLIKE r'{_DECIMAL}' OR {cell} RLIKE r'{_INFINITY}' THEN try_cast({cell} AS double) "
-            f"WHEN {cell} RLIKE r'{_NOT_A_NUMBER}' THEN double('nan') END"
-        )
-    return f"try_cast({filled} AS {field.dataType.simpleString()})"
+        return F.when(cell.rlike(_NUMBER), cell.try_cast("double")).when(cell.rlike(_NOT_A_NUMBER), math.nan)
+    return F.when(cell != "", cell.try_cast(kind.simpleString()))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -32,12 +33,16 @@ def uri(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().toASCIIString()
 
 
-def children(spark: SparkSession, path: str) -> list[str]:
-    """The paths directly below ``path``; none if it does not exist."""
+def escape_glob(path: str) -> str:
+    """A glob that matches just ``path``. Spark's readers take every path for a glob."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def names_in(spark: SparkSession, path: str) -> Iterator[str]:
+    """The names of the entries of a folder; none if it does not exist."""
     system, location = _resolve(spark, path)
-    if not system.exists(location):
-        return []
-    return sorted(entry.getPath().toString() for entry in system.listStatus(location))
+    if system.exists(location):
+        yield from (entry.getPath().getName() for entry in system.listStatus(location))
 
 
 def create(spark: SparkSession, path: str) -> None:
@@ -65,7 +70,7 @@ def temporary_folder(spark: SparkSession, parent: str) -> str:
 def kept_on_failure(spark: SparkSession, parent: str) -> Iterator[str]:
     """Make a new folder under ``parent``, and remove it only if the block succeeds."""
     path = f"{parent}/{uuid.uuid4().hex}"
-    touch(spark, f"{path}/_created")
-    yield path
     system, location = _resolve(spark, path)
+    system.mkdirs(location)
+    yield path
     system.delete(location, True)

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import LongType, StructType, TimestampType
 
 from wattpanel.schema import BILL_SCHEMA, with_fields
 
+FILES_PER_BATCH = 10_000
+
 DELIVERY_SCHEMA = StructType([*with_fields(delivery_id=LongType(), sent_at=TimestampType()), *BILL_SCHEMA])
 
 SCHEMAS: dict[str, StructType | str] = {
@@ -24,11 +27,24 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_bills(spark: SparkSession, path: str) -> DataFrame:
+    """Typed bills from Parquet files."""
+    return spark.read.schema(BILL_SCHEMA).parquet(path)
+
+
 def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
     """Delivered bills from Parquet files."""
     return spark.read.schema(DELIVERY_SCHEMA).parquet(path)
 
 
-def stream_deliveries(spark: SparkSession, path: str, files_per_batch: int = 1000) -> DataFrame:
+def stream_deliveries(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Delivered bills as a stream of the Parquet files that appear in a folder or match a glob."""
-    return spark.readStream.schema(DELIVERY_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    return file_stream(spark, files_per_batch).schema(DELIVERY_SCHEMA).parquet(path)
+
+
+def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """A reader of arriving files that takes each of them, however old.
+
+    By default Spark would skip a file whose modification time is a week behind that of the newest one.
+    """
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")

@@ -12,44 +12,54 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wattpanel.functions.columns import named
+from wattpanel.limits import WHOLE_FILE_BYTES
 from wattpanel.sources import folders
 from wattpanel.sources.csv_records import records_of_lines, records_of_texts
+from wattpanel.sources.inputs import FILES_PER_BATCH, file_stream
 
-# Files up to this size are parsed whole, without a shuffle. Larger ones are read block by block.
-WHOLE_FILE_BYTES = 32 * 1024 * 1024
-
-_FILE_COLUMNS = (
-    r"coalesce(try_cast(regexp_extract(_metadata.file_name, r'\Aupload-(-?\d+)\.csv\z') AS bigint), "
-    "xxhash64(_metadata.file_path)) AS file_id",
-    "_metadata.file_path AS object_name",
-)
 
+def read_records(spark: SparkSession, landing: str) -> DataFrame:
+    """The records of every file in a folder and its subfolders."""
+    is_large = F.col("_metadata.file_size") > WHOLE_FILE_BYTES.of(spark)
+    records = _whole(spark.read.text(landing, wholetext=True, recursiveFileLookup=True).where(~is_large))
+    lines = spark.read.text(landing, lineSep="\n", recursiveFileLookup=True).where(is_large)
+    return records if lines.isEmpty() else records.unionByName(_by_block(lines))
 
-def read_records(spark: SparkSession, landing: str | list[str], whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
-    """The records of every file in a folder and its subfolders, or of a list of files."""
-    is_large = f"_metadata.file_size > {whole_file_bytes}"
-    texts = spark.read.text(landing, wholetext=True, recursiveFileLookup=True).where(f"NOT {is_large}")
-    records = records_of_texts(texts.selectExpr(*_FILE_COLUMNS, "value AS csv_text"))
 
-    lines = spark.read.text(landing, lineSep="\n", recursiveFileLookup=True).where(is_large)
-    if lines.isEmpty():
-        return records
-    lines = lines.selectExpr(
-        *_FILE_COLUMNS,
-        "_metadata.file_block_start AS block",
-        "monotonically_increasing_id() AS position",
-        "value AS line",
-    )
-    return records.unionByName(records_of_lines(lines))
-
-
-def stream_file_paths(spark: SparkSession, landing: str, files_per_batch: int) -> DataFrame:
-    """A stream with the ``path`` of every file that appears in the folder. No content is read."""
-    reader = spark.readStream.format("binaryFile").options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
+def stream_arrivals(spark: SparkSession, landing: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """A stream with the ``path`` and ``length`` of every file that appears in the folder. No content is read."""
+    reader = file_stream(spark, files_per_batch).format("binaryFile").option("recursiveFileLookup", True)
     columns = "path string, modificationTime timestamp, length bigint, content binary"
-    return reader.schema(columns).load(landing).select("path")
+    return reader.schema(columns).load(landing).select("path", "length")
+
+
+def read_arrivals(arrivals: DataFrame) -> DataFrame:
+    """The records of the files in one micro-batch of ``stream_arrivals``, which bounds their number."""
+    spark = arrivals.sparkSession
+    limit = WHOLE_FILE_BYTES.of(spark)
+    small, large = [], []
+    for path, length in arrivals.collect():
+        (large if length > limit else small).append(folders.escape_glob(path))
+    records = _whole(spark.read.text(small, wholetext=True))
+    return records.unionByName(_by_block(spark.read.text(large, lineSep="\n"))) if large else records
+
+
+def _whole(texts: DataFrame) -> DataFrame:
+    return records_of_texts(texts.select(*_file_identity(), *named(csv_text="value")))
+
+
+def _by_block(lines: DataFrame) -> DataFrame:
+    placement = named(block="_metadata.file_block_start", position=F.monotonically_increasing_id(), line="value")
+    return records_of_lines(lines.select(*_file_identity(), *placement))
+
+
+def _file_identity() -> list[Column]:
+    number = F.regexp_extract("_metadata.file_name", r"\Aupload-(-?\d+)\.csv\z", 1).try_cast("bigint")
+    return named(file_id=F.coalesce(number, F.xxhash64("_metadata.file_path")), object_name="_metadata.file_path")
 
 
 def land_uploads(uploads: DataFrame, landing: str) -> int:

@@ -1,7 +1,7 @@
 """Intermediate results, kept in the shared folder that ``spark.checkpoint.dir`` names.
 
 A written result survives the loss of any executor, cuts the lineage of iterative jobs, and has a
-known size, from which Spark decides whether it may be broadcast.
+measured size, which decides whether it may be broadcast.
 """
 
 from __future__ import annotations
@@ -9,13 +9,21 @@ from __future__ import annotations
 import functools
 import tempfile
 import uuid
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from wattpanel.functions.sql import named
+from wattpanel.functions.columns import named
+from wattpanel.limits import BROADCAST_BYTES
 from wattpanel.sources import folders
 
+# What a row costs in a hash table apart from its text: a fixed overhead and one word per column.
+_ROW_BYTES = 64
+_COLUMN_BYTES = 8
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may fall back on the local disk."""
@@ -23,20 +31,19 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="wattpanel-"))
-    return context.getCheckpointDir()
+    return f"file:{tempfile.gettempdir()}"
 
 
 @functools.lru_cache(maxsize=16)
-def _scratch_root(spark: SparkSession) -> str:
-    return folders.temporary_folder(spark, shared_folder(spark))
+def _scratch_root(spark: SparkSession, parent: str) -> str:
+    return folders.temporary_folder(spark, parent)
 
 
 def scratch_path(spark: SparkSession) -> str:
     """An unused path in shared storage. What is written there lasts until the application ends."""
-    return f"{_scratch_root(spark)}/{uuid.uuid4().hex}"
+    return f"{_scratch_root(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -47,8 +54,34 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
-    """Like ``materialize``, and also evaluate SQL aggregates over the rows while they are written."""
+@dataclass(frozen=True)
+class Measured:
+    """Computed rows of known size, and any further ``metrics`` that were taken of them."""
+
+    rows: DataFrame
+    n_bytes: int
+    metrics: Mapping[str, Any] = field(default_factory=dict)
+
+    @property
+    def is_small(self) -> bool:
+        """Whether every executor can hold a copy."""
+        return self.n_bytes <= BROADCAST_BYTES.of(self.rows.sparkSession)
+
+    def join_side(self) -> DataFrame:
+        """The rows for a join: broadcast if small, else shuffled, which lets Spark split hot keys."""
+        return F.broadcast(self.rows) if self.is_small else self.rows
+
+    def prefilter(self, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """``other`` without the rows whose keys do not occur here, if that takes no shuffle; else all of it."""
+        return other.join(self.join_side(), list(keys), "left_semi") if self.is_small else other
+
+
+def measure(rows: DataFrame, **metrics: Column | str) -> Measured:
+    """Materialize flat rows, taking their size and the given aggregates while they are written."""
+    text = (F.sum(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string")
+    sizes = [F.count("*") * (_ROW_BYTES + _COLUMN_BYTES * len(rows.columns)), *text]
+    sizing = {f"_bytes{index}": size for index, size in enumerate(sizes)}
     observation = Observation()
-    written = materialize(rows.observe(observation, *named(**aggregates)))
-    return written, observation.get
+    written = materialize(rows.observe(observation, *named(**sizing, **metrics)))
+    found = observation.get
+    return Measured(written, sum(found[name] or 0 for name in sizing), {name: found[name] for name in metrics})

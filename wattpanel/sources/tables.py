@@ -1,7 +1,9 @@
-"""The tables that the batch jobs keep in a warehouse."""
+"""The tables that the jobs keep in a warehouse."""
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql.types import ArrayType, DateType, DoubleType, LongType, StringType, TimestampType
 
 from wattpanel.schema import BILL_SCHEMA, CURATED_SCHEMA, with_fields
@@ -84,6 +86,41 @@ MODEL_METRICS = Table("model_metrics")
 FEATURE_FILLS = Table("feature_fills")
 FEATURE_SLOTS = Table("feature_slots")
 ROW_SCOPES = Table("row_scopes")
-COMPLETED_STEPS = Table(
-    "completed_steps", with_fields(run_id=StringType(), step=StringType(), finished_at=TimestampType())
+
+# Tables that streams maintain. A micro-batch owns one value of batch_id, so replaying it replaces its rows.
+STREAMED_STAGING = replace(
+    STAGING, schema=with_fields(STAGING.schema, batch_id=LongType()), partition_by=("batch_id", *BY_MONTH)
+)
+STREAMED_QUARANTINE = Table(
+    "csv_stream_quarantine", with_fields(CSV_QUARANTINE.schema, batch_id=LongType()), partition_by=("batch_id",)
+)
+LATEST_BILLS = Table(
+    "latest_bills",
+    with_fields(
+        BILL_SCHEMA, period_date=DateType(), delivery_id=LongType(), sent_at=TimestampType(), n_versions=LongType()
+    ),
+    partition_by=BY_MONTH,
+    cluster_by=CLUSTERING,
 )
+LATEST_USAGE = Table(
+    "latest_monthly_usage",
+    with_fields(
+        period_date=DateType(), n=LongType(), miss_lusage=LongType(), avg_lusage=DoubleType(), max_lusage=DoubleType()
+    ),
+    partition_by=BY_MONTH,
+)
+DELIVERIES_BASELINE = Table("deliveries_baseline", partition_by=BY_MONTH)
+DELIVERIES_MODEL = Table("deliveries_model", partition_by=BY_MONTH)
+DELIVERY_QUALITY = Table("delivery_quality")
+DELIVERY_ERRORS = Table("delivery_model_errors")
+
+
+def model_table(name: str) -> Table:
+    """The table that holds the model of that name."""
+    columns = with_fields(feature=StringType(), level=StringType(), n=LongType(), weight=DoubleType())
+    return Table(f"saved_model_{name}", with_fields(columns, fill_number=DoubleType(), fill_text=StringType()))
+
+
+def report_table(name: str) -> Table:
+    """The table that holds the latest edition of a report."""
+    return Table(f"report_{name}")

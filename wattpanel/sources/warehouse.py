@@ -1,20 +1,33 @@
-"""A catalog database of Parquet tables, with the repeatable writes that the jobs need."""
+"""A catalog database of Parquet tables. Every write can be repeated without doubling or losing rows."""
 
 from __future__ import annotations
 
+import re
 import uuid
-from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wattpanel.functions.sql import identifier, named, text
+from wattpanel.functions.columns import named
 from wattpanel.sources import folders
 from wattpanel.sources.scratch import scratch_path
 
 
+def plain_name(name: object) -> str:
+    """``name`` as text, provided that it is safe as the name of a table, view or folder."""
+    if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_]*", str(name)):
+        raise ValueError(f"{name!r} is not a valid name: use letters, digits and underscores, and no underscore first")
+    return str(name)
+
+
+def sql_string(value: str) -> str:
+    """A string literal for DDL, which takes no parameters. Safe from quoting tricks and variable substitution."""
+    return "'" + re.sub(r"['\\${}]", lambda match: f"\\u{ord(match.group()):04x}", value) + "'"
+
+
 @dataclass(frozen=True)
 class Table:
     """The name and layout of a table.
@@ -30,19 +43,46 @@ class Table:
     optional: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
-        if not (self.name.isascii() and self.name.isidentifier() and self.name[0] != "_"):
-            raise ValueError(f"{self.name!r} is not a table name: start with a letter, then letters, digits or _")
+        plain_name(self.name)
+
+    def holding(self, rows: DataFrame) -> Table:
+        """This table, with the columns of ``rows`` if it declares none."""
+        return replace(self, schema=rows.schema) if self.schema is None else self
+
+    def align(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with exactly the table's columns, in its order and of its types."""
+        if self.schema is None:
+            return rows
+        present = dict(rows.dtypes)
+        lacking = [name for name in self.schema.names if name not in present and name not in self.optional]
+        if lacking:
+            raise ValueError(f"rows for table {self.name} lack the columns {', '.join(lacking)}")
+        converted = {
+            name: (F.col(name) if name in present else F.lit(None)).cast(self.schema[name].dataType)
+            for name in self.schema.names
+            if present.get(name) != self.schema[name].dataType.simpleString()
+        }
+        return rows.withColumns(converted).select(*self.schema.names)
+
+    def cluster(self, rows: DataFrame) -> DataFrame:
+        """Shuffle ``rows`` so that each file gets its own range of the partition and cluster columns.
+
+        The source partition breaks ties, so that even a flood of identical keys is shared between tasks.
+        """
+        if not self.cluster_by:
+            return rows
+        return rows.repartitionByRange(*self.partition_by, *self.cluster_by, F.spark_partition_id())
 
 
 class Warehouse:
-    """The tables of one database, which is created if absent. A table has one writer at a time."""
+    """The tables of one database, which is created if absent. A partition has one writer at a time."""
 
     def __init__(self, spark: SparkSession, database: str, location: str | None = None) -> None:
-        placement = f" LOCATION {text(folders.absolute(spark, location))}" if location else ""
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(database)}{placement}")
+        placement = f"LOCATION {sql_string(folders.absolute(spark, location))}" if location else ""
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{plain_name(database)}` {placement}")
         self.spark = spark
         self.database = database
-        self.location = spark.catalog.getDatabase(identifier(database)).locationUri.rstrip("/")
+        self.location = unquote(spark.catalog.getDatabase(f"`{database}`").locationUri).rstrip("/")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -51,80 +91,64 @@ class Warehouse:
 
     def full_name(self, name: str) -> str:
         """The name under which SQL finds a table or view."""
-        return f"{identifier(self.database)}.{identifier(name)}"
+        return f"`{self.database}`.`{plain_name(name)}`"
 
     def path(self, table: Table) -> str:
         """The folder that holds a table's files."""
         return f"{self.location}/{table.name}"
 
     def exists(self, table: Table) -> bool:
-        """Whether the table has ever been written."""
-        return bool(folders.children(self.spark, self.path(table)))
+        """Whether the table has been created, in this session or an earlier one."""
+        return folders.exists(self.spark, self.path(table))
+
+    def has_rows(self, table: Table) -> bool:
+        """Whether a table with a schema holds any row."""
+        return self.exists(table) and not self.read(table).isEmpty()
 
     def create(self, table: Table) -> None:
-        """Register the table if the catalog lacks it, adopting files that an earlier session left."""
+        """Create the table if absent, and tell the catalog which partitions it has. Rows are left alone."""
         name = self.full_name(table.name)
-        if self.spark.catalog.tableExists(name):
-            return
-        columns = ", ".join(f"{identifier(field.name)} {field.dataType.simpleString()}" for field in table.schema or [])
-        clauses = [
-            f"CREATE TABLE IF NOT EXISTS {name}",
-            f"({columns})" if columns else "",
-            f"USING parquet LOCATION {text(self.path(table))}",
-            f"PARTITIONED BY ({', '.join(table.partition_by)})" if table.partition_by else "",
-            f"TBLPROPERTIES ('clustered_by' = {text(','.join(table.cluster_by))})" if table.cluster_by else "",
-        ]
-        self.spark.sql(" ".join(clauses))
-        if table.partition_by and self.exists(table):
-            self.spark.catalog.recoverPartitions(name)
+        columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in table.schema)
+        clauses = [f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet"]
+        if table.partition_by:
+            clauses.append(f"PARTITIONED BY ({', '.join(table.partition_by)})")
+        if table.cluster_by:
+            clauses.append(f"TBLPROPERTIES ('clustered_by' = '{','.join(table.cluster_by)}')")
+        folders.create(self.spark, self.path(table))
+        self.spark.sql(" ".join([*clauses, f"LOCATION {sql_string(self.path(table))}"]))
+        self.spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS" if table.partition_by else f"REFRESH TABLE {name}")
 
     def read(self, table: Table) -> DataFrame:
         """The table's current rows. Raises ``LookupError`` for a table that no job has created."""
-        name = self.full_name(table.name)
-        if self.spark.catalog.tableExists(name):
-            self.spark.catalog.refreshTable(name)
-        elif self.exists(table):
-            self.create(table)
-        else:
-            raise LookupError(f"table {name} does not exist; run the job that writes it first")
-        return self.spark.table(name)
+        if not self.exists(table):
+            raise LookupError(f"table {self.database}.{table.name} does not exist; run the job that writes it first")
+        if table.schema is None:
+            return self.spark.read.parquet(self.path(table))
+        return self.spark.read.schema(table.schema).parquet(self.path(table)).select(*table.schema.names)
 
     def load(self, table: Table, rows: DataFrame) -> int:
-        """Replace the table with unordered rows, clustering them on the way; return their number.
-
-        Each file gets its own range of the partition and cluster columns. The source partition
-        breaks ties, so that even a flood of identical keys is shared between tasks.
-        """
+        """Replace the table with unordered rows, clustering them on the way; return their number."""
         counter = Observation()
-        ranged = (
-            _aligned(table, rows)
-            .withColumn("source", F.spark_partition_id())
-            .repartitionByRange(*table.partition_by, *table.cluster_by, "source")
-        )
-        self.replace(table, ranged.observe(counter, *named(n="count(*)")))
+        self.replace(table, table.cluster(table.align(rows)).observe(counter, *named(n="count(*)")))
         return counter.get["n"]
 
-    def replace(self, table: Table, rows: DataFrame, partition: Mapping[str, object] | None = None) -> None:
-        """Replace all rows of the table, or only those in ``partition``.
+    def store(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Replace the table, and return its stored rows."""
+        self.replace(table, rows)
+        return self.read(table.holding(rows))
+
+    def replace(self, table: Table, rows: DataFrame, partition: str | int | None = None) -> None:
+        """Replace all rows of the table, or only those with ``partition`` in its first partition column.
 
         Files are sorted but rows are not shuffled: a table derived from a clustered one inherits
         its clustering.
         """
-        if table.schema is None:
-            writer = rows.write.mode("overwrite").format("parquet").option("path", self.path(table))
-            writer.saveAsTable(self.full_name(table.name))
-        else:
-            self.recover(table)
-            self._insert("OVERWRITE", table, rows, partition)
-
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows. This is the one write that doubles rows if it is repeated."""
         self.recover(table)
-        self._insert("INTO", table, rows)
+        self._write(table, rows, partition, "static")
 
-    def replace_partitions(self, table: Table, rows: DataFrame, partition: Mapping[str, object] | None = None) -> None:
+    def replace_partitions(self, table: Table, rows: DataFrame, partition: str | int | None = None) -> None:
         """Replace just the partitions that ``rows`` fall in. ``rows`` must not come from the table itself."""
-        self._insert("OVERWRITE", table, rows, partition, scope="dynamic")
+        self._write(table, rows, partition, "dynamic")
 
     def update_partitions(self, table: Table, rows: DataFrame) -> None:
         """Replace partitions with rows that were computed from those very partitions.
@@ -132,56 +156,45 @@ class Warehouse:
         A stop in the middle of an overwrite would destroy the only copy of the input. So the new
         rows are saved aside and marked as ready first, and ``recover`` can finish from there.
         """
-        with folders.kept_on_failure(self.spark, self._pending(table)) as update:
-            _aligned(table, rows).write.parquet(f"{update}/rows")
+        self._check_layout(table)
+        with folders.kept_on_failure(self.spark, self._updates(table)) as update:
+            table.align(rows).write.parquet(f"{update}/rows")
             with folders.kept_on_failure(self.spark, f"{update}/ready"):
                 self._apply(table, update)
 
     def recover(self, table: Table) -> None:
         """Finish an ``update_partitions`` that was stopped after its rows had been saved."""
-        for update in folders.children(self.spark, self._pending(table)):
-            if folders.children(self.spark, f"{update}/ready") and not folders.exists(self.spark, f"{update}/done"):
+        for name in folders.names_in(self.spark, self._updates(table)):
+            update = f"{self._updates(table)}/{name}"
+            if any(folders.names_in(self.spark, f"{update}/ready")) and not folders.exists(self.spark, f"{update}/done"):
                 self._apply(table, update)
                 folders.touch(self.spark, f"{update}/done")
 
-    def _pending(self, table: Table) -> str:
-        return f"{self.location}/_pending/{table.name}"
+    def _updates(self, table: Table) -> str:
+        return f"{self.location}/_updates/{table.name}"
 
     def _apply(self, table: Table, update: str) -> None:
-        self.replace_partitions(table, self.spark.read.schema(table.schema).parquet(f"{update}/rows"))
-
-    def _insert(
-        self,
-        verb: str,
-        table: Table,
-        rows: DataFrame,
-        partition: Mapping[str, object] | None = None,
-        scope: str = "static",
-    ) -> None:
-        fixed = partition or {}
-        rows = _aligned(table, rows, without=tuple(fixed))
-        order = [column for column in (*table.partition_by, *table.cluster_by) if column not in fixed]
-        values = ", ".join(f"{column} = {text(str(value))}" for column, value in fixed.items())
+        self.replace_partitions(table, table.cluster(self.spark.read.schema(table.schema).parquet(f"{update}/rows")))
+
+    def _check_layout(self, table: Table) -> None:
+        partitions = (name.partition("=")[0] for name in folders.names_in(self.spark, self.path(table)) if "=" in name)
+        stored = next(partitions, None)
+        if stored and (stored,) != table.partition_by[:1]:
+            raise ValueError(f"table {table.name} is partitioned by {stored}: another kind of job maintains it")
+
+    def _write(self, table: Table, rows: DataFrame, partition: str | int | None, scope: str) -> None:
+        self._check_layout(table)
+        table = table.holding(rows)
+        path, levels = self.path(table), table.partition_by
+        if partition is None:
+            rows = table.align(rows)
+        else:
+            # Spark keeps unfinished files below the folder it writes to. Were that the table's root, a
+            # rerun would commit the leftovers of a killed run together with its own files.
+            fixed, *levels = levels
+            rows = table.align(rows.withColumn(fixed, F.lit(partition))).drop(fixed)
+            path = f"{path}/{fixed}={plain_name(partition)}"
+        if order := [*levels, *table.cluster_by]:
+            rows = rows.sortWithinPartitions(*order)
+        rows.write.partitionBy(*levels).option("partitionOverwriteMode", scope).parquet(path, mode="overwrite")
         self.create(table)
-        rows.sparkSession.sql(
-            f"INSERT {verb} {self.full_name(table.name)} WITH ('partitionOverwriteMode' = '{scope}') "
-            + (f"PARTITION ({values}) " if fixed else "")
-            + "SELECT * FROM {rows}",
-            rows=rows.sortWithinPartitions(*order) if order else rows,
-        )
-
-
-def _aligned(table: Table, rows: DataFrame, without: tuple[str, ...] = ()) -> DataFrame:
-    """``rows`` in the table's stored column order, which has the partition columns last."""
-    stored = [name for name in table.schema.names if name not in table.partition_by] + list(table.partition_by)
-    wanted = [name for name in stored if name not in without]
-    present = set(rows.columns)
-    lacking = [name for name in wanted if name not in present and name not in table.optional]
-    if lacking:
-        raise ValueError(f"rows for table {table.name} lack the columns {', '.join(lacking)}")
-
-    def source(name: str) -> str:
-        blank = f"CAST(NULL AS {table.schema[name].dataType.simpleString()}) AS {identifier(name)}"
-        return identifier(name) if name in present else blank
-
-    return rows.selectExpr(*map(source, wanted))
