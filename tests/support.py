@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import inspect
 import math
 from collections.abc import Iterable, Mapping
 from pathlib import Path
@@ -16,12 +17,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from wattpanel.queries import access, imputation, insights, loading, modelling, quality, streams
 from wattpanel.queries.statements import statements
 from wattpanel.schema import BILL_COLUMNS
 from wattpanel.sources.inputs import SCHEMAS
 
 Record = Mapping[str, Any]
 
+QUERIES = {
+    name: function
+    for module in (access, imputation, insights, loading, modelling, quality, streams)
+    for name, function in inspect.getmembers(module, inspect.isfunction)
+    if function.__module__ == module.__name__ and not name.startswith("_")
+}
+
+
+class Stop(Exception):
+    """Stands in for whatever ends a job before its time."""
+
 
 def bill(**values: Any) -> dict[str, Any]:
     """A bill that staging keeps, with null in every column that it can do without."""
@@ -67,6 +80,11 @@ def staged_frame(data_dir: str) -> pd.DataFrame:
     return run_statement("build_layers", data_dir).to_pandas()
 
 
+def to_pandas(rows: DataFrame) -> pd.DataFrame:
+    """All rows, with null text and flags as None."""
+    return rows.toArrow().to_pandas()
+
+
 def values(rows: DataFrame, *columns: str) -> list[Any]:
     """The sorted rows as tuples, or as bare values for a single column."""
     found = _sorted(_tuples(rows.select(*columns) if columns else rows))

@@ -42,5 +42,6 @@ def not_true(condition: Column) -> Column:
 
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """An array of the keys whose condition is true, in the order given."""
-    nothing = F.array()
-    return F.concat(*(F.when(test, F.array(F.lit(name))).otherwise(nothing) for name, test in conditions.items()))
+    nothing = F.array().cast("array<string>")
+    parts = (F.when(test, F.array(F.lit(name))).otherwise(nothing) for name, test in conditions.items())
+    return F.concat(nothing, *parts)

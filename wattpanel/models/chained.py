@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from wattpanel.functions.columns import total
 from wattpanel.functions.scalars import bit_mask
 from wattpanel.models.moments import Terms
-from wattpanel.operators.quantiles import medians, stacked
+from wattpanel.operators.quantiles import column_medians
 from wattpanel.schema import USAGE
 from wattpanel.session import in_parallel, small_table
 
@@ -39,7 +39,7 @@ def fill_chained(staged: DataFrame, sweeps: int = SWEEPS, alpha: float = 1.0) ->
     grams, starts = in_parallel(
         spark,
         lambda: Terms(USAGE).gram_matrices(bills, F.col("pattern")),
-        lambda: dict(medians(stacked(bills, USAGE), ["column_name"], "value").drop("n").collect()),
+        lambda: dict(column_medians(bills, [], USAGE).collect()),
     )
     functions = _fit({pattern: gram[:_WIDTH, :_WIDTH] for pattern, gram in grams.items()}, starts, sweeps, alpha)
     rows = [(pattern, function.ravel().tolist()) for pattern, function in functions.items()]

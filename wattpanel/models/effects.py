@@ -1,158 +1,172 @@
 """Least squares on two crossed factors: a value is the effect of its first level plus that of its second.
 
-The data comes as *cells*, one per pair of levels that occurs, with its ``n`` rows and the ``total`` of
-their values. The effects minimise the summed squared errors plus ``alpha`` times the summed squared effects.
+The data comes as *cells*: a level of each factor, a number ``n`` of rows and the ``total`` of their
+values. The effects minimise the summed squared errors plus ``alpha`` times the summed squared effects.
 
 Given the second factor's effects, each effect of the first is just a shrunken mean. Substituting that
-leaves a linear system in the second factor alone, which is solved by conjugate gradients. Its matrix
-would hold all pairs of levels that share a first level, and is never formed: multiplying by it takes
-one pass over the cells. Make the factor with more levels the first.
+leaves a linear system in the second factor alone. Its matrix would hold all pairs of levels that share
+a first level, and is never formed: multiplying by it takes one pass over the cells. Make the factor
+with more levels the first.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattpanel.functions.columns import named
-from wattpanel.session import cached
-from wattpanel.sources.scratch import Measured, measure
+from wattpanel.models.gradients import Operator, ratio, solve_table, solve_vector
+from wattpanel.sources.scratch import Measured, materialize, measure
 
 # A solution leaves in each level a mean residual of at most this share of the largest cell mean.
 TOLERANCE = 1e-13
-MAX_ITERATIONS = 10_000
-
-_FIRST = ["problem", "first"]
-_SECOND = ["problem", "second"]
-
-
-@dataclass(frozen=True)
-class Effects:
-    """The ``effect`` and the ``n`` rows of each level, per ``problem``, for both factors."""
-
-    first: Measured
-    second: Measured
 
 
 def solve_in_memory(
     first: np.ndarray, second: np.ndarray, n: np.ndarray, totals: np.ndarray, alpha: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The effects of both factors, whose levels are numbered from 0, for each row of ``totals``."""
+    """The effects of both factors for each row of ``totals``. Levels count from 0, and no cell repeats."""
 
     def by_level(levels: np.ndarray, amounts: np.ndarray) -> np.ndarray:
         return np.array([np.bincount(levels, row) for row in amounts])
 
-    def dot(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        return (left * right).sum(axis=1, keepdims=True)
+    def left_by_first(amounts: np.ndarray) -> np.ndarray:
+        return by_level(second, amounts - share * by_level(first, amounts)[:, first])
 
     first_weight = np.bincount(first, n) + alpha
     share = n / first_weight[first]
+    diagonal = np.bincount(second, n * (1 - share)) + alpha
+    effects = solve_vector(
+        multiply=lambda guess: left_by_first(n * guess[:, second]) + alpha * guess,
+        precondition=lambda residual: ratio(residual, diagonal),
+        target=left_by_first(totals),
+        allowed=TOLERANCE * np.abs(totals / n).max(axis=1, keepdims=True) * np.bincount(second, n),
+    )
+    return by_level(first, totals - n * effects[:, second]) / first_weight, effects
 
-    def left_by_first(amounts: np.ndarray) -> np.ndarray:
-        return by_level(second, amounts - share * by_level(first, amounts)[:, first])
 
-    diagonal = np.bincount(second, n * (1 - share)) + alpha
-    allowed = TOLERANCE * np.abs(totals / n).max(axis=1, keepdims=True) * np.bincount(second, n)
-    residual = left_by_first(totals)
-    effects, direction, energy = np.zeros_like(residual), np.zeros_like(residual), np.zeros((len(totals), 1))
-    for _ in range(MAX_ITERATIONS):
-        is_open = (np.abs(residual) > allowed).any(axis=1, keepdims=True)
-        if not is_open.any():
-            return by_level(first, totals - n * effects[:, second]) / first_weight, effects
-        guess = _ratio(residual, diagonal)
-        energy, last_energy = dot(residual, guess), energy
-        direction = is_open * (guess + _ratio(energy, last_energy) * direction)
-        response = left_by_first(n * direction[:, second]) + alpha * direction
-        step = _ratio(energy, dot(direction, response))
-        effects += step * direction
-        residual -= step * response
-    raise ArithmeticError(f"the effects did not converge in {MAX_ITERATIONS} iterations")
-
-
-def solve_on_spark(cells: DataFrame, alpha: float, problems: int = 1, tolerance: float = TOLERANCE) -> Effects:
-    """The effects for cells of any number: nothing but a few sums per iteration leaves the executors.
-
-    ``cells`` has ``first``, ``second``, ``n``, ``total`` and ``problem``, which numbers independent
-    problems from 0. The cells are shuffled by their first level once, and stay that way in the cache.
-    However many rows a level has, it has at most one cell per level of the other factor.
+@dataclass(frozen=True)
+class CrossedEffects:
+    """The same problem for cells in a DataFrame, whose columns ``first`` and ``second`` name the levels.
+
+    Cells may repeat. Once they are summed, a level has at most one cell per level of the other factor,
+    however many rows it has. ``cluster`` is an expression that speeds up convergence if the second levels
+    that share its value mostly meet the same first levels.
     """
-    weight = F.sum("n").over(Window.partitionBy(*_FIRST)) + alpha
-    with cached(cells.withColumn("share", F.col("n") / weight)) as shared:
-        second = _conjugate_gradients(shared, alpha, problems, tolerance)
+
+    first: Sequence[str]
+    second: Sequence[str]
+    alpha: float
+    tolerance: float = TOLERANCE
+    cluster: str = "0"
+
+    def solve(self, cells: DataFrame) -> tuple[Measured, Measured]:
+        """For both factors, each level with its ``n`` rows and its ``effect``."""
+        levels = measure(
+            cells.groupBy(*self.second, *named(cluster=self.cluster))
+            .agg(*named(n="sum(n)", total="sum(total)", scale="max(abs(total / n))"))
+            .groupBy(*self.second)
+            .agg(*named(n="sum(n)", total="sum(total)", scale="max(scale)", cluster="max_by(cluster, n)")),
+            scale="coalesce(max(scale), 0)",
+        )
+        allowed_per_row = self.tolerance * levels.metrics["scale"]
+        second = (self._few_levels if levels.is_small else self._many_levels)(cells, levels, allowed_per_row)
         first = (
-            shared.join(second.join_side().drop("n"), _SECOND)
-            .groupBy(*_FIRST)
-            .agg(*named(n="sum(n)", effect=F.expr("sum(total - n * effect)") / (F.sum("n") + alpha)))
+            cells.join(second.join_side().drop("n"), list(self.second))
+            .groupBy(*self.first)
+            .agg(*named(n="sum(n)", effect=F.expr("sum(total - n * effect)") / (F.sum("n") + self.alpha)))
+        )
+        return measure(first), second
+
+    def _few_levels(self, cells: DataFrame, levels: Measured, allowed_per_row: float) -> Measured:
+        """The second factor's effects as a vector, which each pass sends to the tasks."""
+        spark = cells.sparkSession
+        local = levels.rows.toArrow()
+        slots = local.select(self.second).append_column("slot", pa.array(range(len(local)), pa.int32()))
+        patterns = materialize(self._patterns(cells.join(F.broadcast(spark.createDataFrame(slots)), list(self.second))))
+        sums = (
+            patterns.selectExpr("copies", "total", "weight", "inline(cells)")
+            .selectExpr("*", "n / weight AS share")
+            .groupBy("slot")
+            .agg(*named(taken="sum(share * total)", own="sum(copies * n * share)", shares="sum(copies * share)"))
+            .toArrow()
+            .sort_by("slot")
+        )
+        n, total = local["n"].to_numpy(), local["total"].to_numpy()
+        taken, own, shares = (sums[name].to_numpy() for name in ("taken", "own", "shares"))
+        clusters, _ = pd.factorize(local["cluster"].to_pandas(), use_na_sentinel=False)
+        effects = solve_vector(
+            multiply=lambda guess: (n + self.alpha) * guess - _taken_by_first(patterns, guess),
+            precondition=_by_cluster(clusters, n + self.alpha - own, self.alpha * (1 + shares)),
+            target=total - taken,
+            allowed=allowed_per_row * n,
+        )
+        solved = local.select([*self.second, "n"]).append_column("effect", pa.array(effects))
+        return Measured(spark.createDataFrame(solved), levels.n_bytes)
+
+    def _patterns(self, cells: DataFrame) -> DataFrame:
+        """First levels with the same cells act alike, so each pass reads only one of their ``copies``."""
+        return (
+            cells.groupBy(*self.first, "slot")
+            .agg(*named(n="sum(n)", total="sum(total)"))
+            .groupBy(*self.first)
+            .agg(
+                *named(cells="sort_array(collect_list(struct(slot, n)))"),
+                *named(weight=F.sum("n") + self.alpha, total="sum(total)"),
+            )
+            .groupBy("cells", "weight")
+            .agg(*named(copies="count(*)", total="sum(total)"))
         )
-        return Effects(measure(first), second)
 
+    def _many_levels(self, cells: DataFrame, levels: Measured, allowed_per_row: float) -> Measured:
+        """The second factor's effects as a table, which each pass joins to the cells."""
+        second, same_first = list(self.second), Window.partitionBy(*self.first)
 
-def _conjugate_gradients(cells: DataFrame, alpha: float, problems: int, tolerance: float) -> Measured:
-    """The second factor's effects, by the variant of Chronopoulos and Gear (1989).
+        def left_by_first(amount: Column) -> Column:
+            return amount - F.col("share") * F.sum(amount).over(same_first)
+
+        def multiply(state: DataFrame) -> DataFrame:
+            guessed = shared.join(state.select(*second, "guess"), second)
+            left = guessed.withColumn("left", left_by_first(F.expr("n * guess"))).groupBy(*second)
+            summed = state.join(left.agg(*named(product="sum(left)")), second)
+            return summed.withColumn("product", F.col("product") + self.alpha * F.col("guess"))
+
+        merged = cells.groupBy(*dict.fromkeys([*self.first, *second])).agg(*named(n="sum(n)", total="sum(total)"))
+        shared = materialize(merged.withColumn("share", F.col("n") / (F.sum("n").over(same_first) + self.alpha)))
+        unknowns = shared.withColumn("left", left_by_first(F.col("total"))).groupBy(*second)
+        diagonal, allowed = F.expr("sum(n * (1 - share))") + self.alpha, F.sum("n") * allowed_per_row
+        system = materialize(unknowns.agg(*named(n="sum(n)", target="sum(left)", diagonal=diagonal, allowed=allowed)))
+        return Measured(solve_table(system, multiply).select(*second, "n", *named(effect="solution")), levels.n_bytes)
 
-    It takes both inner products of an iteration at the same point, so each iteration is one Spark job.
-    """
-    start = cells.withColumn("left", _left_by_first(F.col("total"))).groupBy(*_SECOND)
-    diagonal = F.expr("sum(n * (1 - share))") + alpha
-    state = measure(
-        start.agg(*named(n="sum(n)", scale="max(abs(total / n))", residual="sum(left)", diagonal=diagonal))
-        .withColumns(dict.fromkeys(("effect", "direction", "response"), F.lit(0.0)))
-    )
-    progress = {
-        f"{name}{problem}": aggregate(F.when(F.col("problem") == problem, F.expr(value)))
-        for name, aggregate, value in (
-            ("energy", F.sum, "residual * guess"),
-            ("curvature", F.sum, "product * guess"),
-            ("worst", F.max, "abs(residual / n)"),
-            ("scale", F.max, "scale"),
-        )
-        for problem in range(problems)
-    }
-    last_energy = step = np.zeros(problems)
-    for _ in range(MAX_ITERATIONS):
-        state = measure(_with_product(cells, state, alpha), **progress)
-        energy, curvature, worst, scale = np.reshape([value or 0.0 for value in state.metrics.values()], (4, problems))
-        is_open = worst > tolerance * scale
-        if not is_open.any():
-            return Measured(state.rows.select(*_SECOND, "n", "effect"), state.n_bytes)
-        memory = _ratio(energy, last_energy)
-        step = is_open * _ratio(energy, curvature - memory * _ratio(energy, step))
-        state, last_energy = Measured(_advanced(state.rows, memory, step), state.n_bytes), energy
-    raise ArithmeticError(f"the effects did not converge in {MAX_ITERATIONS} iterations")
-
-
-def _with_product(cells: DataFrame, state: Measured, alpha: float) -> DataFrame:
-    """Add the ``guess`` that the residual suggests, and its ``product`` with the system's matrix."""
-    guess = F.expr("if(diagonal > 0, residual / diagonal, 0)")
-    products = (
-        cells.join(state.join_side().select(*_SECOND, guess.alias("guess")), _SECOND)
-        .withColumn("left", _left_by_first(F.expr("n * guess")))
-        .groupBy(*_SECOND)
-        .agg(*named(left="sum(left)"))
-    )
-    columns = {"guess": guess, "product": F.col("left") + alpha * guess}
-    return products.join(state.join_side(), _SECOND).withColumns(columns).drop("left")
-
-
-def _advanced(state: DataFrame, memory: np.ndarray, step: np.ndarray) -> DataFrame:
-    """Turn each problem's search direction, and move along it."""
-    kept, length = F.get(F.lit(memory), "problem"), F.get(F.lit(step), "problem")
-    direction, response = F.col("direction"), F.col("response")
-    return (
-        state.withColumns({"direction": F.col("guess") + kept * direction, "response": F.col("product") + kept * response})
-        .withColumns({"effect": F.col("effect") + length * direction, "residual": F.col("residual") - length * response})
-        .drop("guess", "product")
-    )
 
+def _taken_by_first(patterns: DataFrame, guess: np.ndarray) -> np.ndarray:
+    """One pass: how much of the second levels' ``guess`` the first levels would explain, summed by second level."""
 
-def _left_by_first(amount: Column) -> Column:
-    """What remains of an amount per cell once the first factor has explained all it can."""
-    return amount - F.col("share") * F.sum(amount).over(Window.partitionBy(*_FIRST))
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        taken = np.zeros(len(guess))
+        for batch in batches:
+            owners = batch["cells"].value_parent_indices().to_numpy()
+            slots, n = (field.to_numpy() for field in batch["cells"].flatten().flatten())
+            means = np.bincount(owners, n * guess[slots]) * batch["factor"].to_numpy()
+            np.add.at(taken, slots, n * means[owners])
+        yield pa.record_batch({"slot": np.flatnonzero(taken), "taken": taken[taken != 0]})
 
+    partial = patterns.selectExpr("cells", "copies / weight AS factor").mapInArrow(spread, "slot long, taken double")
+    slots, taken = partial.groupBy("slot").sum("taken").toArrow().columns
+    return np.bincount(slots, taken, minlength=len(guess))
 
-def _ratio(numerator: np.ndarray, denominator: np.ndarray) -> np.ndarray:
-    """The quotient, or 0 where there is nothing left to solve."""
-    return np.divide(numerator, denominator, out=np.zeros_like(numerator), where=denominator > 0)
+
+def _by_cluster(clusters: np.ndarray, diagonal: np.ndarray, row_sums: np.ndarray) -> Operator:
+    """A preconditioner that moves each level on its own, and each cluster of levels as a whole.
+
+    The first factor can absorb a shift of a whole cluster, which is what makes plain iterations slow.
+    """
+    ones = np.ones(clusters.max(initial=-1) + 1)
+    extra = np.maximum(ratio(ones, np.bincount(clusters, row_sums)) - ratio(ones, np.bincount(clusters, diagonal)), 0)
+    return lambda residual: ratio(residual, diagonal) + (extra * np.bincount(clusters, residual))[clusters]

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from wattpanel.functions import aggregates
 from wattpanel.functions.columns import all_of, named
 from wattpanel.models.features import FEATURE_GROUPS, TARGET
-from wattpanel.models.linear import INTERCEPT, PREDICTION, LinearModel, score_each
+from wattpanel.models.linear import PREDICTION, LinearModel, score_each
 from wattpanel.models.regression import TrainingSet, fit_ridge
 from wattpanel.operators.distributions import describe
 from wattpanel.operators.quantiles import medians
 from wattpanel.operators.sampling import PLOT_ROWS, SEED, sample, with_fold
 from wattpanel.operators.staging import with_reading
 from wattpanel.schema import HISTORY, STUDY_WINDOW
+from wattpanel.session import small_table
 from wattpanel.sources.scratch import materialize
 
 ALPHAS = (0.1, 1.0, 10.0, 100.0, 1000.0)
@@ -101,20 +102,19 @@ def out_of_time_errors(staged: DataFrame, training_year: int = STUDY_WINDOW.year
 
 def ablation(staged: DataFrame) -> DataFrame:
     """The fit of the full model, and of the models without each group of features."""
-    dropped = {"none": (), **FEATURE_GROUPS}
     training = TrainingSet.of(staged)
-    models = [training.fit(without=features) for features in dropped.values()]
-    sizes = [model.coefficients().where(F.col("feature") != INTERCEPT).count() for model in models]
+    models = {name: training.fit(without=features) for name, features in {"none": (), **FEATURE_GROUPS}.items()}
+    rows = [(index, name, model.count_weights()) for index, (name, model) in enumerate(models.items())]
+    variants = small_table(staged.sparkSession, rows, "model int, dropped string, n_weights bigint")
 
     trials = with_reading(staged).withColumn("model", F.explode(F.lit(list(range(len(models))))))
-    errors = score_each(trials, models).groupBy("model").agg(*named(n="count(*)"), *metrics("mae", "mse", "r2"))
-    labels = staged.sparkSession.range(1).select(F.posexplode(F.lit(list(dropped))).alias("model", "dropped"))
-    return labels.join(errors, "model", "left").select(
-        "dropped", *named(n="coalesce(n, 0)", n_weights=F.get(F.lit(sizes), "model").cast("bigint")), "mae", "mse", "r2"
-    )
+    errors = score_each(trials, list(models.values())).groupBy("model").agg(_count(), *metrics("mae", "mse", "r2"))
+    return variants.join(errors, "model", "left").fillna({"n": 0}).select("dropped", "n", "n_weights", "mae", "mse", "r2")
 
 
-def search_alpha(staged: DataFrame, alphas: Sequence[float] = ALPHAS, folds: int = FOLDS, seed: int = SEED) -> DataFrame:
+def search_alpha(
+    staged: DataFrame, alphas: Sequence[float] = ALPHAS, folds: int = FOLDS, seed: int = SEED
+) -> DataFrame:
     """Training and cross-validated error for each ridge penalty; ``best`` marks the one to use."""
     bills = with_fold(with_reading(staged), folds, seed)
     sets = TrainingSet.without_each_fold(bills, folds)
@@ -122,23 +122,18 @@ def search_alpha(staged: DataFrame, alphas: Sequence[float] = ALPHAS, folds: int
 
     # Under each penalty a bill is scored twice: by the model that never saw its fold, and by that of all bills.
     trials = (
-        bills.select("*", F.posexplode(F.lit([float(alpha) for alpha in alphas])).alias("trial", "alpha"))
+        bills.withColumn("trial", F.explode(F.lit(list(range(len(alphas))))))
         .withColumn("out", F.explode(F.array("fold", F.lit(folds))))
         .withColumn("model", F.col("trial") * len(sets) + F.col("out"))
     )
-    error = F.col(TARGET) - F.col(PREDICTION)
-    results = (
-        score_each(trials, models)
-        .withColumn("squared", error * error)
-        .groupBy("alpha")
-        .agg(
-            *named(
-                n="count_if(out = fold)",
-                train_mse="avg(squared) FILTER (WHERE out != fold)",
-                cv_mse="avg(squared) FILTER (WHERE out = fold)",
-            )
-        )
-    )
-    one_row_per_alpha = materialize(results)
-    winner = one_row_per_alpha.dropna().agg(F.expr("min_by(alpha, struct(cv_mse, -alpha))")).scalar()
-    return one_row_per_alpha.withColumn("best", F.col("alpha").eqNullSafe(winner))
+    errors = score_each(trials, models).groupBy("trial", F.expr("out = fold")).agg(_count(), *metrics("mse")).collect()
+    mse = {(alphas[trial], is_held_out): value for trial, is_held_out, _, value in errors}
+    validated = [alpha for alpha in alphas if mse.get((alpha, True)) is not None]
+    best = min(validated, key=lambda alpha: (mse[alpha, True], -alpha), default=None)
+    n = errors[0].n if errors else 0
+    rows = [(alpha, n, mse.get((alpha, False)), mse.get((alpha, True)), alpha == best) for alpha in alphas]
+    return small_table(staged.sparkSession, rows, "alpha double, n bigint, train_mse double, cv_mse double, best boolean")
+
+
+def _count() -> Column:
+    return F.count("*").alias("n")

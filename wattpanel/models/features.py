@@ -6,7 +6,7 @@ on ties. A feature that training never saw is left out.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wattpanel.functions.columns import named
 from wattpanel.models.moments import Terms
-from wattpanel.operators.quantiles import medians, stacked
+from wattpanel.operators.quantiles import column_medians
 from wattpanel.schema import FLAGS, HISTORY
 from wattpanel.session import in_parallel
 from wattpanel.sources.scratch import Measured, measure
@@ -90,7 +90,9 @@ class FeatureProfile:
     def of(cls, training: DataFrame) -> FeatureProfile:
         """Learn from bills with a known target."""
         census, found = in_parallel(
-            training.sparkSession, lambda: Census.of(training), lambda: number_medians(training).collect()
+            training.sparkSession,
+            lambda: Census.of(training),
+            lambda: column_medians(training, [], NUMBERS).collect(),
         )
         return cls(census, dict(found))
 
@@ -100,11 +102,6 @@ class FeatureProfile:
         return {**self.medians, **self.census.modes}
 
 
-def number_medians(training: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """The exact ``median`` of each numeric feature, named in ``column_name``, per value of ``keys``."""
-    return medians(stacked(training, NUMBERS, *keys), [*keys, "column_name"], "value").drop("n")
-
-
 def place_levels(cells: DataFrame) -> DataFrame:
     """One row per place ``feature`` and ``level``, with its ``n`` training rows."""
     levels = cells.unpivot("n", list(PLACES), "feature", "level").where("level IS NOT NULL")

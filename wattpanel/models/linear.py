@@ -57,7 +57,11 @@ class LinearModel:
 
     def coefficients(self) -> DataFrame:
         """One row per weight. No level of a category is dropped."""
-        return weight_table(self.places.rows.sparkSession, self.weights).union(self.places.rows)
+        return small_table(self.places.rows.sparkSession, self.weights, _WEIGHT_COLUMNS).union(self.places.rows)
+
+    def count_weights(self) -> int:
+        """The number of weights besides the intercept."""
+        return self.places.rows.count() + sum(weight.feature != INTERCEPT for weight in self.weights)
 
     def to_table(self) -> DataFrame:
         """The coefficients, each with the value that fills its feature."""
@@ -93,9 +97,9 @@ class LinearModel:
         return [constant, *terms] if weights else [], *(self.fills.get(name) for name in PLACES)
 
 
-def weight_table(spark: SparkSession, weights: Sequence[Weight] = ()) -> DataFrame:
-    """Weights as rows."""
-    return small_table(spark, weights, _WEIGHT_COLUMNS)
+def no_places(spark: SparkSession) -> Measured:
+    """The ``places`` of a model that ignores them."""
+    return Measured(small_table(spark, [], _WEIGHT_COLUMNS), 0)
 
 
 def score_each(bills: DataFrame, models: Sequence[LinearModel]) -> DataFrame:

@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattpanel.functions.columns import total
+
 
 @dataclass(frozen=True)
 class Terms:
@@ -35,6 +37,10 @@ class Terms:
         """The vector that combines the terms into ``coalesce(column, fill)``."""
         return self.unit(f"sum_{column}") + fill * (self.unit("n") - self.unit(f"known_{column}"))
 
+    def combined(self, vector: np.ndarray) -> Column:
+        """The combination of the columns of ``sums`` that a vector describes."""
+        return total([F.lit(0.0), *(F.col(name) * factor for name, factor in zip(self.names, vector.tolist()) if factor)])
+
     def sums(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The sum of each term per group."""
         sums = [F.count("*"), *map(F.sum, self._values()), *map(F.count, self.columns)]
@@ -51,18 +57,21 @@ class Terms:
         def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             grams: dict[int, np.ndarray] = {}
             for batch in batches:
-                groups, *values = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
+                groups = batch[0].to_numpy()
+                values = batch[1].flatten().to_numpy(zero_copy_only=False).reshape(len(groups), -1)
                 known = ~np.isnan(values)
-                terms = np.vstack([np.ones(len(groups)), np.where(known, values, 0.0), known])
+                terms = np.column_stack([np.ones(len(groups)), np.where(known, values, 0.0), known])
                 for key in np.unique(groups).tolist():
-                    members = terms.compress(groups == key, axis=1)
-                    grams[key] = grams.get(key, 0.0) + members @ members.T
+                    members = terms[groups == key]
+                    grams[key] = grams.get(key, 0.0) + members.T @ members
             for key, gram in grams.items():
                 yield pa.record_batch(
                     {"key": np.full(gram.size, key), "entry": np.arange(gram.size), "product": gram.ravel()}
                 )
 
-        partial = rows.select(group, *self._values()).mapInArrow(multiply, "key long, entry long, product double")
+        # One array column converts to Arrow several times faster than as many plain columns.
+        packed = rows.select(group, F.array(*self._values()))
+        partial = packed.mapInArrow(multiply, "key long, entry long, product double")
         summed = partial.groupBy("key", "entry").sum("product").toArrow().to_pandas().sort_values("entry")
         return {int(key): part.iloc[:, 2].to_numpy().reshape(width, width) for key, part in summed.groupby("key")}
 

@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattpanel.functions.columns import named
-from wattpanel.models.effects import solve_on_spark
+from wattpanel.models.effects import CrossedEffects
 from wattpanel.operators.staging import with_household, with_reading, without_reading
 
-# Leaves the fills exact to about seven digits. Every further digit costs two more passes over the households.
-_TOLERANCE = 1e-8
+# Leaves the fills exact to about eight digits. Every further digit costs one more pass over the households.
+_TOLERANCE = 2e-9
 
 
 def panel_fills(staged: DataFrame, alpha: float = 1.0) -> DataFrame:
@@ -24,12 +24,10 @@ def panel_fills(staged: DataFrame, alpha: float = 1.0) -> DataFrame:
     """
     training = with_household(with_reading(staged)).where("mozip IS NOT NULL")
     mean = F.lit(training.agg(F.avg("lusage")).first()[0]).cast("double")
-    cells = training.groupBy(*named(first="hh_id", second="mozip")).agg(
-        *named(n="count(*)", total=F.sum(F.col("lusage") - mean), problem="0")
-    )
-    effects = solve_on_spark(cells, alpha, tolerance=_TOLERANCE)
-    households = effects.first.join_side().selectExpr("first AS hh_id", "n AS readings", "effect AS of_household")
-    locations = effects.second.join_side().selectExpr("second AS mozip", "effect AS of_location")
+    cells = training.select("hh_id", "mozip", "zipcode", *named(n="1L", total=F.col("lusage") - mean))
+    by_household, by_location = CrossedEffects(["hh_id"], ["mozip"], alpha, _TOLERANCE, cluster="zipcode").solve(cells)
+    households = by_household.join_side().selectExpr("hh_id", "n AS readings", "effect AS of_household")
+    locations = by_location.join_side().selectExpr("mozip", "effect AS of_location")
     fill = mean + F.zeroifnull("of_household") + F.zeroifnull("of_location")
     return (
         without_reading(staged)

@@ -18,9 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattpanel.functions.columns import named, total
 from wattpanel.limits import SOLVER_BYTES
-from wattpanel.models.effects import solve_in_memory, solve_on_spark
+from wattpanel.models.effects import CrossedEffects, solve_in_memory
 from wattpanel.models.features import PLACES, TERMS
 from wattpanel.sources.scratch import Measured, measure
 
@@ -75,9 +74,8 @@ class ManyPlaces:
 
     def regress(self, design: np.ndarray, alpha: float) -> PlaceFit:
         """Regress every column of the design on the places."""
-        totals = (total(F.col(name) * factor for name, factor in zip(TERMS.names, row) if factor) for row in design.tolist())
-        cells = self._cells.rows.select(*PLACES, "n", F.array(*totals).alias("totals"))
-        effects = self._effects(cells, alpha, len(design))
+        cells = self._cells.rows.select(*PLACES, "n", F.array(*map(TERMS.combined, design)).alias("totals"))
+        effects = _effects_by_problem(cells, alpha)
         products = (
             cells.unpivot("totals", list(PLACES), "feature", "level")
             .groupBy("feature", "level")
@@ -93,12 +91,14 @@ class ManyPlaces:
 
         return PlaceFit(np.array(sorted(products.collect()))[:, 1:], weights_for)
 
-    @staticmethod
-    def _effects(cells: DataFrame, alpha: float, problems: int) -> DataFrame:
-        by_problem = cells.selectExpr("mozip AS first", "zipcode AS second", "n", "posexplode(totals) AS (problem, total)")
-        solved = solve_on_spark(by_problem, alpha, problems)
-        mozips = solved.first.rows.selectExpr("'mozip' AS feature", "first AS level", "n", "problem", "effect")
-        return mozips.union(solved.second.rows.selectExpr("'zipcode'", "second", "n", "problem", "effect"))
+
+def _effects_by_problem(cells: DataFrame, alpha: float) -> DataFrame:
+    """Each of the ``totals`` is a ``problem`` with levels of its own, and all are solved as one system."""
+    stacked = cells.select(*PLACES, "n", F.posexplode("totals").alias("problem", "total"))
+    mozips, zipcodes = CrossedEffects(["problem", "mozip"], ["problem", "zipcode"], alpha, cluster="problem").solve(stacked)
+    return mozips.rows.selectExpr("'mozip' AS feature", "mozip AS level", "n", "problem", "effect").union(
+        zipcodes.rows.selectExpr("'zipcode'", "zipcode", "n", "problem", "effect")
+    )
 
 
 def places_of(cells: Measured) -> FewPlaces | ManyPlaces:

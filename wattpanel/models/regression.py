@@ -14,23 +14,14 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattpanel.models.features import (
-    FEATURES,
-    NUMBERS,
-    PLACES,
-    TARGET,
-    TERMS,
-    Census,
-    FeatureProfile,
-    level_text,
-    number_medians,
-)
-from wattpanel.models.linear import INTERCEPT, LinearModel, Weight, weight_table
-from wattpanel.models.place_weights import FewPlaces, ManyPlaces, PlaceFit, places_of
+from wattpanel.models.features import FEATURES, NUMBERS, PLACES, TARGET, TERMS, Census, FeatureProfile, level_text
+from wattpanel.models.linear import INTERCEPT, LinearModel, Weight, no_places
+from wattpanel.models.place_weights import FewPlaces, ManyPlaces, places_of
+from wattpanel.operators.quantiles import column_medians
 from wattpanel.operators.staging import with_reading
 from wattpanel.schema import FLAGS
 from wattpanel.session import in_parallel
-from wattpanel.sources.scratch import Measured, materialize
+from wattpanel.sources.scratch import materialize
 
 RIDGE_ALPHA = 1.0
 
@@ -62,12 +53,13 @@ class TrainingSet:
         Sums add up across folds, so this takes no more scans than ``of``.
         """
         spark, training = bills.sparkSession, with_reading(bills)
-        left_out = F.explode(F.lit(list(range(folds + 1))))
+        left_out = F.explode(F.lit(np.arange(folds + 1, dtype=np.int16)))
+        by_set = training.withColumn("out", left_out).where("out != fold")
         sums, grams, medians = in_parallel(
             spark,
             lambda: materialize(TERMS.sums(training, ["fold", *PLACES])),
             lambda: TERMS.gram_matrices(training, F.col("fold")),
-            lambda: number_medians(training.withColumn("out", left_out).where("out != fold"), ["out"]).collect(),
+            lambda: column_medians(by_set, ["out"], NUMBERS).collect(),
         )
 
         def without(out: int) -> TrainingSet:
@@ -86,26 +78,30 @@ class TrainingSet:
         if alpha < 0 or not set(without) <= set(FEATURES) or len(set(without) & set(PLACES)) == 1:
             raise ValueError("alpha must not be negative, and without must name features, with both places or none")
         fills = {name: fill for name, fill in self.profile.fills.items() if name not in without}
-        no_places = Measured(weight_table(self.profile.census.cells.rows.sparkSession), 0)
+        spark = self.profile.census.cells.rows.sparkSession
         if not self.profile.census.n:
-            return LinearModel([], no_places, fills)
+            return LinearModel([], no_places(spark), fills)
 
+        # The columns are a constant, the inputs and the target. The design centres them and evens out their size.
         inputs = [name for name in (*NUMBERS, *FLAGS) if name in fills]
-        columns = np.array([TERMS.unit("n"), *(TERMS.filled(name, fills[name]) for name in inputs), TERMS.filled(TARGET, 0)])
-        means = np.append(0.0, columns[1:] @ self.gram[0] / self.gram[0, 0])
-        design = columns - np.outer(means, TERMS.unit("n"))
-        has_places = all(name in fills for name in PLACES)
-        places = self._places.regress(design, alpha) if has_places else PlaceFit(np.zeros(()), lambda _: no_places)
-
+        constant = TERMS.unit("n")
+        columns = np.array([constant, *(TERMS.filled(name, fills[name]) for name in inputs), TERMS.filled(TARGET, 0)])
         # A flag's two indicators get opposite weights, each half of its slope, and so half of the penalty.
-        penalties = [0.0, *(alpha / 2 if name in FLAGS else alpha for name in inputs)]
-        unexplained = design @ self.gram @ design.T - places.explained
-        magnitudes = np.diag(columns @ self.gram @ columns.T)[:-1] + penalties
-        slopes = _solve(unexplained[:-1, :-1] + np.diag(penalties), unexplained[:-1, -1], magnitudes)
-
-        intercept = means[-1] + slopes[0] - slopes @ means[:-1]
-        weights = self._weights(float(intercept), dict(zip(inputs, slopes[1:].tolist())))
-        return LinearModel(list(weights), places.weights_for(np.append(-slopes, 1.0)), fills)
+        penalties = np.array([0.0, *(alpha / 2 if name in FLAGS else alpha for name in inputs), 0.0])
+        means = np.append(0.0, columns[1:] @ self.gram[0] / self.profile.census.n)
+        sizes = np.sqrt(np.diag(columns @ self.gram @ columns.T) + penalties)
+        sizes[~(sizes > 0)] = 1.0
+        design = (columns - np.outer(means, constant)) / sizes[:, None]
+
+        system = design @ self.gram @ design.T + np.diag(penalties / sizes**2)
+        places = self._places.regress(design, alpha) if all(name in fills for name in PLACES) else None
+        solution = _regress_last_column(system - places.explained if places else system)
+
+        slopes = solution * sizes[-1] / sizes[:-1]
+        intercept = float(means[-1] + slopes[0] - slopes @ means[:-1])
+        weights = list(self._weights(intercept, dict(zip(inputs, slopes[1:].tolist()))))
+        of_places = places.weights_for(np.append(-solution, 1.0) * sizes[-1]) if places else no_places(spark)
+        return LinearModel(weights, of_places, fills)
 
     @cached_property
     def _places(self) -> FewPlaces | ManyPlaces:
@@ -131,9 +127,8 @@ def fit_least_squares(bills: DataFrame) -> LinearModel:
     return TrainingSet.of(bills).fit(alpha=0.0)
 
 
-def _solve(matrix: np.ndarray, target: np.ndarray, magnitudes: np.ndarray) -> np.ndarray:
-    """Solve symmetric normal equations, giving no weight to directions that the data does not determine."""
-    scale = 1 / np.sqrt(np.where(magnitudes > 0, magnitudes, 1.0))
-    strengths, directions = np.linalg.eigh(matrix * np.outer(scale, scale))
-    basis = directions[:, strengths > _NOISE] * scale[:, None]
-    return basis @ (basis.T @ target / strengths[strengths > _NOISE])
+def _regress_last_column(products: np.ndarray) -> np.ndarray:
+    """Solve the normal equations, giving no weight to directions that the data does not determine."""
+    strengths, directions = np.linalg.eigh(products[:-1, :-1])
+    basis = directions[:, strengths > _NOISE]
+    return basis @ (basis.T @ products[:-1, -1] / strengths[strengths > _NOISE])

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wattpanel.functions.aggregates import approx_median
 from wattpanel.functions.columns import any_of, named, names_where
-from wattpanel.operators.quantiles import medians, stacked
+from wattpanel.operators.quantiles import column_medians, medians
 from wattpanel.operators.staging import with_reading, without_reading
 from wattpanel.schema import LOCATION, USAGE
 from wattpanel.sources.scratch import measure
@@ -21,16 +21,16 @@ from wattpanel.sources.scratch import measure
 STRATEGY = "median_by_mozip_zipcode_month"
 SEASON = ("zipcode", "month")
 
-# One key for the groups of all levels. The parts that a level does not use are null.
+# One key for the groups of all levels. The parts that a level does not use are zero or empty.
 GROUP = ("level", "year", "month", "place")
 
 
 def in_groups(rows: DataFrame, *columns: str, levels: Sequence[int] = (1, 2, 3)) -> DataFrame:
     """One copy of ``columns`` per row and level, keyed by ``GROUP``, so that one scan serves all levels."""
     key = named(
-        year="if(level = 1, year, NULL)",
-        month="if(level < 3, month, NULL)",
-        place="CASE level WHEN 1 THEN mozip WHEN 2 THEN zipcode END",
+        year="if(level = 1, year, 0)",
+        month="if(level < 3, month, 0)",
+        place="CASE level WHEN 1 THEN mozip WHEN 2 THEN zipcode ELSE '' END",
     )
     return rows.withColumn("level", F.explode(F.lit(list(levels)))).select("level", *key, *columns)
 
@@ -123,8 +123,7 @@ def fills_by_place(staged: DataFrame, lookup: GroupLookup) -> DataFrame:
 
 def fill_columns(staged: DataFrame, columns: Sequence[str] = USAGE) -> DataFrame:
     """Fill several columns, each from its own medians, and list the filled ones in ``imputed_columns``."""
-    readings = in_groups(stacked(staged, columns, *LOCATION, "zipcode"), "column_name", "value")
-    by_column = medians(readings, [*GROUP, "column_name"], "value")
+    by_column = column_medians(in_groups(staged, *columns), GROUP, columns)
     lookup = GroupLookup(by_column.groupBy(*GROUP).pivot("column_name", list(columns)).max("median"))
 
     gaps = {name: F.isnull(name) for name in columns}

@@ -9,7 +9,7 @@ from wattpanel.functions.aggregates import mean_absolute_error, root_mean_square
 from wattpanel.functions.columns import named
 from wattpanel.operators.baseline import GROUP, GroupLookup, fill_usage, in_groups, trace_fills
 from wattpanel.operators.deliveries import VERSION, newest
-from wattpanel.operators.quantiles import medians, order_statistics, stacked
+from wattpanel.operators.quantiles import column_medians, order_statistics
 from wattpanel.operators.staging import with_reading
 from wattpanel.schema import BILL_KEY
 from wattpanel.sources.scratch import measure
@@ -50,7 +50,7 @@ def impact_by_zipcode(staged: DataFrame) -> DataFrame:
         *(F.stddev_samp(phase).alias(f"std_{phase}") for phase in phases),
     )
     middles = (
-        medians(stacked(usage, phases, "zipcode"), ["zipcode", "column_name"], "value")
+        column_medians(usage, ["zipcode"], phases)
         .groupBy("zipcode")
         .pivot("column_name", list(phases))
         .max("median")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from wattpanel.functions.aggregates import SKETCH_ACCURACY
 from wattpanel.functions.columns import named
 from wattpanel.functions.scalars import bin_number
-from wattpanel.operators.quantiles import quantiles, stacked
+from wattpanel.operators.quantiles import column_quantiles
 
 BINS = 50
 
@@ -55,8 +55,8 @@ def describe(rows: DataFrame, columns: Sequence[str], **aggregates: Column) -> D
         for name in columns
     )
     moments = numbers.agg(*named(summaries=F.array(*summaries), **aggregates)).select("*", F.inline("summaries"))
-    quartiles = quantiles(stacked(numbers, columns), ["column_name"], "value", p25=0.25, p50=0.5, p75=0.75)
-    return moments.join(quartiles.drop("n"), "column_name", "left").select(
+    quartiles = column_quantiles(rows, [], columns, p25=0.25, p50=0.5, p75=0.75)
+    return moments.join(quartiles, "column_name", "left").select(
         "column_name", "n", "mean", "std", "min", "p25", "p50", "p75", "max", *aggregates
     )
 

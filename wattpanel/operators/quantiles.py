@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattpanel.functions.columns import any_of, named
+from wattpanel.functions.columns import all_of, any_of, named
 from wattpanel.functions.scalars import is_finite
 from wattpanel.limits import SORTED_VALUES
 from wattpanel.sources.scratch import Measured, materialize, measure
@@ -38,12 +38,12 @@ _BAR = {"size": "count(*)", "lo": "min(value)", "hi": "max(value)"}
 def order_statistics(rows: DataFrame, keys: Sequence[str], value: str, **ranks: Column) -> DataFrame:
     """Per group, the number ``n`` of finite values and, for each keyword, the value at that rank.
 
-    A rank is an expression of ``n`` that counts from 0; one outside the group gives null. Null is a
-    key like any other. A group without finite values has no row.
+    A rank is an expression of ``n`` that counts from 0; one outside the group gives null. Rows with
+    a null key belong to no group, and a group without finite values has no row.
     """
     values = (
         rows.select(*keys, F.col(value).cast("double").alias("value"))
-        .where(is_finite("value"))
+        .where(all_of([is_finite("value"), *map(F.isnotnull, keys)]))
         .withColumn("bucket", F.expr(_BUCKET))
     )
     start, end = F.col("below"), F.expr("below + size")
@@ -75,9 +75,18 @@ def medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     return quantiles(rows, keys, value, median=0.5)
 
 
-def stacked(rows: DataFrame, columns: Sequence[str], *keep: str) -> DataFrame:
-    """One row of ``column_name`` and ``value`` per numeric column, so that one search serves all columns."""
-    return rows.unpivot(list(keep), list(columns), "column_name", "value")
+def column_quantiles(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], **shares: float) -> DataFrame:
+    """``quantiles`` for several columns in one search, with one row per group and ``column_name``."""
+    values = F.posexplode(F.array(*(F.col(name).cast("double") for name in columns))).alias("position", "value")
+    # Spark joins much faster on keys that together fit in 64 bits.
+    stacked = rows.select(*keys, values).withColumn("position", F.col("position").cast("smallint"))
+    name = F.get(F.lit(list(columns)), "position").alias("column_name")
+    return quantiles(stacked, [*keys, "position"], "value", **shares).select(*keys, name, *shares)
+
+
+def column_medians(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """The ``median`` per group and ``column_name``."""
+    return column_quantiles(rows, keys, columns, median=0.5)
 
 
 def _locate(values: DataFrame, keys: Sequence[str], is_wanted: Column) -> tuple[DataFrame, Measured]:
@@ -97,7 +106,7 @@ def _locate(values: DataFrame, keys: Sequence[str], is_wanted: Column) -> tuple[
 
 
 def _histogram(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    in_group = Window.partitionBy(*keys).orderBy("bucket")
+    in_group = Window.partitionBy(*keys).orderBy("bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole_group = in_group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     bars = values.groupBy(*keys, "bucket").agg(*named(**_BAR))
     return bars.withColumns(
@@ -113,6 +122,5 @@ def _finer_histogram(banded: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _inside(values: DataFrame, bands: Measured, keys: Sequence[str], condition: Column) -> DataFrame:
     """The values that lie in a band that meets the condition. The bucket in the join key spreads a hot group."""
-    place = F.struct(*keys, "bucket").alias("group_bucket")
-    chosen = bands.join_side().where(condition).select(place, "n", "below", "lo", "hi")
-    return values.select("*", place).join(chosen, "group_bucket").where("value BETWEEN lo AND hi")
+    chosen = bands.join_side().where(condition).drop("size")
+    return values.join(chosen, [*keys, "bucket"]).where("value >= lo AND value <= hi")

@@ -16,6 +16,7 @@ SEED = 42
 HOLDOUT_SHARE = 0.2
 PLOT_ROWS = 20_000
 PREVIEW_ROWS = 100_000
+_PREVIEW_TASKS = 8
 
 
 def with_split(staged: DataFrame, share: float = HOLDOUT_SHARE, seed: int = SEED) -> DataFrame:
@@ -53,5 +54,8 @@ def scatter_sample(staged: DataFrame, size: int = PLOT_ROWS, seed: int = SEED) -
 
 
 def preview(rows: DataFrame, size: int = PREVIEW_ROWS) -> DataFrame:
-    """Whichever ``size`` rows are cheapest to read. Use ``sample`` where they must be representative."""
-    return rows.limit(size)
+    """Whichever ``size`` rows are cheapest to read. Use ``sample`` where they must be representative.
+
+    A bare limit would take ``size`` rows from every partition. Here a few tasks read until they have enough.
+    """
+    return rows.coalesce(_PREVIEW_TASKS).limit(size)

@@ -23,8 +23,8 @@ log = logging.getLogger(__name__)
 def upsert_bills(warehouse: Warehouse, table: Table, bills: DataFrame) -> list[dt.date]:
     """Let each bill replace the table's rows of its household and month; return the months rewritten."""
     warehouse.recover(table)
-    changes = measure(bills, months="string_agg(DISTINCT string(period_date), ' ')")
-    months = sorted(map(dt.date.fromisoformat, (changes.metrics["months"] or "").split()))
+    changes = measure(bills)
+    months = _months_of(changes.rows)
     if months:
         stored = warehouse.read(table).where(F.col("period_date").isin(months))
         warehouse.update_partitions(table, apply_changes(stored, changes))
@@ -51,10 +51,15 @@ def refresh_curated(warehouse: Warehouse) -> list[dt.date]:
     content rather than by remembering merges, so a refresh also repairs one that was stopped.
     """
     accepted, refused = split_by_required(fill_usage(read_staging(warehouse)))
-    months = sorted(row.period_date for row in differing_months(accepted, read_curated(warehouse)).collect())
+    months = _months_of(differing_months(accepted, read_curated(warehouse)))
     if months:
         stale = accepted.where(F.col("period_date").isin(months))
         warehouse.replace(CURATED_QUARANTINE, refused, BASELINE_RUN)
         warehouse.replace_partitions(CURATED, stale, BASELINE_RUN)
     log.info("refreshed %d curated months", len(months))
     return months
+
+
+def _months_of(staged: DataFrame) -> list[dt.date]:
+    """At most the months of the study window."""
+    return sorted(month for (month,) in staged.select("period_date").distinct().collect())

@@ -33,10 +33,10 @@ def curated_bills(staged: DataFrame) -> DataFrame:
     return with_household(fill_usage(staged))
 
 
-def staged_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+def staged_warehouse(spark: SparkSession, data_dir: str, cluster: bool = True) -> Warehouse:
     """A scratch warehouse with a staging table."""
     warehouse = Warehouse.scratch(spark)
-    load_staging(warehouse, raw_bills(spark, data_dir))
+    load_staging(warehouse, raw_bills(spark, data_dir), cluster=cluster)
     return warehouse
 
 

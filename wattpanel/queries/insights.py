@@ -18,7 +18,7 @@ def insights_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def eda_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the exploratory reports, and return counts, histogram and monthly means as one list of numbers."""
-    tables = reports.explore_staging(staged_warehouse(spark, data_dir)).tables
+    tables = reports.explore_staging(staged_warehouse(spark, data_dir, cluster=False)).tables
     counts = tables["staging_counts"].unpivot([], None, "item", "n")
     return (
         counts.selectExpr("'counts' AS section", "item", "double(n) AS value")

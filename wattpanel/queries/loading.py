@@ -58,7 +58,7 @@ def build_layers(spark: SparkSession, data_dir: str) -> DataFrame:
 def staging_unfiltered(spark: SparkSession, data_dir: str) -> DataFrame:
     """A staging table that keeps every raw row as it is, with its billing date where it has one."""
     warehouse = Warehouse.scratch(spark)
-    layers.load_staging(warehouse, raw_bills(spark, data_dir), window=None)
+    layers.load_staging(warehouse, raw_bills(spark, data_dir), window=None, cluster=False)
     return warehouse.read(STAGING).select(*STAGED_COLUMNS)
 
 
@@ -85,7 +85,7 @@ def curated_append_both(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_late_bills(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staging after the delivered bills were merged in, each row marked 'kept', 'updated' or 'inserted'."""
-    warehouse = staged_warehouse(spark, data_dir)
+    warehouse = staged_warehouse(spark, data_dir, cluster=False)
     updates.merge_deliveries(warehouse, read_input(spark, data_dir, "usage_feed"))
     return warehouse.read(STAGING).select(*STAGED_COLUMNS, "delivery_id", "action").fillna({"action": "kept"})
 

@@ -32,7 +32,7 @@ def linreg_train(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def linreg_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored plain regression's errors on the staging table: do the features explain usage at all?"""
-    return modelling.evaluate_model(staged_warehouse(spark, data_dir))
+    return modelling.evaluate_model(staged_warehouse(spark, data_dir, cluster=False))
 
 
 def feature_fill_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from wattpanel.sources.warehouse import Warehouse
 
 def dq_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """All checks of the stored staging table in one row: size, gaps, ranges, one-hot flags and usage."""
-    return checks.check_staging(staged_warehouse(spark, data_dir))
+    return checks.check_staging(staged_warehouse(spark, data_dir, cluster=False))
 
 
 def dq_range_raw(spark: SparkSession, data_dir: str) -> DataFrame:
