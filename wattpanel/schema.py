@@ -48,6 +48,7 @@ def _packaged_schema(name: str) -> T.StructType:
 
 BILL_SCHEMA = _packaged_schema("bills.json")
 CURATED_SCHEMA = _packaged_schema("curated.json")
+DELIVERY_SCHEMA = T.StructType([*with_fields(delivery_id=T.LongType(), sent_at=T.TimestampType()), *BILL_SCHEMA])
 
 BILL_COLUMNS = tuple(BILL_SCHEMA.names)
 REQUIRED_COLUMNS = tuple(field.name for field in CURATED_SCHEMA if not field.nullable)

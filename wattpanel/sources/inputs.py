@@ -4,14 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import LongType, StructType, TimestampType
+from pyspark.sql.types import StructType
 
-from wattpanel.schema import BILL_SCHEMA, with_fields
+from wattpanel.schema import BILL_SCHEMA, DELIVERY_SCHEMA
 
 FILES_PER_BATCH = 10_000
 
-DELIVERY_SCHEMA = StructType([*with_fields(delivery_id=LongType(), sent_at=TimestampType()), *BILL_SCHEMA])
-
 SCHEMAS: dict[str, StructType | str] = {
     "raw_usage": BILL_SCHEMA,
     "usage_feed": DELIVERY_SCHEMA,

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql.types import ArrayType, DateType, DoubleType, LongType, StringType, TimestampType
+from pyspark.sql.types import ArrayType, BooleanType, DateType, DoubleType, LongType, StringType, TimestampType
 
-from wattpanel.schema import BILL_SCHEMA, CURATED_SCHEMA, with_fields
+from wattpanel.schema import BILL_SCHEMA, CURATED_SCHEMA, DELIVERY_SCHEMA, with_fields
 from wattpanel.sources.warehouse import Table
 
 CLUSTERING = ("zipcode", "mozip", "hh_id")
@@ -109,8 +109,11 @@ LATEST_USAGE = Table(
     ),
     partition_by=BY_MONTH,
 )
-DELIVERIES_BASELINE = Table("deliveries_baseline", partition_by=BY_MONTH)
-DELIVERIES_MODEL = Table("deliveries_model", partition_by=BY_MONTH)
+_FILLED_DELIVERY = with_fields(
+    DELIVERY_SCHEMA, period_date=DateType(), was_imputed=BooleanType(), impute_strategy=StringType()
+)
+DELIVERIES_BASELINE = Table("deliveries_baseline", _FILLED_DELIVERY, BY_MONTH)
+DELIVERIES_MODEL = Table("deliveries_model", with_fields(_FILLED_DELIVERY, lusage_pred_model=DoubleType()), BY_MONTH)
 DELIVERY_QUALITY = Table("delivery_quality")
 DELIVERY_ERRORS = Table("delivery_model_errors")
 

@@ -25,9 +25,9 @@ _STATE_ON_DISK = {
 
 def append_to(warehouse: Warehouse, table: Table, rows: DataFrame, every: str | None) -> StreamingQuery:
     """Append each row once. Spark's file sink logs its files, and readers see only those of finished batches."""
-    warehouse.create(table.holding(rows))
-    writer = rows.writeStream.format("parquet").partitionBy(*table.partition_by).option("path", warehouse.path(table))
-    return _start(warehouse, table, writer, every)
+    warehouse.create(table)
+    writer = table.align(rows).writeStream.format("parquet").partitionBy(*table.partition_by)
+    return _start(warehouse, table, writer.option("path", warehouse.path(table)), every)
 
 
 def mirror_to(warehouse: Warehouse, table: Table, totals: DataFrame, every: str | None) -> StreamingQuery:
