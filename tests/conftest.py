@@ -28,7 +28,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.sql.ui.retainedExecutions": "10",
         "spark.driver.memory": "6g",
     }
-    return get_session("local[*]", settings)
+    # Two attempts per task, so that tests can show what a retry does.
+    return get_session("local[*, 2]", settings)
 
 
 @pytest.fixture(scope="session")

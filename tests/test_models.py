@@ -14,7 +14,7 @@ from tests.odd_tables import odd_bills
 from tests.support import assert_same_rows, bill, frame, staged_frame, to_pandas, values
 from wattpanel.limits import SOLVER_BYTES
 from wattpanel.models.chained import fill_chained
-from wattpanel.models.evaluation import ALPHAS, FOLDS
+from wattpanel.models.cross_validation import ALPHAS, FOLDS
 from wattpanel.models.features import FEATURE_GROUPS, level_text
 from wattpanel.models.linear import PREDICTION, LinearModel
 from wattpanel.models.regression import TrainingSet, fit_least_squares, fit_ridge
@@ -177,6 +177,21 @@ def test_holdout_metrics_and_comparison_of_the_imputers(spark, odd_dir):
     assert_same_rows(imputation.imputer_holdout_compare(spark, odd_dir), comparison, CLOSE)
 
 
+def test_calibration_on_the_holdout(spark, odd_dir):
+    bills = to_pandas(with_split(staged_bills(spark, odd_dir)))
+    test = bills[bills.split == "test"]
+    predicted = DenseModel(bills[bills.split == "train"]).predict(test)
+    scored = test.assign(predicted=predicted, lower_edge=predicted // 0.25 * 0.25, error=test.lusage - predicted)
+    expected = scored.groupby("lower_edge", as_index=False).agg(
+        n=("error", "size"),
+        avg_predicted=("predicted", "mean"),
+        avg_actual=("lusage", "mean"),
+        bias=("error", "mean"),
+        mae=("error", lambda error: error.abs().mean()),
+    )
+    assert_same_rows(modelling.model_calibration(spark, odd_dir), expected, CLOSE)
+
+
 def test_fills_side_by_side(spark, odd_dir, staged, known, dense):
     gaps = staged[staged.lusage.isna()]
     expected = gaps[KEYS].assign(

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
-from tests.support import QUERIES, assert_same_rows, run_statement
+from tests.support import QUERIES, assert_same_rows, plan_of, run_statement
 from wattpanel.queries.statements import statements
 
 NAMES = sorted(statements())
@@ -28,7 +30,9 @@ SIZE_DEPENDENT = [
 
 
 def check(spark, name, data_dir):
-    assert_same_rows(QUERIES[name](spark, data_dir), run_statement(name, data_dir))
+    result = QUERIES[name](spark, data_dir)
+    assert_same_rows(result, run_statement(name, data_dir))
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
 
 
 @pytest.mark.parametrize("name", NAMES)

@@ -43,6 +43,11 @@ def bit_mask(conditions: Iterable[Column]) -> Column:
     return total(F.when(condition, 1 << bit).otherwise(0) for bit, condition in enumerate(conditions))
 
 
+def dot(left: Column | str, right: Column | str) -> Column:
+    """The inner product of two arrays of numbers."""
+    return F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
+
+
 def decode_dummies(flags: Sequence[str], prefix: str) -> Column:
     """The level behind a set of dummies: the true flag's suffix, '1' if all are false, 'conflict' or 'unknown'."""
     level = F.when(count_true(flags) > 1, "conflict")

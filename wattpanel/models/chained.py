@@ -14,8 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattpanel.functions.columns import total
-from wattpanel.functions.scalars import bit_mask
+from wattpanel.functions.scalars import bit_mask, dot
 from wattpanel.models.moments import Terms
 from wattpanel.operators.quantiles import column_medians
 from wattpanel.schema import USAGE
@@ -42,14 +41,11 @@ def fill_chained(staged: DataFrame, sweeps: int = SWEEPS, alpha: float = 1.0) ->
         lambda: dict(column_medians(bills, [], USAGE).collect()),
     )
     functions = _fit({pattern: gram[:_WIDTH, :_WIDTH] for pattern, gram in grams.items()}, starts, sweeps, alpha)
-    rows = [(pattern, function.ravel().tolist()) for pattern, function in functions.items()]
-    one_row_per_pattern = small_table(spark, rows, "pattern int, factors array<double>")
+    rows = [(pattern, function.tolist()) for pattern, function in functions.items()]
+    one_row_per_pattern = small_table(spark, rows, "pattern int, factors array<array<double>>")
 
-    vector = [F.lit(1.0), *map(F.zeroifnull, USAGE)]
-    fills = {
-        name: total(value * F.get("factors", _POSITIONS[name] * _WIDTH + index) for index, value in enumerate(vector))
-        for name in starts
-    }
+    vector = F.array(F.lit(1.0), *map(F.zeroifnull, USAGE))
+    fills = {name: dot(F.get("factors", _POSITIONS[name]), vector) for name in starts}
     return (
         bills.join(F.broadcast(one_row_per_pattern), "pattern")
         .withColumns({name: F.coalesce(name, fill) for name, fill in fills.items()})

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -10,19 +12,15 @@ from pyspark.sql import functions as F
 from wattpanel.functions import aggregates
 from wattpanel.functions.columns import all_of, named
 from wattpanel.models.features import FEATURE_GROUPS, TARGET
-from wattpanel.models.linear import PREDICTION, LinearModel, score_each
+from wattpanel.models.linear import PREDICTION, LinearModel
 from wattpanel.models.regression import TrainingSet, fit_ridge
 from wattpanel.operators.distributions import describe
 from wattpanel.operators.quantiles import medians
-from wattpanel.operators.sampling import PLOT_ROWS, SEED, sample, with_fold
+from wattpanel.operators.sampling import PLOT_ROWS, sample
 from wattpanel.operators.staging import with_reading
 from wattpanel.schema import HISTORY, STUDY_WINDOW
-from wattpanel.session import small_table
 from wattpanel.sources.scratch import materialize
 
-ALPHAS = (0.1, 1.0, 10.0, 100.0, 1000.0)
-FOLDS = 5
-
 _METRICS = {
     "bias": aggregates.mean_error,
     "mae": aggregates.mean_absolute_error,
@@ -101,39 +99,27 @@ def out_of_time_errors(staged: DataFrame, training_year: int = STUDY_WINDOW.year
 
 
 def ablation(staged: DataFrame) -> DataFrame:
-    """The fit of the full model, and of the models without each group of features."""
+    """The fit of the full model, and of the models without each group of features.
+
+    Each is scored by a scan of its own: together they would make a method too long for the JVM to compile.
+    """
     training = TrainingSet.of(staged)
-    models = {name: training.fit(without=features) for name, features in {"none": (), **FEATURE_GROUPS}.items()}
-    rows = [(index, name, model.count_weights()) for index, (name, model) in enumerate(models.items())]
-    variants = small_table(staged.sparkSession, rows, "model int, dropped string, n_weights bigint")
-
-    trials = with_reading(staged).withColumn("model", F.explode(F.lit(list(range(len(models))))))
-    errors = score_each(trials, list(models.values())).groupBy("model").agg(_count(), *metrics("mae", "mse", "r2"))
-    return variants.join(errors, "model", "left").fillna({"n": 0}).select("dropped", "n", "n_weights", "mae", "mse", "r2")
-
-
-def search_alpha(
-    staged: DataFrame, alphas: Sequence[float] = ALPHAS, folds: int = FOLDS, seed: int = SEED
-) -> DataFrame:
-    """Training and cross-validated error for each ridge penalty; ``best`` marks the one to use."""
-    bills = with_fold(with_reading(staged), folds, seed)
-    sets = TrainingSet.without_each_fold(bills, folds)
-    models = [training.fit(alpha) for alpha in alphas for training in sets]
-
-    # Under each penalty a bill is scored twice: by the model that never saw its fold, and by that of all bills.
-    trials = (
-        bills.withColumn("trial", F.explode(F.lit(list(range(len(alphas))))))
-        .withColumn("out", F.explode(F.array("fold", F.lit(folds))))
-        .withColumn("model", F.col("trial") * len(sets) + F.col("out"))
-    )
-    errors = score_each(trials, models).groupBy("trial", F.expr("out = fold")).agg(_count(), *metrics("mse")).collect()
-    mse = {(alphas[trial], is_held_out): value for trial, is_held_out, _, value in errors}
-    validated = [alpha for alpha in alphas if mse.get((alpha, True)) is not None]
-    best = min(validated, key=lambda alpha: (mse[alpha, True], -alpha), default=None)
-    n = errors[0].n if errors else 0
-    rows = [(alpha, n, mse.get((alpha, False)), mse.get((alpha, True)), alpha == best) for alpha in alphas]
-    return small_table(staged.sparkSession, rows, "alpha double, n bigint, train_mse double, cv_mse double, best boolean")
 
+    def fit_without(name: str, features: Sequence[str]) -> DataFrame:
+        model = training.fit(without=features)
+        size = named(dropped=F.lit(name), n="count(*)", n_weights=F.lit(model.count_weights()).cast("bigint"))
+        return model.score(with_reading(staged)).agg(*size, *metrics("mae", "mse", "r2"))
+
+    return functools.reduce(DataFrame.union, itertools.starmap(fit_without, {"none": (), **FEATURE_GROUPS}.items()))
 
-def _count() -> Column:
-    return F.count("*").alias("n")
+
+def calibration(scored: DataFrame, width: float = 0.25) -> DataFrame:
+    """Predictions against readings in steps of ``width`` log kWh, each named by its ``lower_edge``.
+
+    A bias that grows along the steps means that fills are pulled towards the middle.
+    """
+    lower_edge = F.floor(F.col(PREDICTION) / width) * width
+    steps = scored.dropna(subset=[TARGET, PREDICTION]).groupBy(lower_edge.alias("lower_edge"))
+    return steps.agg(
+        *named(n="count(*)", avg_predicted=F.avg(PREDICTION), avg_actual=F.avg(TARGET)), *metrics("bias", "mae")
+    )

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import functools
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -12,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattpanel.functions.columns import total
-from wattpanel.models.features import CATEGORIES, NUMBERS, PLACES, Fills, level_text
+from wattpanel.models.features import CATEGORIES, NUMBERS, PLACES, TARGET, TERMS, Fills, level_text
 from wattpanel.schema import FLAGS
 from wattpanel.session import small_table
 from wattpanel.sources.scratch import Measured, measure
@@ -21,7 +20,6 @@ PREDICTION = "lusage_pred_model"
 INTERCEPT = "intercept"
 
 _WEIGHT_COLUMNS = "feature string, level string, n bigint, weight double"
-_INPUTS = (*NUMBERS, *FLAGS)
 
 
 class Weight(NamedTuple):
@@ -77,24 +75,25 @@ class LinearModel:
 
     def score(self, bills: DataFrame) -> DataFrame:
         """Add the prediction, ``unseen_mozip`` and ``unseen_zipcode``. Works on streams."""
-        formula, *place_fills = self._parameters()
-        parameters = {f"{name}_fill": F.lit(fill).cast("string") for name, fill in zip(PLACES, place_fills)}
-        prepared = bills.withColumns({"formula": F.lit(np.array(formula, dtype=float)), **parameters})
-        return _predict(prepared, self.places, [], bills.columns)
-
-    def _parameters(self) -> tuple[list[float], str | None, str | None]:
-        """The formula and the fills of the places.
-
-        The formula is a constant, followed for each input by its slope and by what a null contributes.
-        """
-        weights = {(weight.feature, weight.level): weight.weight for weight in self.weights}
-        constant, terms = weights.get((INTERCEPT, ""), 0.0), []
-        for name in _INPUTS:
-            if_false = weights.get((name, "false"), 0.0)
-            slope = weights.get((name, "true" if name in FLAGS else ""), 0.0) - if_false
-            constant += if_false
-            terms += [slope, slope * self.fills.get(name, 0.0)]
-        return [constant, *terms] if weights else [], *(self.fills.get(name) for name in PLACES)
+        factor = dict(zip(TERMS.names, self._prediction_terms().tolist()))
+        parts = [F.lit(factor["n"] if self.weights else None), *(F.zeroifnull(f"{name}_weight") for name in PLACES)]
+        for name in (feature for feature in (*NUMBERS, *FLAGS) if feature in self.fills):
+            parts.append(F.zeroifnull(F.col(name).cast("double") * factor[f"sum_{name}"] + factor[f"known_{name}"]))
+        weighted = with_place_weights(bills, self.places, {name: F.lit(self.fills.get(name)) for name in PLACES})
+        unseen = (F.isnull(f"{name}_weight").alias(f"unseen_{name}") for name in PLACES)
+        return weighted.select(*bills.columns, total(parts).alias(PREDICTION), *unseen)
+
+    def error_terms(self) -> np.ndarray:
+        """Usage minus its prediction, places aside, as a combination of ``TERMS``."""
+        return TERMS.filled(TARGET, 0) - self._prediction_terms()
+
+    def _prediction_terms(self) -> np.ndarray:
+        one = TERMS.unit("n")
+        prediction = np.zeros_like(one)
+        for feature, level, _, weight in self.weights:
+            value = one if feature == INTERCEPT else TERMS.filled(feature, self.fills[feature])
+            prediction += weight * (one - value if level == "false" else value)
+        return prediction
 
 
 def no_places(spark: SparkSession) -> Measured:
@@ -102,25 +101,10 @@ def no_places(spark: SparkSession) -> Measured:
     return Measured(small_table(spark, [], _WEIGHT_COLUMNS), 0)
 
 
-def score_each(bills: DataFrame, models: Sequence[LinearModel]) -> DataFrame:
-    """Like ``score``, with each bill scored by the model whose index is in its column ``model``."""
-    rows = [(index, *model._parameters()) for index, model in enumerate(models)]
-    columns = "model int, formula array<double>, mozip_fill string, zipcode_fill string"
-    prepared = bills.join(F.broadcast(small_table(bills.sparkSession, rows, columns)), "model")
-    places = (model.places.rows.withColumn("model", F.lit(index)) for index, model in enumerate(models))
-    return _predict(prepared, measure(functools.reduce(DataFrame.union, places)), ["model"], bills.columns)
-
-
-def _predict(prepared: DataFrame, places: Measured, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """The weights are data rather than literals, so Spark compiles this once for all models."""
-    terms = [F.get("formula", 0)]
-    for index, name in enumerate(_INPUTS):
-        slope, if_null = F.get("formula", 2 * index + 1), F.get("formula", 2 * index + 2)
-        terms.append(F.coalesce(F.col(name).cast("double") * slope, if_null))
+def with_place_weights(rows: DataFrame, places: Measured, fills: Mapping[str, Column], *keys: str) -> DataFrame:
+    """Add ``mozip_weight`` and ``zipcode_weight``, null for an unseen place. ``keys`` are further join keys."""
     for name in PLACES:
         levels = places.join_side().where(F.col("feature") == name)
         weights = levels.select(*keys, "level", F.col("weight").alias(f"{name}_weight"))
-        prepared = prepared.withColumn("level", F.coalesce(name, f"{name}_fill")).join(weights, [*keys, "level"], "left")
-        terms.append(F.zeroifnull(f"{name}_weight"))
-    unseen = (F.isnull(f"{name}_weight").alias(f"unseen_{name}") for name in PLACES)
-    return prepared.select(*columns, total(terms).alias(PREDICTION), *unseen)
+        rows = rows.withColumn("level", F.coalesce(name, fills[name])).join(weights, [*keys, "level"], "left")
+    return rows.drop("level")

@@ -7,8 +7,10 @@ these terms, so the sums can be taken before the fill values are known.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -24,14 +26,14 @@ class Terms:
 
     columns: tuple[str, ...]
 
-    @property
+    @cached_property
     def names(self) -> list[str]:
         """The names of the terms' sums, in the order of every vector and matrix."""
         return ["n", *(f"sum_{name}" for name in self.columns), *(f"known_{name}" for name in self.columns)]
 
     def unit(self, name: str) -> np.ndarray:
         """The vector that picks one term."""
-        return np.eye(len(self.names))[self.names.index(name)]
+        return np.eye(1, len(self.names), self.names.index(name))[0]
 
     def filled(self, column: str, fill: float) -> np.ndarray:
         """The vector that combines the terms into ``coalesce(column, fill)``."""
@@ -51,7 +53,10 @@ class Terms:
         return sums.groupBy(*keys).sum(*self.names).toDF(*keys, *self.names)
 
     def gram_matrices(self, rows: DataFrame, group: Column) -> dict[int, np.ndarray]:
-        """The summed product of every two terms, for each value of ``group``, an integer with few values."""
+        """The summed product of every two terms, for each value of ``group``, an integer with few values.
+
+        A value without rows has a matrix of zeros.
+        """
         width = len(self.names)
 
         def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,8 +77,11 @@ class Terms:
         # One array column converts to Arrow several times faster than as many plain columns.
         packed = rows.select(group, F.array(*self._values()))
         partial = packed.mapInArrow(multiply, "key long, entry long, product double")
-        summed = partial.groupBy("key", "entry").sum("product").toArrow().to_pandas().sort_values("entry")
-        return {int(key): part.iloc[:, 2].to_numpy().reshape(width, width) for key, part in summed.groupby("key")}
+        keys, entries, products = map(np.asarray, partial.groupBy("key", "entry").sum("product").toArrow().columns)
+        grams = defaultdict(lambda: np.zeros((width, width)))
+        for key in np.unique(keys).tolist():
+            grams[key].flat[entries[keys == key]] = products[keys == key]
+        return grams
 
     def _values(self) -> list[Column]:
         return [F.col(name).cast("double") for name in self.columns]

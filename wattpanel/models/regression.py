@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Iterator, Mapping
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import cached_property
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -17,17 +17,14 @@ from pyspark.sql import functions as F
 from wattpanel.models.features import FEATURES, NUMBERS, PLACES, TARGET, TERMS, Census, FeatureProfile, level_text
 from wattpanel.models.linear import INTERCEPT, LinearModel, Weight, no_places
 from wattpanel.models.place_weights import FewPlaces, ManyPlaces, places_of
-from wattpanel.operators.quantiles import column_medians
 from wattpanel.operators.staging import with_reading
 from wattpanel.schema import FLAGS
 from wattpanel.session import in_parallel
-from wattpanel.sources.scratch import materialize
 
 RIDGE_ALPHA = 1.0
 
 # Columns that vary by less than this share of their magnitude are constant or collinear but for arithmetic noise.
 _NOISE = 1e-11
-_NO_ROWS = np.zeros((len(TERMS.names), len(TERMS.names)))
 
 
 @dataclass(frozen=True)
@@ -44,30 +41,7 @@ class TrainingSet:
         profile, grams = in_parallel(
             bills.sparkSession, lambda: FeatureProfile.of(training), lambda: TERMS.gram_matrices(training, F.lit(0))
         )
-        return cls(profile, grams.get(0, _NO_ROWS))
-
-    @classmethod
-    def without_each_fold(cls, bills: DataFrame, folds: int) -> list[TrainingSet]:
-        """For each ``fold`` the set of all other folds, with its own fills; and last, the set of all bills.
-
-        Sums add up across folds, so this takes no more scans than ``of``.
-        """
-        spark, training = bills.sparkSession, with_reading(bills)
-        left_out = F.explode(F.lit(np.arange(folds + 1, dtype=np.int16)))
-        by_set = training.withColumn("out", left_out).where("out != fold")
-        sums, grams, medians = in_parallel(
-            spark,
-            lambda: materialize(TERMS.sums(training, ["fold", *PLACES])),
-            lambda: TERMS.gram_matrices(training, F.col("fold")),
-            lambda: column_medians(by_set, ["out"], NUMBERS).collect(),
-        )
-
-        def without(out: int) -> TrainingSet:
-            census = Census.of_cells(TERMS.merge(sums.where(F.col("fold") != out), PLACES))
-            profile = FeatureProfile(census, {row.column_name: row.median for row in medians if row.out == out})
-            return cls(profile, sum((gram for fold, gram in grams.items() if fold != out), _NO_ROWS))
-
-        return in_parallel(spark, *(partial(without, out) for out in range(folds + 1)))
+        return cls(profile, grams[0])
 
     def fit(self, alpha: float = RIDGE_ALPHA, without: Collection[str] = ()) -> LinearModel:
         """The model that minimises the summed squared errors plus ``alpha`` times the summed squared weights.

@@ -115,10 +115,8 @@ def trace_fills(staged: DataFrame, lookup: GroupLookup | None = None) -> DataFra
 
 def fills_by_place(staged: DataFrame, lookup: GroupLookup) -> DataFrame:
     """``trace_fills`` with one row per location and zipcode, whose bills all get the same fill."""
-    places = trace_fills(staged, lookup).groupBy(*LOCATION, "zipcode")
-    return places.agg(
-        *named(n_filled="count(*)", impute_level="min(impute_level)", n_donors="min(n_donors)", fill="min(fill)")
-    )
+    places = without_reading(staged).groupBy(*LOCATION, "zipcode", "lusage").agg(*named(n_filled="count(*)"))
+    return trace_fills(places, lookup).select(*LOCATION, "zipcode", "n_filled", "impute_level", "n_donors", "fill")
 
 
 def fill_columns(staged: DataFrame, columns: Sequence[str] = USAGE) -> DataFrame:

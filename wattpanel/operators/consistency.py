@@ -6,11 +6,14 @@ rows of a household or location. Counts are built up through aggregates that com
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattpanel.functions.columns import named
-from wattpanel.operators.quantiles import quantiles
+from wattpanel.functions.columns import named, total
+from wattpanel.operators.quantiles import medians, quantiles
 from wattpanel.operators.staging import with_household
 from wattpanel.schema import (
     BILL_COLUMNS,
@@ -22,11 +25,13 @@ from wattpanel.schema import (
     STUDY_WINDOW,
     StudyWindow,
 )
-from wattpanel.sources.scratch import measure
+from wattpanel.sources.scratch import materialize, measure
 
 # A reading must pass a fence by more than this, so that floating-point error alone flags nothing.
 _FENCE_TOLERANCE = 1e-9
 _MONTHS_PER_MASK = 62
+_LOG_WH_PER_KWH = math.log(1000)
+_PADDING = " \t\r\n\N{NO-BREAK SPACE}"
 
 
 def duplicate_bills(staged: DataFrame) -> DataFrame:
@@ -134,3 +139,41 @@ def usage_outliers(staged: DataFrame, reach: float = 1.5) -> DataFrame:
     is_high = usage - (q3 + reach * (q3 - q1)) > _FENCE_TOLERANCE
     outliers = staged.join(quartiles.join_side(), list(LOCATION)).where(is_low | is_high)
     return outliers.select(*KEY_AND_PLACE, usage, q1, q3, F.when(is_low, "low").otherwise("high").alias("side"))
+
+
+def unit_errors(staged: DataFrame) -> DataFrame:
+    """Readings that look like Wh rather than kWh, with the ``corrected`` value. Nothing is changed.
+
+    Such a reading is closer to a thousand times the ``expected`` usage than to that usage itself. The
+    expectation is the mean of the bill's own history or, without one, the median of its location and month.
+    """
+    locations = measure(medians(staged, LOCATION, "lusage"))
+    history = F.try_divide(total(map(F.zeroifnull, HISTORY)), total(F.isnotnull(name).cast("int") for name in HISTORY))
+    return (
+        staged.join(locations.join_side(), list(LOCATION))
+        .select(*KEY_AND_PLACE, "lusage", F.coalesce(history, "median").alias("expected"))
+        .where(F.expr("lusage - expected") > _LOG_WH_PER_KWH / 2)
+        .withColumn("corrected", F.col("lusage") - _LOG_WH_PER_KWH)
+    )
+
+
+def key_variants(staged: DataFrame, columns: Sequence[str] = ("hh_id", "zipcode")) -> DataFrame:
+    """Spellings of a key that differ from a commoner one only in case or padding.
+
+    Text compares exactly everywhere else, so each such ``spelling`` splits a household or area in two.
+    """
+    spellings = materialize(
+        staged.unpivot([], list(columns), "column_name", "spelling")
+        .where("spelling IS NOT NULL")
+        .groupBy("column_name", "spelling")
+        .agg(*named(n="count(*)"))
+        .withColumn("plain", F.lower(F.btrim("spelling", F.lit(_PADDING))))
+    )
+    keys = spellings.groupBy("column_name", "plain").agg(
+        *named(variants="count(*)", main="min(struct(-n AS rarity, spelling))")
+    )
+    ambiguous = keys.where("variants > 1").selectExpr(
+        "column_name", "plain", "main.spelling AS main_spelling", "-main.rarity AS main_n"
+    )
+    variants = spellings.join(measure(ambiguous).join_side(), ["column_name", "plain"])
+    return variants.where("spelling != main_spelling").drop("plain")

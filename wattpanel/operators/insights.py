@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattpanel.functions.aggregates import approx_median, pearson
@@ -129,6 +129,33 @@ def usage_by_segment(staged: DataFrame) -> DataFrame:
     return totals.join(middles, segment, "left")
 
 
+def missingness_by_trait(staged: DataFrame) -> DataFrame:
+    """Whether readings are missing at random: their share for each ``level`` of each household ``trait``.
+
+    ``z_score`` compares that share with the one among all other bills. Beyond about 3 the gaps go with the
+    trait, and medians that ignore the trait are biased.
+    """
+    traits = {
+        "owner": "string(owner)",
+        "children": "string(children)",
+        "persons": "persons",
+        "income_band": "income_band",
+        "has_history": F.coalesce(*HISTORY).isNotNull().cast("string"),
+    }
+    levels = (
+        with_segment(staged)
+        .unpivot("lusage", named(**traits), "trait", "level")
+        .fillna({"level": "unknown"})
+        .groupBy("trait", "level")
+        .agg(*named(n="count(*)", miss_lusage="count_if(lusage IS NULL)"))
+    )
+    n, missing = F.col("n"), F.col("miss_lusage")
+    all_n, all_missing = (F.sum(count).over(Window.partitionBy("trait")) for count in (n, missing))
+    pooled = all_missing / all_n
+    spread = F.sqrt(n * pooled * (1 - pooled) * (1 - n / all_n))
+    return levels.withColumns({"miss_share": missing / n, "z_score": F.try_divide(missing - n * pooled, spread)})
+
+
 def same_month_trend(staged: DataFrame, window: StudyWindow = STUDY_WINDOW) -> DataFrame:
     """Mean usage by zipcode and calendar month, year by year from 2009, of households seen in all years.
 

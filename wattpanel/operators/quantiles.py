@@ -52,7 +52,7 @@ def order_statistics(rows: DataFrame, keys: Sequence[str], value: str, **ranks:
 
     # A run is a stretch of equal values: a whole constant band, or one value of any other band.
     constant = bands.rows.where("lo = hi").select(*keys, "n", "below", "size", F.col("lo").alias("value"))
-    single = _inside(values, bands, keys, F.expr("lo < hi")).withColumn("size", F.lit(1)).select(*constant.columns)
+    single = _inside(values, bands, keys).withColumn("size", F.lit(1)).select(*constant.columns)
     in_band = Window.partitionBy(*keys, "n", "below").orderBy("value")
     runs = constant.union(single).repartition(*keys, "n").withColumn("below", start + F.row_number().over(in_band) - 1)
     picks = {name: F.max(F.when(condition, F.col("value"))) for name, condition in holds.items()}
@@ -98,9 +98,9 @@ def _locate(values: DataFrame, keys: Sequence[str], is_wanted: Column) -> tuple[
 
     bands = wanted(_histogram(values, keys))
     if bands.metrics["crowded"]:
-        values = materialize(_inside(values, bands, keys, F.expr("lo < hi")).select(*values.columns))
+        values = materialize(_inside(values, bands, keys).select(*values.columns))
     while bands.metrics["crowded"]:
-        finer = _finer_histogram(_inside(values, bands, keys, is_crowded), keys)
+        finer = _finer_histogram(_inside(values, measure(bands.rows.where(is_crowded)), keys), keys)
         bands = wanted(bands.rows.where(~is_crowded).unionByName(finer))
     return values, bands
 
@@ -120,7 +120,7 @@ def _finer_histogram(banded: DataFrame, keys: Sequence[str]) -> DataFrame:
     return bars.withColumn("below", F.expr("below - size") + F.sum("size").over(in_band)).drop("part")
 
 
-def _inside(values: DataFrame, bands: Measured, keys: Sequence[str], condition: Column) -> DataFrame:
-    """The values that lie in a band that meets the condition. The bucket in the join key spreads a hot group."""
-    chosen = bands.join_side().where(condition).drop("size")
+def _inside(values: DataFrame, bands: Measured, keys: Sequence[str]) -> DataFrame:
+    """The values in those bands that are not constant. The bucket in the join key spreads a hot group."""
+    chosen = bands.join_side().where("lo < hi").drop("size")
     return values.join(chosen, [*keys, "bucket"]).where("value >= lo AND value <= hi")

@@ -26,8 +26,9 @@ def upsert_bills(warehouse: Warehouse, table: Table, bills: DataFrame) -> list[d
     changes = measure(bills)
     months = _months_of(changes.rows)
     if months:
-        stored = warehouse.read(table).where(F.col("period_date").isin(months))
-        warehouse.update_partitions(table, apply_changes(stored, changes))
+        merged = apply_changes(warehouse.read(table).where(F.col("period_date").isin(months)), changes)
+        # Few changes are broadcast, which leaves the stored rows clustered. Many take a shuffle that does not.
+        warehouse.update_partitions(table, merged if changes.is_small else table.cluster(merged))
     return months
 
 

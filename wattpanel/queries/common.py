@@ -33,8 +33,8 @@ def curated_bills(staged: DataFrame) -> DataFrame:
     return with_household(fill_usage(staged))
 
 
-def staged_warehouse(spark: SparkSession, data_dir: str, cluster: bool = True) -> Warehouse:
-    """A scratch warehouse with a staging table."""
+def staged_warehouse(spark: SparkSession, data_dir: str, cluster: bool = False) -> Warehouse:
+    """A scratch warehouse with a staging table, whose files are sorted but only on request clustered by range."""
     warehouse = Warehouse.scratch(spark)
     load_staging(warehouse, raw_bills(spark, data_dir), cluster=cluster)
     return warehouse

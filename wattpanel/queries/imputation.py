@@ -21,14 +21,14 @@ from wattpanel.sources.warehouse import Warehouse
 
 def impute_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated table after missing usage was filled from the hierarchy of group medians."""
-    warehouse = staged_warehouse(spark, data_dir)
+    warehouse = staged_warehouse(spark, data_dir, cluster=True)
     imputation.impute_with_medians(warehouse)
     return read_curated(warehouse).select(*IMPUTED_COLUMNS)
 
 
 def impute_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every staged bill after the ridge imputer has run, with its side of the split and its prediction."""
-    warehouse = staged_warehouse(spark, data_dir)
+    warehouse = staged_warehouse(spark, data_dir, cluster=True)
     imputation.impute_with_model(warehouse)
     return warehouse.read(IMPUTED_MODEL).select(*IMPUTED_COLUMNS, "split", PREDICTION)
 

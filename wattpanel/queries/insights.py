@@ -18,7 +18,7 @@ def insights_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def eda_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the exploratory reports, and return counts, histogram and monthly means as one list of numbers."""
-    tables = reports.explore_staging(staged_warehouse(spark, data_dir, cluster=False)).tables
+    tables = reports.explore_staging(staged_warehouse(spark, data_dir)).tables
     counts = tables["staging_counts"].unpivot([], None, "item", "n")
     return (
         counts.selectExpr("'counts' AS section", "item", "double(n) AS value")
@@ -91,3 +91,8 @@ def same_month_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_household_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated number of households behind each zipcode's bills, by month and overall."""
     return insights.household_counts(staged_bills(spark, data_dir))
+
+
+def missingness_by_trait(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which kinds of household lack readings more often than chance explains."""
+    return insights.missingness_by_trait(staged_bills(spark, data_dir))

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wattpanel.models.imputer import train_and_fill
 from wattpanel.operators import insights, staging
+from wattpanel.operators.baseline import fill_usage
 from wattpanel.operators.upload_audit import audit_uploads
-from wattpanel.plans import imputation, ingest, layers, updates
+from wattpanel.plans import ingest, layers, updates
 from wattpanel.plans.workflow import run_workflow
 from wattpanel.queries.common import STAGED_COLUMNS, curated_warehouse, landing_folder, raw_bills, staged_warehouse
 from wattpanel.schema import BILL_COLUMNS
+from wattpanel.session import in_parallel
 from wattpanel.sources.csv_records import records_of_texts
 from wattpanel.sources.inputs import read_input
 from wattpanel.sources.tables import CURATED, RAW, STAGING
@@ -76,16 +79,18 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def curated_append_both(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated table by run and month, after both imputers have run and the baseline has run again."""
-    warehouse = staged_warehouse(spark, data_dir)
-    imputation.impute_with_medians(warehouse)
-    imputation.impute_with_model(warehouse)
-    imputation.impute_with_medians(warehouse)
+    warehouse = staged_warehouse(spark, data_dir, cluster=True)
+    staged = layers.read_staging(warehouse)
+    by_medians, by_model = in_parallel(spark, lambda: fill_usage(staged), lambda: train_and_fill(staged))
+    layers.append_curated(warehouse, by_medians, layers.BASELINE_RUN)
+    layers.append_curated(warehouse, by_model, layers.MODEL_RUN)
+    layers.append_curated(warehouse, by_medians, layers.BASELINE_RUN)
     return insights.run_totals(warehouse.read(CURATED))
 
 
 def merge_late_bills(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staging after the delivered bills were merged in, each row marked 'kept', 'updated' or 'inserted'."""
-    warehouse = staged_warehouse(spark, data_dir, cluster=False)
+    warehouse = staged_warehouse(spark, data_dir)
     updates.merge_deliveries(warehouse, read_input(spark, data_dir, "usage_feed"))
     return warehouse.read(STAGING).select(*STAGED_COLUMNS, "delivery_id", "action").fillna({"action": "kept"})
 

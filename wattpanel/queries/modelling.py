@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattpanel.functions.columns import named
 from wattpanel.models import evaluation
+from wattpanel.models.cross_validation import search_alpha
 from wattpanel.models.encoding import fill_table
 from wattpanel.models.features import FeatureProfile
 from wattpanel.models.imputer import fill_from_model, train_and_fill
@@ -32,7 +33,7 @@ def linreg_train(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def linreg_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored plain regression's errors on the staging table: do the features explain usage at all?"""
-    return modelling.evaluate_model(staged_warehouse(spark, data_dir, cluster=False))
+    return modelling.evaluate_model(staged_warehouse(spark, data_dir))
 
 
 def feature_fill_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +77,7 @@ def out_of_time_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ridge_alpha_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five ridge penalties compared by five-fold cross-validation."""
-    return evaluation.search_alpha(staged_bills(spark, data_dir))
+    return search_alpha(staged_bills(spark, data_dir))
 
 
 def feature_group_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,3 +89,8 @@ def model_error_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ridge model's errors in each zipcode."""
     staged = staged_bills(spark, data_dir)
     return evaluation.errors_by_zipcode(fit_ridge(staged), staged)
+
+
+def model_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ridge imputer's held-out predictions against the readings, from the lowest usage to the highest."""
+    return evaluation.calibration(train_and_fill(staged_bills(spark, data_dir)).where("split = 'test'"))

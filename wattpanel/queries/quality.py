@@ -12,7 +12,7 @@ from wattpanel.sources.warehouse import Warehouse
 
 def dq_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """All checks of the stored staging table in one row: size, gaps, ranges, one-hot flags and usage."""
-    return checks.check_staging(staged_warehouse(spark, data_dir, cluster=False))
+    return checks.check_staging(staged_warehouse(spark, data_dir))
 
 
 def dq_range_raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,3 +58,13 @@ def dq_panel_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def dq_usage_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings far outside the quartiles of their location and month."""
     return consistency.usage_outliers(staged_bills(spark, data_dir))
+
+
+def dq_unit_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings that were probably billed in Wh instead of kWh, and what they should be."""
+    return consistency.unit_errors(staged_bills(spark, data_dir))
+
+
+def dq_key_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Household ids and zipcodes that differ from a commoner one only in case or padding."""
+    return consistency.key_variants(staged_bills(spark, data_dir))

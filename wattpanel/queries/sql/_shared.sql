@@ -74,6 +74,18 @@ staged_uploads AS (
     WHERE year BETWEEN 2010 AND 2011 AND month >= 4 AND month <= 8 AND zipcode || mozip IS NOT NULL
 ),
 
+-- Staged bills with their dummies decoded.
+segmented AS (
+    SELECT *,
+           CASE WHEN list_sum(sizes) > 1 THEN 'conflict'
+                WHEN list_sum(sizes) = 1 THEN ['2', '3', '4', '5plus'][list_position(sizes, 1)]
+                WHEN list_count(sizes) = 4 THEN '1' ELSE 'unknown' END AS persons,
+           CASE WHEN list_sum(incomes) > 1 THEN 'conflict'
+                WHEN list_sum(incomes) = 1 THEN (list_position(incomes, 1) + 1)::VARCHAR
+                WHEN list_count(incomes) = 8 THEN '1' ELSE 'unknown' END AS income_band
+    FROM (SELECT *, [*COLUMNS('hhsize.*')]::INT[] AS sizes, [*COLUMNS('income.*')]::INT[] AS incomes FROM staged)
+),
+
 -- The baseline imputer.
 by_location AS (SELECT year, month, mozip, median(lusage) AS median1, count(lusage) AS n1 FROM staged GROUP BY ALL),
 by_zipcode AS (SELECT zipcode, month, median(lusage) AS median2, count(lusage) AS n2 FROM staged GROUP BY ALL),

@@ -1,10 +1,4 @@
-SELECT CASE WHEN list_sum(sizes) > 1 THEN 'conflict'
-            WHEN list_sum(sizes) = 1 THEN ['2', '3', '4', '5plus'][list_position(sizes, 1)]
-            WHEN list_count(sizes) = 4 THEN '1' ELSE 'unknown' END AS persons,
-       CASE WHEN list_sum(incomes) > 1 THEN 'conflict'
-            WHEN list_sum(incomes) = 1 THEN (list_position(incomes, 1) + 1)::VARCHAR
-            WHEN list_count(incomes) = 8 THEN '1' ELSE 'unknown' END AS income_band,
-       count(*) AS n, count(DISTINCT hh_id) AS n_households, count(*) - count(lusage) AS miss_lusage,
-       avg(lusage) AS avg_lusage, median(lusage) AS median_lusage
-FROM (SELECT hh_id, lusage, [*COLUMNS('hhsize.*')]::INT[] AS sizes, [*COLUMNS('income.*')]::INT[] AS incomes FROM staged)
+SELECT persons, income_band, count(*) AS n, count(DISTINCT hh_id) AS n_households,
+       count(*) - count(lusage) AS miss_lusage, avg(lusage) AS avg_lusage, median(lusage) AS median_lusage
+FROM segmented
 GROUP BY ALL

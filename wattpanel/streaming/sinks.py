@@ -8,19 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wattpanel.session import session_settings
 from wattpanel.sources.warehouse import Table, Warehouse
 
-# No lateness is too great for these streams, so their state never expires and must not live on the heap.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def append_to(warehouse: Warehouse, table: Table, rows: DataFrame, every: str | None) -> StreamingQuery:
@@ -50,9 +44,20 @@ def apply_batches(
 def _start(warehouse: Warehouse, table: Table, writer: DataStreamWriter, every: str | None) -> StreamingQuery:
     spark = warehouse.spark
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    unset = {key: value for key, value in _STATE_ON_DISK.items() if spark.conf.get(key, None) is None}
+    unset = {key: value for key, value in _preferred_settings(spark).items() if spark.conf.get(key, None) is None}
     with session_settings(spark, unset):
         return writer.start(
             queryName=f"{warehouse.database}.{table.name}",
             checkpointLocation=f"{warehouse.location}/_checkpoints/{table.name}",
         )
+
+
+def _preferred_settings(spark: SparkSession) -> dict[str, object]:
+    """What a stream runs with unless the session says otherwise."""
+    return {
+        # No lateness is too great for these streams, so their state never expires and must not live on the heap.
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
+        # Spark would otherwise start one task per file of a batch, just to look up its size.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": 2 * spark.sparkContext.defaultParallelism,
+    }
