@@ -24,7 +24,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "FATAL",
-        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.ui.retainedExecutions": "10",
         "spark.driver.memory": "6g",
     }

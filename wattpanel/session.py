@@ -18,7 +18,14 @@ _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Recording the Python call site of every column expression triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A workflow generates a few hundred classes, and its jobs share many of them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM would interpret any longer method, which is far slower than doing without whole-stage code.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Uploads are many and small, so more of them should share a task.
+    "spark.sql.files.openCostInBytes": "512k",
 }
 
 
