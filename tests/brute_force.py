@@ -28,8 +28,8 @@ class DenseModel:
     def __init__(self, bills: pd.DataFrame, alpha: float = 1.0, without: Collection[str] = ()) -> None:
         training = bills[bills.lusage.notna()]
         known = {name: training[name].dropna() for name in NUMBERS + CATEGORIES if name not in without}
-        known = {name: values for name, values in known.items() if len(values)}
-        self.fills = {name: values.median() if name in NUMBERS else min(values.mode()) for name, values in known.items()}
+        known = {name: cells for name, cells in known.items() if len(cells)}
+        self.fills = {name: cells.median() if name in NUMBERS else min(cells.mode()) for name, cells in known.items()}
         self.columns = [(name, None) for name in known if name in NUMBERS]
         self.columns += [(name, level) for name in known if name in CATEGORIES for level in sorted(set(known[name]))]
         self.intercept, *self.weights = ridge(self.encode(training), training.lusage.to_numpy(), alpha)
@@ -53,7 +53,8 @@ def donors(training: pd.DataFrame, bill: tuple) -> pd.Series:
     known = training[training.lusage.notna()]
     same_month = known[known.month == bill.month]
     location = same_month[(same_month.year == bill.year) & (same_month.mozip == bill.mozip)]
-    return next(group.lusage for group in (location, same_month[same_month.zipcode == bill.zipcode], known) if len(group))
+    zipcode = same_month[same_month.zipcode == bill.zipcode]
+    return next(group.lusage for group in (location, zipcode, known) if len(group))
 
 
 def chained_fills(bills: pd.DataFrame, sweeps: int = 10) -> pd.DataFrame:
@@ -72,7 +73,8 @@ def panel_estimates(training: pd.DataFrame, bills: pd.DataFrame) -> np.ndarray:
     """The mean plus penalised household and location effects."""
 
     def indicators(rows: pd.DataFrame) -> np.ndarray:
-        return np.column_stack([rows[name] == level for name in ("hh_id", "mozip") for level in training[name].unique()])
+        levels = [(name, level) for name in ("hh_id", "mozip") for level in training[name].unique()]
+        return np.column_stack([rows[name] == level for name, level in levels])
 
     mean = training.lusage.mean()
     return mean + indicators(bills) @ ridge(indicators(training), training.lusage - mean, 1.0, intercept=False)

@@ -38,7 +38,7 @@ def all_tables() -> dict[str, list[dict[str, Any]]]:
             for number, text in enumerate(texts)
         ],
         "row_policies": [
-            {"policy_name": "a", "grantees": ["group:analysts", None, "o'brien/.."], "zipcodes": ["Z1", "Z1", None, ""]},
+            {"policy_name": "a", "grantees": ["group:analysts", None, "o'brien/.."], "zipcodes": ["Z1", None, ""] * 2},
             {"policy_name": "b", "grantees": ["group:analysts", "group:Analysts"], "zipcodes": ["Z1", "Z3"]},
             {"policy_name": "c", "grantees": ["nobody", ""], "zipcodes": None},
             {"policy_name": "d", "grantees": None, "zipcodes": ["Z2"]},
@@ -83,7 +83,7 @@ def _bill(draw: random.Random) -> dict[str, Any]:
 def _csv_text(bills: list[dict[str, Any]], draw: random.Random) -> str:
     """A file in a random dialect. Every other one is corrupted on purpose."""
     text = io.StringIO()
-    text.write(draw.choice(["", "﻿", "\n"]))
+    text.write(draw.choice(["", "\N{BOM}", "\n"]))
     writer = csv.writer(text, lineterminator=draw.choice(["\n", "\r\n"]), quoting=draw.choice([0, csv.QUOTE_ALL]))
     writer.writerow(draw.choice([BILL_COLUMNS, [f" {name.upper()}" for name in BILL_COLUMNS], BILL_COLUMNS[::-1]]))
     is_corrupted = draw.random() < 0.5

@@ -15,13 +15,18 @@ from wattpanel.limits import WHOLE_FILE_BYTES
 from wattpanel.plans.ingest import LoadReport, ingest
 from wattpanel.schema import BILL_COLUMNS, BILL_SCHEMA, load_schema, parse_schema
 from wattpanel.session import session_settings, small_table
-from wattpanel.sources import csv_records, tables
+from wattpanel.sources import csv_blocks, tables
 from wattpanel.sources.csv_records import parse_bills, records_of_texts, with_cells
 from wattpanel.sources.landing import read_records
 
 BAD = "bad_cell"
 HEADER = ",".join(BILL_COLUMNS) + "\n"
-IN_SMALL_BLOCKS = {WHOLE_FILE_BYTES.key: 100, "spark.sql.files.maxPartitionBytes": 211}
+IN_SMALL_BLOCKS = {
+    WHOLE_FILE_BYTES.key: 100,
+    "spark.sql.files.maxPartitionBytes": 211,
+    "spark.sql.execution.arrow.maxRecordsPerBatch": 5,
+}
+AWKWARD_TEXT = 'say "hi",\r\nthen go'
 
 
 def parse(spark, text, schema):
@@ -51,7 +56,7 @@ def schema_of(**types):
             {"TRUE": True, " t ": True, "Yes": True, "y": True, "1": True, "F": False, "no": False, "0": False},
             ["maybe", "2", "1.0", "on", "01"],
         ),
-        ("STRING", {" a ": " a ", 'say "hi",\r\nthen go': 'say "hi",\r\nthen go', '"': '"', "null": "null", "": None}, []),
+        ("STRING", {" a ": " a ", AWKWARD_TEXT: AWKWARD_TEXT, '"': '"', "null": "null", "": None}, []),
     ],
 )
 def test_cells_are_typed_strictly(spark, kind, good, bad):
@@ -63,7 +68,8 @@ def test_cells_are_typed_strictly(spark, kind, good, bad):
 
 
 def test_short_records_load_and_long_ones_do_not(spark):
-    parsed = parse(spark, "﻿\r\nname,a,b\n\nshort\r\n\r\nlong,1,2,\nboth,x, y ,3\n \nlast,1,2", schema_of(name="STRING", a="INT64", b="INT64"))
+    text = "\N{BOM}\r\nname,a,b\n\nshort\r\n\r\nlong,1,2,\nboth,x, y ,3\n \nlast,1,2"
+    parsed = parse(spark, text, schema_of(name="STRING", a="INT64", b="INT64"))
     assert values(parsed, "record_no", "name", "reason", "bad_columns", "cells") == [
         (1, "short", None, [], None),
         (2, "long", "extra_cells", [], ["long", "1", "2", ""]),
@@ -93,7 +99,7 @@ def test_files_written_by_the_csv_module_read_back_exactly(spark, tmp_path, sett
 
 
 def test_an_unclosed_quote_in_a_large_file_is_an_error_rather_than_one_huge_record(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(csv_records, "MAX_RECORD_LINES", 10)
+    monkeypatch.setattr(csv_blocks, "MAX_RECORD_LINES", 10)
     (tmp_path / "broken.csv").write_text('header\n"open\n' + "more\n" * 100)
     with session_settings(spark, IN_SMALL_BLOCKS), pytest.raises(Exception, match="unclosed quote in .*broken.csv"):
         read_records(spark, str(tmp_path)).collect()

@@ -98,7 +98,8 @@ def test_unfiltered_staging_can_be_imputed(spark, warehouse):
 
 def test_command_line(spark, sample_dir, tmp_path, capsys):
     def run(*arguments):
-        main(["--database", "by_command", "--location", str(tmp_path), "--years", "2011", "--months", "6", "7", *arguments])
+        window = ["--years", "2011", "--months", "6", "7"]
+        main(["--database", "by_command", "--location", str(tmp_path), *window, *arguments])
         return capsys.readouterr().out
 
     run("build", f"{sample_dir}/raw_usage.parquet")

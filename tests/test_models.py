@@ -268,7 +268,8 @@ def test_ablation(spark, odd_dir, known):
 
 
 def test_errors_by_zipcode(spark, odd_dir, known, dense):
-    scored = known.assign(error=(known.lusage - dense.predict(known)).abs(), new=known[list(HISTORY)].isna().all(axis=1))
+    is_new = known[list(HISTORY)].isna().all(axis=1)
+    scored = known.assign(error=(known.lusage - dense.predict(known)).abs(), new=is_new)
     expected = scored.groupby("zipcode", as_index=False).agg(
         n=("error", "size"),
         n_no_history=("new", "sum"),

@@ -91,7 +91,8 @@ def test_the_last_bin_includes_the_maximum(spark):
 
 
 def test_the_version_issued_last_wins_whole(spark):
-    feed = [delivery(9, 1, lusage=1.0, owner=True), delivery(2, 5, lusage=2.0), delivery(3, 5), delivery(4, 9, hh_id=None)]
+    feed = [delivery(9, 1, lusage=1.0, owner=True), delivery(2, 5, lusage=2.0), delivery(3, 5)]
+    feed.append(delivery(4, 9, hh_id=None))
     assert values(newest(frame(spark, feed, "usage_feed")), "delivery_id", "lusage", "owner") == [(3, None, None)]
 
 

@@ -12,7 +12,17 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.brute_force import DenseModel
-from tests.support import Stop, arrow_table, assert_same_rows, bill, delivery, frame, run_statement, staged_frame, values
+from tests.support import (
+    Stop,
+    arrow_table,
+    assert_same_rows,
+    bill,
+    delivery,
+    frame,
+    run_statement,
+    staged_frame,
+    values,
+)
 from wattpanel.models.linear import PREDICTION
 from wattpanel.plans import checks, layers
 from wattpanel.plans.modelling import train_ridge_model

@@ -10,7 +10,7 @@ from tests.support import Stop, bill, delivery, files_of, frame, values
 from wattpanel.plans import layers
 from wattpanel.plans.imputation import impute_with_medians
 from wattpanel.plans.updates import merge_deliveries, refresh_curated
-from wattpanel.sources.tables import CURATED, STAGING
+from wattpanel.sources.tables import IMPUTED_BASELINE, STAGING
 from wattpanel.sources.warehouse import Warehouse
 
 APRIL, MAY, JUNE = (dt.date(2010, month, 1) for month in (4, 5, 6))
@@ -74,10 +74,11 @@ def test_a_refresh_moves_fills_in_months_without_deliveries(loaded):
     merge(loaded, delivery(1, 5, lusage=7.0))
     assert refresh_curated(loaded) == [APRIL, MAY]
     assert values(layers.read_curated(loaded), "period_date", "lusage") == [(APRIL, 7.0), (MAY, 3.0), (JUNE, 3.0)]
+    assert values(loaded.read(IMPUTED_BASELINE), "lusage") == [2.0, 3.0, 3.0, 7.0]
 
-    files = files_of(loaded.path(CURATED))
+    files = files_of(loaded.location)
     assert refresh_curated(loaded) == []
-    assert files_of(loaded.path(CURATED)) == files
+    assert files_of(loaded.location) == files
 
 
 def test_a_refresh_notices_a_correction_that_leaves_usage_alone(loaded):

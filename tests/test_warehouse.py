@@ -10,13 +10,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bill, files_of, frame, plan_of, values
+from tests.support import assert_same_rows, bill, files_of, frame, plan_of, values
 from wattpanel.operators.baseline import fill_usage
 from wattpanel.operators.staging import stage, stamp
 from wattpanel.plans import layers
 from wattpanel.queries.common import raw_bills
 from wattpanel.schema import CURATED_SCHEMA
 from wattpanel.session import session_settings
+from wattpanel.sources.inputs import read_bills
 from wattpanel.sources.scratch import materialize, shared_folder
 from wattpanel.sources.tables import CLUSTERING, CURATED, CURATED_QUARANTINE, RAW, STAGING
 from wattpanel.sources.warehouse import Table, Warehouse, sql_string
@@ -51,6 +52,15 @@ def test_layers_are_partitioned_by_month_and_clustered(spark, warehouse, sample_
     assert "= 2010-05)]" in plan_of(may).partition("PartitionFilters")[2]
 
 
+def test_bills_of_other_types_are_cast_to_the_declared_ones(spark, warehouse, tmp_path):
+    loose = {"year": "'2010'", "month": "4Y", "lusage": "6.5BD", "owner": "1", "size_sqft": "900D", "note": "'x'"}
+    bills = frame(spark, [bill()]).withColumns({name: F.expr(value) for name, value in loose.items()})
+    bills.write.parquet(str(tmp_path / "bills"))
+    layers.build_layers(warehouse, read_bills(spark, str(tmp_path / "bills")))
+    expected = frame(spark, [bill(lusage=6.5, owner=True, size_sqft=900)])
+    assert_same_rows(warehouse.read(STAGING).select(*expected.columns), expected)
+
+
 def test_identical_keys_are_shared_between_tasks(spark, warehouse):
     with session_settings(spark, ALL_TASKS):
         assert layers.load_raw(warehouse, materialize(frame(spark, [bill()] * 800).repartition(8))) == 800
@@ -108,6 +118,8 @@ def test_a_new_catalog_adopts_the_files_of_an_earlier_one(spark, tmp_path):
     later.create(STAGING)
     assert spark.table("second_catalog.stg_usage").count() == later.read(STAGING).count() == 1
     assert files_of(f"{location}/{STAGING.name}")
+    with pytest.raises(ValueError, match="already exists"):
+        Warehouse(spark, "second_catalog", str(tmp_path / "elsewhere"))
 
 
 def test_reading_an_absent_table_says_so(warehouse):

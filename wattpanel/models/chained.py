@@ -53,7 +53,9 @@ def fill_chained(staged: DataFrame, sweeps: int = SWEEPS, alpha: float = 1.0) ->
     )
 
 
-def _fit(grams: Mapping[int, np.ndarray], starts: Mapping[str, float], sweeps: int, alpha: float) -> dict[int, np.ndarray]:
+def _fit(
+    grams: Mapping[int, np.ndarray], starts: Mapping[str, float], sweeps: int, alpha: float
+) -> dict[int, np.ndarray]:
     """For each pattern, the matrix that turns a bill's vector, with gaps as 0, into its filled vector."""
     functions = {pattern: np.eye(_WIDTH) for pattern in grams}
     positions = sorted(_POSITIONS[name] for name in starts)

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from wattpanel.functions.columns import total
 from wattpanel.functions.scalars import dot
-from wattpanel.models.features import NUMBERS, PLACES, TERMS, Census, FeatureProfile
-from wattpanel.models.linear import LinearModel, with_place_weights
+from wattpanel.models.features import NUMBERS, PLACES, TERMS, Census, FeatureProfile, attach_by_place
+from wattpanel.models.linear import LinearModel
 from wattpanel.models.regression import TrainingSet
 from wattpanel.operators.quantiles import column_medians
 from wattpanel.operators.sampling import SEED, with_fold
@@ -103,7 +103,7 @@ class _FoldSums:
 
         fills = {name: F.col(f"{name}_fill") for name in PLACES}
         cells = self.cells.select("fold", *PLACES, "n", F.array(*TERMS.names).alias("sums"))
-        weighted = with_place_weights(cells.join(F.broadcast(pairs), "fold"), places, fills, "trial")
+        weighted = attach_by_place(cells.join(F.broadcast(pairs), "fold"), places, "weight", fills, "trial")
         p = total(F.zeroifnull(f"{name}_weight") for name in PLACES)
         of_places = dict(weighted.groupBy("trial").agg(F.sum(p * (F.col("n") * p - 2 * dot("r", "sums")))).collect())
 

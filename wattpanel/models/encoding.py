@@ -8,7 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattpanel.functions.columns import named
-from wattpanel.models.features import CATEGORIES, NUMBERS, PLACES, FeatureProfile, level_text, place_levels
+from wattpanel.models.features import (
+    CATEGORIES,
+    NUMBERS,
+    PLACES,
+    FeatureProfile,
+    attach_by_place,
+    level_text,
+    place_levels,
+)
 from wattpanel.operators.numbering import number_rows
 from wattpanel.schema import FLAGS
 from wattpanel.session import small_table
@@ -28,8 +36,9 @@ class Encoding:
     @classmethod
     def of(cls, profile: FeatureProfile) -> Encoding:
         """Number the training values from 0: category by category, and ascending within each."""
-        places = place_levels(profile.census.cells.rows)
-        flags = [(flag, level_text(level), n) for flag in FLAGS for level, n in profile.census.flag_levels(flag).items()]
+        census = profile.census
+        places = place_levels(census.cells.rows)
+        flags = [(flag, level_text(level), n) for flag in FLAGS for level, n in census.flag_levels(flag).items()]
         levels = places.union(small_table(places.sparkSession, flags, "feature string, level string, n bigint"))
         ranked = levels.withColumn("rank", F.array_position(F.lit(list(CATEGORIES)), F.col("feature")))
         slots = number_rows(ranked, ["rank", "level"], "slot").selectExpr("feature", "level", "int(slot) AS slot")
@@ -49,10 +58,7 @@ class Encoding:
             is_set = F.coalesce(name, fills[name].cast("boolean"))
             return F.when(is_set, flag_slots.get((name, "true"))).otherwise(flag_slots.get((name, "false")))
 
-        joined = bills
-        for name in (place for place in PLACES if place in fills):
-            levels = slots.join_side().where(F.col("feature") == name).select("level", F.col("slot").alias(f"{name}_slot"))
-            joined = joined.withColumn("level", F.coalesce(name, fills[name])).join(levels, "level", "left")
+        joined = attach_by_place(bills, slots, "slot", {name: fills.get(name, F.lit(None)) for name in PLACES})
         numbers = F.array(*(F.coalesce(name, fills[name]) for name in NUMBERS if name in fills))
         active = F.array(*(slot_of(name) for name in CATEGORIES if name in fills))
         return joined.select(

@@ -15,7 +15,7 @@ from wattpanel.models.features import FEATURE_GROUPS, TARGET
 from wattpanel.models.linear import PREDICTION, LinearModel
 from wattpanel.models.regression import TrainingSet, fit_ridge
 from wattpanel.operators.distributions import describe
-from wattpanel.operators.quantiles import medians
+from wattpanel.operators.quantiles import column_medians, medians
 from wattpanel.operators.sampling import PLOT_ROWS, sample
 from wattpanel.operators.staging import with_reading
 from wattpanel.schema import HISTORY, STUDY_WINDOW
@@ -39,7 +39,7 @@ def evaluate(model: LinearModel, rows: DataFrame, label: str = TARGET) -> DataFr
     """One row of error measures over the rows whose ``label`` is known."""
     scored = model.score(rows.where(F.isnotnull(label)))
     pairs = materialize(scored.select(*named(actual=F.col(label), predicted=PREDICTION)))
-    middle = medians(pairs.selectExpr("abs(actual - predicted) AS error"), [], "error")
+    middle = column_medians(pairs.selectExpr("abs(actual - predicted) AS error"), [], ["error"])
     return pairs.agg(
         *named(
             n="count(*)",

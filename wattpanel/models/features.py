@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattpanel.functions.columns import named
@@ -108,6 +108,19 @@ def place_levels(cells: DataFrame) -> DataFrame:
     return levels.groupBy("feature", "level").agg(*named(n="sum(n)"))
 
 
+def attach_by_place(rows: DataFrame, table: Measured, value: str, fills: Mapping[str, Column], *keys: str) -> DataFrame:
+    """Look up a ``value`` for each place in a table of ``feature`` and ``level``, matching any further ``keys`` too.
+
+    Adds ``mozip_<value>`` and ``zipcode_<value>``, null for a place that the table lacks.
+    """
+    for name in PLACES:
+        level = f"{name}_level"
+        entries = table.join_side().where(F.col("feature") == name)
+        entries = entries.select(*keys, F.col("level").alias(level), F.col(value).alias(f"{name}_{value}"))
+        rows = rows.withColumn(level, F.coalesce(name, fills[name])).join(entries, [*keys, level], "left").drop(level)
+    return rows
+
+
 def level_text(value: bool | str) -> str:
     """A category's value as it is stored in tables."""
     return str(value).lower() if isinstance(value, bool) else value

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattpanel.functions.columns import total
-from wattpanel.models.features import CATEGORIES, NUMBERS, PLACES, TARGET, TERMS, Fills, level_text
+from wattpanel.models.features import CATEGORIES, NUMBERS, PLACES, TARGET, TERMS, Fills, attach_by_place, level_text
 from wattpanel.schema import FLAGS
 from wattpanel.session import small_table
 from wattpanel.sources.scratch import Measured, measure
@@ -75,11 +75,12 @@ class LinearModel:
 
     def score(self, bills: DataFrame) -> DataFrame:
         """Add the prediction, ``unseen_mozip`` and ``unseen_zipcode``. Works on streams."""
+        # The constant assumes that every feature is null; a known one adds how far it moves the prediction from there.
         factor = dict(zip(TERMS.names, self._prediction_terms().tolist()))
         parts = [F.lit(factor["n"] if self.weights else None), *(F.zeroifnull(f"{name}_weight") for name in PLACES)]
         for name in (feature for feature in (*NUMBERS, *FLAGS) if feature in self.fills):
             parts.append(F.zeroifnull(F.col(name).cast("double") * factor[f"sum_{name}"] + factor[f"known_{name}"]))
-        weighted = with_place_weights(bills, self.places, {name: F.lit(self.fills.get(name)) for name in PLACES})
+        weighted = attach_by_place(bills, self.places, "weight", {name: F.lit(self.fills.get(name)) for name in PLACES})
         unseen = (F.isnull(f"{name}_weight").alias(f"unseen_{name}") for name in PLACES)
         return weighted.select(*bills.columns, total(parts).alias(PREDICTION), *unseen)
 
@@ -99,12 +100,3 @@ class LinearModel:
 def no_places(spark: SparkSession) -> Measured:
     """The ``places`` of a model that ignores them."""
     return Measured(small_table(spark, [], _WEIGHT_COLUMNS), 0)
-
-
-def with_place_weights(rows: DataFrame, places: Measured, fills: Mapping[str, Column], *keys: str) -> DataFrame:
-    """Add ``mozip_weight`` and ``zipcode_weight``, null for an unseen place. ``keys`` are further join keys."""
-    for name in PLACES:
-        levels = places.join_side().where(F.col("feature") == name)
-        weights = levels.select(*keys, "level", F.col("weight").alias(f"{name}_weight"))
-        rows = rows.withColumn("level", F.coalesce(name, fills[name])).join(weights, [*keys, "level"], "left")
-    return rows.drop("level")

@@ -41,7 +41,8 @@ class Terms:
 
     def combined(self, vector: np.ndarray) -> Column:
         """The combination of the columns of ``sums`` that a vector describes."""
-        return total([F.lit(0.0), *(F.col(name) * factor for name, factor in zip(self.names, vector.tolist()) if factor)])
+        parts = (F.col(name) * factor for name, factor in zip(self.names, vector.tolist()) if factor)
+        return total([F.lit(0.0), *parts])
 
     def sums(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The sum of each term per group."""

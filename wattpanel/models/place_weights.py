@@ -95,7 +95,8 @@ class ManyPlaces:
 def _effects_by_problem(cells: DataFrame, alpha: float) -> DataFrame:
     """Each of the ``totals`` is a ``problem`` with levels of its own, and all are solved as one system."""
     stacked = cells.select(*PLACES, "n", F.posexplode("totals").alias("problem", "total"))
-    mozips, zipcodes = CrossedEffects(["problem", "mozip"], ["problem", "zipcode"], alpha, cluster="problem").solve(stacked)
+    effects = CrossedEffects(["problem", "mozip"], ["problem", "zipcode"], alpha, cluster="problem")
+    mozips, zipcodes = effects.solve(stacked)
     return mozips.rows.selectExpr("'mozip' AS feature", "mozip AS level", "n", "problem", "effect").union(
         zipcodes.rows.selectExpr("'zipcode'", "zipcode", "n", "problem", "effect")
     )

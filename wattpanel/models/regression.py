@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattpanel.models.features import FEATURES, NUMBERS, PLACES, TARGET, TERMS, Census, FeatureProfile, level_text
+from wattpanel.models.features import FEATURES, NUMBERS, PLACES, TARGET, TERMS, FeatureProfile, Fills, level_text
 from wattpanel.models.linear import INTERCEPT, LinearModel, Weight, no_places
 from wattpanel.models.place_weights import FewPlaces, ManyPlaces, places_of
 from wattpanel.operators.staging import with_reading
@@ -56,26 +56,15 @@ class TrainingSet:
         if not self.profile.census.n:
             return LinearModel([], no_places(spark), fills)
 
-        # The columns are a constant, the inputs and the target. The design centres them and evens out their size.
-        inputs = [name for name in (*NUMBERS, *FLAGS) if name in fills]
-        constant = TERMS.unit("n")
-        columns = np.array([constant, *(TERMS.filled(name, fills[name]) for name in inputs), TERMS.filled(TARGET, 0)])
-        # A flag's two indicators get opposite weights, each half of its slope, and so half of the penalty.
-        penalties = np.array([0.0, *(alpha / 2 if name in FLAGS else alpha for name in inputs), 0.0])
-        means = np.append(0.0, columns[1:] @ self.gram[0] / self.profile.census.n)
-        sizes = np.sqrt(np.diag(columns @ self.gram @ columns.T) + penalties)
-        sizes[~(sizes > 0)] = 1.0
-        design = (columns - np.outer(means, constant)) / sizes[:, None]
-
-        system = design @ self.gram @ design.T + np.diag(penalties / sizes**2)
-        places = self._places.regress(design, alpha) if all(name in fills for name in PLACES) else None
-        solution = _regress_last_column(system - places.explained if places else system)
-
-        slopes = solution * sizes[-1] / sizes[:-1]
-        intercept = float(means[-1] + slopes[0] - slopes @ means[:-1])
-        weights = list(self._weights(intercept, dict(zip(inputs, slopes[1:].tolist()))))
-        of_places = places.weights_for(np.append(-solution, 1.0) * sizes[-1]) if places else no_places(spark)
-        return LinearModel(weights, of_places, fills)
+        design = _Design.of(self.gram, fills, alpha)
+        products = design.rows @ self.gram @ design.rows.T + np.diag(design.penalties)
+        if all(name in fills for name in PLACES):
+            by_place = self._places.regress(design.rows, alpha)
+            factors = design.error_factors(products - by_place.explained)
+            places = by_place.weights_for(factors)
+        else:
+            factors, places = design.error_factors(products), no_places(spark)
+        return LinearModel(list(self._weights(*design.line(factors))), places, fills)
 
     @cached_property
     def _places(self) -> FewPlaces | ManyPlaces:
@@ -101,8 +90,43 @@ def fit_least_squares(bills: DataFrame) -> LinearModel:
     return TrainingSet.of(bills).fit(alpha=0.0)
 
 
-def _regress_last_column(products: np.ndarray) -> np.ndarray:
-    """Solve the normal equations, giving no weight to directions that the data does not determine."""
-    strengths, directions = np.linalg.eigh(products[:-1, :-1])
-    basis = directions[:, strengths > _NOISE]
-    return basis @ (basis.T @ products[:-1, -1] / strengths[strengths > _NOISE])
+@dataclass(frozen=True)
+class _Design:
+    """The columns of a regression besides the places: a constant, the filled ``inputs`` and the target.
+
+    Each of the ``rows`` expresses one in ``TERMS``, less its mean and divided by its size. That only keeps the
+    arithmetic accurate: the ``penalties`` are scaled to match, so the model is that of the original columns.
+    """
+
+    inputs: list[str]
+    rows: np.ndarray
+    means: np.ndarray
+    sizes: np.ndarray
+    penalties: np.ndarray
+
+    @classmethod
+    def of(cls, gram: np.ndarray, fills: Fills, alpha: float) -> _Design:
+        inputs = [name for name in (*NUMBERS, *FLAGS) if name in fills]
+        constant = TERMS.unit("n")
+        columns = np.array([constant, *(TERMS.filled(name, fills[name]) for name in inputs), TERMS.filled(TARGET, 0)])
+        # A flag's two indicators get opposite weights, each half of its slope, and so half of the penalty.
+        penalties = np.array([0.0, *(alpha / 2 if name in FLAGS else alpha for name in inputs), 0.0])
+        means = np.append(0.0, columns[1:] @ gram[0] / gram[0, 0])
+        squares = np.diag(columns @ gram @ columns.T) + penalties
+        sizes = np.sqrt(np.where(squares > 0, squares, 1.0))
+        return cls(inputs, (columns - np.outer(means, constant)) / sizes[:, None], means, sizes, penalties / sizes**2)
+
+    def error_factors(self, products: np.ndarray) -> np.ndarray:
+        """Solve the normal equations, and return the factors that combine the columns into the fit's error.
+
+        Directions that the data does not determine get no weight.
+        """
+        strengths, directions = np.linalg.eigh(products[:-1, :-1])
+        basis = directions[:, strengths > _NOISE]
+        solution = basis @ (basis.T @ products[:-1, -1] / strengths[strengths > _NOISE])
+        return np.append(-solution, 1.0) * self.sizes[-1]
+
+    def line(self, error_factors: np.ndarray) -> tuple[float, dict[str, float]]:
+        """The intercept and the slope of each input, in the original units."""
+        factors = error_factors / self.sizes
+        return float(factors @ self.means - factors[0]), dict(zip(self.inputs, (-factors[1:-1]).tolist()))

@@ -71,13 +71,12 @@ def mozip_conflicts(staged: DataFrame) -> DataFrame:
 
 def household_conflicts(staged: DataFrame) -> DataFrame:
     """One row per household and supposedly constant column that has several known values."""
-    households = with_household(staged)
-    return _value_counts(households).unionByName(_flag_counts(households)).where("n_values > 1")
+    # Most bills of a household agree, so they are collapsed before being turned into one row per column.
+    profiles = with_household(staged).groupBy("hh_id", "zipcode", "size_sqft", *HISTORY, *FLAGS).count()
+    return _value_counts(profiles).unionByName(_flag_counts(profiles)).where("n_values > 1")
 
 
-def _value_counts(households: DataFrame) -> DataFrame:
-    # Most bills of a household agree, so they are collapsed before being turned into one row per column.
-    profiles = households.groupBy("hh_id", "zipcode", "size_sqft", *HISTORY).count()
+def _value_counts(profiles: DataFrame) -> DataFrame:
     blank = {"label": "string(NULL)", "amount": "double(NULL)"}
     values = {name: {**blank, "label": F.col(name).cast("string")} for name in ("zipcode", "size_sqft")}
     values |= {name: {**blank, "amount": name} for name in HISTORY}
@@ -92,12 +91,14 @@ def _value_counts(households: DataFrame) -> DataFrame:
     )
 
 
-def _flag_counts(households: DataFrame) -> DataFrame:
+def _flag_counts(profiles: DataFrame) -> DataFrame:
+    """A flag has two values at most, so its extremes tell how many occur."""
     counts = []
     for flag in FLAGS:
         n_values = (F.min(flag) < F.max(flag)).cast("bigint") + 1
-        counts.append(F.struct(*named(column_name=F.lit(flag), n_values=n_values, n_known=F.count(flag))))
-    return households.groupBy("hh_id").agg(F.array(*counts).alias("counts")).select("hh_id", F.inline_outer("counts"))
+        n_known = F.sum(F.when(F.isnotnull(flag), F.col("count")))
+        counts.append(F.struct(*named(column_name=F.lit(flag), n_values=n_values, n_known=n_known)))
+    return profiles.groupBy("hh_id").agg(F.array(*counts).alias("counts")).select("hh_id", F.inline_outer("counts"))
 
 
 def panel_gaps(staged: DataFrame, window: StudyWindow = STUDY_WINDOW) -> DataFrame:

@@ -61,7 +61,7 @@ def differing_months(expected: DataFrame, stored: DataFrame) -> DataFrame:
 
     A bill gets a new ``ingestion_ts`` whenever it is loaded or merged, which spares reading its other columns.
     """
-    checksum = F.xxhash64("ingestion_ts", "hh_id", "zipcode", "mozip", "lusage", "was_imputed").cast("decimal(20)")
+    checksum = F.xxhash64("ingestion_ts", "hh_id", "zipcode", "mozip", "lusage", "was_imputed").cast("decimal(28)")
     signed = expected.select("period_date", *named(checksum=checksum)).union(stored.select("period_date", -checksum))
     balances = signed.groupBy("period_date").agg(*named(balance="sum(checksum)"))
     return balances.where("balance != 0").select("period_date")

@@ -16,16 +16,16 @@ from wattpanel.sources.tables import CURATED, EXTRACTS, ROW_SCOPES
 from wattpanel.sources.warehouse import Warehouse, sql_string
 
 
-def publish_view(warehouse: Warehouse, policies: Policies, reader: str, view: str, run: str = BASELINE_RUN) -> DataFrame:
+def publish_view(
+    warehouse: Warehouse, policies: Policies, reader: str, view: str, run: str = BASELINE_RUN
+) -> DataFrame:
     """Create or replace a view of the curated table with the reader's zipcodes, and its hidden columns null.
 
     The view follows later changes of the curated rows. Publish again when the policies change.
     """
     hidden = policies.hidden_columns(reader, CURATED_SCHEMA.names)
-    columns = ", ".join(
-        f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" if field.name in hidden else f"bill.{field.name}"
-        for field in CURATED_SCHEMA
-    )
+    blanks = {name: f"CAST(NULL AS {CURATED_SCHEMA[name].dataType.simpleString()}) AS {name}" for name in hidden}
+    columns = ", ".join(blanks.get(name, f"bill.{name}") for name in CURATED_SCHEMA.names)
     warehouse.create(CURATED)
     warehouse.replace(ROW_SCOPES, policies.scopes.rows)
     warehouse.spark.sql(

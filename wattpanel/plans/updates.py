@@ -14,7 +14,7 @@ from wattpanel.operators.staging import split_by_required, stage, stamp
 from wattpanel.plans.layers import BASELINE_RUN, read_curated, read_staging
 from wattpanel.schema import STUDY_WINDOW, StudyWindow
 from wattpanel.sources.scratch import measure
-from wattpanel.sources.tables import CURATED, CURATED_QUARANTINE, STAGING
+from wattpanel.sources.tables import CURATED, CURATED_QUARANTINE, IMPUTED_BASELINE, STAGING
 from wattpanel.sources.warehouse import Table, Warehouse
 
 log = logging.getLogger(__name__)
@@ -25,9 +25,14 @@ def upsert_bills(warehouse: Warehouse, table: Table, bills: DataFrame) -> list[d
     warehouse.recover(table)
     changes = measure(bills)
     months = _months_of(changes.rows)
-    if months:
-        merged = apply_changes(warehouse.read(table).where(F.col("period_date").isin(months)), changes)
+    if not months:
+        return months
+    stored = warehouse.read(table).where(F.col("period_date").isin(months))
+    if stored.isEmpty():
+        warehouse.replace_partitions(table, table.cluster(changes.rows))
+    else:
         # Few changes are broadcast, which leaves the stored rows clustered. Many take a shuffle that does not.
+        merged = apply_changes(stored, changes)
         warehouse.update_partitions(table, merged if changes.is_small else table.cluster(merged))
     return months
 
@@ -46,21 +51,26 @@ def merge_deliveries(warehouse: Warehouse, deliveries: DataFrame, window: StudyW
 
 
 def refresh_curated(warehouse: Warehouse) -> list[dt.date]:
-    """Make the curated baseline rows equal a rebuild from staging; return the months rewritten.
+    """Make the stored rows of the baseline run equal a rebuild from staging; return the months rewritten.
 
     A late bill moves medians, and with them fills in other months. Stale months are found by comparing
     content rather than by remembering merges, so a refresh also repairs one that was stopped.
     """
-    accepted, refused = split_by_required(fill_usage(read_staging(warehouse)))
-    months = _months_of(differing_months(accepted, read_curated(warehouse)))
+    filled = fill_usage(read_staging(warehouse))
+    quarantined = warehouse.read(CURATED_QUARANTINE).where(F.col("run") == BASELINE_RUN)
+    stored = read_curated(warehouse).unionByName(quarantined, allowMissingColumns=True)
+    months = _months_of(differing_months(filled, stored))
     if months:
-        stale = accepted.where(F.col("period_date").isin(months))
+        is_stale = F.col("period_date").isin(months)
+        accepted, refused = split_by_required(filled)
+        if warehouse.exists(IMPUTED_BASELINE):
+            warehouse.replace_partitions(IMPUTED_BASELINE, filled.where(is_stale))
         warehouse.replace(CURATED_QUARANTINE, refused, BASELINE_RUN)
-        warehouse.replace_partitions(CURATED, stale, BASELINE_RUN)
+        warehouse.replace_partitions(CURATED, accepted.where(is_stale), BASELINE_RUN)
     log.info("refreshed %d curated months", len(months))
     return months
 
 
 def _months_of(staged: DataFrame) -> list[dt.date]:
     """At most the months of the study window."""
-    return sorted(month for (month,) in staged.select("period_date").distinct().collect())
+    return sorted(month for (month,) in staged.select("period_date").dropna().distinct().collect())

@@ -1,4 +1,4 @@
-"""Queries that fill missing usage, and that judge the fills."""
+"""Queries that fill missing usage, and that assess the fills."""
 
 from __future__ import annotations
 

@@ -107,7 +107,8 @@ current_bills AS (
     QUALIFY row_number() OVER (PARTITION BY hh_id, year, month ORDER BY sent_at DESC, delivery_id DESC) = 1
 ),
 merged AS (
-    SELECT *, NULL::BIGINT AS delivery_id, 'kept' AS action FROM staged ANTI JOIN current_bills USING (hh_id, year, month)
+    SELECT *, NULL::BIGINT AS delivery_id, 'kept' AS action
+    FROM staged ANTI JOIN current_bills USING (hh_id, year, month)
     UNION ALL
     SELECT * EXCLUDE (sent_at, n_versions), 'updated' FROM current_bills SEMI JOIN staged USING (hh_id, year, month)
     UNION ALL

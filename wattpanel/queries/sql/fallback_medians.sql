@@ -1,4 +1,5 @@
 SELECT *, coalesce(median, global_median) AS fallback
 FROM (
-    SELECT zipcode, month, n2 AS n_known, median2 AS median, (SELECT median3 FROM overall) AS global_median FROM by_zipcode
+    SELECT zipcode, month, n2 AS n_known, median2 AS median, (SELECT median3 FROM overall) AS global_median
+    FROM by_zipcode
 )

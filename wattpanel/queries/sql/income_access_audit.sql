@@ -6,7 +6,9 @@ rights AS (
         LEFT JOIN column_tags ON tagged_column = 'income' || band
 ),
 seen AS (
-    SELECT grantee, hh_id, [*COLUMNS('income.*')] AS incomes FROM scopes JOIN staged USING (zipcode) WHERE hh_id IS NOT NULL
+    SELECT grantee, hh_id, [*COLUMNS('income.*')] AS incomes
+    FROM scopes JOIN staged USING (zipcode)
+    WHERE hh_id IS NOT NULL
 )
 SELECT grantee, column_name, policy_tag, readable, count(hh_id) AS n_visible,
        count(DISTINCT hh_id) FILTER (readable AND incomes[band - 1] IS NOT NULL) AS n_households_exposed

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
@@ -10,7 +10,6 @@ from typing import Any
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 # Results do not depend on these settings, so the library also runs in a session made elsewhere.
@@ -70,7 +69,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], columns: str) -> DataFrame:
+def small_table(spark: SparkSession, rows: Sequence[Sequence[Any]], columns: str) -> DataFrame:
     """Local rows as a DataFrame. Sent as Arrow, they need no Python task and their size is known to Spark."""
-    schema = to_arrow_schema(StructType.fromDDL(columns))
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema))
+    schema = StructType.fromDDL(columns)
+    table = pa.table({name: [row[index] for row in rows] for index, name in enumerate(schema.names)})
+    return spark.createDataFrame(table, schema)

@@ -14,11 +14,11 @@ import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, StringType, StructType
 
-from wattpanel.functions.columns import named, names_where
+from wattpanel.functions.columns import names_where
 from wattpanel.schema import BILL_SCHEMA
 from wattpanel.session import cached
 
@@ -28,10 +28,7 @@ _RECORD = rf'(?:[^"\r\n]++|(?<![^,\n]){_QUOTED}|"|\r(?!\n|\z))++'
 _CELL = rf"((?:{_QUOTED})?+[^,]*+),"
 _NUMBER = r"(?i)\A\s*+[+-]?+(?:(?:\d++\.?+\d*+|\.\d++)(?:e[+-]?+\d++)?+|inf(?:inity)?+)\s*+\z"
 _NOT_A_NUMBER = r"(?i)\A\s*[+-]?nan\s*\z"
-_BYTE_ORDER_MARK = "﻿"
-
-# A record with more lines than this in one block of a large file means that a quote was never closed.
-MAX_RECORD_LINES = 10_000
+_BYTE_ORDER_MARK = "\N{BOM}"
 
 
 def records_of_texts(files: DataFrame) -> DataFrame:
@@ -47,59 +44,6 @@ def records_of_texts(files: DataFrame) -> DataFrame:
     return records.repartition(cores, "file_id", "record_no")
 
 
-def records_of_lines(lines: DataFrame) -> DataFrame:
-    """The records of files too large for one task.
-
-    ``lines`` has ``file_id``, ``object_name``, ``line``, the ``block`` of the file that the line was
-    read from and its ``position`` there. A line ends a record if the file has an even number of
-    quotes up to it. Blocks count their quotes independently, and a running sum over one row per block
-    tells each of them whether it starts inside a quoted cell.
-    """
-    in_block = Window.partitionBy("file_id", "block").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
-    counted = lines.select(
-        "*", *named(flips="""(length(line) - length(replace(line, '"'))) % 2""", blank=r"line IN ('', '\r')")
-    ).withColumn("parity", F.sum("flips").over(in_block) % 2)
-    closed = F.expr("int(closes)")
-    numbered = (
-        counted.join(_block_starts(counted), ["file_id", "block"])
-        .withColumn("closes", F.expr("parity = starts_quoted"))
-        .where("NOT (closes AND blank)")
-        .withColumn("record_no", F.col("records_before") + F.sum(closed).over(in_block) - closed)
-    )
-    single = numbered.where("closes AND flips = 0").selectExpr("file_id", "object_name", "record_no", "line AS record")
-    records = single.unionByName(_rejoined(numbered.where("NOT closes OR flips = 1")))
-    return records.withColumn("record", F.regexp_replace("record", r"\r\z", ""))
-
-
-def _block_starts(counted: DataFrame) -> DataFrame:
-    """For each block, whether it starts inside quotes and how many records end before it."""
-    earlier = Window.partitionBy("file_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = counted.groupBy("file_id", "block").agg(
-        *named(
-            flips="sum(flips)",
-            ends_if_unquoted="count_if(parity = 0 AND NOT blank)",
-            ends_if_quoted="count_if(parity = 1 AND NOT blank)",
-        )
-    )
-    ends = F.expr("if(starts_quoted = 1, ends_if_quoted, ends_if_unquoted)")
-    return (
-        blocks.withColumn("starts_quoted", F.zeroifnull(F.sum("flips").over(earlier)) % 2)
-        .withColumn("records_before", F.zeroifnull(F.sum(ends).over(earlier)))
-        .select("file_id", "block", "starts_quoted", "records_before")
-    )
-
-
-def _rejoined(fragments: DataFrame) -> DataFrame:
-    """Put the lines of each multi-line record together again."""
-    is_runaway = F.count("*").over(Window.partitionBy("file_id", "block", "record_no")) > MAX_RECORD_LINES
-    part = F.when(is_runaway, F.expr("raise_error('unclosed quote in ' || object_name)")).otherwise(F.col("line"))
-    return (
-        fragments.withColumn("part", part)
-        .groupBy("file_id", "object_name", "record_no")
-        .agg(*named(record=r"array_join(sort_array(collect_list(struct(block, position, part))).part, '\n')"))
-    )
-
-
 def with_cells(records: DataFrame) -> DataFrame:
     """Replace ``record`` by ``cells``, its unquoted but untrimmed cells."""
     record = F.col("record")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
@@ -26,8 +27,8 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_bills(spark: SparkSession, path: str) -> DataFrame:
-    """Typed bills from Parquet files."""
-    return spark.read.schema(BILL_SCHEMA).parquet(path)
+    """Bills from Parquet files, cast to the declared types: flags may be stored as 0 and 1, for example."""
+    return spark.read.parquet(path).select(*(F.col(field.name).cast(field.dataType) for field in BILL_SCHEMA))
 
 
 def read_deliveries(spark: SparkSession, path: str) -> DataFrame:

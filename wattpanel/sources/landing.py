@@ -1,8 +1,8 @@
 """The landing folder, where CSV files wait to be loaded.
 
-A file named ``upload-<number>.csv`` has that number as its ``file_id``; any other file is identified
-by a hash of its path. Names that start with ``.`` or ``_`` are ignored, so senders can write under such
-a name and rename the file once it is complete.
+A file named ``upload-<number>.csv`` has that number as its ``file_id``, so it must be unique; any other file
+is identified by a hash of its path. Names that start with ``.`` or ``_`` are ignored, so senders can write
+under such a name and rename the file once it is complete.
 """
 
 from __future__ import annotations
@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from wattpanel.functions.columns import named
 from wattpanel.limits import WHOLE_FILE_BYTES
 from wattpanel.sources import folders
-from wattpanel.sources.csv_records import records_of_lines, records_of_texts
+from wattpanel.sources.csv_blocks import records_of_lines
+from wattpanel.sources.csv_records import records_of_texts
 from wattpanel.sources.inputs import FILES_PER_BATCH, file_stream
 
 
@@ -53,8 +54,7 @@ def _whole(texts: DataFrame) -> DataFrame:
 
 
 def _by_block(lines: DataFrame) -> DataFrame:
-    placement = named(block="_metadata.file_block_start", position=F.monotonically_increasing_id(), line="value")
-    return records_of_lines(lines.select(*_file_identity(), *placement))
+    return records_of_lines(lines.select(*_file_identity(), *named(block="_metadata.file_block_start", line="value")))
 
 
 def _file_identity() -> list[Column]:

@@ -83,6 +83,8 @@ class Warehouse:
         self.spark = spark
         self.database = database
         self.location = unquote(spark.catalog.getDatabase(f"`{database}`").locationUri).rstrip("/")
+        if location and folders.absolute(spark, location) != folders.absolute(spark, self.location):
+            raise ValueError(f"database {database} already exists in {self.location}, not in {location}")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -159,6 +161,7 @@ class Warehouse:
         self._check_layout(table)
         with folders.kept_on_failure(self.spark, self._updates(table)) as update:
             table.align(rows).write.parquet(f"{update}/rows")
+            # The mark goes before the rows do, so that half-removed rows can never pass for ready ones.
             with folders.kept_on_failure(self.spark, f"{update}/ready"):
                 self._apply(table, update)
 
@@ -166,7 +169,8 @@ class Warehouse:
         """Finish an ``update_partitions`` that was stopped after its rows had been saved."""
         for name in folders.names_in(self.spark, self._updates(table)):
             update = f"{self._updates(table)}/{name}"
-            if any(folders.names_in(self.spark, f"{update}/ready")) and not folders.exists(self.spark, f"{update}/done"):
+            is_ready = any(folders.names_in(self.spark, f"{update}/ready"))
+            if is_ready and not folders.exists(self.spark, f"{update}/done"):
                 self._apply(table, update)
                 folders.touch(self.spark, f"{update}/done")
 
