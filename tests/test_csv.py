@@ -10,13 +10,14 @@ import random
 
 import pytest
 
-from tests.support import values
+from tests.support import assert_same_rows, values
 from wattpanel.limits import WHOLE_FILE_BYTES
 from wattpanel.plans.ingest import LoadReport, ingest
 from wattpanel.schema import BILL_COLUMNS, BILL_SCHEMA, load_schema, parse_schema
 from wattpanel.session import session_settings, small_table
 from wattpanel.sources import csv_blocks, tables
-from wattpanel.sources.csv_records import parse_bills, records_of_texts, with_cells
+from wattpanel.sources.csv_records import parse_bills, records_of_texts, records_of_uploads, with_cells
+from wattpanel.sources.inputs import read_input
 from wattpanel.sources.landing import read_records
 
 BAD = "bad_cell"
@@ -98,6 +99,12 @@ def test_files_written_by_the_csv_module_read_back_exactly(spark, tmp_path, sett
         assert values(with_cells(read_records(spark, str(tmp_path))), "file_id", "record_no", "cells") == expected
 
 
+def test_large_and_small_uploads_of_a_large_table_all_give_their_records(spark, odd_dir):
+    uploads = read_input(spark, odd_dir, "usage_files")
+    with session_settings(spark, {WHOLE_FILE_BYTES.key: 1000}):
+        assert_same_rows(records_of_uploads(uploads.repartition(64)), records_of_texts(uploads))
+
+
 def test_an_unclosed_quote_in_a_large_file_is_an_error_rather_than_one_huge_record(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(csv_blocks, "MAX_RECORD_LINES", 10)
     (tmp_path / "broken.csv").write_text('header\n"open\n' + "more\n" * 100)
@@ -122,6 +129,9 @@ def test_a_load_replaces_the_last_one_and_reports_what_it_did(warehouse, tmp_pat
     assert values(warehouse.read(tables.RAW), "hh_id", "period") == [("H1", "2010-04"), ("H2", "1999-04")]
     assert values(warehouse.read(tables.REFUSED_FILES), "file_id", "n_bad") == [(7, 2)]
 
+    assert ingest(warehouse, str(tmp_path)).n_loaded == 3
+    assert warehouse.read(tables.REFUSED_FILES).isEmpty()
+
 
 def test_a_schema_file_says_in_which_order_the_cells_come(warehouse, tmp_path):
     names = {"string": "STRING", "bigint": "INT64", "double": "FLOAT64", "boolean": "BOOL"}

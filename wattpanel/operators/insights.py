@@ -23,11 +23,10 @@ def _before_and_after(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def imputation_summary(staged: DataFrame, curated: DataFrame) -> DataFrame:
-    """Usage before and after imputation. ``miss`` counts the gaps before and the fills after."""
-    summary = named(median=approx_median("lusage"), avg="avg(lusage)", n="count(*)")
+    """Usage before and after imputation: its approximate median, its mean, and the gaps and fills among ``n`` bills."""
+    summary = named(median=approx_median("lusage"), avg="avg(lusage)", n="count(*)", gaps="count_if(lusage IS NULL)")
     return _before_and_after(
-        staged.agg(*summary, *named(miss="count_if(lusage IS NULL)")),
-        curated.agg(*summary, *named(miss="count_if(was_imputed)")),
+        staged.agg(*summary, *named(fills="0L")), curated.agg(*summary, *named(fills="count_if(was_imputed)"))
     )
 
 

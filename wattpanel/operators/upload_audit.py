@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from wattpanel.functions.columns import named
 from wattpanel.schema import BILL_SCHEMA
-from wattpanel.sources.csv_records import records_of_texts, type_records
+from wattpanel.sources.csv_records import records_of_uploads, type_records
 from wattpanel.sources.scratch import materialize, measure
 
 
@@ -24,7 +24,7 @@ def audit_uploads(uploads: DataFrame, schema: StructType = BILL_SCHEMA) -> DataF
         "n_short": F.count_if(loads & (F.size("cells") < len(schema))),
     }
     contents = (
-        type_records(records_of_texts(uploads), schema)
+        type_records(records_of_uploads(uploads), schema)
         .groupBy("file_id")
         .agg(*named(**counts, header_ok=F.bool_or(F.expr("record_no = 0") & (header == expected))))
     )

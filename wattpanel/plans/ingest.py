@@ -54,6 +54,8 @@ def load_records(
             refused = measure(refused_files(warehouse.read(CSV_QUARANTINE)))
             n_refused_files = warehouse.load(REFUSED_FILES, refused.rows)
             bills = bills.join(refused.join_side(), "file_id", "left_anti")
+        elif warehouse.exists(REFUSED_FILES):
+            warehouse.replace(REFUSED_FILES, refused_files(bad_records.limit(0)))
         report = LoadReport(load_raw(warehouse, bills), n_bad_records, n_refused_files)
     log.info("quarantined %d bad records and refused %d files", n_bad_records, n_refused_files)
     return report

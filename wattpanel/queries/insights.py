@@ -12,8 +12,9 @@ from wattpanel.schema import USAGE
 
 
 def insights_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the insight reports, and return the first: usage before and after imputation."""
-    return reports.report_insights(curated_warehouse(spark, data_dir)).tables["imputation_summary"]
+    """Store the insight reports, and return usage before and after imputation, with its gaps or fills in ``miss``."""
+    summary = reports.report_insights(curated_warehouse(spark, data_dir)).tables["imputation_summary"]
+    return summary.selectExpr("stage", "median", "avg", "n", "if(stage = 'pre', gaps, fills) AS miss")
 
 
 def eda_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from wattpanel.plans.workflow import run_workflow
 from wattpanel.queries.common import STAGED_COLUMNS, curated_warehouse, landing_folder, raw_bills, staged_warehouse
 from wattpanel.schema import BILL_COLUMNS
 from wattpanel.session import in_parallel
-from wattpanel.sources.csv_records import records_of_texts
+from wattpanel.sources.csv_records import records_of_uploads
 from wattpanel.sources.inputs import read_input
 from wattpanel.sources.tables import CURATED, RAW, STAGING
 from wattpanel.sources.warehouse import Warehouse
@@ -111,4 +111,4 @@ def full_run_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _uploaded_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return records_of_texts(read_input(spark, data_dir, "usage_files"))
+    return records_of_uploads(read_input(spark, data_dir, "usage_files"))

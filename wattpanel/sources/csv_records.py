@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, StringType, StructType
 
 from wattpanel.functions.columns import names_where
+from wattpanel.limits import WHOLE_FILE_BYTES
 from wattpanel.schema import BILL_SCHEMA
 from wattpanel.session import cached
 
@@ -32,16 +33,26 @@ _BYTE_ORDER_MARK = "\N{BOM}"
 
 
 def records_of_texts(files: DataFrame) -> DataFrame:
-    """The records of files held whole in the column ``csv_text``."""
+    """The records of files held whole in the column ``csv_text``. They stay in the task that read their file."""
     text = F.col("csv_text")
     body = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
     found = F.regexp_extract_all(body, F.lit(_RECORD), 0)
-    records = files.select("file_id", "object_name", F.posexplode(found).alias("record_no", "record"))
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() > cores:
-        return records
-    # Text compresses so well that a table of uploads may scan as too few tasks to keep all cores busy.
-    return records.repartition(cores, "file_id", "record_no")
+    return files.select("file_id", "object_name", F.posexplode(found).alias("record_no", "record"))
+
+
+def records_of_uploads(uploads: DataFrame) -> DataFrame:
+    """Like ``records_of_texts``, for a table with files of any size: those of large ones are shared between tasks."""
+    spark = uploads.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+
+    def shared_out(files: DataFrame) -> DataFrame:
+        return records_of_texts(files).repartition(cores, "file_id", "record_no")
+
+    # Text compresses so well that even the whole table may scan as too few tasks to keep all cores busy.
+    if uploads.rdd.getNumPartitions() <= cores:
+        return shared_out(uploads)
+    is_large = F.octet_length("csv_text") > WHOLE_FILE_BYTES.of(spark)
+    return records_of_texts(uploads.where(~is_large)).union(shared_out(uploads.where(is_large)))
 
 
 def with_cells(records: DataFrame) -> DataFrame:
