@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
 from tests import odd_tables
-from tests.support import write_tables
+from tests.support import QUERIES, plan_of, write_tables
 from wattpanel import limits
 from wattpanel.session import get_session, session_settings
 from wattpanel.sources.warehouse import Warehouse
@@ -55,6 +58,35 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables.all_tables())
 
 
+@pytest.fixture(scope="module")
+def outcomes() -> dict[tuple[Callable, str], Future]:
+    """The results that ``run_query`` has computed ahead, by test function and query name."""
+    return {}
+
+
+@pytest.fixture
+def run_query(request: pytest.FixtureRequest, spark: SparkSession, outcomes: dict) -> Callable[[str, str], pa.Table]:
+    """Run a query for a test that is parametrized by ``name``, and check that its plan pairs no rows blindly.
+
+    Small queries leave most cores idle, so the first case runs those of all selected cases side by side.
+    """
+
+    def compute(name: str, data_dir: str) -> pa.Table:
+        result = QUERIES[name](spark, data_dir)
+        assert not re.search("CartesianProduct|NestedLoopJoin", plan_of(result))
+        return result.toArrow()
+
+    def run(name: str, data_dir: str) -> pa.Table:
+        test = request.function
+        if (test, name) not in outcomes:
+            names = [case.callspec.params["name"] for case in request.session.items if case.function is test]
+            with ThreadPoolExecutor(6) as pool:
+                outcomes.update({(test, each): pool.submit(compute, each, data_dir) for each in names})
+        return outcomes[test, name].result()
+
+    return run
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse.scratch(spark)

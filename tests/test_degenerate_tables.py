@@ -41,17 +41,17 @@ def constant_dir(tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables(spark, name, empty_dir):
-    result = QUERIES[name](spark, empty_dir)
+def test_empty_tables(run_query, name, empty_dir):
+    result = run_query(name, empty_dir)
     if name in statements():
         assert_same_rows(result, run_statement(name, empty_dir))
     else:
-        assert len(values(result)) == ROWS_FOR_NOTHING.get(name, 0)
+        assert len(result) == ROWS_FOR_NOTHING.get(name, 0)
 
 
 @pytest.mark.parametrize("name", ["impute_baseline", "impute_levels", "fallback_medians", "eda_report"])
-def test_no_reading_anywhere(spark, name, unread_dir):
-    assert_same_rows(QUERIES[name](spark, unread_dir), run_statement(name, unread_dir))
+def test_no_reading_anywhere(run_query, name, unread_dir):
+    assert_same_rows(run_query(name, unread_dir), run_statement(name, unread_dir))
 
 
 def test_models_without_readings_predict_null(spark, unread_dir):
@@ -63,8 +63,8 @@ def test_models_without_readings_predict_null(spark, unread_dir):
 
 
 @pytest.mark.parametrize("name", ["history_corr", "scatter_density", "imputation_compare_report", "usage_describe"])
-def test_constant_usage(spark, name, constant_dir):
-    assert_same_rows(QUERIES[name](spark, constant_dir), run_statement(name, constant_dir))
+def test_constant_usage(run_query, name, constant_dir):
+    assert_same_rows(run_query(name, constant_dir), run_statement(name, constant_dir))
 
 
 def test_constant_usage_has_no_variance_to_explain(spark, constant_dir):

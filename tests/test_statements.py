@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import re
-
 import pytest
 
-from tests.support import QUERIES, assert_same_rows, plan_of, run_statement
+from tests.support import assert_same_rows, run_statement
 from wattpanel.queries.statements import statements
 
 NAMES = sorted(statements())
@@ -29,22 +27,16 @@ SIZE_DEPENDENT = [
 ]
 
 
-def check(spark, name, data_dir):
-    result = QUERIES[name](spark, data_dir)
-    assert_same_rows(result, run_statement(name, data_dir))
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
-
-
 @pytest.mark.parametrize("name", NAMES)
-def test_sample_tables(spark, name, sample_dir):
-    check(spark, name, sample_dir)
+def test_sample_tables(run_query, name, sample_dir):
+    assert_same_rows(run_query(name, sample_dir), run_statement(name, sample_dir))
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_odd_tables(spark, name, odd_dir):
-    check(spark, name, odd_dir)
+def test_odd_tables(run_query, name, odd_dir):
+    assert_same_rows(run_query(name, odd_dir), run_statement(name, odd_dir))
 
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
-def test_methods_for_huge_tables(spark, name, odd_dir, as_if_huge):
-    check(spark, name, odd_dir)
+def test_methods_for_huge_tables(run_query, name, odd_dir, as_if_huge):
+    assert_same_rows(run_query(name, odd_dir), run_statement(name, odd_dir))

@@ -59,7 +59,7 @@ def deliver(spark, warehouse, odd_dir, tmp_path):
         for part in range(3):
             pq.write_table(feed.take(order[part::3]), tmp_path / f"part{part}.parquet")
             if part > 0:
-                job(warehouse, stream_deliveries(spark, str(tmp_path), files_per_batch=1)).awaitTermination()
+                job(warehouse, stream_deliveries(spark, str(tmp_path), bytes_per_batch=1)).awaitTermination()
             if part == 1:
                 forget_last_commit(warehouse)
 

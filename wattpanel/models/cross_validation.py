@@ -34,26 +34,31 @@ def search_alpha(
 ) -> DataFrame:
     """Training and cross-validated error for each ridge penalty; ``best`` marks the one to use."""
     sums = _FoldSums.of(with_fold(with_reading(staged), folds, seed), folds)
-    *partial_sets, whole_set = sums.training_sets()
-    trials = {}
-    for alpha in alphas:
-        trials[alpha, None] = (whole_set.fit(alpha), range(folds))
-        trials |= {(alpha, fold): (training.fit(alpha), [fold]) for fold, training in enumerate(partial_sets)}
-    errors = dict(zip(trials, sums.squared_errors(list(trials.values()))))
-
-    n = whole_set.profile.census.n
-
-    def mean_of(*parts: float | None) -> float | None:
-        return None if None in parts else sum(parts) / n
-
-    validated = {alpha: mean_of(*(errors[alpha, fold] for fold in range(folds))) for alpha in alphas}
+    sets = sums.training_sets()
+    n = sets[-1].profile.census.n
+
+    # Set k leaves out fold k and is tested on it. The last set leaves out nothing and is tested on all folds.
+    tested = [[fold] for fold in range(folds)] + [range(folds)]
+    fits = (functools.partial(_fit_each, training, alphas) for training in sets)
+    trials = [(model, on) for models, on in zip(in_parallel(staged.sparkSession, *fits), tested) for model in models]
+    errors = sums.squared_errors(trials)
+
+    validated, trained = {}, {}
+    for index, alpha in enumerate(alphas):
+        *held_out, overall = errors[index :: len(alphas)]
+        validated[alpha] = None if None in held_out else sum(held_out) / n
+        trained[alpha] = None if overall is None else overall / n
     ranking = sorted((error, -alpha) for alpha, error in validated.items() if error is not None)
     best = -ranking[0][1] if ranking else None
-    rows = [(alpha, n, mean_of(errors[alpha, None]), validated[alpha], alpha == best) for alpha in alphas]
+    rows = [(alpha, n, trained[alpha], validated[alpha], alpha == best) for alpha in alphas]
     columns = "alpha double, n bigint, train_mse double, cv_mse double, best boolean"
     return small_table(staged.sparkSession, rows, columns)
 
 
+def _fit_each(training: TrainingSet, alphas: Sequence[float]) -> list[LinearModel]:
+    return [training.fit(alpha) for alpha in alphas]
+
+
 @dataclass(frozen=True)
 class _FoldSums:
     """The sums per place and the Gram matrix of each fold, and the ``medians`` of each training set."""

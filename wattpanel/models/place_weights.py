@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from wattpanel.limits import SOLVER_BYTES
 from wattpanel.models.effects import CrossedEffects, solve_in_memory
 from wattpanel.models.features import PLACES, TERMS
-from wattpanel.sources.scratch import Measured, measure
+from wattpanel.sources.scratch import Measured, materialize, measure
 
 
 @dataclass(frozen=True)
@@ -74,7 +74,8 @@ class ManyPlaces:
 
     def regress(self, design: np.ndarray, alpha: float) -> PlaceFit:
         """Regress every column of the design on the places."""
-        cells = self._cells.rows.select(*PLACES, "n", F.array(*map(TERMS.combined, design)).alias("totals"))
+        totals = F.array(*map(TERMS.combined, design)).alias("totals")
+        cells = materialize(self._cells.rows.select(*PLACES, "n", totals))
         effects = _effects_by_problem(cells, alpha)
         products = (
             cells.unpivot("totals", list(PLACES), "feature", "level")

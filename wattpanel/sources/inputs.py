@@ -9,7 +9,8 @@ from pyspark.sql.types import StructType
 
 from wattpanel.schema import BILL_SCHEMA, DELIVERY_SCHEMA
 
-FILES_PER_BATCH = 10_000
+# A backlog is worked off in micro-batches of this size, which also bounds what one hot key sends to a task.
+BYTES_PER_BATCH = 16 * 1024**3
 
 SCHEMAS: dict[str, StructType | str] = {
     "raw_usage": BILL_SCHEMA,
@@ -36,14 +37,14 @@ def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(DELIVERY_SCHEMA).parquet(path)
 
 
-def stream_deliveries(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def stream_deliveries(spark: SparkSession, path: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
     """Delivered bills as a stream of the Parquet files that appear in a folder or match a glob."""
-    return file_stream(spark, files_per_batch).schema(DELIVERY_SCHEMA).parquet(path)
+    return file_stream(spark).option("maxBytesPerTrigger", bytes_per_batch).schema(DELIVERY_SCHEMA).parquet(path)
 
 
-def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+def file_stream(spark: SparkSession) -> DataStreamReader:
     """A reader of arriving files that takes each of them, however old.
 
     By default Spark would skip a file whose modification time is a week behind that of the newest one.
     """
-    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    return spark.readStream.option("maxFileAge", "36500d")

@@ -20,7 +20,9 @@ from wattpanel.limits import WHOLE_FILE_BYTES
 from wattpanel.sources import folders
 from wattpanel.sources.csv_blocks import records_of_lines
 from wattpanel.sources.csv_records import records_of_texts
-from wattpanel.sources.inputs import FILES_PER_BATCH, file_stream
+from wattpanel.sources.inputs import file_stream
+
+FILES_PER_BATCH = 10_000
 
 
 def read_records(spark: SparkSession, landing: str) -> DataFrame:
@@ -33,9 +35,9 @@ def read_records(spark: SparkSession, landing: str) -> DataFrame:
 
 def stream_arrivals(spark: SparkSession, landing: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """A stream with the ``path`` and ``length`` of every file that appears in the folder. No content is read."""
-    reader = file_stream(spark, files_per_batch).format("binaryFile").option("recursiveFileLookup", True)
+    reader = file_stream(spark).options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
     columns = "path string, modificationTime timestamp, length bigint, content binary"
-    return reader.schema(columns).load(landing).select("path", "length")
+    return reader.format("binaryFile").schema(columns).load(landing).select("path", "length")
 
 
 def read_arrivals(arrivals: DataFrame) -> DataFrame:

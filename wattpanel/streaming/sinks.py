@@ -6,6 +6,7 @@ With ``every``, such as '5 minutes', it keeps running; without, it stops once it
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from wattpanel.session import session_settings
 from wattpanel.sources.warehouse import Table, Warehouse
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STARTING = threading.Lock()
 
 
 def append_to(warehouse: Warehouse, table: Table, rows: DataFrame, every: str | None) -> StreamingQuery:
@@ -44,20 +46,21 @@ def apply_batches(
 def _start(warehouse: Warehouse, table: Table, writer: DataStreamWriter, every: str | None) -> StreamingQuery:
     spark = warehouse.spark
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    unset = {key: value for key, value in _preferred_settings(spark).items() if spark.conf.get(key, None) is None}
-    with session_settings(spark, unset):
+    # A stream copies the session's settings as it starts, so they need to change only for that moment.
+    with _STARTING, session_settings(spark, _lacking_settings(spark)):
         return writer.start(
             queryName=f"{warehouse.database}.{table.name}",
             checkpointLocation=f"{warehouse.location}/_checkpoints/{table.name}",
         )
 
 
-def _preferred_settings(spark: SparkSession) -> dict[str, object]:
-    """What a stream runs with unless the session says otherwise."""
-    return {
+def _lacking_settings(spark: SparkSession) -> dict[str, object]:
+    """What a stream should run with, as far as the session does not say otherwise."""
+    preferred = {
         # No lateness is too great for these streams, so their state never expires and must not live on the heap.
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
         # Spark would otherwise start one task per file of a batch, just to look up its size.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": 2 * spark.sparkContext.defaultParallelism,
     }
+    return {key: value for key, value in preferred.items() if spark.conf.get(key, None) is None}

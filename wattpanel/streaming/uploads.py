@@ -9,8 +9,7 @@ from pyspark.sql.types import StructType
 from wattpanel.operators.staging import stage, stamp
 from wattpanel.schema import BILL_SCHEMA, STUDY_WINDOW, StudyWindow
 from wattpanel.sources.csv_records import parsed_once
-from wattpanel.sources.inputs import FILES_PER_BATCH
-from wattpanel.sources.landing import read_arrivals, stream_arrivals
+from wattpanel.sources.landing import FILES_PER_BATCH, read_arrivals, stream_arrivals
 from wattpanel.sources.tables import STAGING, STREAMED_QUARANTINE, STREAMED_STAGING
 from wattpanel.sources.warehouse import Warehouse
 from wattpanel.streaming.sinks import apply_batches
