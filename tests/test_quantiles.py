@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.support import values
 from wattpanel.limits import SORTED_VALUES
-from wattpanel.operators.numbering import number_rows
+from wattpanel.operators.numbering import number_copies, number_rows
 from wattpanel.operators.quantiles import column_medians, medians, order_statistics, quantiles
 from wattpanel.session import session_settings, small_table
 
@@ -69,3 +69,9 @@ def test_rows_are_numbered_across_partitions(spark):
     rows = small_table(spark, [(name,) for name in names], "name string").repartition(4)
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         assert values(number_rows(rows, ["name"], "slot")) == [(name, slot) for slot, name in enumerate(sorted(names))]
+
+
+def test_copies_are_numbered_across_chunks(spark):
+    rows = spark.range(250_003).selectExpr("if(id < 3, string(id DIV 2), NULL) AS name")
+    numbers = number_copies(rows, "copy").groupBy("name").agg(F.count("*"), F.count_distinct("copy"), F.max("copy"))
+    assert values(numbers) == [(None, 250_000, 250_000, 249_999), ("0", 2, 2, 1), ("1", 1, 1, 0)]

@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.support import assert_same_rows, run_statement, staged_frame, to_pandas, values
+from tests.support import assert_same_rows, bill, frame, run_statement, staged_frame, to_pandas, values
 from wattpanel.operators import sampling
 from wattpanel.operators.insights import household_counts
+from wattpanel.operators.staging import stage
 from wattpanel.queries import imputation, insights, modelling
 from wattpanel.queries.common import staged_bills
 
@@ -49,6 +50,22 @@ def test_draws_depend_on_the_seed_but_not_on_the_partitioning(spark, sample_dir,
     assert first != values(draw(staged, seed=43))
 
 
+def test_a_flood_of_copies_gets_its_fair_share_everywhere(spark, sample_dir):
+    flood = stage(frame(spark, [bill(hh_id="FLOOD", lusage=6.0, lusage1=6.0)] * 1000))
+    bills = staged_bills(spark, sample_dir).union(flood)
+
+    split = sampling.with_split(bills)
+    assert_same_rows(split.drop("split"), bills)
+    assert_same_rows(split, sampling.with_split(bills.repartition(7)))
+    assert split.where("hh_id = 'FLOOD' AND split = 'test'").count() == pytest.approx(200, abs=50)
+
+    folds = Counter(values(sampling.with_fold(bills, 4).where("hh_id = 'FLOOD'"), "fold"))
+    assert list(folds.values()) == pytest.approx([250] * 4, abs=55)
+
+    drawn = values(sampling.scatter_sample(bills, size=600), "hh_id")
+    assert (len(drawn), drawn.count("FLOOD")) == (600, pytest.approx(200, abs=50))
+
+
 def test_the_scatter_sample_is_a_subset_of_the_full_size(spark, samples):
     drawn = insights.scatter_sample(spark, f"{samples}/sf0.1")
     population = staged_bills(spark, f"{samples}/sf0.1").select(*drawn.columns).dropna(subset=["lusage", "lusage1"])

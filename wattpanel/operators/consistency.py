@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattpanel.functions.columns import named, total
+from wattpanel.functions.scalars import bit_mask
 from wattpanel.operators.quantiles import medians, quantiles
 from wattpanel.operators.staging import with_household
 from wattpanel.schema import (
@@ -72,8 +73,9 @@ def mozip_conflicts(staged: DataFrame) -> DataFrame:
 def household_conflicts(staged: DataFrame) -> DataFrame:
     """One row per household and supposedly constant column that has several known values."""
     # Most bills of a household agree, so they are collapsed before being turned into one row per column.
-    profiles = with_household(staged).groupBy("hh_id", "zipcode", "size_sqft", *HISTORY, *FLAGS).count()
-    return _value_counts(profiles).unionByName(_flag_counts(profiles)).where("n_values > 1")
+    flags = named(true_flags=bit_mask(map(F.col, FLAGS)), false_flags=bit_mask(~F.col(flag) for flag in FLAGS))
+    profiles = with_household(staged).groupBy("hh_id", "zipcode", "size_sqft", *HISTORY, *flags).count()
+    return _value_counts(profiles).where("n_values > 1").unionByName(_flag_conflicts(profiles))
 
 
 def _value_counts(profiles: DataFrame) -> DataFrame:
@@ -91,14 +93,18 @@ def _value_counts(profiles: DataFrame) -> DataFrame:
     )
 
 
-def _flag_counts(profiles: DataFrame) -> DataFrame:
-    """A flag has two values at most, so its extremes tell how many occur."""
-    counts = []
-    for flag in FLAGS:
-        n_values = (F.min(flag) < F.max(flag)).cast("bigint") + 1
-        n_known = F.sum(F.when(F.isnotnull(flag), F.col("count")))
-        counts.append(F.struct(*named(column_name=F.lit(flag), n_values=n_values, n_known=n_known)))
-    return profiles.groupBy("hh_id").agg(F.array(*counts).alias("counts")).select("hh_id", F.inline_outer("counts"))
+def _flag_conflicts(profiles: DataFrame) -> DataFrame:
+    """The flags that are true in some of a household's bills and false in others."""
+    is_known = F.expr("true_flags | false_flags")
+    known = F.array(*(F.sum(F.getbit(is_known, F.lit(bit)) * F.col("count")) for bit in range(len(FLAGS))))
+    return (
+        profiles.groupBy("hh_id")
+        .agg(*named(conflicts="bit_or(true_flags) & bit_or(false_flags)", known=known))
+        .where("conflicts != 0")
+        .select("*", F.posexplode(F.lit(list(FLAGS))).alias("bit", "column_name"))
+        .where("getbit(conflicts, bit) = 1")
+        .selectExpr("hh_id", "column_name", "2L AS n_values", "known[bit] AS n_known")
+    )
 
 
 def panel_gaps(staged: DataFrame, window: StudyWindow = STUDY_WINDOW) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Row numbers in a global order, without moving the rows into one task."""
+"""Row numbers without a window, which would move all the rows being numbered into one task."""
 
 from __future__ import annotations
 
@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from wattpanel.functions.columns import named
 from wattpanel.sources.scratch import materialize
 
+_COPIES_PER_CHUNK = 100_000
+
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Add the column ``name``, which counts the rows from 0 in the given order.
@@ -25,3 +27,16 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
         shifts[part] = before - first
         before += size
     return ranged.select(*rows.columns, (F.col("serial") + F.get(F.lit(shifts), "part")).alias(name))
+
+
+def number_copies(rows: DataFrame, name: str) -> DataFrame:
+    """Add the column ``name``, which counts the copies of each distinct row from 0.
+
+    Copies are collapsed to a count and then made again, those of a very common row by many tasks.
+    """
+    copies, start = F.col("copies"), F.col("start")
+    distinct = rows.groupBy(*rows.columns).agg(*named(copies="count(*)"))
+    chunks = distinct.withColumn("start", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(_COPIES_PER_CHUNK))))
+    further = chunks.where(start > 0).repartition(rows.sparkSession.sparkContext.defaultParallelism, *chunks.columns)
+    numbers = F.sequence(start, F.least(start + _COPIES_PER_CHUNK, copies) - 1)
+    return chunks.where(start == 0).union(further).select(*rows.columns, F.explode(numbers).alias(name))
