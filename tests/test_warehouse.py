@@ -16,9 +16,9 @@ from wattpanel.operators.staging import stage, stamp
 from wattpanel.plans import layers
 from wattpanel.queries.common import raw_bills
 from wattpanel.schema import CURATED_SCHEMA
-from wattpanel.session import session_settings
+from wattpanel.session import in_parallel, session_settings
 from wattpanel.sources.inputs import read_bills
-from wattpanel.sources.scratch import materialize, shared_folder
+from wattpanel.sources.scratch import materialize, scratch_scope, shared_folder
 from wattpanel.sources.tables import CLUSTERING, CURATED, CURATED_QUARANTINE, RAW, STAGING
 from wattpanel.sources.warehouse import Table, Warehouse, sql_string
 
@@ -143,6 +143,15 @@ def test_intermediate_results_go_to_the_checkpoint_folder(spark):
         assert Path(file.removeprefix("file:")).is_relative_to(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_scope_removes_its_own_intermediate_results_and_no_others(spark):
+    before = materialize(spark.range(3))
+    with scratch_scope(spark):
+        (within,) = in_parallel(spark, lambda: materialize(spark.range(3)).inputFiles())
+    assert within
+    assert not any(Path(file.removeprefix("file:")).exists() for file in within)
+    assert before.count() == materialize(spark.range(3)).count() == 3
+
+
 def test_a_cluster_must_name_its_checkpoint_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -25,7 +25,7 @@ class Limit:
 BROADCAST_BYTES = Limit("spark.wattpanel.broadcastBytes", 128 * _MIB)
 
 # A quantile search sorts at most this many neighbouring values. More are first narrowed by a histogram.
-SORTED_VALUES = Limit("spark.wattpanel.sortedValues", 1_000_000)
+SORTED_VALUES = Limit("spark.wattpanel.sortedValues", 500_000)
 
 # A regression whose sums per location take up to this much is solved in memory. A larger one is solved on Spark.
 SOLVER_BYTES = Limit("spark.wattpanel.solverBytes", 256 * _MIB)

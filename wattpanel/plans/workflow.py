@@ -14,6 +14,7 @@ from wattpanel.plans.reports import report_insights
 from wattpanel.schema import STUDY_WINDOW, StudyWindow
 from wattpanel.sources import folders
 from wattpanel.sources.landing import read_records
+from wattpanel.sources.scratch import scratch_scope
 from wattpanel.sources.warehouse import Warehouse, plain_name
 
 log = logging.getLogger(__name__)
@@ -40,6 +41,7 @@ def run_workflow(warehouse: Warehouse, landing: str, run_id: str, window: StudyW
     remaining = [name for name in steps if name not in finished]
     for name in remaining:
         log.info("run %s: %s", run_id, name)
-        steps[name]()
+        with scratch_scope(spark):
+            steps[name]()
         folders.touch(spark, f"{markers}/{name}")
     return remaining

@@ -10,6 +10,8 @@ import functools
 import tempfile
 import uuid
 from collections.abc import Mapping, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -24,6 +26,8 @@ from wattpanel.sources import folders
 _ROW_BYTES = 64
 _COLUMN_BYTES = 8
 
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may fall back on the local disk."""
@@ -37,13 +41,28 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 @functools.lru_cache(maxsize=16)
-def _scratch_root(spark: SparkSession, parent: str) -> str:
+def _application_folder(spark: SparkSession, parent: str) -> str:
     return folders.temporary_folder(spark, parent)
 
 
+def _current_folder(spark: SparkSession) -> str:
+    return _scope.get() or _application_folder(spark, shared_folder(spark))
+
+
 def scratch_path(spark: SparkSession) -> str:
-    """An unused path in shared storage. What is written there lasts until the application ends."""
-    return f"{_scratch_root(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
+    """An unused path in shared storage. It lasts until the enclosing ``scratch_scope`` or the application ends."""
+    return f"{_current_folder(spark)}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove a block's intermediate results as soon as it has succeeded. None of them may be used afterwards."""
+    with folders.kept_on_failure(spark, _current_folder(spark)) as folder:
+        outer = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

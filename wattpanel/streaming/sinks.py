@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wattpanel.session import session_settings
+from wattpanel.sources.scratch import scratch_scope
 from wattpanel.sources.warehouse import Table, Warehouse
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -40,7 +41,12 @@ def apply_batches(
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Pass each micro-batch and its id to ``write``, which must be safe to repeat: a stopped batch is replayed."""
-    return _start(warehouse, table, rows.writeStream.outputMode(output_mode).foreachBatch(write), every)
+
+    def write_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(warehouse.spark):
+            write(batch, batch_id)
+
+    return _start(warehouse, table, rows.writeStream.outputMode(output_mode).foreachBatch(write_and_tidy), every)
 
 
 def _start(warehouse: Warehouse, table: Table, writer: DataStreamWriter, every: str | None) -> StreamingQuery:
