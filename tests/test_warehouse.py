@@ -39,6 +39,7 @@ def test_layers_are_partitioned_by_month_and_clustered(spark, warehouse, sample_
         layers.build_layers(warehouse, raw_bills(spark, sample_dir))
         layers.append_curated(warehouse, fill_usage(layers.read_staging(warehouse)), "baseline")
     for table in (RAW, STAGING, CURATED):
+        assert files_of(warehouse.path(table))
         for file in files_of(warehouse.path(table)):
             assert cluster_keys(file) == sorted(cluster_keys(file))
     for month in {file.parent for file in files_of(warehouse.path(RAW))}:

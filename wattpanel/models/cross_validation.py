@@ -9,8 +9,11 @@ from __future__ import annotations
 import functools
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,29 +37,27 @@ def search_alpha(
 ) -> DataFrame:
     """Training and cross-validated error for each ridge penalty; ``best`` marks the one to use."""
     sums = _FoldSums.of(with_fold(with_reading(staged), folds, seed), folds)
-    sets = sums.training_sets()
-    n = sets[-1].profile.census.n
+    n = int(sum(sums.grams)[0, 0])
 
-    # Set k leaves out fold k and is tested on it. The last set leaves out nothing and is tested on all folds.
-    tested = [[fold] for fold in range(folds)] + [range(folds)]
-    fits = (functools.partial(_fit_each, training, alphas) for training in sets)
-    trials = [(model, on) for models, on in zip(in_parallel(staged.sparkSession, *fits), tested) for model in models]
-    errors = sums.squared_errors(trials)
+    def trials_without(left_out: int) -> list[_Trial]:
+        training = sums.training_set(left_out)
+        return [_Trial(training.fit(alpha), [left_out] if left_out < folds else range(folds)) for alpha in alphas]
 
-    validated, trained = {}, {}
-    for index, alpha in enumerate(alphas):
-        *held_out, overall = errors[index :: len(alphas)]
-        validated[alpha] = None if None in held_out else sum(held_out) / n
-        trained[alpha] = None if overall is None else overall / n
-    ranking = sorted((error, -alpha) for alpha, error in validated.items() if error is not None)
-    best = -ranking[0][1] if ranking else None
-    rows = [(alpha, n, trained[alpha], validated[alpha], alpha == best) for alpha in alphas]
-    columns = "alpha double, n bigint, train_mse double, cv_mse double, best boolean"
-    return small_table(staged.sparkSession, rows, columns)
+    # Leaving out a fold that does not exist trains on all bills.
+    runs = in_parallel(staged.sparkSession, *(functools.partial(trials_without, fold) for fold in range(folds + 1)))
+    errors = sums.squared_errors([trial for run in runs for trial in run])
+    *by_fold, trained = errors.reshape(len(runs), len(alphas)) / max(n, 1)
+    results = pd.DataFrame({"alpha": alphas, "n": n, "train_mse": trained, "cv_mse": sum(by_fold)})
+    ranked = results.dropna().sort_values(["cv_mse", "alpha"], ascending=[True, False])
+    results["best"] = results.index.isin(ranked.index[:1])
+    return staged.sparkSession.createDataFrame(pa.Table.from_pandas(results.astype({"alpha": float})))
 
 
-def _fit_each(training: TrainingSet, alphas: Sequence[float]) -> list[LinearModel]:
-    return [training.fit(alpha) for alpha in alphas]
+class _Trial(NamedTuple):
+    """A model and the folds that it is tested on."""
+
+    model: LinearModel
+    folds: Sequence[int]
 
 
 @dataclass(frozen=True)
@@ -80,40 +81,39 @@ class _FoldSums:
         by_name = [{row.column_name: row.median for row in medians if row.out == out} for out in left_out]
         return cls(cells, [grams[fold] for fold in range(folds)], by_name)
 
-    def training_sets(self) -> list[TrainingSet]:
-        """For each fold the set of all other folds, with fills of its own; and last, the set of all folds."""
-
-        def without(out: int) -> TrainingSet:
-            census = Census.of_cells(TERMS.merge(self.cells.where(F.col("fold") != out), PLACES))
-            gram = sum(gram for fold, gram in enumerate(self.grams) if fold != out)
-            return TrainingSet(FeatureProfile(census, self.medians[out]), gram)
-
-        return in_parallel(self.cells.sparkSession, *(functools.partial(without, k) for k in range(len(self.medians))))
+    def training_set(self, left_out: int) -> TrainingSet:
+        """All folds but one, with fills of their own."""
+        census = Census.of_cells(TERMS.merge(self.cells.where(F.col("fold") != left_out), PLACES))
+        gram = sum(gram for fold, gram in enumerate(self.grams) if fold != left_out)
+        return TrainingSet(FeatureProfile(census, self.medians[left_out]), gram)
 
-    def squared_errors(self, trials: Sequence[tuple[LinearModel, Sequence[int]]]) -> list[float | None]:
-        """Each model's summed squared error over the folds it is paired with; none for a model without weights.
+    def squared_errors(self, trials: Sequence[_Trial]) -> np.ndarray:
+        """The summed squared error of each trial; NaN for a model without weights.
 
         A bill's error is ``r - p``, where ``r`` is a combination of its terms and ``p`` is the weight of its
         places. The Gram matrix gives the sum of ``r * r``, and the cells that of ``p * p - 2 * p * r``.
         """
+        of_places = self._place_errors(trials)
+        errors = np.full(len(trials), np.nan)
+        for index, (model, folds) in enumerate(trials):
+            if model.weights:
+                r = model.error_terms()
+                errors[index] = r @ sum(self.grams[fold] for fold in folds) @ r + of_places.get(index, 0.0)
+        return errors.clip(min=0)
+
+    def _place_errors(self, trials: Sequence[_Trial]) -> dict[int, float]:
         spark = self.cells.sparkSession
         rows = [
-            (trial, fold, model.error_terms().tolist(), *map(model.fills.get, PLACES))
-            for trial, (model, folds) in enumerate(trials)
+            (index, fold, model.error_terms().tolist(), *map(model.fills.get, PLACES))
+            for index, (model, folds) in enumerate(trials)
             for fold in folds
         ]
         pairs = small_table(spark, rows, "trial int, fold int, r array<double>, mozip_fill string, zipcode_fill string")
-        weights = (model.places.rows.withColumn("trial", F.lit(trial)) for trial, (model, _) in enumerate(trials))
+        weights = (trial.model.places.rows.withColumn("trial", F.lit(index)) for index, trial in enumerate(trials))
         places = measure(functools.reduce(DataFrame.union, weights).coalesce(spark.sparkContext.defaultParallelism))
 
         fills = {name: F.col(f"{name}_fill") for name in PLACES}
         cells = self.cells.select("fold", *PLACES, "n", F.array(*TERMS.names).alias("sums"))
         weighted = attach_by_place(cells.join(F.broadcast(pairs), "fold"), places, "weight", fills, "trial")
         p = total(F.zeroifnull(f"{name}_weight") for name in PLACES)
-        of_places = dict(weighted.groupBy("trial").agg(F.sum(p * (F.col("n") * p - 2 * dot("r", "sums")))).collect())
-
-        def error(trial: int, model: LinearModel, folds: Sequence[int]) -> float | None:
-            r, gram = model.error_terms(), sum(self.grams[fold] for fold in folds)
-            return max(float(r @ gram @ r) + of_places.get(trial, 0.0), 0.0) if model.weights else None
-
-        return [error(trial, *pairing) for trial, pairing in enumerate(trials)]
+        return dict(weighted.groupBy("trial").agg(F.sum(p * (F.col("n") * p - 2 * dot("r", "sums")))).collect())

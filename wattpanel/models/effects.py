@@ -89,7 +89,9 @@ class CrossedEffects:
         spark = cells.sparkSession
         local = levels.rows.toArrow()
         slots = local.select(self.second).append_column("slot", pa.array(range(len(local)), pa.int32()))
-        patterns = materialize(self._patterns(cells.join(F.broadcast(spark.createDataFrame(slots)), list(self.second))))
+        numbered = cells.join(Measured.of_local(spark, slots).join_side(), list(self.second))
+        patterns = materialize(self._patterns(numbered))
+        # Per level: how much of its total the first factor takes, and the parts of the matrix's diagonal and row sum.
         sums = (
             patterns.selectExpr("copies", "total", "weight", "inline(cells)")
             .selectExpr("*", "n / weight AS share")
@@ -107,8 +109,7 @@ class CrossedEffects:
             target=total - taken,
             allowed=allowed_per_row * n,
         )
-        solved = local.select([*self.second, "n"]).append_column("effect", pa.array(effects))
-        return Measured(spark.createDataFrame(solved), levels.n_bytes)
+        return Measured.of_local(spark, local.select([*self.second, "n"]).append_column("effect", pa.array(effects)))
 
     def _patterns(self, cells: DataFrame) -> DataFrame:
         """First levels with the same cells act alike, so each pass reads only one of their ``copies``."""

@@ -119,7 +119,6 @@ def calibration(scored: DataFrame, width: float = 0.25) -> DataFrame:
     A bias that grows along the steps means that fills are pulled towards the middle.
     """
     lower_edge = F.floor(F.col(PREDICTION) / width) * width
-    steps = scored.dropna(subset=[TARGET, PREDICTION]).groupBy(lower_edge.alias("lower_edge"))
-    return steps.agg(
-        *named(n="count(*)", avg_predicted=F.avg(PREDICTION), avg_actual=F.avg(TARGET)), *metrics("bias", "mae")
-    )
+    steps = with_reading(scored).groupBy(lower_edge.alias("lower_edge"))
+    means = named(n="count(*)", avg_predicted=F.avg(PREDICTION), avg_actual=F.avg(TARGET))
+    return steps.agg(*means, *metrics("bias", "mae")).where("avg_predicted IS NOT NULL")

@@ -40,7 +40,7 @@ class FewPlaces:
 
     def __init__(self, cells: Measured) -> None:
         local = cells.rows.toArrow().to_pandas()
-        self._cells = cells
+        self._spark = cells.rows.sparkSession
         self._sums = local[TERMS.names].to_numpy(dtype=float).T
         self._codes, levels = zip(*(pd.factorize(local[name]) for name in PLACES))
         self._levels = pa.table(
@@ -57,8 +57,7 @@ class FewPlaces:
         effects = np.hstack(solve_in_memory(*self._codes, self._sums[0], totals, alpha))
 
         def weights_for(factors: np.ndarray) -> Measured:
-            weights = self._levels.append_column("weight", pa.array(factors @ effects))
-            return Measured(self._cells.rows.sparkSession.createDataFrame(weights), self._cells.n_bytes)
+            return Measured.of_local(self._spark, self._levels.append_column("weight", pa.array(factors @ effects)))
 
         return PlaceFit(effects @ np.column_stack([self._by_level(column) for column in totals]), weights_for)
 

@@ -1 +1,4 @@
-"""Transformations from DataFrames to DataFrames. None of them reads or writes a warehouse table."""
+"""Transformations from DataFrames to DataFrames. None of them reads or writes a warehouse table.
+
+Some run Spark jobs as soon as they are called: they must know a size or a range before they can plan the rest.
+"""

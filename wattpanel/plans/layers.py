@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import dataclasses
 import logging
 
 from pyspark.sql import DataFrame
@@ -43,7 +44,7 @@ def load_raw(warehouse: Warehouse, bills: DataFrame) -> int:
 
 def rebuild_staging(warehouse: Warehouse, window: StudyWindow | None = STUDY_WINDOW) -> None:
     """Replace staging from the raw table. Without a window every row is kept as it is, and only dated."""
-    load_staging(warehouse, warehouse.read(RAW), window, cluster=False)
+    warehouse.replace(STAGING, _staged(warehouse.read(RAW), window))
 
 
 def load_staging(
@@ -51,10 +52,11 @@ def load_staging(
 ) -> None:
     """Like ``rebuild_staging``, for raw bills that are kept outside the warehouse.
 
-    Clustering costs a shuffle. It pays if tables are to be derived from staging, since they inherit it.
+    Clustering costs a shuffle and a sort, which triple the time of the write. It pays if tables are to be
+    derived from staging, since they inherit it.
     """
-    staged = stamp(stage(bills, window) if window else with_period_date(bills))
-    warehouse.replace(STAGING, STAGING.cluster(staged) if cluster else staged)
+    table = STAGING if cluster else dataclasses.replace(STAGING, cluster_by=())
+    warehouse.replace(table, table.cluster(_staged(bills, window)))
 
 
 def read_staging(warehouse: Warehouse) -> DataFrame:
@@ -62,17 +64,16 @@ def read_staging(warehouse: Warehouse) -> DataFrame:
     return with_finite_usage(warehouse.read(STAGING))
 
 
-def append_curated(warehouse: Warehouse, imputed: DataFrame, run: str, cluster: bool = False) -> None:
+def append_curated(warehouse: Warehouse, imputed: DataFrame, run: str) -> None:
     """Add a run's rows to the curated table, in place of any that the same run added before.
 
     Columns are matched by name, and nothing is written if one is absent. Parquet does not enforce
-    NOT NULL, so rows with a null in a required column go to the quarantine instead. Ask to ``cluster``
-    rows that do not come from a clustered table.
+    NOT NULL, so rows with a null in a required column go to the quarantine instead.
     """
     accepted, refused = split_by_required(CURATED.align(imputed.withColumn("run", F.lit(run))))
     in_parallel(
         warehouse.spark,
-        lambda: warehouse.replace(CURATED, CURATED.cluster(accepted) if cluster else accepted, run),
+        lambda: warehouse.replace(CURATED, accepted, run),
         lambda: warehouse.replace(CURATED_QUARANTINE, refused, run),
     )
 
@@ -80,3 +81,7 @@ def append_curated(warehouse: Warehouse, imputed: DataFrame, run: str, cluster:
 def read_curated(warehouse: Warehouse, run: str = BASELINE_RUN) -> DataFrame:
     """The 31 curated columns of one run. The table holds each bill once per run."""
     return warehouse.read(CURATED).where(F.col("run") == run).drop("run")
+
+
+def _staged(bills: DataFrame, window: StudyWindow | None) -> DataFrame:
+    return stamp(stage(bills, window) if window else with_period_date(bills))

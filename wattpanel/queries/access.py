@@ -32,5 +32,5 @@ def income_access_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def _curated(spark: SparkSession, data_dir: str) -> Warehouse:
     """A scratch warehouse that holds nothing but the curated rows of the baseline run."""
     warehouse = Warehouse.scratch(spark)
-    append_curated(warehouse, stamp(fill_usage(staged_bills(spark, data_dir))), BASELINE_RUN, cluster=True)
+    append_curated(warehouse, stamp(fill_usage(staged_bills(spark, data_dir))), BASELINE_RUN)
     return warehouse

@@ -34,7 +34,7 @@ def curated_bills(staged: DataFrame) -> DataFrame:
 
 
 def staged_warehouse(spark: SparkSession, data_dir: str, cluster: bool = False) -> Warehouse:
-    """A scratch warehouse with a staging table, whose files are sorted but only on request clustered by range."""
+    """A scratch warehouse with a staging table, which is clustered only on request."""
     warehouse = Warehouse.scratch(spark)
     load_staging(warehouse, raw_bills(spark, data_dir), cluster=cluster)
     return warehouse

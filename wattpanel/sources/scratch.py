@@ -15,6 +15,7 @@ from contextvars import ContextVar
 from dataclasses import dataclass, field
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,6 +82,11 @@ class Measured:
     n_bytes: int
     metrics: Mapping[str, Any] = field(default_factory=dict)
 
+    @classmethod
+    def of_local(cls, spark: SparkSession, table: pa.Table) -> Measured:
+        """Rows that were computed in memory."""
+        return cls(spark.createDataFrame(table), table.nbytes + _ROW_BYTES * len(table))
+
     @property
     def is_small(self) -> bool:
         """Whether every executor can hold a copy."""

@@ -46,13 +46,12 @@ CURATED_QUARANTINE = Table(
     partition_by=("run",),
 )
 
-IMPUTED_BASELINE = Table("imputed_baseline", CURATED_SCHEMA, BY_MONTH, CLUSTERING)
-IMPUTED_APPROX = Table("imputed_baseline_approx", CURATED_SCHEMA, BY_MONTH, CLUSTERING)
+IMPUTED_BASELINE = Table("imputed_baseline", CURATED_SCHEMA, BY_MONTH)
+IMPUTED_APPROX = Table("imputed_baseline_approx", CURATED_SCHEMA, BY_MONTH)
 IMPUTED_MODEL = Table(
     "imputed_model",
     with_fields(CURATED_SCHEMA, split=StringType(), lusage_pred_model=DoubleType()),
     partition_by=BY_MONTH,
-    cluster_by=CLUSTERING,
 )
 
 CSV_QUARANTINE = Table(

@@ -51,7 +51,7 @@ class Table:
 
     def align(self, rows: DataFrame) -> DataFrame:
         """``rows`` with exactly the table's columns, in its order and of its types."""
-        if self.schema is None:
+        if self.schema is None or self.schema == rows.schema:
             return rows
         present = dict(rows.dtypes)
         lacking = [name for name in self.schema.names if name not in present and name not in self.optional]
@@ -142,8 +142,7 @@ class Warehouse:
     def replace(self, table: Table, rows: DataFrame, partition: str | int | None = None) -> None:
         """Replace all rows of the table, or only those with ``partition`` in its first partition column.
 
-        Files are sorted but rows are not shuffled: a table derived from a clustered one inherits
-        its clustering.
+        Files are sorted but rows are not shuffled: a table derived from a clustered one inherits its clustering.
         """
         self.recover(table)
         self._write(table, rows, partition, "static")
@@ -198,7 +197,7 @@ class Warehouse:
             fixed, *levels = levels
             rows = table.align(rows.withColumn(fixed, F.lit(partition))).drop(fixed)
             path = f"{path}/{fixed}={plain_name(partition)}"
-        if order := [*levels, *table.cluster_by]:
-            rows = rows.sortWithinPartitions(*order)
+        if table.cluster_by:
+            rows = rows.sortWithinPartitions(*levels, *table.cluster_by)
         rows.write.partitionBy(*levels).option("partitionOverwriteMode", scope).parquet(path, mode="overwrite")
         self.create(table)
