@@ -99,6 +99,14 @@ def test_files_written_by_the_csv_module_read_back_exactly(spark, tmp_path, sett
         assert values(with_cells(read_records(spark, str(tmp_path))), "file_id", "record_no", "cells") == expected
 
 
+def test_no_record_is_lost_if_the_size_of_the_blocks_changes_midway(spark, tmp_path):
+    (tmp_path / "bills.csv").write_text("".join(f"record {number}\n" for number in range(300)))
+    with session_settings(spark, IN_SMALL_BLOCKS):
+        records = read_records(spark, str(tmp_path))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 500}):
+        assert values(records, "record_no", "record") == [(number, f"record {number}") for number in range(300)]
+
+
 def test_large_and_small_uploads_of_a_large_table_all_give_their_records(spark, odd_dir):
     uploads = read_input(spark, odd_dir, "usage_files")
     with session_settings(spark, {WHOLE_FILE_BYTES.key: 1000}):

@@ -10,6 +10,7 @@ from tests.support import Stop, bill, delivery, files_of, frame, values
 from wattpanel.plans import layers
 from wattpanel.plans.imputation import impute_with_medians
 from wattpanel.plans.updates import merge_deliveries, refresh_curated
+from wattpanel.schema import StudyWindow
 from wattpanel.sources.tables import IMPUTED_BASELINE, STAGING
 from wattpanel.sources.warehouse import Warehouse
 
@@ -86,3 +87,11 @@ def test_a_refresh_notices_a_correction_that_leaves_usage_alone(loaded):
     merge(loaded, delivery(1, 5, month=6, lusage=3.0, owner=True))
     assert refresh_curated(loaded) == [JUNE]
     assert values(layers.read_curated(loaded).where("month = 6"), "owner") == [True]
+
+
+def test_a_refresh_fills_an_empty_table_and_drops_months_that_left_staging(spark, warehouse):
+    layers.build_layers(warehouse, frame(spark, [bill(lusage=1.0), bill(month=5, lusage=2.0)]))
+    assert refresh_curated(warehouse) == [APRIL, MAY]
+    layers.rebuild_staging(warehouse, StudyWindow(first_month=5))
+    refresh_curated(warehouse)
+    assert values(layers.read_curated(warehouse), "period_date") == [MAY]

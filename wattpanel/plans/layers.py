@@ -33,6 +33,7 @@ def build_layers(warehouse: Warehouse, bills: DataFrame, window: StudyWindow = S
     load_raw(warehouse, bills)
     rebuild_staging(warehouse, window)
     warehouse.create(CURATED)
+    warehouse.create(CURATED_QUARANTINE)
 
 
 def load_raw(warehouse: Warehouse, bills: DataFrame) -> int:
@@ -43,7 +44,10 @@ def load_raw(warehouse: Warehouse, bills: DataFrame) -> int:
 
 
 def rebuild_staging(warehouse: Warehouse, window: StudyWindow | None = STUDY_WINDOW) -> None:
-    """Replace staging from the raw table. Without a window every row is kept as it is, and only dated."""
+    """Replace staging from the raw table. Without a window every row is kept as it is, and only dated.
+
+    Deliveries that were merged into the old staging table have to be merged again.
+    """
     warehouse.replace(STAGING, _staged(warehouse.read(RAW), window))
 
 

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from wattpanel.operators.baseline import fill_usage
 from wattpanel.operators.deliveries import apply_changes, differing_months, pending_changes
-from wattpanel.operators.staging import split_by_required, stage, stamp
+from wattpanel.operators.staging import split_by_required, stage, stamp, with_household
 from wattpanel.plans.layers import BASELINE_RUN, read_curated, read_staging
 from wattpanel.schema import STUDY_WINDOW, StudyWindow
+from wattpanel.session import in_parallel
 from wattpanel.sources.scratch import measure
 from wattpanel.sources.tables import CURATED, CURATED_QUARANTINE, IMPUTED_BASELINE, STAGING
 from wattpanel.sources.warehouse import Table, Warehouse
@@ -61,16 +62,27 @@ def refresh_curated(warehouse: Warehouse) -> list[dt.date]:
     stored = read_curated(warehouse).unionByName(quarantined, allowMissingColumns=True)
     months = _months_of(differing_months(filled, stored))
     if months:
-        is_stale = F.col("period_date").isin(months)
-        accepted, refused = split_by_required(filled)
-        if warehouse.exists(IMPUTED_BASELINE):
-            warehouse.replace_partitions(IMPUTED_BASELINE, filled.where(is_stale))
-        warehouse.replace(CURATED_QUARANTINE, refused, BASELINE_RUN)
-        warehouse.replace_partitions(CURATED, accepted.where(is_stale), BASELINE_RUN)
+        _rewrite_months(warehouse, filled, months)
     log.info("refreshed %d curated months", len(months))
     return months
 
 
+def _rewrite_months(warehouse: Warehouse, filled: DataFrame, months: list[dt.date]) -> None:
+    stale = filled.where(F.col("period_date").isin(months))
+    # Replacing partitions cannot empty one. If a month has lost all its bills, all months are written.
+    is_emptied = _months_of(with_household(stale)) != months
+    write, rows = (warehouse.replace, filled) if is_emptied else (warehouse.replace_partitions, stale)
+    if warehouse.exists(IMPUTED_BASELINE):
+        write(IMPUTED_BASELINE, rows)
+    accepted, _ = split_by_required(rows)
+    _, refused = split_by_required(filled)
+    in_parallel(
+        warehouse.spark,
+        lambda: write(CURATED, accepted, BASELINE_RUN),
+        lambda: warehouse.replace(CURATED_QUARANTINE, refused, BASELINE_RUN),
+    )
+
+
 def _months_of(staged: DataFrame) -> list[dt.date]:
     """At most the months of the study window."""
     return sorted(month for (month,) in staged.select("period_date").dropna().distinct().collect())

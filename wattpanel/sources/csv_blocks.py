@@ -1,7 +1,7 @@
 """The records of CSV files that are too large for one task, although quoted cells may span lines.
 
-A line ends a record if its file has an even number of quotes up to there. A first pass counts the quotes
-and record ends of each block. A running sum over those counts tells every block whether it starts inside a
+A line ends a record if its file has an even number of quotes up to there. Each block counts its own quotes
+and record ends. A running sum over one row per block then tells each of them whether it starts inside a
 quoted cell, and at which record. Only the lines of multi-line records are ever shuffled.
 """
 
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wattpanel.functions.columns import named
-from wattpanel.sources.scratch import measure
+from wattpanel.sources.scratch import materialize, measure
 
 # A record with more lines than this in one block of a large file means that a quote was never closed.
 MAX_RECORD_LINES = 10_000
@@ -31,10 +31,10 @@ def records_of_lines(lines: DataFrame) -> DataFrame:
     """
     quotes = F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))
     marked = lines.withColumns({"flips": quotes % 2 == 1, "blank": F.col("line").isin("", "\r")})
-    starts = measure(_block_starts(_count_within_blocks(marked.drop("line"))))
+    # A second scan might cut other blocks, since their size depends on the number of executors at that moment.
+    counted = materialize(_count_within_blocks(marked))
     numbered = (
-        _count_within_blocks(marked)
-        .join(starts.join_side(), _BLOCK)
+        counted.join(measure(_block_starts(counted)).join_side(), _BLOCK)
         .selectExpr("*", "is_odd = starts_quoted AS closes", "if(starts_quoted, odd_ends, even_ends) AS ends")
         .where("NOT (closes AND blank)")
         .selectExpr("*", "records_before + ends - int(closes) AS record_no")
