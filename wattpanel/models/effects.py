@@ -27,6 +27,10 @@ from wattpanel.sources.scratch import Measured, materialize, measure
 # A solution leaves in each level a mean residual of at most this share of the largest cell mean.
 TOLERANCE = 1e-13
 
+# Without a penalty, a constant can move freely between the factors, and noise in the sums of a large level
+# then makes the system unsolvable. This much penalty per row pins the constant, well within the tolerance.
+_DAMPING = 2e-14
+
 
 def solve_in_memory(
     first: np.ndarray, second: np.ndarray, n: np.ndarray, totals: np.ndarray, alpha: float
@@ -41,9 +45,10 @@ def solve_in_memory(
 
     first_weight = np.bincount(first, n) + alpha
     share = n / first_weight[first]
-    diagonal = np.bincount(second, n * (1 - share)) + alpha
+    penalty = alpha + _DAMPING * np.bincount(second, n)
+    diagonal = np.bincount(second, n * (1 - share)) + penalty
     effects = solve_vector(
-        multiply=lambda guess: left_by_first(n * guess[:, second]) + alpha * guess,
+        multiply=lambda guess: left_by_first(n * guess[:, second]) + penalty * guess,
         precondition=lambda residual: ratio(residual, diagonal),
         target=left_by_first(totals),
         allowed=TOLERANCE * np.abs(totals / n).max(axis=1, keepdims=True) * np.bincount(second, n),
@@ -103,9 +108,10 @@ class CrossedEffects:
         n, total = local["n"].to_numpy(), local["total"].to_numpy()
         taken, own, shares = (sums[name].to_numpy() for name in ("taken", "own", "shares"))
         clusters, _ = pd.factorize(local["cluster"].to_pandas(), use_na_sentinel=False)
+        penalty = self.alpha + _DAMPING * n
         effects = solve_vector(
-            multiply=lambda guess: (n + self.alpha) * guess - _taken_by_first(patterns, guess),
-            precondition=_by_cluster(clusters, n + self.alpha - own, self.alpha * (1 + shares)),
+            multiply=lambda guess: (n + penalty) * guess - _taken_by_first(patterns, guess),
+            precondition=_by_cluster(clusters, n - own + penalty, self.alpha * shares + penalty),
             target=total - taken,
             allowed=allowed_per_row * n,
         )
@@ -128,6 +134,7 @@ class CrossedEffects:
     def _many_levels(self, cells: DataFrame, levels: Measured, allowed_per_row: float) -> Measured:
         """The second factor's effects as a table, which each pass joins to the cells."""
         second, same_first = list(self.second), Window.partitionBy(*self.first)
+        penalty = self.alpha + _DAMPING * F.col("n")
 
         def left_by_first(amount: Column) -> Column:
             return amount - F.col("share") * F.sum(amount).over(same_first)
@@ -136,13 +143,16 @@ class CrossedEffects:
             guessed = shared.join(state.select(*second, "guess"), second)
             left = guessed.withColumn("left", left_by_first(F.expr("n * guess"))).groupBy(*second)
             summed = state.join(left.agg(*named(product="sum(left)")), second)
-            return summed.withColumn("product", F.col("product") + self.alpha * F.col("guess"))
+            return summed.withColumn("product", F.col("product") + penalty * F.col("guess"))
 
         merged = cells.groupBy(*dict.fromkeys([*self.first, *second])).agg(*named(n="sum(n)", total="sum(total)"))
         shared = materialize(merged.withColumn("share", F.col("n") / (F.sum("n").over(same_first) + self.alpha)))
-        unknowns = shared.withColumn("left", left_by_first(F.col("total"))).groupBy(*second)
-        diagonal, allowed = F.expr("sum(n * (1 - share))") + self.alpha, F.sum("n") * allowed_per_row
-        system = materialize(unknowns.agg(*named(n="sum(n)", target="sum(left)", diagonal=diagonal, allowed=allowed)))
+        system = materialize(
+            shared.withColumn("left", left_by_first(F.col("total")))
+            .groupBy(*second)
+            .agg(*named(n="sum(n)", target="sum(left)", diagonal="sum(n * (1 - share))"))
+            .withColumns({"diagonal": F.col("diagonal") + penalty, "allowed": F.col("n") * allowed_per_row})
+        )
         return Measured(solve_table(system, multiply).select(*second, "n", *named(effect="solution")), levels.n_bytes)
 
 

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from wattpanel.sources.scratch import measure
 
-MAX_ITERATIONS = 10_000
+# Tens of iterations are usual. A long chain of weakly linked levels takes a few per level.
+MAX_ITERATIONS = 100_000
 
 Operator = Callable[[np.ndarray], np.ndarray]
 
