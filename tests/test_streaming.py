@@ -30,7 +30,7 @@ from wattpanel.queries import streams
 from wattpanel.queries.common import staged_bills
 from wattpanel.schema import KEY_AND_PLACE
 from wattpanel.sources import tables
-from wattpanel.sources.inputs import stream_deliveries
+from wattpanel.sources.inputs import read_input, stream_deliveries
 from wattpanel.sources.warehouse import Warehouse
 from wattpanel.streaming import deliveries
 from wattpanel.streaming.uploads import stage_uploads
@@ -161,6 +161,11 @@ def test_each_landed_file_is_staged_once(spark, warehouse, odd_dir, tmp_path):
         layers.load_staging(warehouse, frame(spark, [bill()]))
 
 
+def test_the_feed_may_be_a_folder_of_files(spark, odd_dir, tmp_path):
+    read_input(spark, odd_dir, "usage_feed").repartition(3).write.parquet(str(tmp_path / "usage_feed.parquet"))
+    assert_same_rows(streams.stream_dq_monitor(spark, str(tmp_path)), run_statement("stream_dq_monitor", odd_dir))
+
+
 def test_a_stream_with_an_interval_keeps_running(spark, tmp_path):
     warehouse = Warehouse.scratch(spark)
     query = deliveries.monitor_quality(warehouse, stream_deliveries(spark, str(tmp_path)), every="100 milliseconds")

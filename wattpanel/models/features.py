@@ -20,6 +20,8 @@ from wattpanel.session import in_parallel
 from wattpanel.sources.scratch import Measured, measure
 
 TARGET = "lusage"
+
+# The numeric and the categorical features, each in the order of the feature vector.
 NUMBERS = ("month", "size_sqft", *HISTORY)
 PLACES = ("mozip", "zipcode")
 CATEGORIES = (*PLACES, *FLAGS)

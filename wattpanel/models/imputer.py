@@ -15,6 +15,7 @@ from wattpanel.operators.staging import with_reading, without_reading
 from wattpanel.schema import KEY_AND_PLACE
 from wattpanel.session import in_parallel
 
+# The impute_strategy of every fill.
 STRATEGY = "ridge_linear_model"
 
 

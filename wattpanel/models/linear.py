@@ -16,6 +16,7 @@ from wattpanel.schema import FLAGS
 from wattpanel.session import small_table
 from wattpanel.sources.scratch import Measured, measure
 
+# The column that scoring adds.
 PREDICTION = "lusage_pred_model"
 INTERCEPT = "intercept"
 

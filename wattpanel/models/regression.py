@@ -21,6 +21,7 @@ from wattpanel.operators.staging import with_reading
 from wattpanel.schema import FLAGS
 from wattpanel.session import in_parallel
 
+# The default penalty on the summed squared weights.
 RIDGE_ALPHA = 1.0
 
 # Columns that vary by less than this share of their magnitude are constant or collinear but for arithmetic noise.

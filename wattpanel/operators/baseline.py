@@ -18,7 +18,10 @@ from wattpanel.operators.staging import with_reading, without_reading
 from wattpanel.schema import LOCATION, USAGE
 from wattpanel.sources.scratch import measure
 
+# The impute_strategy of every fill, whichever level supplied it.
 STRATEGY = "median_by_mozip_zipcode_month"
+
+# The key of level 2. That of level 1 is LOCATION.
 SEASON = ("zipcode", "month")
 
 # One key for the groups of all levels. The parts that a level does not use are zero or empty.

@@ -13,6 +13,7 @@ from wattpanel.functions.columns import named
 from wattpanel.functions.scalars import bin_number
 from wattpanel.operators.quantiles import column_quantiles
 
+# The default number of bins of a histogram, and per axis of a grid.
 BINS = 50
 
 

@@ -18,8 +18,11 @@ from wattpanel.operators.numbering import number_copies
 from wattpanel.schema import BILL_COLUMNS
 from wattpanel.sources.scratch import materialize
 
+# The default seed, and the share of readings that a model is tested on rather than trained on.
 SEED = 42
 HOLDOUT_SHARE = 0.2
+
+# The most rows in a sample for a scatter plot, and in a preview for interactive work.
 PLOT_ROWS = 20_000
 PREVIEW_ROWS = 100_000
 _PREVIEW_TASKS = 8

@@ -57,13 +57,13 @@ KEY_AND_PLACE = (*BILL_KEY, "zipcode", "mozip")
 LOCATION = ("year", "month", "mozip")
 
 # The history columns hold fixed months, April to September 2009. They are not rolling lags.
-HISTORY = tuple(f"lusage{number}" for number in range(1, 7))
+HISTORY = ("lusage1", "lusage2", "lusage3", "lusage4", "lusage5", "lusage6")
 HISTORY_BY_MONTH = dict(enumerate(HISTORY, start=4))
 USAGE = ("lusage", *HISTORY)
 
 # Within each of these two sets at most one flag should be true; all false means the lowest level.
 SIZE_FLAGS = ("hhsize2", "hhsize3", "hhsize4", "hhsize5plus")
-INCOME_FLAGS = tuple(f"income{band}" for band in range(2, 10))
+INCOME_FLAGS = ("income2", "income3", "income4", "income5", "income6", "income7", "income8", "income9")
 FLAGS = ("children", "owner", *SIZE_FLAGS, *INCOME_FLAGS)
 
 
