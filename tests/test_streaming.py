@@ -161,6 +161,15 @@ def test_each_landed_file_is_staged_once(spark, warehouse, odd_dir, tmp_path):
         layers.load_staging(warehouse, frame(spark, [bill()]))
 
 
+def test_a_flood_of_resent_copies_is_thinned_before_the_shuffle(spark, warehouse, tmp_path):
+    pq.write_table(arrow_table("usage_feed", [delivery(1, 0)] * 30_000 + [delivery(2, 0)]), tmp_path / "flood.parquet")
+    query = deliveries.monitor_quality(warehouse, stream_deliveries(spark, str(tmp_path)))
+    query.awaitTermination()
+    (dedupe,) = (state for state in query.recentProgress[0].stateOperators if state.operatorName == "dedupe")
+    assert dedupe.customMetrics["numDroppedDuplicateRows"] < 10
+    assert values(warehouse.read(tables.DELIVERY_QUALITY), "n") == [2]
+
+
 def test_the_feed_may_be_a_folder_of_files(spark, odd_dir, tmp_path):
     read_input(spark, odd_dir, "usage_feed").repartition(3).write.parquet(str(tmp_path / "usage_feed.parquet"))
     assert_same_rows(streams.stream_dq_monitor(spark, str(tmp_path)), run_statement("stream_dq_monitor", odd_dir))

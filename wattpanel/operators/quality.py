@@ -11,6 +11,9 @@ from wattpanel.functions.scalars import count_true, finite_or_null, is_finite
 from wattpanel.operators.staging import is_staged
 from wattpanel.schema import BILL_SCHEMA, INCOME_FLAGS, KEY_AND_PLACE, SIZE_FLAGS, STUDY_WINDOW, USAGE, StudyWindow
 
+# All that run_checks reads.
+CHECKED_COLUMNS = ("year", "month", "lusage", "children", "size_sqft", *SIZE_FLAGS, *INCOME_FLAGS)
+
 
 def violations(window: StudyWindow = STUDY_WINDOW) -> dict[str, Column]:
     """Conditions that are true for a bill with an impossible value. Nulls violate nothing."""

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from wattpanel.schema import BILL_SCHEMA, DELIVERY_SCHEMA
 
-# A backlog is worked off in micro-batches of this size, which also bounds what one hot key sends to a task.
+# A backlog is worked off in micro-batches of this size.
 BYTES_PER_BATCH = 16 * 1024**3
 
 SCHEMAS: dict[str, StructType | str] = {

@@ -5,6 +5,10 @@ None of them uses a watermark, because a watermark drops late rows and a bill co
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,7 +20,7 @@ from wattpanel.models.imputer import fill_from_model
 from wattpanel.operators.baseline import exact_medians, fill_usage
 from wattpanel.operators.deliveries import newest
 from wattpanel.operators.insights import readings_by_period
-from wattpanel.operators.quality import run_checks
+from wattpanel.operators.quality import CHECKED_COLUMNS, run_checks
 from wattpanel.operators.staging import stage, with_reading
 from wattpanel.plans.modelling import RIDGE_MODEL, load_model
 from wattpanel.plans.updates import upsert_bills
@@ -27,15 +31,25 @@ from wattpanel.streaming.sinks import append_to, apply_batches, mirror_to
 
 
 def once_each(deliveries: DataFrame) -> DataFrame:
-    """Drop resent deliveries. The state is one id per delivery, and a copy is discarded without being buffered."""
-    return deliveries.dropDuplicates(["delivery_id"])
+    """Drop resent deliveries. The state is one id per delivery.
+
+    Spark does not combine the duplicates of a stream on the map side. So they are first thinned within
+    each Arrow batch, or a flood of copies would all be sent to the one task that owns their id.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch["delivery_id"], return_index=True)
+            yield batch.take(firsts)
+
+    return deliveries.mapInArrow(thin, deliveries.schema).dropDuplicates(["delivery_id"])
 
 
 def monitor_quality(
     warehouse: Warehouse, deliveries: DataFrame, window: StudyWindow = STUDY_WINDOW, every: str | None = None
 ) -> StreamingQuery:
     """Keep the quality suite's counts per day of issue, over all deliveries, so that a bad day stands out."""
-    dated = once_each(deliveries).withColumn("sent_date", utc_date("sent_at"))
+    dated = once_each(deliveries.select("delivery_id", utc_date("sent_at").alias("sent_date"), *CHECKED_COLUMNS))
     return mirror_to(warehouse, tables.DELIVERY_QUALITY, run_checks(dated, "sent_date", window=window), every)
 
 
