@@ -60,6 +60,18 @@ def test_long_text_counts_against_the_broadcast_limit(spark):
         assert not measure(spark.range(10).selectExpr("repeat('x', 5000) AS key")).is_small
 
 
+def test_keys_too_many_to_broadcast_still_filter_before_the_shuffle(spark):
+    rows = spark.range(20_000).selectExpr("int(id) AS number", "string(id % 7) AS name")
+    with session_settings(spark, {BROADCAST_BYTES.key: 8000}):
+        wanted = measure(rows.where("number % 100 = 0").selectExpr("bigint(number) AS number", "name"))
+        assert not wanted.is_small
+        assert wanted.where("number < 1000").is_small
+        candidates = wanted.prefilter(rows, ["number", "name"])
+        assert "SortMergeJoin" not in plan_of(candidates)
+        assert candidates.count() < 1200
+        assert values(wanted.select_from(rows, ["number", "name"]), "number") == list(range(0, 20_000, 100))
+
+
 @pytest.mark.parametrize(("hot_value", "median"), [("6.5D", 6.5), ("6.5D + id * 1e-12D", 6.5 + 149_998.5e-12)])
 def test_little_of_a_hot_group_is_ever_sorted(spark, monkeypatch, hot_value, median):
     selections = []

@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 
 from tests.support import assert_same_rows, run_statement
+from wattpanel.limits import BROADCAST_BYTES
 from wattpanel.queries.statements import statements
+from wattpanel.session import session_settings
 
 NAMES = sorted(statements())
 
@@ -40,3 +42,9 @@ def test_odd_tables(run_query, name, odd_dir):
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
 def test_methods_for_huge_tables(run_query, name, odd_dir, as_if_huge):
     assert_same_rows(run_query(name, odd_dir), run_statement(name, odd_dir))
+
+
+@pytest.mark.parametrize("name", SIZE_DEPENDENT)
+def test_methods_for_lookups_just_too_large_to_broadcast(spark, run_query, name, odd_dir):
+    with session_settings(spark, {BROADCAST_BYTES.key: 6000}):
+        assert_same_rows(run_query(name, odd_dir), run_statement(name, odd_dir))

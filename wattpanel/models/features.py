@@ -117,7 +117,7 @@ def attach_by_place(rows: DataFrame, table: Measured, value: str, fills: Mapping
     """
     for name in PLACES:
         level = f"{name}_level"
-        entries = table.join_side().where(F.col("feature") == name)
+        entries = table.where(F.col("feature") == name).join_side()
         entries = entries.select(*keys, F.col("level").alias(level), F.col(value).alias(f"{name}_{value}"))
         rows = rows.withColumn(level, F.coalesce(name, fills[name])).join(entries, [*keys, level], "left").drop(level)
     return rows

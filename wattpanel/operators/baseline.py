@@ -76,7 +76,7 @@ class GroupLookup:
         return self._level(2, "place AS zipcode", "month")
 
     def _level(self, level: int, *keys: str) -> DataFrame:
-        groups = self._groups.join_side().where(F.col("level") == level)
+        groups = self._groups.where(F.col("level") == level).join_side()
         return groups.select(*map(F.expr, keys), F.struct(*self.overall).alias(f"level{level}"))
 
 

@@ -39,9 +39,11 @@ def duplicate_bills(staged: DataFrame) -> DataFrame:
     """Households billed several times in a month; ``n_versions`` is 1 if the bills are plain copies."""
     bills = with_household(staged)
     repeated = measure(bills.groupBy(*BILL_KEY).count().where("count > 1"))
-    versions = repeated.prefilter(bills, BILL_KEY).groupBy(*BILL_COLUMNS).count()
+    # Written out, or the aggregates would keep the join's partitioning and a hot key would stay in one task.
+    suspects = materialize(repeated.select_from(bills, BILL_KEY, "left_semi"))
+    versions = suspects.groupBy(*BILL_COLUMNS).count()
     readings = versions.groupBy(*BILL_KEY, "lusage").agg(*named(bills="sum(count)", versions="count(*)"))
-    keys = readings.groupBy(*BILL_KEY).agg(
+    return readings.groupBy(*BILL_KEY).agg(
         *named(
             n="sum(bills)",
             n_versions="sum(versions)",
@@ -50,7 +52,6 @@ def duplicate_bills(staged: DataFrame) -> DataFrame:
             max_lusage="max(lusage)",
         )
     )
-    return keys.where("n > 1")
 
 
 def mozip_conflicts(staged: DataFrame) -> DataFrame:

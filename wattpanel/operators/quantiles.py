@@ -100,7 +100,7 @@ def _locate(values: DataFrame, keys: Sequence[str], is_wanted: Column) -> tuple[
     if bands.metrics["crowded"]:
         values = materialize(_inside(values, bands, keys).select(*values.columns))
     while bands.metrics["crowded"]:
-        finer = _finer_histogram(_inside(values, measure(bands.rows.where(is_crowded)), keys), keys)
+        finer = _finer_histogram(_inside(values, bands.where(is_crowded), keys), keys)
         bands = wanted(bands.rows.where(~is_crowded).unionByName(finer))
     return values, bands
 
@@ -122,5 +122,5 @@ def _finer_histogram(banded: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _inside(values: DataFrame, bands: Measured, keys: Sequence[str]) -> DataFrame:
     """The values in those bands that are not constant. The bucket in the join key spreads a hot group."""
-    chosen = bands.join_side().where("lo < hi").drop("size")
-    return values.join(chosen, [*keys, "bucket"]).where("value >= lo AND value <= hi")
+    candidates = bands.where("lo < hi").select_from(values, [*keys, "bucket"])
+    return candidates.where("value >= lo AND value <= hi").drop("size")

@@ -26,6 +26,7 @@ from wattpanel.sources import folders
 # What a row costs in a hash table apart from its text: a fixed overhead and one word per column.
 _ROW_BYTES = 64
 _COLUMN_BYTES = 8
+_WORD_BITS = 64
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -96,9 +97,31 @@ class Measured:
         """The rows for a join: broadcast if small, else shuffled, which lets Spark split hot keys."""
         return F.broadcast(self.rows) if self.is_small else self.rows
 
+    def where(self, condition: Column | str) -> Measured:
+        """Some of the rows. Part of a large table is measured anew, since it may be small."""
+        part = self.rows.where(condition)
+        return Measured(part, self.n_bytes) if self.is_small else measure(part)
+
     def prefilter(self, other: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """``other`` without the rows whose keys do not occur here, if that takes no shuffle; else all of it."""
-        return other.join(self.join_side(), list(keys), "left_semi") if self.is_small else other
+        """Drop rows of ``other`` whose keys do not occur here, as far as that takes no shuffle. Matches all stay.
+
+        Keys that are too many to broadcast are hashed into a bitmap as large as the limit allows.
+        """
+        if self.is_small:
+            return other.join(self.join_side(), list(keys), "left_semi")
+        n_words = BROADCAST_BYTES.of(other.sparkSession) // (_ROW_BYTES + 2 * _COLUMN_BYTES)
+        if self.rows.count() >= n_words * _WORD_BITS:
+            return other
+        digest = F.xxhash64(*(F.col(key).cast(self.rows.schema[key].dataType) for key in keys))
+        word, bit = F.pmod(F.shiftright(digest, 8), F.lit(n_words)), F.pmod(digest, F.lit(_WORD_BITS)).cast("int")
+        positions = self.rows.select(*named(_word=word, bit=bit))
+        bitmap = positions.groupBy("_word").agg(*named(_bits="bit_or(shiftleft(1L, bit))"))
+        return other.join(F.broadcast(bitmap), (word == F.col("_word")) & (F.getbit("_bits", bit) == 1), "left_semi")
+
+    def select_from(self, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+        """An inner or semi join in which few rows of ``other`` match. Most of the rest are never shuffled."""
+        candidates = other if self.is_small else self.prefilter(other, keys)
+        return candidates.join(self.join_side(), list(keys), how)
 
 
 def measure(rows: DataFrame, **metrics: Column | str) -> Measured:
