@@ -39,8 +39,10 @@ def duplicate_bills(staged: DataFrame) -> DataFrame:
     """Households billed several times in a month; ``n_versions`` is 1 if the bills are plain copies."""
     bills = with_household(staged)
     repeated = measure(bills.groupBy(*BILL_KEY).count().where("count > 1"))
-    # Written out, or the aggregates would keep the join's partitioning and a hot key would stay in one task.
-    suspects = materialize(repeated.select_from(bills, BILL_KEY, "left_semi"))
+    suspects = repeated.select_from(bills, BILL_KEY, "left_semi")
+    if not repeated.is_small:
+        # Otherwise the aggregates would keep the join's partitioning, and a hot key would stay in one task.
+        suspects = materialize(suspects)
     versions = suspects.groupBy(*BILL_COLUMNS).count()
     readings = versions.groupBy(*BILL_KEY, "lusage").agg(*named(bills="sum(count)", versions="count(*)"))
     return readings.groupBy(*BILL_KEY).agg(

@@ -8,6 +8,7 @@ from wattpanel.models.linear import PREDICTION
 from wattpanel.plans.modelling import train_ridge_model
 from wattpanel.queries.common import IMPUTED_COLUMNS, STAGED_COLUMNS, landing_folder, staged_bills
 from wattpanel.schema import KEY_AND_PLACE
+from wattpanel.session import MANY_SMALL_FILES, session_settings
 from wattpanel.sources import tables
 from wattpanel.sources.inputs import stream_deliveries
 from wattpanel.sources.warehouse import Warehouse
@@ -18,7 +19,8 @@ from wattpanel.streaming.uploads import stage_uploads
 def stream_csv_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging table that results from loading each upload once as it lands."""
     warehouse = Warehouse.scratch(spark)
-    stage_uploads(warehouse, landing_folder(spark, data_dir)).awaitTermination()
+    with session_settings(spark, MANY_SMALL_FILES):
+        stage_uploads(warehouse, landing_folder(spark, data_dir)).awaitTermination()
     return warehouse.read(tables.STREAMED_STAGING).select("file_id", *STAGED_COLUMNS)
 
 

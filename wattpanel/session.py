@@ -13,6 +13,12 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# Uploads are many and small. By default few would share a task, and each would get one just to look up its size.
+MANY_SMALL_FILES = {
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "128",
+}
+
 # Results do not depend on these settings, so the library also runs in a session made elsewhere.
 _SETTINGS = {
     "spark.ui.enabled": "false",
@@ -24,8 +30,7 @@ _SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # The JVM would interpret any longer method, which is far slower than doing without whole-stage code.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # Uploads are many and small, so more of them should share a task.
-    "spark.sql.files.openCostInBytes": "512k",
+    **MANY_SMALL_FILES,
 }
 
 

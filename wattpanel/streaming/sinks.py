@@ -16,7 +16,13 @@ from wattpanel.session import session_settings
 from wattpanel.sources.scratch import scratch_scope
 from wattpanel.sources.warehouse import Table, Warehouse
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# No lateness is too great for these streams, so their state never expires and must not live on the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 _STARTING = threading.Lock()
 
 
@@ -53,20 +59,12 @@ def _start(warehouse: Warehouse, table: Table, writer: DataStreamWriter, every:
     spark = warehouse.spark
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     # A stream copies the session's settings as it starts, so they need to change only for that moment.
-    with _STARTING, session_settings(spark, _lacking_settings(spark)):
+    with _STARTING, session_settings(spark, _unless_set(spark, _STATE_ON_DISK)):
         return writer.start(
             queryName=f"{warehouse.database}.{table.name}",
             checkpointLocation=f"{warehouse.location}/_checkpoints/{table.name}",
         )
 
 
-def _lacking_settings(spark: SparkSession) -> dict[str, object]:
-    """What a stream should run with, as far as the session does not say otherwise."""
-    preferred = {
-        # No lateness is too great for these streams, so their state never expires and must not live on the heap.
-        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
-        # Spark would otherwise start one task per file of a batch, just to look up its size.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": 2 * spark.sparkContext.defaultParallelism,
-    }
-    return {key: value for key, value in preferred.items() if spark.conf.get(key, None) is None}
+def _unless_set(spark: SparkSession, settings: dict[str, str]) -> dict[str, str]:
+    return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
