@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -53,8 +53,14 @@ def create(spark: SparkSession, path: str) -> None:
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
+    write_bytes(spark, path, b"")
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file."""
     system, location = _resolve(spark, path)
-    system.create(location).close()
+    with closing(system.create(location)) as stream:
+        stream.write(content)
 
 
 def temporary_folder(spark: SparkSession, parent: str) -> str:
