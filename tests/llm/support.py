@@ -29,7 +29,7 @@ ODD_TEXTS = [
 # Names that the operators use for their own columns.
 CLASHING = (
     "count value key keep edit edited_id new_text repeated_id duplicate_id spans start length words row content id "
-    "n_words n_lines kept weight group bucket part serial rank score n_tokens is_good statistics"
+    "n_words n_lines kept weight group bucket part serial rank score n_tokens is_good counts"
 ).split()
 
 
@@ -74,3 +74,13 @@ def edited(chance: random.Random, words: Sequence[str], n_edits: int) -> list[st
     for position in chance.sample(range(len(words)), n_edits):
         words[position] = f"x{chance.randrange(3)}"
     return words
+
+
+def smallest_reachable(nodes: Iterable[int], links: Iterable[tuple[int, int]]) -> dict[int, int]:
+    """For each node, the smallest one that links lead to."""
+    groups = {node: {node} for node in nodes}
+    for one, other in links:
+        if groups[one] is not groups[other]:
+            merged = groups[one] | groups[other]
+            groups.update(dict.fromkeys(merged, merged))
+    return {node: min(group) for node, group in groups.items()}

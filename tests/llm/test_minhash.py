@@ -3,27 +3,17 @@
 from __future__ import annotations
 
 import random
-from collections.abc import Iterable
 from itertools import combinations, pairwise
 
 import pytest
 
-from tests.llm.support import ODD_TEXTS, by_id, corpus, edited, sample_texts, some_words, table_of, with_clashing_columns
+from tests.llm.support import ODD_TEXTS, by_id, corpus, edited, sample_texts, smallest_reachable, some_words, table_of, with_clashing_columns
 from wattpanel.llm import queries
 from wattpanel.llm.components import connected_components
 from wattpanel.llm.minhash import Similarity, drop_near_duplicates, near_duplicates
 from wattpanel.session import session_settings, small_table
 
 
-def smallest_reachable(nodes: Iterable[int], links: Iterable[tuple[int, int]]) -> dict[int, int]:
-    groups = {node: {node} for node in nodes}
-    for one, other in links:
-        if groups[one] is not groups[other]:
-            merged = groups[one] | groups[other]
-            groups.update(dict.fromkeys(merged, merged))
-    return {node: min(group) for node, group in groups.items()}
-
-
 def all_pairs_result(texts: dict[int, str | None], width: int) -> dict[int, tuple]:
     sets = {}
     for doc, text in texts.items():

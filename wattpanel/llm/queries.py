@@ -5,9 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wattpanel.functions.columns import named
-from wattpanel.llm import lines, minhash, repeats
+from wattpanel.llm import cotraining, embeddings, lines, minhash, packing, quality_rules, repeats, sentence_pieces, token_counts
 from wattpanel.llm.corpus import read_table, texts_of
 
+# The vocabulary files in ``$TOKENIZER_DIR``, the id that closes a packed document, and the context to count against.
+PACKING_TOKENIZER = "word_bpe_49k.json"
+COUNTING_TOKENIZER = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
+END_ID = 1
+TOKEN_LIMIT = 1024
+
 
 def minhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, by a Jaccard similarity of 0.8 on pairs of words."""
@@ -27,3 +34,38 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     cut = repeats.cut_repeats(read_table(spark, data_dir, "documents"))
     digest = named(n_removed="n_bytes - length(kept)", n_spans="bigint(size(spans))", kept_sha256="sha2(kept, 256)")
     return cut.select("doc_id", "n_bytes", *digest)
+
+
+def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, with a checksum of its token ids."""
+    return packing.plan_sequences(read_table(spark, data_dir, "documents"), PACKING_TOKENIZER, END_ID)
+
+
+def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's statistics, and whether it passes the base test and the rules learned from the labels."""
+    docs = read_table(spark, data_dir, "documents")
+    rules = quality_rules.learn_rules(docs, read_table(spark, data_dir, "labels"))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return quality_rules.judge(docs, rules).select("doc_id", *counts, "base_failed", "kept", "rule")
+
+
+def document_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's size in bytes and in tokens, and whether it exceeds the context."""
+    counts = token_counts.count_tokens(read_table(spark, data_dir, "documents"), COUNTING_TOKENIZER)
+    return counts.withColumn("over_limit", counts.n_tokens > TOKEN_LIMIT)
+
+
+def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, and whether decoding them gives its text back."""
+    encoded = sentence_pieces.encode(read_table(spark, data_dir, "documents"), PIECE_MODEL, verify=True)
+    return encoded.select("doc_id", "ids", *named(n_tokens="bigint(array_size(ids))"), "is_lossless")
+
+
+def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links and group of near copies among those with its label, by a cosine of 0.93."""
+    return embeddings.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), within="label")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being good, by classifiers of its content and of its page that taught each other."""
+    return cotraining.score_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
