@@ -15,10 +15,11 @@ from wattpanel.limits import WHOLE_FILE_BYTES
 from wattpanel.plans.ingest import LoadReport, ingest
 from wattpanel.schema import BILL_COLUMNS, BILL_SCHEMA, load_schema, parse_schema
 from wattpanel.session import session_settings, small_table
-from wattpanel.sources import csv_blocks, tables
+from wattpanel.sources import tables
 from wattpanel.sources.csv_records import parse_bills, records_of_texts, records_of_uploads, with_cells
 from wattpanel.sources.inputs import read_input
 from wattpanel.sources.landing import read_records
+from wattpanel.streaming.uploads import stage_uploads
 
 BAD = "bad_cell"
 HEADER = ",".join(BILL_COLUMNS) + "\n"
@@ -113,11 +114,31 @@ def test_large_and_small_uploads_of_a_large_table_all_give_their_records(spark,
         assert_same_rows(records_of_uploads(uploads.repartition(64)), records_of_texts(uploads))
 
 
-def test_an_unclosed_quote_in_a_large_file_is_an_error_rather_than_one_huge_record(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(csv_blocks, "MAX_RECORD_LINES", 10)
-    (tmp_path / "broken.csv").write_text('header\n"open\n' + "more\n" * 100)
-    with session_settings(spark, IN_SMALL_BLOCKS), pytest.raises(Exception, match="unclosed quote in .*broken.csv"):
-        read_records(spark, str(tmp_path)).collect()
+def test_broken_quoting_gives_the_same_records_at_every_file_size(spark, tmp_path):
+    draw = random.Random(1)
+    for file_id in range(40):
+        pieces = ["word", ",", "\n", "\n", "\r\n", "\r", '""', *['"', ',"', '\n"'][: file_id % 4]]
+        text = "".join(draw.choices(pieces, k=300)) + draw.choice(["", ',"']) + "".join(draw.choices(pieces[:7], k=200))
+        (tmp_path / f"upload-{file_id}.csv").write_bytes((draw.choice(["", '\N{BOM}"']) + text).encode())
+    whole = values(read_records(spark, str(tmp_path)))
+    with session_settings(spark, {**IN_SMALL_BLOCKS, "spark.sql.files.maxPartitionNum": 8}):
+        assert values(read_records(spark, str(tmp_path))) == whole
+
+
+@pytest.mark.parametrize("limit", [100, WHOLE_FILE_BYTES.default])
+@pytest.mark.parametrize("is_stream", [False, True])
+def test_stray_quotes_and_huge_cells_cost_no_other_bill(spark, warehouse, tmp_path, limit, is_stream):
+    names = ['H5"x', "line\n" * 50_000, *(f"H{number}" for number in range(4000))]
+    cells = [names[0], f'"{names[1]}"', '"never closed', *names[2:]]
+    (tmp_path / "bills.csv").write_text(HEADER + "".join(f"{cell},2010,4,Z1,M1\n" for cell in cells))
+    with session_settings(spark, {WHOLE_FILE_BYTES.key: limit, "spark.sql.files.maxPartitionBytes": 30_000}):
+        if is_stream:
+            stage_uploads(warehouse, str(tmp_path)).awaitTermination()
+        else:
+            ingest(warehouse, str(tmp_path))
+    assert values(warehouse.read(tables.STAGING), "hh_id") == sorted(names)
+    quarantine = warehouse.read(tables.STREAMED_QUARANTINE if is_stream else tables.CSV_QUARANTINE)
+    assert values(quarantine, "record_no", "reason") == [(3, "unclosed_quote")]
 
 
 def test_a_load_replaces_the_last_one_and_reports_what_it_did(warehouse, tmp_path):

@@ -1,8 +1,10 @@
-"""The records of CSV files that are too large for one task, although quoted cells may span lines.
+"""The records of CSV files that are too large for one task, by the very grammar that small files are read with.
 
-A line ends a record if its file has an even number of quotes up to there. Each block counts its own quotes
-and record ends. A running sum over one row per block then tells each of them whether it starts inside a
-quoted cell, and at which record. Only the lines of multi-line records are ever shuffled.
+A line ends a record unless it ends inside a quoted cell, and that depends on whether it began inside one. So each
+block is followed from both beginnings, and a pass over one row per block then tells which was right, and at which
+record the block starts. Only the lines of multi-line records are ever shuffled.
+
+A quote that nothing in the rest of the file closes opens no cell: its record ends with its line.
 """
 
 from __future__ import annotations
@@ -11,16 +13,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wattpanel.functions.columns import named
+from wattpanel.sources.csv_records import can_close_quotes, ends_in_quotes
 from wattpanel.sources.scratch import materialize, measure
 
-# A record with more lines than this in one block of a large file means that a quote was never closed.
-MAX_RECORD_LINES = 10_000
-
 _BLOCK = ["object_name", "block"]
 
 
@@ -29,65 +29,79 @@ def records_of_lines(lines: DataFrame) -> DataFrame:
 
     ``lines`` has ``file_id``, ``object_name``, ``line`` and the ``block`` of the file that it was read from.
     """
-    quotes = F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))
-    marked = lines.withColumns({"flips": quotes % 2 == 1, "blank": F.col("line").isin("", "\r")})
+    line = F.col("line")
+    marks = named(
+        opens=ends_in_quotes(line),
+        stays_open=~line.contains('"') | ends_in_quotes(F.concat(F.lit('"'), line)),
+        can_close=can_close_quotes(line),
+        blank=line.isin("", "\r"),
+    )
     # A second scan might cut other blocks, since their size depends on the number of executors at that moment.
-    counted = materialize(_count_within_blocks(marked))
-    numbered = (
-        counted.join(measure(_block_starts(counted)).join_side(), _BLOCK)
-        .selectExpr("*", "is_odd = starts_quoted AS closes", "if(starts_quoted, odd_ends, even_ends) AS ends")
-        .where("NOT (closes AND blank)")
-        .selectExpr("*", "records_before + ends - int(closes) AS record_no")
+    followed = materialize(_follow_blocks(lines.select("*", *marks)))
+    # How many lines with content lie between the last that could close a quote and this one; negative before it.
+    beyond = F.expr("lines_before + n_lines - last_closer")
+    inside, is_unclosed = _actual("inside"), _actual("inside") & (beyond >= 0)
+    started = followed.join(measure(_block_starts(followed)).join_side(), _BLOCK)
+    further = F.when(inside, F.greatest(beyond, F.lit(0))).otherwise(-1)
+    is_whole = (is_unclosed & ~F.col("can_close")) | (~_actual("began") & (~inside | is_unclosed))
+    numbered = started.withColumns({"record_no": started.records_before + _actual("ends") + further, "is_whole": is_whole})
+    whole = numbered.where("is_whole AND NOT blank").selectExpr("file_id", "object_name", "record_no", "line AS record")
+    rejoined = (
+        numbered.where("NOT is_whole")
+        .groupBy("file_id", "object_name", "record_no")
+        .agg(*named(record=r"array_join(sort_array(collect_list(struct(block, position, line))).line, '\n')"))
     )
-    single = numbered.where("closes AND NOT flips").selectExpr("file_id", "object_name", "record_no", "line AS record")
-    records = single.unionByName(_rejoined(numbered.where("flips OR NOT closes")))
-    return records.withColumn("record", F.regexp_replace("record", r"\r\z", ""))
+    return whole.unionByName(rejoined).withColumn("record", F.regexp_replace("record", r"\r\z", ""))
+
+
+def _actual(name: str) -> Column:
+    """Of the two versions of a column, the one for the state in which the block really starts."""
+    return F.expr(f"if(starts_inside, {name}1, {name}0)")
 
 
-def _count_within_blocks(lines: DataFrame) -> DataFrame:
-    """Add running counts from the start of each block, in scan order. A window would shuffle and sort all lines.
+def _follow_blocks(lines: DataFrame) -> DataFrame:
+    """Add what is known from the start of each block, in scan order. A window would shuffle and sort all lines.
 
-    They are the line's ``position``, whether the number of quotes so far ``is_odd``, and how many lines
-    that are not blank have ended on an even and on an odd number.
+    That is the line's ``position`` and ``n_lines``, the number that are not blank so far; and for a block that starts
+    outside (0) and inside (1) quotes, whether the line ``began`` and ends ``inside``, and the record ``ends`` so far.
     """
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def states(opens: np.ndarray, stays_open: np.ndarray, start: bool) -> np.ndarray:
+        """The state before the first line and after each: a line either keeps it, flips it, or sets it."""
+        setter = np.maximum.accumulate(np.append(0, np.where(opens == stays_open, np.arange(len(opens)) + 1, 0)))
+        flips = np.append(0, np.cumsum(opens & ~stays_open))
+        return np.append(start, opens)[setter] ^ ((flips - flips[setter]) % 2 == 1)
+
+    def follow(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         so_far = {}
         for batch in batches:
             for block, rows in batch.groupby(_BLOCK, sort=False):
-                position, is_odd, even_ends, odd_ends = so_far.get(block, (0, False, 0, 0))
-                rows = rows.assign(
-                    position=position + np.arange(1, len(rows) + 1),
-                    is_odd=(rows.flips.cumsum() + is_odd) % 2 == 1,
-                )
-                rows["even_ends"] = even_ends + (~rows.is_odd & ~rows.blank).cumsum()
-                rows["odd_ends"] = odd_ends + (rows.is_odd & ~rows.blank).cumsum()
-                so_far[block] = tuple(rows.iloc[-1, -4:])
-                yield rows
-
-    counts = StructType.fromDDL("position bigint, is_odd boolean, even_ends bigint, odd_ends bigint")
-    return lines.mapInPandas(count, StructType([*lines.schema, *counts]))
-
-
-def _block_starts(counted: DataFrame) -> DataFrame:
-    """For each block, whether it starts inside quotes and how many records end before it."""
+                last, filled = so_far.get(block, {"inside1": True}), ~rows.blank.to_numpy()
+                added = {"position": np.ones(len(rows), dtype=bool), "n_lines": filled}
+                for case in "01":
+                    state = states(rows.opens.to_numpy(), rows.stays_open.to_numpy(), last.get(f"inside{case}", False))
+                    added |= {f"began{case}": state[:-1], f"inside{case}": state[1:], f"ends{case}": filled & ~state[1:]}
+                for count in ("position", "n_lines", "ends0", "ends1"):
+                    added[count] = last.get(count, 0) + np.cumsum(added[count])
+                so_far[block] = {name: column[-1] for name, column in added.items()}
+                yield rows.assign(**added)
+
+    cases = (f"began{case} boolean, inside{case} boolean, ends{case} bigint" for case in "01")
+    columns = StructType.fromDDL(", ".join(["position bigint", "n_lines bigint", *cases]))
+    return lines.mapInPandas(follow, StructType([*lines.schema, *columns]))
+
+
+def _block_starts(followed: DataFrame) -> DataFrame:
+    """For each block, whether it starts inside quotes, the records and lines before it, and its file's last closer."""
     earlier = Window.partitionBy("object_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    ends = F.expr("if(starts_quoted, odd_ends, even_ends)")
-    return (
-        counted.groupBy(*_BLOCK)
-        .agg(*named(flips="count_if(flips)", even_ends="max(even_ends)", odd_ends="max(odd_ends)"))
-        .withColumn("starts_quoted", F.zeroifnull(F.sum("flips").over(earlier)) % 2 == 1)
-        .withColumn("records_before", F.zeroifnull(F.sum(ends).over(earlier)))
-        .select(*_BLOCK, "starts_quoted", "records_before")
-    )
-
-
-def _rejoined(fragments: DataFrame) -> DataFrame:
-    """Put the lines of each multi-line record together again."""
-    is_runaway = F.count("*").over(Window.partitionBy(*_BLOCK, "record_no")) > MAX_RECORD_LINES
-    part = F.when(is_runaway, F.expr("raise_error('unclosed quote in ' || object_name)")).otherwise(F.col("line"))
+    totals = {name: F.max_by(name, "position") for name in ("n_lines", "inside0", "inside1", "ends0", "ends1")}
+    blocks = followed.groupBy(*_BLOCK).agg(*named(**totals, closer="max(if(can_close, n_lines, NULL))"))
+    last_set = F.last(F.expr("if(inside0 = inside1, int(inside0) + flips, NULL)"), ignorenulls=True).over(earlier)
     return (
-        fragments.withColumn("part", part)
-        .groupBy("file_id", "object_name", "record_no")
-        .agg(*named(record=r"array_join(sort_array(collect_list(struct(block, position, part))).part, '\n')"))
+        blocks.withColumn("flips", F.count_if(F.expr("inside0 AND NOT inside1")).over(earlier))
+        .withColumn("starts_inside", (F.zeroifnull(last_set) + F.col("flips")) % 2 == 1)
+        .withColumn("records_before", F.zeroifnull(F.sum(_actual("ends")).over(earlier)))
+        .withColumn("lines_before", F.zeroifnull(F.sum("n_lines").over(earlier)))
+        .withColumn("last_closer", F.max(F.expr("lines_before + closer")).over(Window.partitionBy("object_name")))
+        .select(*_BLOCK, "starts_inside", "records_before", "lines_before", "last_closer")
     )

@@ -27,11 +27,23 @@ from wattpanel.session import cached
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _RECORD = rf'(?:[^"\r\n]++|(?<![^,\n]){_QUOTED}|"|\r(?!\n|\z))++'
 _CELL = rf"((?:{_QUOTED})?+[^,]*+),"
+_STAYS_QUOTED = r'(?:[^"]++|"")*+\z'
+_ENDS_QUOTED = rf'\A(?:(?:{_QUOTED}|(?!"))[^,]*+,)*+"{_STAYS_QUOTED}'
 _NUMBER = r"(?i)\A\s*+[+-]?+(?:(?:\d++\.?+\d*+|\.\d++)(?:e[+-]?+\d++)?+|inf(?:inity)?+)\s*+\z"
 _NOT_A_NUMBER = r"(?i)\A\s*[+-]?nan\s*\z"
 _BYTE_ORDER_MARK = "\N{BOM}"
 
 
+def ends_in_quotes(text: Column) -> Column:
+    """Whether text that begins a record ends within a quoted cell. A quote opens one only at the start of a cell."""
+    return text.contains('"') & text.rlike(_ENDS_QUOTED)
+
+
+def can_close_quotes(text: Column) -> Column:
+    """Whether text has a quote that is not doubled."""
+    return text.contains('"') & ~text.rlike(rf"\A{_STAYS_QUOTED}")
+
+
 def records_of_texts(files: DataFrame) -> DataFrame:
     """The records of files held whole in the column ``csv_text``. They stay in the task that read their file."""
     text = F.col("csv_text")
@@ -72,8 +84,8 @@ def type_records(records: DataFrame, schema: StructType = BILL_SCHEMA) -> DataFr
     """Type the cells of every record, headers included, by their position in ``schema``.
 
     Adds the schema's columns, null for empty and absent cells, and a verdict: ``reason`` is null for
-    a record that can be loaded, else 'extra_cells' or 'bad_cell'; ``bad_columns`` names the cells
-    that do not fit their type and ``first_bad_value`` shows the first of them.
+    a record that can be loaded, else 'unclosed_quote', 'extra_cells' or 'bad_cell'; ``bad_columns``
+    names the cells that do not fit their type and ``first_bad_value`` shows the first of them.
     """
     cells = {name: F.get("cells", position) for position, name in enumerate(schema.names)}
     misfits = {
@@ -81,15 +93,20 @@ def type_records(records: DataFrame, schema: StructType = BILL_SCHEMA) -> DataFr
         for field in schema
         if not isinstance(field.dataType, StringType)
     }
-    reason = F.when(F.size("cells") > len(schema), "extra_cells").when(F.size("bad_columns") > 0, "bad_cell")
+    reason = (
+        F.when(F.col("is_unclosed"), "unclosed_quote")
+        .when(F.size("cells") > len(schema), "extra_cells")
+        .when(F.size("bad_columns") > 0, "bad_cell")
+    )
     first_bad = F.array_position(F.lit(schema.names), F.get("bad_columns", 0)).cast("int") - 1
     return (
-        with_cells(records)
+        with_cells(records.withColumn("is_unclosed", ends_in_quotes(F.col("record"))))
         .withColumns({field.name: _typed(cells[field.name], field.dataType) for field in schema})
         # As a generator's output the verdict stays out of reach of filter pushdown, which would
         # otherwise split the record again for every column.
         .withColumn("bad_columns", F.explode(F.array(names_where(misfits))))
         .withColumns({"reason": reason, "first_bad_value": F.get("cells", first_bad)})
+        .drop("is_unclosed")
     )
 
 
