@@ -111,6 +111,11 @@ def files_of(folder: str) -> set[Path]:
     return set(Path(folder.removeprefix("file:")).rglob("*.parquet"))
 
 
+def n_rows(files: Iterable[Path]) -> int:
+    """The number of rows in some data files."""
+    return sum(pq.read_metadata(file).num_rows for file in files)
+
+
 def _as_arrow(rows: Any) -> pa.Table:
     if isinstance(rows, pd.DataFrame):
         return pa.Table.from_pandas(rows, preserve_index=False)

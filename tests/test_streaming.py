@@ -18,7 +18,9 @@ from tests.support import (
     assert_same_rows,
     bill,
     delivery,
+    files_of,
     frame,
+    n_rows,
     run_statement,
     staged_frame,
     values,
@@ -139,6 +141,17 @@ def test_a_correction_lowers_the_maximum_even_if_its_batch_fails_once(spark, war
     assert values(warehouse.read(tables.LATEST_BILLS), "delivery_id", "n_versions") == [(2, 2)]
 
 
+def test_a_small_batch_leaves_the_stored_files_alone(spark, warehouse, tmp_path):
+    files = []
+    for part, numbers in enumerate([range(500), range(500, 510)]):
+        bills = [delivery(number, part, hh_id=f"H{number % 505}", month=4 + number % 5) for number in numbers]
+        pq.write_table(arrow_table("usage_feed", bills), tmp_path / f"{part}.parquet")
+        deliveries.keep_latest_bills(warehouse, stream_deliveries(spark, str(tmp_path))).awaitTermination()
+        files.append(files_of(warehouse.path(tables.LATEST_BILLS)))
+    assert files[0] < files[1] and n_rows(files[1] - files[0]) == 10
+    assert values(warehouse.read(tables.LATEST_USAGE), "n") == [101] * 5
+
+
 def test_each_landed_file_is_staged_once(spark, warehouse, odd_dir, tmp_path):
     uploads = pq.read_table(f"{odd_dir}/usage_files.parquet").to_pylist()
     landing = tmp_path / "office [2]"

@@ -6,13 +6,15 @@ import datetime as dt
 
 import pytest
 
-from tests.support import Stop, bill, delivery, files_of, frame, values
+from tests.support import Stop, assert_same_rows, bill, delivery, files_of, frame, n_rows, values
+from wattpanel.limits import CHANGE_BYTES, CHANGE_SETS
 from wattpanel.plans import layers
 from wattpanel.plans.imputation import impute_with_medians
 from wattpanel.plans.updates import merge_deliveries, refresh_curated
 from wattpanel.schema import StudyWindow
+from wattpanel.session import session_settings
 from wattpanel.sources.tables import IMPUTED_BASELINE, STAGING
-from wattpanel.sources.warehouse import Warehouse
+from wattpanel.sources.versions import Version
 
 APRIL, MAY, JUNE = (dt.date(2010, month, 1) for month in (4, 5, 6))
 
@@ -32,13 +34,13 @@ def april_of(warehouse):
     return values(warehouse.read(STAGING).where("month = 4"), "hh_id", "lusage", "action")
 
 
-def test_merging_is_repeatable_and_rewrites_only_what_changed(loaded):
+def test_merging_is_repeatable_and_writes_only_what_changed(loaded):
     deliveries = [delivery(1, 5, lusage=7.0), delivery(2, 5, hh_id="H2", lusage=8.0), delivery(3, 5, hh_id=None)]
     before = files_of(loaded.path(STAGING))
     assert merge(loaded, *deliveries) == [APRIL]
     assert april_of(loaded) == [(None, 2.0, None), ("H1", 7.0, "updated"), ("H2", 8.0, "inserted")]
     after = files_of(loaded.path(STAGING))
-    assert {file.parent.name for file in before ^ after} == {f"period_date={APRIL}"}
+    assert before < after and n_rows(after - before) == 2
 
     assert merge(loaded, *deliveries) == []
     assert files_of(loaded.location) == after
@@ -50,19 +52,40 @@ def test_an_older_version_that_arrives_later_loses(loaded):
     assert april_of(loaded) == [(None, 2.0, None), ("H1", 7.0, "updated"), ("H2", None, "inserted")]
 
 
-def test_a_merge_stopped_halfway_through_its_overwrite_loses_nothing(loaded, monkeypatch):
-    def lose_april_and_stop(*_):
-        for file in files_of(f"{loaded.path(STAGING)}/period_date={APRIL}"):
-            file.unlink()
+@pytest.mark.parametrize("settings", [{}, {CHANGE_SETS.key: 1}, {CHANGE_BYTES.key: 0}])
+def test_folding_and_compacting_change_no_row_for_jobs_or_for_sql(spark, loaded, settings):
+    bases = {loaded.path(STAGING)}
+    with session_settings(spark, settings):
+        for number in range(1, 6):
+            merge(loaded, delivery(number, number, hh_id=f"H{number % 3}", lusage=float(number)))
+            assert_same_rows(spark.table(loaded.full_name(STAGING.name)), loaded.read(STAGING))
+            bases.add(loaded.path(STAGING))
+    assert len(bases) == (2 if CHANGE_BYTES.key in settings else 1)
+    expected = [(None, 2.0, None), ("H0", 3.0, "inserted"), ("H1", 4.0, "updated"), ("H2", 5.0, "inserted")]
+    assert april_of(loaded) == expected
+    assert sum("_changes" in file for file in loaded.read(STAGING).inputFiles()) <= (1 if settings else 5)
+
+    layers.load_staging(loaded, frame(spark, [bill(lusage=9.0)]))
+    assert april_of(loaded) == [("H1", 9.0, None)]
+
+
+@pytest.mark.parametrize("job", [lambda table: merge(table, delivery(2, 6, lusage=9.0)), lambda table: table.compact(STAGING)])
+def test_a_write_stopped_halfway_is_not_seen_and_loses_nothing(loaded, monkeypatch, job):
+    def lose_a_file_and_stop(*_):
+        (files_of(loaded.location) - before).pop().unlink()
         raise Stop
 
-    with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(Warehouse, "replace_partitions", lose_april_and_stop)
-        merge(loaded, delivery(1, 5, lusage=7.0))
+    impute_with_medians(loaded)
     merge(loaded, delivery(1, 5, lusage=7.0))
+    before = files_of(loaded.location)
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(Version, "commit", lose_a_file_and_stop)
+        job(loaded)
     assert april_of(loaded) == [(None, 2.0, None), ("H1", 7.0, "updated")]
+    refresh_curated(loaded)
+    assert values(layers.read_curated(loaded), "period_date") == [APRIL, MAY, JUNE]
 
-    # The recovered update must not be applied again over newer ones.
+    job(loaded)
     merge(loaded, delivery(2, 6, lusage=9.0))
     merge(loaded)
     assert april_of(loaded) == [(None, 2.0, None), ("H1", 9.0, "updated")]

@@ -94,6 +94,14 @@ def test_a_run_replaces_only_its_own_rows_and_sql_sees_it(spark, warehouse, mode
     assert values(warehouse.read(CURATED_QUARANTINE), "run", "lacking") == [("baseline", ["hh_id"])]
 
 
+def test_a_write_of_one_run_or_batch_registers_only_its_own_partitions(spark, warehouse):
+    layers.append_curated(warehouse, imputed(spark, bill(month=8)), "baseline")
+    Path(warehouse.path(CURATED).removeprefix("file:"), "run=unlisted", "period_date=2010-04-01").mkdir(parents=True)
+    layers.append_curated(warehouse, imputed(spark, bill()), "baseline")
+    known = values(spark.sql(f"SHOW PARTITIONS {warehouse.full_name(CURATED.name)}"), "partition")
+    assert known == ["run=baseline/period_date=2010-04-01"]
+
+
 def test_an_append_that_lacks_a_column_is_refused(spark, warehouse):
     layers.append_curated(warehouse, imputed(spark, bill()), "baseline")
     with pytest.raises(ValueError, match="lack the columns ingestion_ts"):

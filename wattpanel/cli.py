@@ -16,8 +16,8 @@ from wattpanel.plans.workflow import run_workflow
 from wattpanel.schema import BILL_SCHEMA, STUDY_WINDOW, StudyWindow, load_schema
 from wattpanel.session import get_session
 from wattpanel.sources.inputs import read_bills, read_deliveries, stream_deliveries
-from wattpanel.sources.tables import STAGING
-from wattpanel.sources.warehouse import Table, Warehouse
+from wattpanel.sources.tables import STAGING, named_table
+from wattpanel.sources.warehouse import Warehouse
 from wattpanel.streaming import deliveries
 from wattpanel.streaming.uploads import stage_uploads
 
@@ -48,7 +48,7 @@ _ARGUMENTS = {
     "--unfiltered": {"action": "store_true", "help": "stage every raw row, whatever its date"},
     "--alpha": {"type": float, "default": RIDGE_ALPHA, "help": "ridge penalty"},
     "--model": {"choices": [modelling.LINEAR_MODEL, modelling.RIDGE_MODEL], "default": modelling.LINEAR_MODEL},
-    "--table": {"type": Table, "default": STAGING, "help": "table of bills; by default staging"},
+    "--table": {"type": named_table, "default": STAGING, "help": "table of bills; by default staging"},
     "--label": {"default": "lusage", "help": "column with the true values"},
     "--reader": {"required": True, "help": "principal, such as group:analysts"},
     "--view": {"required": True, "help": "name of the view"},
@@ -116,6 +116,11 @@ def _merge(warehouse: Warehouse, options: Namespace) -> None:
     updates.merge_deliveries(warehouse, read_deliveries(warehouse.spark, options.deliveries), options.window)
 
 
+def _compact(warehouse: Warehouse, options: Namespace) -> None:
+    """Work the merged changes into a table's own files, which makes reading it cheaper."""
+    warehouse.compact(options.table)
+
+
 def _refresh(warehouse: Warehouse, _: Namespace) -> None:
     """Bring the curated baseline rows up to date with staging."""
     updates.refresh_curated(warehouse)
@@ -180,6 +185,7 @@ _JOBS = {
     "train": (_train, ["--model"]),
     "evaluate": (_evaluate, ["--model", "--table", "--label"]),
     "merge": (_merge, ["deliveries"]),
+    "compact": (_compact, ["--table"]),
     "refresh": (_refresh, []),
     "report": (_report, ["report"]),
     "publish": (_publish, ["policies", "--reader", "--view"]),

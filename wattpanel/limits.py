@@ -32,3 +32,9 @@ SOLVER_BYTES = Limit("spark.wattpanel.solverBytes", 256 * _MIB)
 
 # A CSV file up to this size is parsed by one task, without a shuffle. A larger one is read block by block.
 WHOLE_FILE_BYTES = Limit("spark.wattpanel.wholeFileBytes", 32 * _MIB)
+
+# A table's change sets are folded into one when there are more than this many.
+CHANGE_SETS = Limit("spark.wattpanel.changeSets", 16)
+
+# Change sets up to this size stay beside their table. Larger ones are worked into it once they are a good part of it.
+CHANGE_BYTES = Limit("spark.wattpanel.changeBytes", 32 * _MIB)

@@ -1,4 +1,4 @@
-"""Bringing stored tables up to date with late bills. Only the months that change are rewritten."""
+"""Bringing stored tables up to date with late bills. An upsert writes only the bills that change."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattpanel.operators.baseline import fill_usage
-from wattpanel.operators.deliveries import apply_changes, differing_months, pending_changes
+from wattpanel.operators.deliveries import differing_months, pending_changes
 from wattpanel.operators.staging import split_by_required, stage, stamp, with_household
 from wattpanel.plans.layers import BASELINE_RUN, read_curated, read_staging
 from wattpanel.schema import STUDY_WINDOW, StudyWindow
@@ -22,29 +22,19 @@ log = logging.getLogger(__name__)
 
 
 def upsert_bills(warehouse: Warehouse, table: Table, bills: DataFrame) -> list[dt.date]:
-    """Let each bill replace the table's rows of its household and month; return the months rewritten."""
-    warehouse.recover(table)
-    changes = measure(bills)
-    months = _months_of(changes.rows)
-    if not months:
-        return months
-    stored = warehouse.read(table).where(F.col("period_date").isin(months))
-    if stored.isEmpty():
-        warehouse.replace_partitions(table, table.cluster(changes.rows))
-    else:
-        # Few changes are broadcast, which leaves the stored rows clustered. Many take a shuffle that does not.
-        merged = apply_changes(stored, changes)
-        warehouse.update_partitions(table, merged if changes.is_small else table.cluster(merged))
-    return months
+    """Let each bill replace the table's rows of its household and month; return the months that it touched."""
+    changes = measure(bills, months="collect_set(period_date)")
+    if changes.n_bytes:
+        warehouse.upsert(table, changes)
+    return sorted(changes.metrics["months"])
 
 
 def merge_deliveries(warehouse: Warehouse, deliveries: DataFrame, window: StudyWindow = STUDY_WINDOW) -> list[dt.date]:
-    """Upsert delivered bills into staging; return the months rewritten.
+    """Upsert delivered bills into staging; return the months that changed.
 
     Staging remembers the version of each merged bill, so deliveries may come in any order and any
     number of times.
     """
-    warehouse.recover(STAGING)
     changes = pending_changes(warehouse.read(STAGING), stage(deliveries, window))
     months = upsert_bills(warehouse, STAGING, stamp(changes))
     log.info("merged deliveries into %d months of staging", len(months))

@@ -45,6 +45,12 @@ def names_in(spark: SparkSession, path: str) -> Iterator[str]:
         yield from (entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files below a folder."""
+    system, location = _resolve(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def create(spark: SparkSession, path: str) -> None:
     """Make a folder, unless it exists."""
     system, location = _resolve(spark, path)

@@ -6,7 +6,7 @@ from dataclasses import replace
 
 from pyspark.sql.types import ArrayType, BooleanType, DateType, DoubleType, LongType, StringType, TimestampType
 
-from wattpanel.schema import BILL_SCHEMA, CURATED_SCHEMA, DELIVERY_SCHEMA, with_fields
+from wattpanel.schema import BILL_KEY, BILL_SCHEMA, CURATED_SCHEMA, DELIVERY_SCHEMA, with_fields
 from wattpanel.sources.warehouse import Table
 
 CLUSTERING = ("zipcode", "mozip", "hh_id")
@@ -36,6 +36,7 @@ STAGING = Table(
     partition_by=BY_MONTH,
     cluster_by=CLUSTERING,
     optional=("file_id", "delivery_id", "sent_at", "action"),
+    key=BILL_KEY,
 )
 
 # The 31 curated columns. Each imputation run owns one value of the partition column run.
@@ -88,7 +89,7 @@ ROW_SCOPES = Table("row_scopes")
 
 # Tables that streams maintain. A micro-batch owns one value of batch_id, so replaying it replaces its rows.
 STREAMED_STAGING = replace(
-    STAGING, schema=with_fields(STAGING.schema, batch_id=LongType()), partition_by=("batch_id", *BY_MONTH)
+    STAGING, schema=with_fields(STAGING.schema, batch_id=LongType()), partition_by=("batch_id", *BY_MONTH), key=()
 )
 STREAMED_QUARANTINE = Table(
     "csv_stream_quarantine", with_fields(CSV_QUARANTINE.schema, batch_id=LongType()), partition_by=("batch_id",)
@@ -100,6 +101,7 @@ LATEST_BILLS = Table(
     ),
     partition_by=BY_MONTH,
     cluster_by=CLUSTERING,
+    key=BILL_KEY,
 )
 LATEST_USAGE = Table(
     "latest_monthly_usage",
@@ -117,6 +119,11 @@ DELIVERY_QUALITY = Table("delivery_quality")
 DELIVERY_ERRORS = Table("delivery_model_errors")
 
 
+def named_table(name: str) -> Table:
+    """A stored table by its name alone, for reading."""
+    return {table.name: table for table in (STAGING, LATEST_BILLS)}.get(name) or Table(name)
+
+
 def model_table(name: str) -> Table:
     """The table that holds the model of that name."""
     columns = with_fields(feature=StringType(), level=StringType(), n=LongType(), weight=DoubleType())

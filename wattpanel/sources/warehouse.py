@@ -4,16 +4,22 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from wattpanel.functions.columns import named
+from wattpanel.limits import CHANGE_BYTES, CHANGE_SETS
 from wattpanel.sources import folders
-from wattpanel.sources.scratch import scratch_path
+from wattpanel.sources.scratch import Measured, scratch_path
+from wattpanel.sources.versions import Version
+
+# Changes are worked into the base once their files are this large beside it, so a row is rewritten only a few times.
+_CHANGE_SHARE = 0.25
 
 
 def plain_name(name: object) -> str:
@@ -34,6 +40,7 @@ class Table:
 
     A table without a ``schema`` takes the columns of whatever replaces it, as reports do. With a
     schema, rows are matched to it by name and must bring every column that is not ``optional``.
+    A table with a ``key`` takes upserts.
     """
 
     name: str
@@ -41,6 +48,7 @@ class Table:
     partition_by: tuple[str, ...] = ()
     cluster_by: tuple[str, ...] = ()
     optional: tuple[str, ...] = ()
+    key: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
         plain_name(self.name)
@@ -96,8 +104,8 @@ class Warehouse:
         return f"`{self.database}`.`{plain_name(name)}`"
 
     def path(self, table: Table) -> str:
-        """The folder that holds a table's files."""
-        return f"{self.location}/{table.name}"
+        """The folder that holds a table's files at present."""
+        return self._version(table).folder
 
     def exists(self, table: Table) -> bool:
         """Whether the table has been created, in this session or an earlier one."""
@@ -108,25 +116,30 @@ class Warehouse:
         return self.exists(table) and not self.read(table).isEmpty()
 
     def create(self, table: Table) -> None:
-        """Create the table if absent, and tell the catalog which partitions it has. Rows are left alone."""
-        name = self.full_name(table.name)
-        columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in table.schema)
-        clauses = [f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet"]
-        if table.partition_by:
-            clauses.append(f"PARTITIONED BY ({', '.join(table.partition_by)})")
-        if table.cluster_by:
-            clauses.append(f"TBLPROPERTIES ('clustered_by' = '{','.join(table.cluster_by)}')")
-        folders.create(self.spark, self.path(table))
-        self.spark.sql(" ".join([*clauses, f"LOCATION {sql_string(self.path(table))}"]))
-        self.spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS" if table.partition_by else f"REFRESH TABLE {name}")
+        """Create the table if absent, and tell the catalog which partitions it has. Rows are left alone.
+
+        SQL finds a table with a key as a view, which applies its change sets.
+        """
+        version = self._version(table)
+        if not table.key:
+            self._register(table, version.folder)
+            return
+        self._register(replace(table, name=f"{table.name}_base{version.slot}"), version.folder)
+        self._define_view(table, version)
 
     def read(self, table: Table) -> DataFrame:
         """The table's current rows. Raises ``LookupError`` for a table that no job has created."""
-        if not self.exists(table):
+        version = self._version(table)
+        if not folders.exists(self.spark, version.folder):
             raise LookupError(f"table {self.database}.{table.name} does not exist; run the job that writes it first")
         if table.schema is None:
-            return self.spark.read.parquet(self.path(table))
-        return self.spark.read.schema(table.schema).parquet(self.path(table)).select(*table.schema.names)
+            return self.spark.read.parquet(version.folder)
+        rows = self.spark.read.schema(table.schema).parquet(version.folder)
+        if version.changes:
+            changes = self._changes(table, version)
+            keys = Measured(changes.select(*table.key), version.n_bytes).join_side()
+            rows = rows.join(keys, list(table.key), "left_anti").unionByName(_latest(changes, table, version))
+        return rows.select(*table.schema.names)
 
     def load(self, table: Table, rows: DataFrame) -> int:
         """Replace the table with unordered rows, clustering them on the way; return their number."""
@@ -144,40 +157,94 @@ class Warehouse:
 
         Files are sorted but rows are not shuffled: a table derived from a clustered one inherits its clustering.
         """
-        self.recover(table)
         self._write(table, rows, partition, "static")
 
     def replace_partitions(self, table: Table, rows: DataFrame, partition: str | int | None = None) -> None:
         """Replace just the partitions that ``rows`` fall in. ``rows`` must not come from the table itself."""
         self._write(table, rows, partition, "dynamic")
 
-    def update_partitions(self, table: Table, rows: DataFrame) -> None:
-        """Replace partitions with rows that were computed from those very partitions.
+    def upsert(self, table: Table, changes: Measured) -> None:
+        """Let each row, whose key must be its own and not null, replace all stored rows with that key.
 
-        A stop in the middle of an overwrite would destroy the only copy of the input. So the new
-        rows are saved aside and marked as ready first, and ``recover`` can finish from there.
+        Only those rows are written, as a change set. Now and then the sets are folded into one, or into the base.
         """
         self._check_layout(table)
-        with folders.kept_on_failure(self.spark, self._updates(table)) as update:
-            table.align(rows).write.parquet(f"{update}/rows")
-            # The mark goes before the rows do, so that half-removed rows can never pass for ready ones.
-            with folders.kept_on_failure(self.spark, f"{update}/ready"):
-                self._apply(table, update)
-
-    def recover(self, table: Table) -> None:
-        """Finish an ``update_partitions`` that was stopped after its rows had been saved."""
-        for name in folders.names_in(self.spark, self._updates(table)):
-            update = f"{self._updates(table)}/{name}"
-            is_ready = any(folders.names_in(self.spark, f"{update}/ready"))
-            if is_ready and not folders.exists(self.spark, f"{update}/done"):
-                self._apply(table, update)
-                folders.touch(self.spark, f"{update}/done")
-
-    def _updates(self, table: Table) -> str:
-        return f"{self.location}/_updates/{table.name}"
-
-    def _apply(self, table: Table, update: str) -> None:
-        self.replace_partitions(table, self.spark.read.schema(table.schema).parquet(f"{update}/rows"))
+        version = self._version(table).with_change(changes.n_bytes)
+        if not any("=" in name for name in folders.names_in(self.spark, version.folder)) and not self.has_rows(table):
+            self.load(table, changes.rows)
+            return
+        self._write_changes(table, changes.rows, version)
+        on_top = folders.size(self.spark, version.changes_folder)
+        if on_top > CHANGE_BYTES.of(self.spark) and on_top > _CHANGE_SHARE * folders.size(self.spark, version.folder):
+            self.compact(table)
+        elif len(version.changes) > CHANGE_SETS.of(self.spark):
+            folded = _latest(self._changes(table, version), table, version)
+            self._write_changes(table, folded, version.with_folded_changes())
+
+    def compact(self, table: Table) -> None:
+        """Work a table's change sets into a new base, so that reading it takes no join."""
+        if self._version(table).changes:
+            self.load(table, self.read(table))
+
+    def _version(self, table: Table) -> Version:
+        homes = f"{self.location}/{table.name}", f"{self.location}/_alternate/{table.name}"
+        return Version.current(self.spark, homes) if table.key else Version(homes)
+
+    def _changes(self, table: Table, version: Version) -> DataFrame:
+        paths = (f"{version.changes_folder}/change={number}" for number in version.changes)
+        return self.spark.read.schema(_numbered(table).schema).option("basePath", version.changes_folder).parquet(*paths)
+
+    def _write_changes(self, table: Table, rows: DataFrame, version: Version) -> None:
+        path = f"{version.changes_folder}/change={version.changes[-1]}"
+        table.align(rows).hint("rebalance").write.parquet(path, mode="overwrite")
+        version.commit(self.spark)
+        self._define_view(table, version)
+
+    def _define_view(self, table: Table, version: Version) -> None:
+        base, changes = (f"{table.name}_{part}{version.slot}" for part in ("base", "changes"))
+        columns, key = ", ".join(table.schema.names), ", ".join(table.key)
+        query = f"SELECT {columns} FROM {self.full_name(base)}"
+        if version.changes:
+            live = [f"change={number}" for number in version.changes]
+            self._register(replace(_numbered(table), name=changes), version.changes_folder, live)
+            query = f"""
+                WITH live AS (
+                    SELECT * FROM {self.full_name(changes)}
+                    WHERE change BETWEEN {version.changes[0]} AND {version.changes[-1]}
+                )
+                {query} LEFT ANTI JOIN (SELECT {key} FROM live) USING ({key})
+                UNION ALL
+                SELECT newest.* FROM (SELECT max_by(struct({columns}), change) AS newest FROM live GROUP BY {key})
+            """
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.full_name(table.name)} AS {query}")
+
+    def _register(self, table: Table, path: str, written: Sequence[str] | None = None) -> None:
+        """Enter a folder in the catalog. If it is known there, only the ``written`` partitions need be added."""
+        name = self.full_name(table.name)
+        if written is not None and self.spark.catalog.tableExists(name):
+            partitions = " ".join(map(_partition_clause, written))
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partitions}" if written else f"REFRESH TABLE {name}")
+            return
+        columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in table.schema)
+        clauses = [f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet"]
+        if table.partition_by:
+            clauses.append(f"PARTITIONED BY ({', '.join(table.partition_by)})")
+        if table.cluster_by:
+            clauses.append(f"TBLPROPERTIES ('clustered_by' = '{','.join(table.cluster_by)}')")
+        folders.create(self.spark, path)
+        self.spark.sql(" ".join([*clauses, f"LOCATION {sql_string(path)}"]))
+        self.spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS" if table.partition_by else f"REFRESH TABLE {name}")
+
+    def _register_part(self, table: Table, part: str) -> None:
+        """Bring the catalog up to date with one value of the first partition column, listing no other."""
+        name, path, written = self.full_name(table.name), self.path(table), [part]
+        for _ in table.partition_by[1:]:
+            below = ((above, entry) for above in written for entry in folders.names_in(self.spark, f"{path}/{above}"))
+            written = [f"{above}/{entry}" for above, entry in below if "=" in entry]
+        self._register(table, path, written)
+        for (known,) in self.spark.sql(f"SHOW PARTITIONS {name} {_partition_clause(part)}").collect():
+            if known not in written:
+                self.spark.sql(f"ALTER TABLE {name} DROP {_partition_clause(known)}")
 
     def _check_layout(self, table: Table) -> None:
         partitions = (name.partition("=")[0] for name in folders.names_in(self.spark, self.path(table)) if "=" in name)
@@ -188,7 +255,10 @@ class Warehouse:
     def _write(self, table: Table, rows: DataFrame, partition: str | int | None, scope: str) -> None:
         self._check_layout(table)
         table = table.holding(rows)
-        path, levels = self.path(table), table.partition_by
+        version = self._version(table).with_new_base()
+        if table.key and (partition is not None or scope != "static"):
+            raise ValueError(f"table {table.name} has a key: replace it whole, or upsert")
+        path, levels = version.folder, table.partition_by
         if partition is None:
             rows = table.align(rows)
         else:
@@ -200,4 +270,28 @@ class Warehouse:
         if table.cluster_by:
             rows = rows.sortWithinPartitions(*levels, *table.cluster_by)
         rows.write.partitionBy(*levels).option("partitionOverwriteMode", scope).parquet(path, mode="overwrite")
-        self.create(table)
+        if table.key:
+            version.commit(self.spark)
+        if partition is None:
+            self.create(table)
+        else:
+            self._register_part(table, path.rpartition("/")[2])
+
+
+def _numbered(table: Table) -> Table:
+    """The layout of a table's change sets."""
+    return Table(table.name, StructType([*table.schema, StructField("change", LongType())]), partition_by=("change",))
+
+
+def _latest(changes: DataFrame, table: Table, version: Version) -> DataFrame:
+    """Each key's row in the last change set that has one."""
+    if len(version.changes) == 1:
+        return changes.drop("change")
+    others = F.struct(*(name for name in table.schema.names if name not in table.key))
+    return changes.groupBy(*table.key).agg(F.max_by(others, "change").alias("row")).select(*table.key, "row.*")
+
+
+def _partition_clause(folder: str) -> str:
+    """The SQL for a partition, from its folder within the table."""
+    values = (level.partition("=") for level in folder.split("/"))
+    return "PARTITION ({})".format(", ".join(f"{name} = {sql_string(unquote(value))}" for name, _, value in values))
