@@ -46,7 +46,7 @@ def schema_of(**types):
         (
             "INT64",
             {"7": 7, " +007 ": 7, str(-(2**63)): -(2**63), "": None, "  ": None},
-            [str(2**63), "2010.0", "1e3", "1L", "-", "1 2", "1_0", "0x1", "٣"],
+            [str(2**63), "2010.0", "1e3", "1L", "-", "1 2", "1_0", "0x1", "٣", "\x012010", "7\x7f"],
         ),
         (
             "FLOAT64",
@@ -56,7 +56,7 @@ def schema_of(**types):
         (
             "BOOL",
             {"TRUE": True, " t ": True, "Yes": True, "y": True, "1": True, "F": False, "no": False, "0": False},
-            ["maybe", "2", "1.0", "on", "01"],
+            ["maybe", "2", "1.0", "on", "01", "\x01true", "+1"],
         ),
         ("STRING", {" a ": " a ", AWKWARD_TEXT: AWKWARD_TEXT, '"': '"', "null": "null", "": None}, []),
     ],

@@ -75,6 +75,42 @@ def test_a_gap_may_span_the_winter(spark):
     assert values(consistency.panel_gaps(bills), "n_months", "n_unread", "n_absent", "longest_gap") == [(3, 2, 4, 3)]
 
 
+def test_gaps_are_measured_over_ten_whole_years(spark):
+    window = StudyWindow(tuple(range(2010, 2020)), 1, 12)
+    readings = {1: 6.0, 2: None, 60: 6.0, 63: None, 64: 6.0, 119: 6.0}
+    bills = [bill(year=2010 + at // 12, month=at % 12 + 1, lusage=reading) for at, reading in readings.items()]
+    bills += [bill(hh_id="H2", year=year, month=1) for year in (2014, 2017)]
+    gaps = consistency.panel_gaps(stage(frame(spark, bills), window), window)
+    assert values(gaps, "n_months", "n_unread", "n_absent", "longest_gap") == [(2, 2, 35, 35), (6, 2, 113, 57)]
+
+
+def test_of_equally_common_spellings_the_clean_one_is_the_main_one(spark):
+    names = [" H1", "H1", "h1", "h2", "h2", "H2", "H3"]
+    variants = consistency.key_variants(frame(spark, [bill(hh_id=name) for name in names]))
+    assert values(variants, "spelling", "main_spelling", "main_n") == [(" H1", "H1", 1), ("H2", "h2", 2), ("h1", "H1", 1)]
+
+
+def test_a_unit_error_is_judged_by_the_history_and_else_by_the_location(spark):
+    bills = [bill(lusage=6.0)] * 4 + [
+        bill(hh_id="in Wh", lusage=12.0, lusage1=4.0, lusage6=6.0),
+        bill(hh_id="always high", lusage=12.0, lusage1=11.0),
+        bill(hh_id="new", lusage=13.0),
+    ]
+    assert values(consistency.unit_errors(frame(spark, bills)), "hh_id", "expected", "corrected") == [
+        ("in Wh", 5.0, pytest.approx(5.0922, abs=1e-4)),
+        ("new", 6.0, pytest.approx(6.0922, abs=1e-4)),
+    ]
+
+
+def test_gaps_that_go_with_a_trait_have_the_z_score_of_two_proportions(spark):
+    tenants = [bill(owner=False)] * 30 + [bill(owner=False, lusage=6.0)] * 20
+    owners = [bill(owner=True)] * 20 + [bill(owner=True, lusage=6.0)] * 30
+    found = insights.missingness_by_trait(frame(spark, tenants + owners)).where("trait IN ('owner', 'children')")
+    # The shares differ by 0.2, with a standard error of sqrt(0.5 * 0.5 * (1 / 50 + 1 / 50)) = 0.1.
+    expected = [("false", 0.6, pytest.approx(2)), ("true", 0.4, pytest.approx(-2)), ("unknown", 0.5, None)]
+    assert values(found, "level", "miss_share", "z_score") == expected
+
+
 def test_bills_that_differ_only_in_which_flag_is_null_are_two_versions(spark):
     bills = frame(spark, [bill(income2=True), bill(income3=True), bill(income3=True)])
     assert values(consistency.duplicate_bills(bills), "n", "n_versions", "n_readings") == [(3, 2, 0)]

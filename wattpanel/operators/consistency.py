@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattpanel.functions.columns import named, total
@@ -30,7 +30,6 @@ from wattpanel.sources.scratch import materialize, measure
 
 # A reading must pass a fence by more than this, so that floating-point error alone flags nothing.
 _FENCE_TOLERANCE = 1e-9
-_MONTHS_PER_MASK = 62
 _LOG_WH_PER_KWH = math.log(1000)
 _PADDING = " \t\r\n\N{NO-BREAK SPACE}"
 
@@ -112,31 +111,25 @@ def _flag_conflicts(profiles: DataFrame) -> DataFrame:
 
 def panel_gaps(staged: DataFrame, window: StudyWindow = STUDY_WINDOW) -> DataFrame:
     """Each household's coverage of the study months, which count as consecutive across years."""
-    if len(window.months) > _MONTHS_PER_MASK:
-        raise ValueError(f"coverage can be measured over at most {_MONTHS_PER_MASK} months")
     calendar = F.lit([year * 100 + month for year, month in window.months])
-    coverage = (
-        with_household(staged)
-        .withColumn("position", F.array_position(calendar, F.expr("year * 100 + month")))
-        .withColumn("bit", F.expr("shiftleft(1L, int(position))"))
-        .groupBy("hh_id")
-        .agg(
-            *named(
-                first_period="min(period_date)",
-                last_period="max(period_date)",
-                billed="bit_or(bit)",
-                metered="bit_or(if(lusage IS NULL, 0L, bit))",
-            )
-        )
-    )
-    # One character per month from the first bill to the last: 1 if billed, 0 if absent.
-    return coverage.selectExpr("*", "btrim(bin(billed), '0') AS span").selectExpr(
+    position = (F.array_position(calendar, F.expr("year * 100 + month")) - 1).cast("int")
+
+    def marks(condition: str) -> Column:
+        """One character per study month, latest first: 1 if a bill meets the condition. Each 64 take one bit mask."""
+        words = reversed(range(math.ceil(len(window.months) / 64)))
+        masks = (f"bit_or(if(position div 64 = {word} AND {condition}, shiftleft(1L, position), 0))" for word in words)
+        return F.concat(*(F.lpad(F.bin(F.expr(mask)), 64, "0") for mask in masks))
+
+    periods = named(first_period="min(period_date)", last_period="max(period_date)")
+    by_household = with_household(staged).withColumn("position", position).groupBy("hh_id")
+    coverage = by_household.agg(*periods, *named(billed=marks("true"), metered=marks("lusage IS NOT NULL")))
+    return coverage.selectExpr("*", "btrim(billed, '0') AS span", "length(replace(billed, '0')) AS n_months").selectExpr(
         "hh_id",
         "first_period",
         "last_period",
-        "bit_count(billed) AS n_months",
-        "bit_count(billed ^ metered) AS n_unread",
-        "length(span) - bit_count(billed) AS n_absent",
+        "n_months",
+        "n_months - length(replace(metered, '0')) AS n_unread",
+        "length(span) - n_months AS n_absent",
         "length(array_max(split(span, '1'))) AS longest_gap",
     )
 
@@ -170,7 +163,8 @@ def unit_errors(staged: DataFrame) -> DataFrame:
 def key_variants(staged: DataFrame, columns: Sequence[str] = ("hh_id", "zipcode")) -> DataFrame:
     """Spellings of a key that differ from a commoner one only in case or padding.
 
-    Text compares exactly everywhere else, so each such ``spelling`` splits a household or area in two.
+    Text compares exactly everywhere else, so each such ``spelling`` splits a household or area in two. Of equally
+    common spellings, the main one is that without padding, then that in upper case, then the lowest.
     """
     spellings = materialize(
         staged.unpivot([], list(columns), "column_name", "spelling")
@@ -179,9 +173,9 @@ def key_variants(staged: DataFrame, columns: Sequence[str] = ("hh_id", "zipcode"
         .agg(*named(n="count(*)"))
         .withColumn("plain", F.lower(F.btrim("spelling", F.lit(_PADDING))))
     )
-    keys = spellings.groupBy("column_name", "plain").agg(
-        *named(variants="count(*)", main="min(struct(-n AS rarity, spelling))")
-    )
+    is_padded = F.col("spelling") != F.btrim("spelling", F.lit(_PADDING))
+    oddity = F.struct(*named(rarity="-n", is_padded=is_padded, has_lower="spelling != upper(spelling)"), "spelling")
+    keys = spellings.groupBy("column_name", "plain").agg(*named(variants="count(*)", main=F.min(oddity)))
     ambiguous = keys.where("variants > 1").selectExpr(
         "column_name", "plain", "main.spelling AS main_spelling", "-main.rarity AS main_n"
     )

@@ -7,6 +7,6 @@ SELECT *, first(spelling) OVER same_key AS main_spelling, first(n) OVER same_key
 FROM spellings
 WINDOW same_key AS (
     PARTITION BY column_name, lower(regexp_replace(spelling, '^[ \t\r\n\xA0]+|[ \t\r\n\xA0]+$', '', 'g'))
-    ORDER BY n DESC, spelling
+    ORDER BY n DESC, regexp_matches(spelling, '^[ \t\r\n\xA0]|[ \t\r\n\xA0]$'), spelling <> upper(spelling), spelling
 )
 QUALIFY spelling <> main_spelling

@@ -16,7 +16,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, StringType, StructType
+from pyspark.sql.types import BooleanType, DataType, DoubleType, LongType, StringType, StructType
 
 from wattpanel.functions.columns import names_where
 from wattpanel.limits import WHOLE_FILE_BYTES
@@ -30,6 +30,7 @@ _CELL = rf"((?:{_QUOTED})?+[^,]*+),"
 _STAYS_QUOTED = r'(?:[^"]++|"")*+\z'
 _ENDS_QUOTED = rf'\A(?:(?:{_QUOTED}|(?!"))[^,]*+,)*+"{_STAYS_QUOTED}'
 _NUMBER = r"(?i)\A\s*+[+-]?+(?:(?:\d++\.?+\d*+|\.\d++)(?:e[+-]?+\d++)?+|inf(?:inity)?+)\s*+\z"
+_WORD = r"\A\s*+[+-]?+\w++\s*+\z"
 _NOT_A_NUMBER = r"(?i)\A\s*[+-]?nan\s*\z"
 _BYTE_ORDER_MARK = "\N{BOM}"
 
@@ -128,4 +129,7 @@ def _typed(cell: Column, kind: DataType) -> Column:
     if isinstance(kind, DoubleType):
         # A bare cast would also accept Java literals such as 1f and 0x1p3.
         return F.when(cell.rlike(_NUMBER), cell.try_cast("double")).when(cell.rlike(_NOT_A_NUMBER), math.nan)
+    if isinstance(kind, (LongType, BooleanType)):
+        # A bare cast would also trim control characters.
+        return F.when(cell.rlike(_WORD), cell.try_cast(kind.simpleString()))
     return F.when(cell != "", cell.try_cast(kind.simpleString()))
