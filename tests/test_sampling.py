@@ -15,6 +15,7 @@ from wattpanel.operators.insights import household_counts
 from wattpanel.operators.staging import stage
 from wattpanel.queries import imputation, insights, modelling
 from wattpanel.queries.common import staged_bills
+from wattpanel.sources.scratch import materialize
 
 
 def rank_error(population, value, share):
@@ -66,6 +67,15 @@ def test_a_flood_of_copies_gets_its_fair_share_everywhere(spark, sample_dir):
     assert (len(drawn), drawn.count("FLOOD")) == (600, pytest.approx(200, abs=50))
 
 
+def test_neither_added_copies_nor_their_files_move_another_bill(spark, sample_dir):
+    staged = staged_bills(spark, sample_dir)
+    flooded = staged.union(stage(frame(spark, [bill(hh_id="FLOOD", lusage=6.0)] * 1000)))
+    from_many_files = materialize(flooded.repartition(5).withColumn("file_id", F.spark_partition_id()))
+    split = sampling.with_split(from_many_files).drop("file_id")
+    assert_same_rows(split, sampling.with_split(flooded))
+    assert_same_rows(split.where("hh_id IS DISTINCT FROM 'FLOOD'"), sampling.with_split(staged))
+
+
 def test_the_scatter_sample_is_a_subset_of_the_full_size(spark, samples):
     drawn = insights.scatter_sample(spark, f"{samples}/sf0.1")
     population = staged_bills(spark, f"{samples}/sf0.1").select(*drawn.columns).dropna(subset=["lusage", "lusage1"])

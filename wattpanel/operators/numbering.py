@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattpanel.functions.columns import named
-from wattpanel.sources.scratch import materialize
+from wattpanel.sources.scratch import materialize, measure
 
 _COPIES_PER_CHUNK = 100_000
 
@@ -29,14 +29,27 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     return ranged.select(*rows.columns, (F.col("serial") + F.get(F.lit(shifts), "part")).alias(name))
 
 
-def number_copies(rows: DataFrame, name: str) -> DataFrame:
-    """Add the column ``name``, which counts the copies of each distinct row from 0.
+def number_copies(rows: DataFrame, name: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """Add the column ``name``, which counts from 0 the rows that are equal in ``columns``, by default in all.
 
-    Copies are collapsed to a count and then made again, those of a very common row by many tasks.
+    Only a hash of each row is shuffled to find the repeated ones. If those are few, the others stay where they are.
     """
-    copies, start = F.col("copies"), F.col("start")
-    distinct = rows.groupBy(*rows.columns).agg(*named(copies="count(*)"))
-    chunks = distinct.withColumn("start", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(_COPIES_PER_CHUNK))))
-    further = chunks.where(start > 0).repartition(rows.sparkSession.sparkContext.defaultParallelism, *chunks.columns)
-    numbers = F.sequence(start, F.least(start + _COPIES_PER_CHUNK, copies) - 1)
-    return chunks.where(start == 0).union(further).select(*rows.columns, F.explode(numbers).alias(name))
+    columns = list(columns or rows.columns)
+    digest = F.xxhash64(*columns)
+    repeated = measure(rows.groupBy(digest.alias("digest")).count().where("count > 1").select("digest"))
+    if not repeated.is_small:
+        return materialize(_numbered(rows, name, columns))
+    single, several = (rows.join(repeated.join_side(), digest == F.col("digest"), how) for how in ("anti", "semi"))
+    return single.withColumn(name, F.lit(0).cast("bigint")).union(materialize(_numbered(several, name, columns)))
+
+
+def _numbered(rows: DataFrame, name: str, columns: Sequence[str]) -> DataFrame:
+    """Identical rows are collapsed to a count and then made again, those of a very common row by many tasks."""
+    start, end = F.col("start"), F.col("end")
+    so_far = Window.partitionBy(*columns).orderBy(*rows.columns).rowsBetween(Window.unboundedPreceding, 0)
+    distinct = rows.groupBy(*rows.columns).agg(*named(copies="count(*)")).withColumn("end", F.sum("copies").over(so_far))
+    starts = F.sequence(end - F.col("copies"), end - 1, F.lit(_COPIES_PER_CHUNK))
+    chunks = distinct.select("*", F.posexplode(starts).alias("chunk", "start"))
+    further = chunks.where("chunk > 0").repartition(rows.sparkSession.sparkContext.defaultParallelism, *columns, "start")
+    numbers = F.sequence(start, F.least(start + _COPIES_PER_CHUNK, end) - 1)
+    return chunks.where("chunk = 0").union(further).select(*rows.columns, F.explode(numbers).alias(name))

@@ -1,16 +1,14 @@
 """Repeatable samples, holdouts and folds.
 
-A row's draw is a hash of its values, so it does not depend on row order, partitioning or retries. Identical
-rows then draw alike, which does no harm while copies are few. Where they are so many that the draws come out
-lopsided, the copies are numbered first, at the price of a shuffle, and each draws on its own.
+A row's draw is a hash of the seed, its values and its number among the rows with those values. So it does not depend
+on row order, partitioning, retries or any other row, and even a flood of copies is shared out fairly.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattpanel.functions.scalars import uniform_draw
@@ -27,24 +25,16 @@ PLOT_ROWS = 20_000
 PREVIEW_ROWS = 100_000
 _PREVIEW_TASKS = 8
 
-# Draws are lopsided if a count misses its expectation by this many standard deviations.
-_DEVIATIONS = 4.5
-# Smaller expected counts are too erratic for that test.
-_LEAST_EXPECTED = 10
-
 
 def with_split(staged: DataFrame, share: float = HOLDOUT_SHARE, seed: int = SEED) -> DataFrame:
     """Add ``split``: 'missing' without a reading, else 'test' with probability ``share``, else 'train'."""
-    month_if_read = F.expr("if(lusage IS NULL, NULL, pmod(month, 12))")
-    drawn, _ = _draw(staged, BILL_COLUMNS, seed, [share], month_if_read)
     split = F.when(F.isnull("lusage"), "missing").when(F.col("draw") < share, "test").otherwise("train")
-    return drawn.withColumn("split", split).drop("draw")
+    return _draw(staged, BILL_COLUMNS, seed).withColumn("split", split).drop("draw")
 
 
 def with_fold(staged: DataFrame, folds: int, seed: int = SEED) -> DataFrame:
     """Add ``fold``, a number from 0 to ``folds - 1``."""
-    drawn, _ = _draw(staged, BILL_COLUMNS, seed, [fold / folds for fold in range(1, folds)], F.lit("all"))
-    return drawn.withColumn("fold", (F.col("draw") * folds).cast("int")).drop("draw")
+    return _draw(staged, BILL_COLUMNS, seed).withColumn("fold", (F.col("draw") * folds).cast("int")).drop("draw")
 
 
 def sample(rows: DataFrame, size: int = PLOT_ROWS, seed: int = SEED) -> DataFrame:
@@ -54,7 +44,8 @@ def sample(rows: DataFrame, size: int = PLOT_ROWS, seed: int = SEED) -> DataFram
     the smallest sufficient power of two are sorted.
     """
     cuts = [2.0**-power for power in range(1, 41)]
-    drawn, counts = _draw(rows, rows.columns, seed, cuts, F.lit("all"))
+    drawn = _draw(rows, rows.columns, seed)
+    counts = drawn.agg(*(F.count_if(F.col("draw") < cut) for cut in cuts)).first()
     cutoff = min((cut for cut, count in zip(cuts, counts) if count >= size), default=1.0)
     return drawn.where(F.col("draw") < cutoff).orderBy("draw", *rows.columns).limit(size).drop("draw")
 
@@ -73,28 +64,6 @@ def preview(rows: DataFrame, size: int = PREVIEW_ROWS) -> DataFrame:
     return rows.coalesce(_PREVIEW_TASKS).limit(size)
 
 
-def _draw(
-    rows: DataFrame, columns: Sequence[str], seed: int, cuts: Sequence[float], stratum: Column
-) -> tuple[DataFrame, np.ndarray]:
-    """Add ``draw``, and count the draws below each cut.
-
-    They are checked overall and for each of the few values of ``stratum``; rows where that is null do not count.
-    """
-    drawn = rows.withColumn("draw", uniform_draw(columns, seed))
-    sizes, counts = _tally(drawn, cuts, stratum)
-    expected = sizes * cuts
-    is_off = np.abs(counts - expected) > _DEVIATIONS * np.sqrt(expected * (1 - np.array(cuts)))
-    if (is_off & (expected >= _LEAST_EXPECTED)).any():
-        # The time of loading must not matter, or the same bills would draw differently in each run.
-        identity = [name for name in (*rows.columns, "copy") if name != "ingestion_ts"]
-        drawn = materialize(number_copies(rows, "copy").withColumn("draw", uniform_draw(identity, seed)).drop("copy"))
-        _, counts = _tally(drawn, cuts, stratum)
-    return drawn, counts[0]
-
-
-def _tally(drawn: DataFrame, cuts: Sequence[float], stratum: Column) -> list[np.ndarray]:
-    """A column of row counts and a matrix of the counts below each cut: first overall, then by stratum."""
-    below = (F.count_if(F.col("draw") < cut) for cut in cuts)
-    found = drawn.where(stratum.isNotNull()).groupBy(stratum).agg(F.array(F.count("*"), *below)).collect()
-    strata = np.reshape([counts for _, counts in found], (len(found), len(cuts) + 1))
-    return np.hsplit(np.vstack([strata.sum(axis=0), strata]), [1])
+def _draw(rows: DataFrame, columns: Sequence[str], seed: int) -> DataFrame:
+    numbered = number_copies(rows, "copy", columns)
+    return numbered.withColumn("draw", uniform_draw([*columns, "copy"], seed)).drop("copy")
