@@ -17,7 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattpanel.functions.columns import named
@@ -31,6 +31,9 @@ TOLERANCE = 1e-13
 # then makes the system unsolvable. This much penalty per row pins the constant, well within the tolerance.
 _DAMPING = 2e-14
 
+# A first level with more cells than this, such as a placeholder id, is never gathered in one row or one task.
+GATHERED_CELLS = 1000
+
 
 def solve_in_memory(
     first: np.ndarray, second: np.ndarray, n: np.ndarray, totals: np.ndarray, alpha: float
@@ -95,10 +98,11 @@ class CrossedEffects:
         local = levels.rows.toArrow()
         slots = local.select(self.second).append_column("slot", pa.array(range(len(local)), pa.int32()))
         numbered = cells.join(Measured.of_local(spark, slots).join_side(), list(self.second))
-        patterns = materialize(self._patterns(numbered))
+        patterns, wide = self._patterns(numbered)
         # Per level: how much of its total the first factor takes, and the parts of the matrix's diagonal and row sum.
         sums = (
             patterns.selectExpr("copies", "total", "weight", "inline(cells)")
+            .unionByName(wide.rows.selectExpr("1 AS copies", "total", "weight", "slot", "n"))
             .selectExpr("*", "n / weight AS share")
             .groupBy("slot")
             .agg(*named(taken="sum(share * total)", own="sum(copies * n * share)", shares="sum(copies * share)"))
@@ -110,47 +114,62 @@ class CrossedEffects:
         clusters, _ = pd.factorize(local["cluster"].to_pandas(), use_na_sentinel=False)
         penalty = self.alpha + _DAMPING * n
         effects = solve_vector(
-            multiply=lambda guess: (n + penalty) * guess - _taken_by_first(patterns, guess),
+            multiply=lambda guess: (n + penalty) * guess - _taken_by_first(patterns, guess) - self._taken(wide, guess),
             precondition=_by_cluster(clusters, n - own + penalty, self.alpha * shares + penalty),
             target=total - taken,
             allowed=allowed_per_row * n,
         )
         return Measured.of_local(spark, local.select([*self.second, "n"]).append_column("effect", pa.array(effects)))
 
-    def _patterns(self, cells: DataFrame) -> DataFrame:
-        """First levels with the same cells act alike, so each pass reads only one of their ``copies``."""
-        return (
-            cells.groupBy(*self.first, "slot")
-            .agg(*named(n="sum(n)", total="sum(total)"))
-            .groupBy(*self.first)
-            .agg(
-                *named(cells="sort_array(collect_list(struct(slot, n)))"),
-                *named(weight=F.sum("n") + self.alpha, total="sum(total)"),
-            )
+    def _patterns(self, cells: DataFrame) -> tuple[DataFrame, Measured]:
+        """The cells of the first levels, with each level's ``weight`` and ``total``: as arrays, or one by one if many.
+
+        First levels with the same cells act alike, so each pass reads only one of their ``copies``.
+        """
+        first, totals = list(self.first), named(weight=F.sum("n") + self.alpha, total="sum(total)")
+        merged = materialize(cells.groupBy(*first, "slot").agg(*named(n="sum(n)", total="sum(total)")))
+        levels = merged.groupBy(*first).agg(*totals, *named(n_cells="count(*)"))
+        wide = measure(levels.where(F.col("n_cells") > GATHERED_CELLS))
+        patterns = (
+            merged.join(wide.join_side(), first, "left_anti")
+            .groupBy(*first)
+            .agg(*named(cells="sort_array(collect_list(struct(slot, n)))"), *totals)
             .groupBy("cells", "weight")
             .agg(*named(copies="count(*)", total="sum(total)"))
         )
+        wide_cells = merged.drop("total").join(wide.join_side(), first)
+        return materialize(patterns), measure(wide_cells) if wide.n_bytes else Measured(wide_cells.limit(0), 0)
+
+    def _taken(self, cells: Measured, guess: np.ndarray) -> np.ndarray:
+        """``_taken_by_first`` for cells that come one by one: an aggregate by first level, and a join back."""
+        if not cells.n_bytes:
+            return np.zeros_like(guess)
+        guesses = Measured.of_local(cells.rows.sparkSession, pa.table({"slot": np.arange(len(guess)), "guess": guess}))
+        guessed = cells.rows.join(guesses.join_side(), "slot")
+        spread = self._with_first_sums(guessed, mean=F.expr("n * guess / weight"))
+        slots, taken = spread.groupBy("slot").agg(F.expr("sum(n * mean)")).toArrow().columns
+        return np.bincount(slots, taken, minlength=len(guess))
+
+    def _with_first_sums(self, cells: DataFrame, **amounts: Column) -> DataFrame:
+        """Add to each cell sums over its first level. Unlike a window, this leaves a large level spread over tasks."""
+        sums = cells.groupBy(*self.first).agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+        return cells.join(measure(sums).join_side(), list(self.first))
 
     def _many_levels(self, cells: DataFrame, levels: Measured, allowed_per_row: float) -> Measured:
         """The second factor's effects as a table, which each pass joins to the cells."""
-        second, same_first = list(self.second), Window.partitionBy(*self.first)
-        penalty = self.alpha + _DAMPING * F.col("n")
-
-        def left_by_first(amount: Column) -> Column:
-            return amount - F.col("share") * F.sum(amount).over(same_first)
+        second, penalty = list(self.second), self.alpha + _DAMPING * F.col("n")
 
         def multiply(state: DataFrame) -> DataFrame:
-            guessed = shared.join(state.select(*second, "guess"), second)
-            left = guessed.withColumn("left", left_by_first(F.expr("n * guess"))).groupBy(*second)
-            summed = state.join(left.agg(*named(product="sum(left)")), second)
+            guessed = self._with_first_sums(shared.join(state.select(*second, "guess"), second), taken=F.expr("n * guess"))
+            summed = state.join(guessed.groupBy(*second).agg(*named(product="sum(n * guess - share * taken)")), second)
             return summed.withColumn("product", F.col("product") + penalty * F.col("guess"))
 
         merged = cells.groupBy(*dict.fromkeys([*self.first, *second])).agg(*named(n="sum(n)", total="sum(total)"))
-        shared = materialize(merged.withColumn("share", F.col("n") / (F.sum("n").over(same_first) + self.alpha)))
+        totalled = self._with_first_sums(materialize(merged), first_n=F.col("n"), first_total=F.col("total"))
+        shared = materialize(totalled.withColumn("share", F.col("n") / (F.col("first_n") + self.alpha)))
         system = materialize(
-            shared.withColumn("left", left_by_first(F.col("total")))
-            .groupBy(*second)
-            .agg(*named(n="sum(n)", target="sum(left)", diagonal="sum(n * (1 - share))"))
+            shared.groupBy(*second)
+            .agg(*named(n="sum(n)", target="sum(total - share * first_total)", diagonal="sum(n * (1 - share))"))
             .withColumns({"diagonal": F.col("diagonal") + penalty, "allowed": F.col("n") * allowed_per_row})
         )
         return Measured(solve_table(system, multiply).select(*second, "n", *named(effect="solution")), levels.n_bytes)
