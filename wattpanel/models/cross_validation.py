@@ -21,7 +21,7 @@ from wattpanel.functions.columns import total
 from wattpanel.functions.scalars import dot
 from wattpanel.models.features import NUMBERS, PLACES, TERMS, Census, FeatureProfile, attach_by_place
 from wattpanel.models.linear import LinearModel
-from wattpanel.models.regression import TrainingSet
+from wattpanel.models.regression import Fit, TrainingSet, fit_together
 from wattpanel.operators.quantiles import column_medians
 from wattpanel.operators.sampling import SEED, with_fold
 from wattpanel.operators.staging import with_reading
@@ -39,14 +39,12 @@ def search_alpha(
     sums = _FoldSums.of(with_fold(with_reading(staged), folds, seed), folds)
     n = int(sum(sums.grams)[0, 0])
 
-    def trials_without(left_out: int) -> list[_Trial]:
-        training = sums.training_set(left_out)
-        return [_Trial(training.fit(alpha), [left_out] if left_out < folds else range(folds)) for alpha in alphas]
-
     # Leaving out a fold that does not exist trains on all bills.
-    runs = in_parallel(staged.sparkSession, *(functools.partial(trials_without, fold) for fold in range(folds + 1)))
-    errors = sums.squared_errors([trial for run in runs for trial in run])
-    *by_fold, trained = errors.reshape(len(runs), len(alphas)) / max(n, 1)
+    sets = in_parallel(staged.sparkSession, *(functools.partial(sums.training_set, fold) for fold in range(folds + 1)))
+    models = fit_together([Fit(training, alpha) for training in sets for alpha in alphas])
+    tested = [[fold] if fold < folds else range(folds) for fold in range(folds + 1) for _ in alphas]
+    errors = sums.squared_errors(list(map(_Trial, models, tested)))
+    *by_fold, trained = errors.reshape(len(sets), len(alphas)) / max(n, 1)
     results = pd.DataFrame({"alpha": alphas, "n": n, "train_mse": trained, "cv_mse": sum(by_fold)})
     ranked = results.dropna().sort_values(["cv_mse", "alpha"], ascending=[True, False])
     results["best"] = results.index.isin(ranked.index[:1])

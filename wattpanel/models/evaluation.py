@@ -2,10 +2,6 @@
 
 from __future__ import annotations
 
-import functools
-import itertools
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +9,7 @@ from wattpanel.functions import aggregates
 from wattpanel.functions.columns import all_of, named
 from wattpanel.models.features import FEATURE_GROUPS, TARGET
 from wattpanel.models.linear import PREDICTION, LinearModel
-from wattpanel.models.regression import TrainingSet, fit_ridge
+from wattpanel.models.regression import Fit, TrainingSet, fit_ridge, fit_together
 from wattpanel.operators.distributions import describe
 from wattpanel.operators.quantiles import column_medians, medians
 from wattpanel.operators.sampling import PLOT_ROWS, sample
@@ -99,18 +95,15 @@ def out_of_time_errors(staged: DataFrame, training_year: int = STUDY_WINDOW.year
 
 
 def ablation(staged: DataFrame) -> DataFrame:
-    """The fit of the full model, and of the models without each group of features.
-
-    Each is scored by a scan of its own: together they would make a method too long for the JVM to compile.
-    """
-    training = TrainingSet.of(staged)
-
-    def fit_without(name: str, features: Sequence[str]) -> DataFrame:
-        model = training.fit(without=features)
+    """The fit of the full model, and of the models without each group of features. One scan scores them all."""
+    training, groups = TrainingSet.of(staged), {"none": (), **FEATURE_GROUPS}
+    models = fit_together([Fit(training, without=features) for features in groups.values()])
+    scored, fits = with_reading(staged), []
+    for name, model in zip(groups, models):
+        scored = model.score(scored).select(*scored.columns, F.col(PREDICTION).alias(f"without_{name}"))
         size = named(dropped=F.lit(name), n="count(*)", n_weights=F.lit(model.count_weights()).cast("bigint"))
-        return model.score(with_reading(staged)).agg(*size, *metrics("mae", "mse", "r2"))
-
-    return functools.reduce(DataFrame.union, itertools.starmap(fit_without, {"none": (), **FEATURE_GROUPS}.items()))
+        fits.append(F.struct(*size, *metrics("mae", "mse", "r2", predicted=f"without_{name}")))
+    return scored.agg(F.array(*fits).alias("fits")).select(F.inline("fits"))
 
 
 def calibration(scored: DataFrame, width: float = 0.25) -> DataFrame:

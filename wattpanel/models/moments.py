@@ -17,8 +17,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattpanel.functions.columns import total
-
 
 @dataclass(frozen=True)
 class Terms:
@@ -39,11 +37,6 @@ class Terms:
         """The vector that combines the terms into ``coalesce(column, fill)``."""
         return self.unit(f"sum_{column}") + fill * (self.unit("n") - self.unit(f"known_{column}"))
 
-    def combined(self, vector: np.ndarray) -> Column:
-        """The combination of the columns of ``sums`` that a vector describes."""
-        parts = (F.col(name) * factor for name, factor in zip(self.names, vector.tolist()) if factor)
-        return total([F.lit(0.0), *parts])
-
     def sums(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The sum of each term per group."""
         sums = [F.count("*"), *map(F.sum, self._values()), *map(F.count, self.columns)]

@@ -9,8 +9,11 @@ A *design* is a matrix with one row per such column, which expresses it in ``TER
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import functools
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -18,9 +21,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattpanel.functions.columns import named
+from wattpanel.functions.scalars import dot
 from wattpanel.limits import SOLVER_BYTES
 from wattpanel.models.effects import CrossedEffects, solve_in_memory
 from wattpanel.models.features import PLACES, TERMS
+from wattpanel.session import small_table
 from wattpanel.sources.scratch import Measured, materialize, measure
 
 
@@ -35,7 +41,25 @@ class PlaceFit:
     weights_for: Callable[[np.ndarray], Measured]
 
 
-class FewPlaces:
+class PlaceProblem(NamedTuple):
+    """To regress every column of a design on the places of some cells, with a ridge penalty."""
+
+    cells: Measured
+    design: np.ndarray
+    alpha: float
+
+
+def regress_on_places(problems: Sequence[PlaceProblem]) -> Iterator[PlaceFit]:
+    """Solve the problems in order: in memory, which then holds one set of cells at a time, or else all at once on Spark."""
+    if all(cells.n_bytes <= SOLVER_BYTES.of(cells.rows.sparkSession) for cells, _, _ in problems):
+        for _, (first, *more) in groupby(problems, key=lambda problem: id(problem.cells)):
+            yield from map(_FewPlaces(first.cells).regress, [first, *more])
+    else:
+        for _, alike in groupby(problems, key=lambda problem: problem.alpha > 0):
+            yield from _regress_together(list(alike))
+
+
+class _FewPlaces:
     """Cells that fit in memory, where each further fit takes milliseconds."""
 
     def __init__(self, cells: Measured) -> None:
@@ -51,13 +75,13 @@ class FewPlaces:
             }
         )
 
-    def regress(self, design: np.ndarray, alpha: float) -> PlaceFit:
-        """Regress every column of the design on the places."""
-        totals = design @ self._sums
-        effects = np.hstack(solve_in_memory(*self._codes, self._sums[0], totals, alpha))
+    def regress(self, problem: PlaceProblem) -> PlaceFit:
+        """Solve a problem on these cells."""
+        spark, levels, totals = self._spark, self._levels, problem.design @ self._sums
+        effects = np.hstack(solve_in_memory(*self._codes, self._sums[0], totals, problem.alpha))
 
         def weights_for(factors: np.ndarray) -> Measured:
-            return Measured.of_local(self._spark, self._levels.append_column("weight", pa.array(factors @ effects)))
+            return Measured.of_local(spark, levels.append_column("weight", pa.array(factors @ effects)))
 
         return PlaceFit(effects @ np.column_stack([self._by_level(column) for column in totals]), weights_for)
 
@@ -65,43 +89,52 @@ class FewPlaces:
         return np.concatenate([np.bincount(codes, amounts) for codes in self._codes])
 
 
-class ManyPlaces:
-    """Cells of any number. They and the weights stay on the executors."""
-
-    def __init__(self, cells: Measured) -> None:
-        self._cells = cells
-
-    def regress(self, design: np.ndarray, alpha: float) -> PlaceFit:
-        """Regress every column of the design on the places."""
-        totals = F.array(*map(TERMS.combined, design)).alias("totals")
-        cells = materialize(self._cells.rows.select(*PLACES, "n", totals))
-        effects = _effects_by_problem(cells, alpha)
-        products = (
-            cells.unpivot("totals", list(PLACES), "feature", "level")
-            .groupBy("feature", "level")
-            .agg(F.array(*(F.sum(F.get("totals", index)) for index in range(len(design)))).alias("totals"))
-            .join(effects, ["feature", "level"])
-            .groupBy("problem")
-            .agg(*(F.sum(F.col("effect") * F.get("totals", index)) for index in range(len(design))))
-        )
+def _regress_together(problems: Sequence[PlaceProblem]) -> Iterator[PlaceFit]:
+    """Each column of each problem gets levels of its own, and all are solved as one system that stays on the executors.
 
-        def weights_for(factors: np.ndarray) -> Measured:
-            weight = F.sum(F.col("effect") * F.get(F.lit(factors), "problem"))
-            return measure(effects.groupBy("feature", "level", "n").agg(weight.alias("weight")))
-
-        return PlaceFit(np.array(sorted(products.collect()))[:, 1:], weights_for)
-
-
-def _effects_by_problem(cells: DataFrame, alpha: float) -> DataFrame:
-    """Each of the ``totals`` is a ``problem`` with levels of its own, and all are solved as one system."""
-    stacked = cells.select(*PLACES, "n", F.posexplode("totals").alias("problem", "total"))
-    effects = CrossedEffects(["problem", "mozip"], ["problem", "zipcode"], alpha, cluster="problem")
-    mozips, zipcodes = effects.solve(stacked)
-    return mozips.rows.selectExpr("'mozip' AS feature", "mozip AS level", "n", "problem", "effect").union(
-        zipcodes.rows.selectExpr("'zipcode'", "zipcode", "n", "problem", "effect")
+    Dividing a problem's sums by its penalty leaves its solution alone and makes the penalty 1, so they can share it.
+    """
+    cells = materialize(_totals_by_column(problems))
+    scaled = cells.withColumns({name: F.col(name) / F.col("scale") for name in ("n", "total")})
+    keys, alpha = ["problem", "column"], float(problems[0].alpha > 0)
+    solved = CrossedEffects([*keys, "mozip"], [*keys, "zipcode"], alpha, cluster="hash(problem, column)").solve(scaled)
+    by_place = (
+        cells.groupBy(*keys, F.col(name).alias("level"), F.lit(name).alias("feature"))
+        .agg(*named(n="sum(n)", total="sum(total)"))
+        .join(effects.rows.select(*keys, F.col(name).alias("level"), "effect"), [*keys, "level"])
+        for name, effects in zip(PLACES, solved)
     )
-
-
-def places_of(cells: Measured) -> FewPlaces | ManyPlaces:
-    """The solver that suits the size of the cells."""
-    return FewPlaces(cells) if cells.n_bytes <= SOLVER_BYTES.of(cells.rows.sparkSession) else ManyPlaces(cells)
+    levels = functools.reduce(DataFrame.union, by_place).groupBy("problem", "feature", "level", "n")
+    levels = materialize(levels.agg(*named(columns="sort_array(collect_list(struct(column, effect, total)))")))
+
+    width = max(len(problem.design) for problem in problems)
+    products = F.array(*(F.sum(F.col("effect") * F.get("totals", index)) for index in range(width)))
+    by_column = levels.selectExpr("problem", "columns.total AS totals", "inline(columns)").groupBy(*keys)
+    explained = {(problem, column): row for problem, column, row in by_column.agg(products).collect()}
+
+    def weights_for(problem: int, factors: np.ndarray) -> Measured:
+        weight = dot("columns.effect", F.lit(factors)).alias("weight")
+        return measure(levels.where(F.col("problem") == problem).select("feature", "level", "n", weight))
+
+    for number, (_, design, _) in enumerate(problems):
+        matrix = np.array([explained[number, column][: len(design)] for column in range(len(design))])
+        yield PlaceFit(matrix, functools.partial(weights_for, number))
+
+
+def _totals_by_column(problems: Sequence[PlaceProblem]) -> DataFrame:
+    """The ``total`` of every ``column`` of every ``problem`` in each of its cells. Each set of cells is read once."""
+    columns = "problem int, column int, scale double, terms array<int>, factors array<double>"
+    total = dot("factors", F.transform("terms", lambda term: F.get("sums", term))).alias("total")
+    parts = []
+    for cells in {id(problem.cells): problem.cells for problem in problems}.values():
+        rows = [
+            (number, column, float(problem.alpha or 1), np.flatnonzero(row).tolist(), row[row != 0].tolist())
+            for number, problem in enumerate(problems)
+            for column, row in enumerate(problem.design)
+            if problem.cells is cells
+        ]
+        own = F.explode(F.lit(sorted({row[0] for row in rows})))
+        stacked = cells.rows.select(*PLACES, "n", *named(sums=F.array(*TERMS.names), problem=own))
+        stacked = stacked.join(F.broadcast(small_table(cells.rows.sparkSession, rows, columns)), "problem")
+        parts.append(stacked.select("problem", "column", "scale", *PLACES, "n", total))
+    return functools.reduce(DataFrame.union, parts)

@@ -6,9 +6,9 @@ is not penalised.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from wattpanel.models.features import FEATURES, NUMBERS, PLACES, TARGET, TERMS, FeatureProfile, Fills, level_text
 from wattpanel.models.linear import INTERCEPT, LinearModel, Weight, no_places
-from wattpanel.models.place_weights import FewPlaces, ManyPlaces, places_of
+from wattpanel.models.place_weights import PlaceFit, PlaceProblem, regress_on_places
 from wattpanel.operators.staging import with_reading
 from wattpanel.schema import FLAGS
 from wattpanel.session import in_parallel
@@ -50,28 +50,10 @@ class TrainingSet:
         ``without`` names features to leave out; mozip and zipcode can only go together. With ``alpha`` 0
         the weights are one of many solutions, which all fit the training rows alike.
         """
-        if alpha < 0 or not set(without) <= set(FEATURES) or len(set(without) & set(PLACES)) == 1:
-            raise ValueError("alpha must not be negative, and without must name features, with both places or none")
-        fills = {name: fill for name, fill in self.profile.fills.items() if name not in without}
-        spark = self.profile.census.cells.rows.sparkSession
-        if not self.profile.census.n:
-            return LinearModel([], no_places(spark), fills)
-
-        design = _Design.of(self.gram, fills, alpha)
-        products = design.rows @ self.gram @ design.rows.T + np.diag(design.penalties)
-        if all(name in fills for name in PLACES):
-            by_place = self._places.regress(design.rows, alpha)
-            factors = design.error_factors(products - by_place.explained)
-            places = by_place.weights_for(factors)
-        else:
-            factors, places = design.error_factors(products), no_places(spark)
-        return LinearModel(list(self._weights(*design.line(factors))), places, fills)
-
-    @cached_property
-    def _places(self) -> FewPlaces | ManyPlaces:
-        return places_of(self.profile.census.cells)
-
-    def _weights(self, intercept: float, slopes: Mapping[str, float]) -> Iterator[Weight]:
+        return fit_together([Fit(self, alpha, without)])[0]
+
+    def weights(self, intercept: float, slopes: Mapping[str, float]) -> Iterator[Weight]:
+        """A line through the numbers and flags as weights, one for each level of a flag."""
         census = self.profile.census
         yield Weight(INTERCEPT, "", census.n, intercept + sum(slopes.get(name, 0.0) for name in FLAGS) / 2)
         for name, slope in slopes.items():
@@ -81,6 +63,46 @@ class TrainingSet:
                 yield Weight(name, level_text(level), n, slope / 2 if level else -slope / 2)
 
 
+class Fit(NamedTuple):
+    """A training set and the arguments of its ``fit``."""
+
+    training: TrainingSet
+    alpha: float = RIDGE_ALPHA
+    without: Collection[str] = ()
+
+    @property
+    def fills(self) -> Fills:
+        """The fills of the features that take part."""
+        return {name: fill for name, fill in self.training.profile.fills.items() if name not in self.without}
+
+
+def fit_together(fits: Sequence[Fit]) -> list[LinearModel]:
+    """Several models, within the memory and in about as many passes over the places as one takes."""
+    for _, alpha, without in fits:
+        if alpha < 0 or not set(without) <= set(FEATURES) or len(set(without) & set(PLACES)) == 1:
+            raise ValueError("alpha must not be negative, and without must name features, with both places or none")
+    designs = [_Design.of(fit.training.gram, fit.fills, fit.alpha) if fit.training.profile.census.n else None for fit in fits]
+    problems = {
+        number: PlaceProblem(fit.training.profile.census.cells, design.rows, fit.alpha)
+        for number, (fit, design) in enumerate(zip(fits, designs))
+        if all(name in fit.fills for name in PLACES)
+    }
+    solutions, models = regress_on_places(list(problems.values())), []
+    for number, (fit, design) in enumerate(zip(fits, designs)):
+        models.append(_model(fit, design, next(solutions) if number in problems else None))
+    return models
+
+
+def _model(fit: Fit, design: _Design | None, by_place: PlaceFit | None) -> LinearModel:
+    spark = fit.training.profile.census.cells.rows.sparkSession
+    if design is None:
+        return LinearModel([], no_places(spark), fit.fills)
+    products = design.rows @ fit.training.gram @ design.rows.T + np.diag(design.penalties)
+    factors = design.error_factors(products - by_place.explained if by_place else products)
+    places = by_place.weights_for(factors) if by_place else no_places(spark)
+    return LinearModel(list(fit.training.weights(*design.line(factors))), places, fit.fills)
+
+
 def fit_ridge(bills: DataFrame, alpha: float = RIDGE_ALPHA) -> LinearModel:
     """Ridge regression on the bills whose usage is known."""
     return TrainingSet.of(bills).fit(alpha)
