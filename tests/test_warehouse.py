@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, bill, files_of, frame, plan_of, values
 from wattpanel.operators.baseline import fill_usage
 from wattpanel.operators.staging import stage, stamp
-from wattpanel.plans import layers
-from wattpanel.queries.common import raw_bills
+from wattpanel.plans import layers, updates
+from wattpanel.queries.common import curated_warehouse, raw_bills
 from wattpanel.schema import CURATED_SCHEMA
 from wattpanel.session import in_parallel, session_settings
-from wattpanel.sources.inputs import read_bills
+from wattpanel.sources.inputs import read_bills, read_input
 from wattpanel.sources.scratch import materialize, scratch_scope, shared_folder
 from wattpanel.sources.tables import CLUSTERING, CURATED, CURATED_QUARANTINE, RAW, STAGING
 from wattpanel.sources.warehouse import Table, Warehouse, sql_string
@@ -34,6 +34,24 @@ def cluster_keys(file):
     return [[(row[name] is not None, row[name] or "") for name in CLUSTERING] for row in rows]
 
 
+def assert_files_have_separate_ranges(folder):
+    months = {file.parent for file in files_of(folder)}
+    assert len(files_of(folder)) > len(months)
+    for month in months:
+        keys = [key for ranged in sorted(map(cluster_keys, files_of(str(month)))) for key in ranged]
+        assert keys == sorted(keys)
+
+
+def test_curated_is_clustered_from_unordered_files_and_after_a_refresh(spark, sample_dir, tmp_path):
+    raw_bills(spark, sample_dir).repartition(4).write.parquet(str(tmp_path / "raw_usage.parquet"))
+    with session_settings(spark, ALL_TASKS):
+        warehouse = curated_warehouse(spark, str(tmp_path))
+        assert_files_have_separate_ranges(warehouse.path(CURATED))
+        updates.merge_deliveries(warehouse, read_input(spark, sample_dir, "usage_feed"))
+        assert updates.refresh_curated(warehouse)
+        assert_files_have_separate_ranges(warehouse.path(CURATED))
+
+
 def test_layers_are_partitioned_by_month_and_clustered(spark, warehouse, sample_dir):
     with session_settings(spark, ALL_TASKS):
         layers.build_layers(warehouse, raw_bills(spark, sample_dir))
@@ -42,9 +60,7 @@ def test_layers_are_partitioned_by_month_and_clustered(spark, warehouse, sample_
         assert files_of(warehouse.path(table))
         for file in files_of(warehouse.path(table)):
             assert cluster_keys(file) == sorted(cluster_keys(file))
-    for month in {file.parent for file in files_of(warehouse.path(RAW))}:
-        keys = [key for ranged in sorted(map(cluster_keys, files_of(str(month)))) for key in ranged]
-        assert keys == sorted(keys)
+    assert_files_have_separate_ranges(warehouse.path(RAW))
 
     for other in files_of(warehouse.path(RAW)) - files_of(f"{warehouse.path(RAW)}/period=2010-05"):
         other.write_text("made unreadable, to show that only one month is touched")

@@ -56,8 +56,8 @@ def load_staging(
 ) -> None:
     """Like ``rebuild_staging``, for raw bills that are kept outside the warehouse.
 
-    Clustering costs a shuffle and a sort, which triple the time of the write. It pays if tables are to be
-    derived from staging, since they inherit it.
+    Clustering costs a shuffle and a sort, which triple the time of the write. It pays if staging itself is to be
+    searched by place.
     """
     table = STAGING if cluster else dataclasses.replace(STAGING, cluster_by=())
     warehouse.replace(table, table.cluster(_staged(bills, window)))
@@ -71,13 +71,13 @@ def read_staging(warehouse: Warehouse) -> DataFrame:
 def append_curated(warehouse: Warehouse, imputed: DataFrame, run: str) -> None:
     """Add a run's rows to the curated table, in place of any that the same run added before.
 
-    Columns are matched by name, and nothing is written if one is absent. Parquet does not enforce
-    NOT NULL, so rows with a null in a required column go to the quarantine instead.
+    The rows are clustered, in whatever order they come. Columns are matched by name, and nothing is written if one is
+    absent. Parquet does not enforce NOT NULL, so rows with a null in a required column go to the quarantine instead.
     """
     accepted, refused = split_by_required(CURATED.align(imputed.withColumn("run", F.lit(run))))
     in_parallel(
         warehouse.spark,
-        lambda: warehouse.replace(CURATED, accepted, run),
+        lambda: warehouse.replace(CURATED, CURATED.cluster(accepted), run),
         lambda: warehouse.replace(CURATED_QUARANTINE, refused, run),
     )
 

@@ -68,7 +68,7 @@ def _rewrite_months(warehouse: Warehouse, filled: DataFrame, months: list[dt.dat
     _, refused = split_by_required(filled)
     in_parallel(
         warehouse.spark,
-        lambda: write(CURATED, accepted, BASELINE_RUN),
+        lambda: write(CURATED, CURATED.cluster(accepted.withColumn("run", F.lit(BASELINE_RUN))), BASELINE_RUN),
         lambda: warehouse.replace(CURATED_QUARANTINE, refused, BASELINE_RUN),
     )
 
