@@ -8,7 +8,7 @@ import pytest
 
 from tests.support import assert_same_rows, run_statement, values
 from wattpanel.operators.access import Policies
-from wattpanel.plans.publishing import publish_view, write_extracts
+from wattpanel.plans.publishing import publish_view, set_policies, stored_policies, write_extracts
 from wattpanel.queries.common import IMPUTED_COLUMNS, curated_warehouse
 from wattpanel.sources.tables import EXTRACTS
 
@@ -18,27 +18,43 @@ def curated(spark, odd_dir):
     return curated_warehouse(spark, odd_dir)
 
 
-@pytest.fixture(scope="module")
-def policies(spark, odd_dir):
-    return Policies.read(spark, odd_dir)
+@pytest.fixture
+def policies(spark, odd_dir, curated):
+    """The given policies, which are also put in force."""
+    given = Policies.read(spark, odd_dir)
+    set_policies(curated, given)
+    return given
 
 
 # The last name is a made-up attempt at SQL injection.
 @pytest.mark.parametrize("reader", ["stranger", "nobody", "x' OR 'a' = 'a"])
 def test_a_reader_without_zipcodes_sees_no_rows(curated, policies, reader):
-    assert publish_view(curated, policies, reader, "nothing").isEmpty()
+    assert publish_view(curated, reader, "nothing").isEmpty()
 
 
 def test_publishing_again_replaces_a_view_and_leaves_others_alone(spark, curated, policies):
-    publish_view(curated, policies, "o'brien/..", "kept")
-    publish_view(curated, policies, "o'brien/..", "replaced")
-    publish_view(curated, policies, "group:Analysts", "replaced")
+    publish_view(curated, "o'brien/..", "kept")
+    publish_view(curated, "o'brien/..", "replaced")
+    publish_view(curated, "group:Analysts", "replaced")
     kept, replaced = (spark.table(curated.full_name(view)) for view in ("kept", "replaced"))
     assert set(values(kept, "income2", "income3", "zipcode")) == {(None, None, None)}
     assert set(values(replaced, "income2", "income3")) == {(None, None), (False, None), (True, None)}
     assert kept.count() != replaced.count()
 
 
+def test_a_view_follows_changed_rights_without_being_published_again(spark, curated, policies):
+    def seen(column):
+        return set(values(spark.table(curated.full_name("followed")), column))
+
+    publish_view(curated, "group:Analysts", "followed")
+    assert seen("income2") == seen("owner") == {None, False, True}
+    set_policies(curated, stored_policies(curated).revoking("group:Analysts").tagging("owner", "tenure"))
+    publish_view(curated, "o'brien/..", "another")
+    assert seen("income2") == seen("owner") == {None}
+    set_policies(curated, stored_policies(curated).granting("group:Analysts", "tenure").dropping("no such policy"))
+    assert (seen("income2"), seen("owner")) == ({None}, {None, False, True})
+
+
 def test_extracts(spark, curated, policies, odd_dir):
     folder = Path(curated.path(EXTRACTS).removeprefix("file:"))
     totals = write_extracts(curated, policies)

@@ -20,6 +20,7 @@ ROWS_FOR_NOTHING = {
     "predicted_vs_actual": 2,
     "ridge_alpha_search": 5,
     "ridge_holdout_metrics": 1,
+    "trait_effects": 15,
 }
 
 

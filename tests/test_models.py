@@ -2,22 +2,28 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import LinearRegression
+from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.brute_force import DenseModel
 from tests.odd_tables import odd_bills
 from tests.support import assert_same_rows, bill, frame, staged_frame, to_pandas, values
 from wattpanel.limits import SOLVER_BYTES
+from wattpanel.models import effects
 from wattpanel.models.chained import fill_chained
 from wattpanel.models.cross_validation import ALPHAS, FOLDS
 from wattpanel.models.features import FEATURE_GROUPS, level_text
 from wattpanel.models.linear import PREDICTION, LinearModel
+from wattpanel.models.panel import panel_fills
 from wattpanel.models.regression import TrainingSet, fit_least_squares, fit_ridge
+from wattpanel.models.traits import TRAITS, trait_effects
 from wattpanel.operators.sampling import with_fold, with_split
 from wattpanel.operators.staging import with_finite_usage, with_reading
 from wattpanel.queries import imputation, modelling
@@ -240,7 +246,8 @@ def test_out_of_time_errors(spark, odd_dir, known):
     assert_same_rows(modelling.out_of_time_validation(spark, odd_dir), expected, CLOSE)
 
 
-def test_cross_validation_learns_nothing_from_the_held_out_fold(spark, odd_dir):
+@pytest.mark.parametrize("solver_bytes", [SOLVER_BYTES.default, 0])
+def test_cross_validation_learns_nothing_from_the_held_out_fold(spark, odd_dir, solver_bytes):
     bills = to_pandas(with_fold(with_reading(staged_bills(spark, odd_dir)), FOLDS))
 
     def squared_errors(train, test, alpha):
@@ -253,7 +260,8 @@ def test_cross_validation_learns_nothing_from_the_held_out_fold(spark, odd_dir):
         for alpha in ALPHAS
     ]
     expected["best"] = expected.cv_mse == expected.cv_mse.min()
-    assert_same_rows(modelling.ridge_alpha_search(spark, odd_dir), expected, CLOSE)
+    with session_settings(spark, {SOLVER_BYTES.key: solver_bytes}):
+        assert_same_rows(modelling.ridge_alpha_search(spark, odd_dir), expected, CLOSE)
 
 
 def test_ablation(spark, odd_dir, known):
@@ -302,3 +310,46 @@ def test_panel_effects(spark, odd_dir, staged, known, is_huge, request):
         fill=brute_force.panel_estimates(training, gaps),
     )
     assert_same_rows(imputation.impute_panel_effects(spark, odd_dir), expected, CLOSE)
+
+
+def test_a_placeholder_id_in_every_location_stays_spread_and_exact(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(effects, "GATHERED_CELLS", 15)
+    bills = staged_bills(spark, odd_dir)
+    bills = bills.union(bills.withColumns({"hh_id": F.lit("UNKNOWN"), "lusage": F.col("lusage") + 1}))
+    local = to_pandas(bills)
+    training, gaps = local.dropna(subset=["hh_id", "lusage"]), local[local.lusage.isna()]
+    assert training[training.hh_id == "UNKNOWN"].mozip.nunique() > 15
+    expected = gaps[KEYS].assign(fill=brute_force.panel_estimates(training, gaps))
+    assert_same_rows(panel_fills(bills).select(*expected.columns), expected, CLOSE)
+
+
+def test_forecasts_come_from_a_fit_on_earlier_months_alone(spark, odd_dir, known):
+    change = np.diff(known[list(HISTORY)].to_numpy(), axis=1)[np.arange(len(known)), known.month - 4]
+    origins = known.assign(change=change, serial=known.year * 12 + known.month).groupby(["hh_id", "serial"])
+    origins = origins.agg(last_usage=("lusage", "mean"), change=("change", "mean")).fillna(0)
+    origins["actual"] = [origins.last_usage.get((household, serial + 1)) for household, serial in origins.index]
+    origins = origins.reset_index()
+    origins["mean"] = origins.groupby("hh_id").last_usage.transform(lambda usage: usage.expanding().mean())
+    features, rows = ["last_usage", "mean", "change"], []
+    for serial, month in origins.groupby("serial"):
+        past = origins[origins.serial < serial].dropna()
+        weights = brute_force.ridge(past[features].to_numpy(), past.actual, 1.0) if len(past) else [0, 1, 0, 0]
+        period, forecast = dt.date(int(serial // 12), int(serial % 12 + 1), 1), weights[0] + month[features] @ weights[1:]
+        rows.append(month.assign(period_date=period, n_train=len(past), forecast=forecast))
+    found = modelling.forecast_next_month(spark, odd_dir)
+    assert_same_rows(found, pd.concat(rows)[found.columns], CLOSE)
+
+
+def test_trait_effects_equal_a_regression_with_one_intercept_per_location(spark, odd_dir):
+    bills = staged_bills(spark, odd_dir).withColumns({"hhsize3": ~F.col("children"), "income2": F.lit(True)})
+    local = to_pandas(bills).dropna(subset=["hh_id", "lusage", *TRAITS]).query("size_sqft > 0")
+    fitted = [name for name in TRAITS if name not in ("hhsize3", "income2")]
+    terms = local[fitted].astype(float).assign(size_sqft=np.log(local.size_sqft))
+    design = np.column_stack([terms, pd.get_dummies(local.mozip)])
+    influence = np.linalg.pinv(design)
+    weights = influence @ local.lusage
+    by_household = pd.DataFrame((influence * (local.lusage - design @ weights).to_numpy()).T).groupby(local.hh_id.values)
+    results = dict(zip(fitted, zip(weights, np.linalg.norm(by_household.sum(), axis=0))))
+    found = trait_effects(bills)
+    rows = [(name, len(local), local.hh_id.nunique(), *results.get(name, (None, None))) for name in TRAITS]
+    assert_same_rows(found, pd.DataFrame(rows, columns=found.columns), CLOSE)

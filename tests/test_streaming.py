@@ -26,7 +26,7 @@ from tests.support import (
     values,
 )
 from wattpanel.models.linear import PREDICTION
-from wattpanel.plans import checks, layers
+from wattpanel.plans import checks, layers, updates
 from wattpanel.plans.modelling import train_ridge_model
 from wattpanel.queries import streams
 from wattpanel.queries.common import staged_bills
@@ -93,6 +93,16 @@ def test_median_fill(spark, warehouse, deliver, odd_dir):
     assert_table_is(warehouse, tables.DELIVERIES_BASELINE, run_statement("stream_baseline_fill", odd_dir))
 
 
+def test_a_restart_after_a_merge_fills_with_the_same_medians(spark, warehouse, tmp_path):
+    layers.load_staging(warehouse, frame(spark, [bill(lusage=5.0)]))
+    for number in (1, 2):
+        pq.write_table(arrow_table("usage_feed", [delivery(number, 0, hh_id="H2")]), tmp_path / f"{number}.parquet")
+        feed = stream_deliveries(spark, str(tmp_path))
+        deliveries.fill_from_medians(warehouse, feed, layers.read_staging(warehouse)).awaitTermination()
+        updates.merge_deliveries(warehouse, frame(spark, [delivery(9, 0, lusage=7.0)], "usage_feed"))
+    assert values(warehouse.read(tables.DELIVERIES_BASELINE), "lusage") == [5.0, 5.0]
+
+
 def test_model_fill(spark, warehouse, deliver, odd_dir, scored):
     expected = scored[["delivery_id", *KEY_AND_PLACE, PREDICTION]].assign(
         lusage=scored.lusage.mask(scored.was_imputed, scored[PREDICTION]),

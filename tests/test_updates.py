@@ -8,7 +8,7 @@ import pytest
 
 from tests.support import Stop, assert_same_rows, bill, delivery, files_of, frame, n_rows, values
 from wattpanel.limits import CHANGE_BYTES, CHANGE_SETS
-from wattpanel.plans import layers
+from wattpanel.plans import history, layers
 from wattpanel.plans.imputation import impute_with_medians
 from wattpanel.plans.updates import merge_deliveries, refresh_curated
 from wattpanel.schema import StudyWindow
@@ -118,3 +118,19 @@ def test_a_refresh_fills_an_empty_table_and_drops_months_that_left_staging(spark
     layers.rebuild_staging(warehouse, StudyWindow(first_month=5))
     refresh_curated(warehouse)
     assert values(layers.read_curated(warehouse), "period_date") == [MAY]
+
+
+def test_a_late_version_takes_its_place_in_the_history_once(spark, warehouse):
+    def add(*deliveries):
+        history.add_versions(warehouse, frame(spark, deliveries, "usage_feed"))
+
+    late = [delivery(3, 4, lusage=4.0), delivery(4, 4, lusage=4.5)]
+    history.start_history(warehouse, frame(spark, [bill(lusage=1.0)] * 2))
+    add(delivery(1, 2, lusage=2.0), delivery(2, 6, lusage=6.0))
+    add(*late, *late)
+    files = files_of(warehouse.location)
+    add(*late)
+    assert files_of(warehouse.location) == files
+    assert values(history.read_history(warehouse), "version", "lusage")[2:] == [(1, 2.0), (2, 4.0), (3, 4.5), (4, 6.0)]
+    by_day = {day: values(history.bills_as_of(warehouse, delivery(0, day)["sent_at"]), "lusage") for day in (1, 4, 9)}
+    assert by_day == {1: [1.0, 1.0], 4: [4.5], 9: [6.0]}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import logging
 from argparse import Namespace
 from collections.abc import Sequence
@@ -11,12 +12,14 @@ from pyspark.sql import DataFrame
 
 from wattpanel.models.regression import RIDGE_ALPHA
 from wattpanel.operators.access import Policies
-from wattpanel.plans import checks, imputation, ingest, layers, modelling, publishing, reports, updates
+from wattpanel.operators.drift import drift_report
+from wattpanel.operators.staging import stage
+from wattpanel.plans import checks, history, imputation, ingest, layers, modelling, publishing, reports, updates
 from wattpanel.plans.workflow import run_workflow
 from wattpanel.schema import BILL_SCHEMA, STUDY_WINDOW, StudyWindow, load_schema
 from wattpanel.session import get_session
 from wattpanel.sources.inputs import read_bills, read_deliveries, stream_deliveries
-from wattpanel.sources.tables import STAGING, named_table
+from wattpanel.sources.tables import RAW, STAGING, named_table
 from wattpanel.sources.warehouse import Warehouse
 from wattpanel.streaming import deliveries
 from wattpanel.streaming.uploads import stage_uploads
@@ -40,6 +43,7 @@ _ARGUMENTS = {
     "deliveries": {"help": "Parquet folder of delivered bills"},
     "policies": {"help": "folder with row_policies.parquet, column_tags.parquet and tag_grants.parquet"},
     "run": {"choices": [layers.BASELINE_RUN, layers.MODEL_RUN], "help": "group medians or ridge regression"},
+    "moment": {"type": dt.datetime.fromisoformat, "help": "time, such as 2011-06-01T00:00+00:00"},
     "report": {"choices": _REPORTS},
     "stream": {"choices": _STREAMS},
     "--run-id": {"required": True, "help": "name of this run, in letters, digits and underscores"},
@@ -126,14 +130,46 @@ def _refresh(warehouse: Warehouse, _: Namespace) -> None:
     updates.refresh_curated(warehouse)
 
 
+def _panel(warehouse: Warehouse, options: Namespace) -> None:
+    """Store one usage value per household and month."""
+    imputation.build_panel(warehouse, options.window)
+
+
+def _drift(warehouse: Warehouse, options: Namespace) -> DataFrame:
+    """Compare delivered bills with staging before merging them, the greatest distances first."""
+    delivered = stage(read_deliveries(warehouse.spark, options.deliveries), options.window)
+    return drift_report(layers.read_staging(warehouse), delivered).orderBy("distance", ascending=False)
+
+
+def _start_history(warehouse: Warehouse, options: Namespace) -> None:
+    """Begin the history of the bills with those in the raw table."""
+    history.start_history(warehouse, warehouse.read(RAW), options.window)
+
+
+def _add_versions(warehouse: Warehouse, options: Namespace) -> None:
+    """Add delivered bills to the history."""
+    history.add_versions(warehouse, read_deliveries(warehouse.spark, options.deliveries), options.window)
+
+
+def _as_of(warehouse: Warehouse, options: Namespace) -> DataFrame:
+    """Show the bills as they stood at a moment."""
+    return history.bills_as_of(warehouse, options.moment)
+
+
 def _report(warehouse: Warehouse, options: Namespace) -> reports.Reports:
     """Store and print a set of reports."""
     return _REPORTS[options.report](warehouse)
 
 
+def _enforce(warehouse: Warehouse, options: Namespace) -> None:
+    """Put access policies in force. Every published view follows at once."""
+    publishing.set_policies(warehouse, Policies.read(warehouse.spark, options.policies))
+
+
 def _publish(warehouse: Warehouse, options: Namespace) -> None:
-    """Create one reader's view of the curated table."""
-    publishing.publish_view(warehouse, Policies.read(warehouse.spark, options.policies), options.reader, options.view)
+    """Put access policies in force, and create one reader's view of the curated table."""
+    _enforce(warehouse, options)
+    publishing.publish_view(warehouse, options.reader, options.view)
 
 
 def _extract(warehouse: Warehouse, options: Namespace) -> DataFrame:
@@ -187,7 +223,13 @@ _JOBS = {
     "merge": (_merge, ["deliveries"]),
     "compact": (_compact, ["--table"]),
     "refresh": (_refresh, []),
+    "panel": (_panel, []),
+    "drift": (_drift, ["deliveries"]),
+    "start-history": (_start_history, []),
+    "add-versions": (_add_versions, ["deliveries"]),
+    "as-of": (_as_of, ["moment"]),
     "report": (_report, ["report"]),
+    "enforce": (_enforce, ["policies"]),
     "publish": (_publish, ["policies", "--reader", "--view"]),
     "extract": (_extract, ["policies"]),
     "watch": (_watch, ["landing", "--schema", "--every"]),

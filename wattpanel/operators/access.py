@@ -7,15 +7,16 @@ tagged column only if it holds the tag. Names compare exactly.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattpanel.functions.columns import named
+from wattpanel.functions.columns import named, not_true
 from wattpanel.schema import INCOME_FLAGS
-from wattpanel.sources.inputs import read_input
+from wattpanel.session import small_table
+from wattpanel.sources.inputs import SCHEMAS, read_input
 from wattpanel.sources.scratch import Measured, measure
 
 
@@ -56,11 +57,30 @@ class Policies:
             .selectExpr("grantee", "column_name", "policy_tag", "policy_tag IS NULL OR held IS NOT NULL AS readable")
         )
 
-    def hidden_columns(self, reader: str, columns: Sequence[str]) -> set[str]:
-        """Those of ``columns`` that the reader must not see."""
-        held = self.tag_grants.where(F.col("grantee") == reader)
-        tagged = self.column_tags.where(F.col("tagged_column").isin(*columns))
-        return {row.tagged_column for row in tagged.join(held, "policy_tag", "left_anti").collect()}
+    def reader_rights(self, columns: Sequence[str]) -> DataFrame:
+        """``scopes`` with the list of those ``columns`` that are ``hidden`` from the grantee."""
+        rights = self.column_rights(self.grantees(), columns)
+        hidden = rights.groupBy("grantee").agg(*named(hidden="collect_set(if(readable, NULL, column_name))"))
+        return self.scopes.rows.join(hidden, "grantee")
+
+    def granting(self, grantee: str, tag: str) -> Policies:
+        """These policies with a tag given to a principal."""
+        grant = small_table(self.tag_grants.sparkSession, [(tag, grantee)], SCHEMAS["tag_grants"])
+        return replace(self, tag_grants=self.revoking(grantee, tag).tag_grants.unionByName(grant))
+
+    def revoking(self, grantee: str, tag: str | None = None) -> Policies:
+        """These policies with a tag, or every tag, taken from a principal."""
+        is_revoked = (F.col("grantee") == grantee) & (F.lit(True) if tag is None else F.col("policy_tag") == tag)
+        return replace(self, tag_grants=self.tag_grants.where(not_true(is_revoked)))
+
+    def tagging(self, column: str, tag: str) -> Policies:
+        """These policies with a column's tag set, in place of any that it had."""
+        tagged = small_table(self.column_tags.sparkSession, [(column, tag)], SCHEMAS["column_tags"])
+        return replace(self, column_tags=self.column_tags.where(F.col("tagged_column") != column).unionByName(tagged))
+
+    def dropping(self, policy_name: str) -> Policies:
+        """These policies without a row policy."""
+        return replace(self, row_policies=self.row_policies.where(not_true(F.col("policy_name") == policy_name)))
 
 
 def visible_rows(curated: DataFrame, policies: Policies) -> DataFrame:

@@ -82,7 +82,12 @@ class GroupLookup:
 
 def exact_medians(staged: DataFrame, levels: Sequence[int] = (1, 2, 3)) -> GroupLookup:
     """The number ``n`` of readings and their exact ``median`` in every group."""
-    return GroupLookup(medians(in_groups(with_reading(staged), "lusage", levels=levels), GROUP, "lusage"))
+    return GroupLookup(group_medians(staged, levels))
+
+
+def group_medians(staged: DataFrame, levels: Sequence[int] = (1, 2, 3)) -> DataFrame:
+    """``exact_medians`` as a table, from which a ``GroupLookup`` can be made later."""
+    return medians(in_groups(with_reading(staged), "lusage", levels=levels), GROUP, "lusage")
 
 
 def approximate_medians(staged: DataFrame) -> GroupLookup:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattpanel.functions.columns import named
+from wattpanel.operators.numbering import number_rows
 from wattpanel.operators.staging import with_household
 from wattpanel.schema import BILL_KEY
 from wattpanel.sources.scratch import measure
@@ -26,6 +27,18 @@ def newest(rows: DataFrame, **aggregates: Column | str) -> DataFrame:
     return winners.select(*BILL_KEY, "winner.*", *aggregates)
 
 
+def number_versions(deliveries: DataFrame) -> DataFrame:
+    """Add to distinct deliveries their ``version`` of the bill, from 1, and ``valid_to``, when the next one was sent.
+
+    Versions follow from one numbering of all rows rather than a window, since a placeholder id may have very many.
+    """
+    key, ranked = list(BILL_KEY), number_rows(deliveries, [*BILL_KEY, *VERSION], "rank")
+    firsts = measure(ranked.groupBy(*key).agg(*named(first="min(rank)")))
+    following = ranked.select(*key, *named(rank="rank - 1", valid_to="sent_at"))
+    placed = ranked.join(following, [*key, "rank"], "left").join(firsts.join_side(), key)
+    return placed.select(*deliveries.columns, *named(version="rank - first + 1"), "valid_to")
+
+
 def pending_changes(stored: DataFrame, staged_deliveries: DataFrame) -> DataFrame:
     """The winning deliveries that are newer than the stored rows of their key, with their ``action``.
 

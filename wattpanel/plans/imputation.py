@@ -7,11 +7,14 @@ from pyspark.sql import DataFrame
 from wattpanel.models.imputer import holdout_metrics, train_and_fill
 from wattpanel.models.regression import RIDGE_ALPHA
 from wattpanel.operators import baseline
+from wattpanel.operators.household_panel import household_panel
 from wattpanel.operators.sampling import SEED
 from wattpanel.plans.layers import BASELINE_RUN, MODEL_RUN, append_curated, read_staging
+from wattpanel.schema import STUDY_WINDOW, StudyWindow
 from wattpanel.session import in_parallel
 from wattpanel.sources.tables import (
     FALLBACK_MEDIANS,
+    HOUSEHOLD_PANEL,
     IMPUTED_APPROX,
     IMPUTED_BASELINE,
     IMPUTED_MODEL,
@@ -53,6 +56,11 @@ def impute_with_sketches(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     return baseline.fills_by_place(staged, lookup)
 
 
+def build_panel(warehouse: Warehouse, window: StudyWindow = STUDY_WINDOW) -> DataFrame:
+    """Replace the table with one usage value per household and month from staging, and return it."""
+    return warehouse.store(HOUSEHOLD_PANEL, household_panel(read_staging(warehouse), window))
+
+
 def publish_location_medians(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     """Replace the table of the baseline imputer's first choice, the median of each location and month."""
     return warehouse.store(LOCATION_MEDIANS, baseline.location_medians(staged))

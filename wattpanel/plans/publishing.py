@@ -5,51 +5,89 @@ Neither protects the curated table itself. Give a reader access to its view or f
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattpanel.functions.columns import any_of
 from wattpanel.operators.access import Policies, scope_totals, visible_rows
 from wattpanel.plans.layers import BASELINE_RUN, read_curated
-from wattpanel.schema import CURATED_SCHEMA
+from wattpanel.schema import CURATED_SCHEMA, INCOME_FLAGS
+from wattpanel.session import in_parallel, small_table
 from wattpanel.sources import folders
-from wattpanel.sources.tables import CURATED, EXTRACTS, ROW_SCOPES
+from wattpanel.sources.scratch import materialize
+from wattpanel.sources.tables import COLUMN_TAGS, CURATED, EXTRACTS, READER_RIGHTS, ROW_POLICIES, TAG_GRANTS
 from wattpanel.sources.warehouse import Warehouse, sql_string
 
+_POLICY_TABLES = (ROW_POLICIES, COLUMN_TAGS, TAG_GRANTS)
+
+
+def set_policies(warehouse: Warehouse, policies: Policies) -> None:
+    """Put policies in force, for every published view at once. Neither the views nor the curated rows are touched.
+
+    ``policies`` may derive from ``stored_policies``. If the job stops halfway, views may show too little, never more
+    than the old or the new policies allow.
+    """
+    parts = policies.row_policies, policies.column_tags, policies.tag_grants
+    copies = in_parallel(warehouse.spark, *(functools.partial(materialize, part) for part in parts))
+    contents = [*zip(_POLICY_TABLES, copies), (READER_RIGHTS, Policies(*copies).reader_rights(CURATED_SCHEMA.names))]
+    in_parallel(warehouse.spark, *(functools.partial(warehouse.replace, *content) for content in contents))
+
 
-def publish_view(
-    warehouse: Warehouse, policies: Policies, reader: str, view: str, run: str = BASELINE_RUN
-) -> DataFrame:
+def stored_policies(warehouse: Warehouse) -> Policies:
+    """The policies in force."""
+    return Policies(*map(warehouse.read, _POLICY_TABLES))
+
+
+def publish_view(warehouse: Warehouse, reader: str, view: str, run: str = BASELINE_RUN) -> DataFrame:
     """Create or replace a view of the curated table with the reader's zipcodes, and its hidden columns null.
 
-    The view follows later changes of the curated rows. Publish again when the policies change.
+    The view holds no rights of its own: it follows later changes of the curated rows and of the policies in force.
     """
-    hidden = policies.hidden_columns(reader, CURATED_SCHEMA.names)
-    blanks = {name: f"CAST(NULL AS {CURATED_SCHEMA[name].dataType.simpleString()}) AS {name}" for name in hidden}
-    columns = ", ".join(blanks.get(name, f"bill.{name}") for name in CURATED_SCHEMA.names)
+    columns = (f"if(array_contains(rights.hidden, '{name}'), NULL, bill.{name}) AS {name}" for name in CURATED_SCHEMA.names)
     warehouse.create(CURATED)
-    warehouse.replace(ROW_SCOPES, policies.scopes.rows)
+    warehouse.create(READER_RIGHTS.holding(warehouse.read(READER_RIGHTS)))
     warehouse.spark.sql(
         f"""
         CREATE OR REPLACE VIEW {warehouse.full_name(view)} AS
-        SELECT {columns}
+        SELECT {", ".join(columns)}
         FROM {warehouse.full_name(CURATED.name)} bill
-        LEFT SEMI JOIN {warehouse.full_name(ROW_SCOPES.name)} scope
-            ON scope.zipcode = bill.zipcode AND scope.grantee = {sql_string(reader)}
+        JOIN {warehouse.full_name(READER_RIGHTS.name)} rights
+            ON rights.zipcode = bill.zipcode AND rights.grantee = {sql_string(reader)}
         WHERE bill.run = {sql_string(run)}
         """
     )
     return warehouse.spark.table(warehouse.full_name(view))
 
 
+def publish_views(warehouse: Warehouse, run: str = BASELINE_RUN) -> dict[str, str]:
+    """Publish a view for every principal that a row policy in force names; return their names by principal."""
+    readers = stored_policies(warehouse).grantees().select("grantee", F.concat(F.lit("usage_of_"), _safe_name()))
+    views = dict(readers.collect())
+    for reader, view in views.items():
+        publish_view(warehouse, reader, view, run)
+    return views
+
+
+def audit_views(warehouse: Warehouse, views: Mapping[str, str]) -> DataFrame:
+    """What each principal's view shows right now: its ``n`` rows, and how many show an income band and a floor area."""
+    has_income = any_of(map(F.isnotnull, INCOME_FLAGS))
+    counts = [F.count("*"), F.count_if(has_income), F.count("size_sqft")]
+    seen = [(reader, *warehouse.spark.table(warehouse.full_name(view)).agg(*counts).first()) for reader, view in views.items()]
+    return small_table(warehouse.spark, seen, "grantee string, n bigint, n_income bigint, n_size bigint")
+
+
 def write_extracts(warehouse: Warehouse, policies: Policies, run: str = BASELINE_RUN) -> DataFrame:
     """Replace all extracts with one folder per principal, in a single write; return what each one sees."""
     curated = read_curated(warehouse, run)
-    warehouse.replace(EXTRACTS, visible_rows(curated, policies).withColumn("principal", _folder_name()))
-    for (principal,) in policies.grantees().select(_folder_name()).toLocalIterator():
+    warehouse.replace(EXTRACTS, visible_rows(curated, policies).withColumn("principal", _safe_name()))
+    for (principal,) in policies.grantees().select(_safe_name()).toLocalIterator():
         folders.create(warehouse.spark, f"{warehouse.path(EXTRACTS)}/principal={principal}")
     return scope_totals(curated, policies)
 
 
-def _folder_name() -> Column:
+def _safe_name() -> Column:
     """A readable name that is safe on any file system. The digest keeps apart names that differ only in case."""
     return F.expr("concat(left(regexp_replace(grantee, '[^A-Za-z0-9]+', '_'), 64), '_', left(sha2(grantee, 256), 16))")

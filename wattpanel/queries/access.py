@@ -2,35 +2,51 @@
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattpanel.operators.access import Policies, exposure_audit
-from wattpanel.operators.baseline import fill_usage
-from wattpanel.operators.staging import stamp, with_household
+from wattpanel.operators.staging import with_household
 from wattpanel.plans import publishing
-from wattpanel.plans.layers import BASELINE_RUN, append_curated
-from wattpanel.queries.common import IMPUTED_COLUMNS, staged_bills
-from wattpanel.sources.warehouse import Warehouse
+from wattpanel.queries.common import IMPUTED_COLUMNS, curated_warehouse, staged_bills
+
+_ANALYSTS, _AUDITORS, _INCOME_TAG = "group:analysts", "group:auditors", "income_band"
 
 
-def publish_analyst_view(spark: SparkSession, data_dir: str, reader: str = "group:analysts") -> DataFrame:
+def publish_analyst_view(spark: SparkSession, data_dir: str, reader: str = _ANALYSTS) -> DataFrame:
     """Publish a view of the stored curated table for one reader, and return what it shows."""
-    view = publishing.publish_view(_curated(spark, data_dir), Policies.read(spark, data_dir), reader, "analyst_usage")
-    return view.select(*IMPUTED_COLUMNS)
+    warehouse = curated_warehouse(spark, data_dir)
+    publishing.set_policies(warehouse, Policies.read(spark, data_dir))
+    return publishing.publish_view(warehouse, reader, "analyst_usage").select(*IMPUTED_COLUMNS)
+
+
+def apply_access_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every principal's view shows at first, after tags change hands, and after rows and a column are withdrawn."""
+    warehouse = curated_warehouse(spark, data_dir)
+    publishing.set_policies(warehouse, Policies.read(spark, data_dir))
+    views = publishing.publish_views(warehouse)
+    audits = [publishing.audit_views(warehouse, views)]
+
+    regranted = publishing.stored_policies(warehouse).revoking(_AUDITORS).granting(_ANALYSTS, _INCOME_TAG)
+    publishing.set_policies(warehouse, regranted)
+    if _ANALYSTS in views:
+        publishing.publish_view(warehouse, _ANALYSTS, views[_ANALYSTS])
+    audits.append(publishing.audit_views(warehouse, views))
+
+    narrowed = publishing.stored_policies(warehouse).dropping("analyst_core").tagging("size_sqft", _INCOME_TAG)
+    publishing.set_policies(warehouse, narrowed)
+    audits.append(publishing.audit_views(warehouse, views))
+    phases = (audit.select(F.lit(phase).alias("phase"), "*") for phase, audit in enumerate(audits, start=1))
+    return functools.reduce(DataFrame.union, phases)
 
 
 def scoped_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every principal's extract of the curated table, and sum up what each one sees."""
-    return publishing.write_extracts(_curated(spark, data_dir), Policies.read(spark, data_dir))
+    return publishing.write_extracts(curated_warehouse(spark, data_dir), Policies.read(spark, data_dir))
 
 
 def income_access_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many households' income each principal can read under both kinds of policy together."""
     return exposure_audit(with_household(staged_bills(spark, data_dir)), Policies.read(spark, data_dir))
-
-
-def _curated(spark: SparkSession, data_dir: str) -> Warehouse:
-    """A scratch warehouse that holds nothing but the curated rows of the baseline run."""
-    warehouse = Warehouse.scratch(spark)
-    append_curated(warehouse, stamp(fill_usage(staged_bills(spark, data_dir))), BASELINE_RUN)
-    return warehouse

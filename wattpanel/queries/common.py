@@ -33,10 +33,10 @@ def curated_bills(staged: DataFrame) -> DataFrame:
     return with_household(fill_usage(staged))
 
 
-def staged_warehouse(spark: SparkSession, data_dir: str, cluster: bool = False) -> Warehouse:
-    """A scratch warehouse with a staging table, which is clustered only on request."""
+def staged_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+    """A scratch warehouse with a staging table. It is only ever scanned whole, so it is not clustered."""
     warehouse = Warehouse.scratch(spark)
-    load_staging(warehouse, raw_bills(spark, data_dir), cluster=cluster)
+    load_staging(warehouse, raw_bills(spark, data_dir), cluster=False)
     return warehouse
 
 

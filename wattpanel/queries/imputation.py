@@ -21,14 +21,14 @@ from wattpanel.sources.warehouse import Warehouse
 
 def impute_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated table after missing usage was filled from the hierarchy of group medians."""
-    warehouse = staged_warehouse(spark, data_dir, cluster=True)
+    warehouse = staged_warehouse(spark, data_dir)
     imputation.impute_with_medians(warehouse)
     return read_curated(warehouse).select(*IMPUTED_COLUMNS)
 
 
 def impute_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every staged bill after the ridge imputer has run, with its side of the split and its prediction."""
-    warehouse = staged_warehouse(spark, data_dir, cluster=True)
+    warehouse = staged_warehouse(spark, data_dir)
     imputation.impute_with_model(warehouse)
     return warehouse.read(IMPUTED_MODEL).select(*IMPUTED_COLUMNS, "split", PREDICTION)
 
@@ -94,3 +94,8 @@ def strategy_fill_differences(spark: SparkSession, data_dir: str) -> DataFrame:
 def imputer_holdout_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     """The errors of both imputers on the same hidden fifth of the readings."""
     return imputer.compare_on_holdout(staged_bills(spark, data_dir))
+
+
+def build_household_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored panel with one usage value per household and month: repeated bills resolved, absent ones added."""
+    return imputation.build_panel(staged_warehouse(spark, data_dir))

@@ -8,7 +8,7 @@ from wattpanel.models.imputer import train_and_fill
 from wattpanel.operators import insights, staging
 from wattpanel.operators.baseline import fill_usage
 from wattpanel.operators.upload_audit import audit_uploads
-from wattpanel.plans import ingest, layers, updates
+from wattpanel.plans import history, ingest, layers, updates
 from wattpanel.plans.workflow import run_workflow
 from wattpanel.queries.common import STAGED_COLUMNS, curated_warehouse, landing_folder, raw_bills, staged_warehouse
 from wattpanel.schema import BILL_COLUMNS
@@ -79,7 +79,7 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def curated_append_both(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated table by run and month, after both imputers have run and the baseline has run again."""
-    warehouse = staged_warehouse(spark, data_dir, cluster=True)
+    warehouse = staged_warehouse(spark, data_dir)
     staged = layers.read_staging(warehouse)
     by_medians, by_model = in_parallel(spark, lambda: fill_usage(staged), lambda: train_and_fill(staged))
     layers.append_curated(warehouse, by_medians, layers.BASELINE_RUN)
@@ -95,6 +95,16 @@ def merge_late_bills(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(STAGING).select(*STAGED_COLUMNS, "delivery_id", "action").fillna({"action": "kept"})
 
 
+def bill_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every bill with the time it was valid, after the deliveries were added in two batches."""
+    warehouse, feed = Warehouse.scratch(spark), read_input(spark, data_dir, "usage_feed")
+    history.start_history(warehouse, raw_bills(spark, data_dir))
+    (middle,) = feed.selectExpr("coalesce(avg(delivery_id), 0)").first()
+    for batch in (feed.delivery_id <= middle, feed.delivery_id > middle):
+        history.add_versions(warehouse, feed.where(batch))
+    return history.read_history(warehouse)
+
+
 def refresh_curated(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated table by month and zipcode, after it was brought up to date with the delivered bills."""
     warehouse = curated_warehouse(spark, data_dir)

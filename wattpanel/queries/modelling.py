@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wattpanel.functions.columns import named
-from wattpanel.models import evaluation
+from wattpanel.models import evaluation, forecast, traits
 from wattpanel.models.cross_validation import search_alpha
 from wattpanel.models.encoding import fill_table
 from wattpanel.models.features import FeatureProfile
@@ -94,3 +94,13 @@ def model_error_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ridge imputer's held-out predictions against the readings, from the lowest usage to the highest."""
     return evaluation.calibration(train_and_fill(staged_bills(spark, data_dir)).where("split = 'test'"))
+
+
+def forecast_next_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each household's usage forecast one month ahead from the past alone, beside what followed."""
+    return forecast.forecast_next_month(staged_bills(spark, data_dir))
+
+
+def trait_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How usage differs with each household trait within a location and month, and how sure that is."""
+    return traits.trait_effects(staged_bills(spark, data_dir))

@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wattpanel.operators import consistency, quality
+from wattpanel.operators.drift import drift_report
+from wattpanel.operators.staging import stage
 from wattpanel.plans import checks
 from wattpanel.queries.common import raw_bills, staged_bills, staged_warehouse
+from wattpanel.sources.inputs import read_input
 from wattpanel.sources.warehouse import Warehouse
 
 
@@ -68,3 +71,8 @@ def dq_unit_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 def dq_key_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Household ids and zipcodes that differ from a commoner one only in case or padding."""
     return consistency.key_variants(staged_bills(spark, data_dir))
+
+
+def delivery_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the delivered bills are from the stored bills of their month, column by column."""
+    return drift_report(staged_bills(spark, data_dir), stage(read_input(spark, data_dir, "usage_feed")))

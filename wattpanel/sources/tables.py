@@ -76,6 +76,28 @@ EXTRACTS = Table(
     partition_by=("principal",),
 )
 
+# The history of the bills: those that were loaded, and each delivered version with the time when the next was sent.
+LOADED_VERSIONS = Table("loaded_versions", with_fields(BILL_SCHEMA, period_date=DateType()), BY_MONTH)
+DELIVERED_VERSIONS = Table(
+    "delivered_versions",
+    with_fields(DELIVERY_SCHEMA, period_date=DateType(), version=LongType(), valid_to=TimestampType()),
+    partition_by=BY_MONTH,
+    key=("delivery_id",),
+)
+
+HOUSEHOLD_PANEL = Table(
+    "household_panel",
+    with_fields(
+        hh_id=StringType(),
+        period_date=DateType(),
+        zipcode=StringType(),
+        n_bills=LongType(),
+        source=StringType(),
+        lusage=DoubleType(),
+    ),
+    partition_by=BY_MONTH,
+)
+
 REFUSED_FILES = Table("refused_files")
 QUALITY_REPORT = Table("quality_report")
 FAILED_ROWS = Table("quality_failed_rows")
@@ -85,7 +107,12 @@ FALLBACK_MEDIANS = Table("fallback_medians")
 MODEL_METRICS = Table("model_metrics")
 FEATURE_FILLS = Table("feature_fills")
 FEATURE_SLOTS = Table("feature_slots")
-ROW_SCOPES = Table("row_scopes")
+
+# The policies in force, and what they come to for each principal and zipcode. Published views read the last.
+ROW_POLICIES = Table("row_policies")
+COLUMN_TAGS = Table("column_tags")
+TAG_GRANTS = Table("tag_grants")
+READER_RIGHTS = Table("reader_rights")
 
 # Tables that streams maintain. A micro-batch owns one value of batch_id, so replaying it replaces its rows.
 STREAMED_STAGING = replace(
@@ -115,6 +142,7 @@ _FILLED_DELIVERY = with_fields(
 )
 DELIVERIES_BASELINE = Table("deliveries_baseline", _FILLED_DELIVERY, BY_MONTH)
 DELIVERIES_MODEL = Table("deliveries_model", with_fields(_FILLED_DELIVERY, lusage_pred_model=DoubleType()), BY_MONTH)
+DELIVERY_MEDIANS = Table("delivery_medians")
 DELIVERY_QUALITY = Table("delivery_quality")
 DELIVERY_ERRORS = Table("delivery_model_errors")
 

@@ -17,7 +17,7 @@ from wattpanel.functions.columns import named
 from wattpanel.functions.scalars import utc_date
 from wattpanel.models.evaluation import metrics
 from wattpanel.models.imputer import fill_from_model
-from wattpanel.operators.baseline import exact_medians, fill_usage
+from wattpanel.operators.baseline import GroupLookup, fill_usage, group_medians
 from wattpanel.operators.deliveries import newest
 from wattpanel.operators.insights import readings_by_period
 from wattpanel.operators.quality import CHECKED_COLUMNS, run_checks
@@ -25,7 +25,7 @@ from wattpanel.operators.staging import stage, with_reading
 from wattpanel.plans.modelling import RIDGE_MODEL, load_model
 from wattpanel.plans.updates import upsert_bills
 from wattpanel.schema import STUDY_WINDOW, StudyWindow
-from wattpanel.sources import tables
+from wattpanel.sources import folders, tables
 from wattpanel.sources.warehouse import Warehouse
 from wattpanel.streaming.sinks import append_to, apply_batches, mirror_to
 
@@ -80,8 +80,15 @@ def fill_from_medians(
     window: StudyWindow = STUDY_WINDOW,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Append every staged delivery, its missing usage filled from the medians that ``staged`` has at the start."""
-    filled = fill_usage(once_each(stage(deliveries, window)), exact_medians(staged))
+    """Append every staged delivery, its missing usage filled from the medians of ``staged``.
+
+    They are stored at the very first start and read back at each later one, so a location's fill never changes.
+    """
+    marker = f"{warehouse.path(tables.DELIVERY_MEDIANS)}/_complete"
+    if not folders.exists(warehouse.spark, marker):
+        warehouse.replace(tables.DELIVERY_MEDIANS, group_medians(staged))
+        folders.touch(warehouse.spark, marker)
+    filled = fill_usage(once_each(stage(deliveries, window)), GroupLookup(warehouse.read(tables.DELIVERY_MEDIANS)))
     return append_to(warehouse, tables.DELIVERIES_BASELINE, filled, every)
 
 
