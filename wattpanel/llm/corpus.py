@@ -46,13 +46,22 @@ def free_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def per_document(rows: DataFrame) -> DataFrame:
+    """A table that grows with the corpus, as the side of a join with the texts.
+
+    Spark would judge it by the size of its files, in which ids shrink to almost nothing, and broadcast far too much.
+    It is hashed partition by partition instead, which also spares sorting the texts.
+    """
+    return rows.hint("shuffle_hash")
+
+
 def rewrite_texts(docs: DataFrame, edits: DataFrame, rewrite: Callable[[Column, Column], Column]) -> DataFrame:
     """``docs`` with ``rewrite(text, edit)`` for the text of each document that has a row ``(doc_id, edit)``.
 
     A column ``n_chars`` follows the new text. Documents without an edit stay as they are.
     """
     key, edit, text = (free_name(docs, name) for name in ("edited_id", "edit", "new_text"))
-    joined = docs.join(edits.toDF(key, edit), F.col("doc_id") == F.col(key), "left")
+    joined = docs.join(per_document(edits.toDF(key, edit)), F.col("doc_id") == F.col(key), "left")
     is_edited = F.col(key).isNotNull()
     rewritten = joined.withColumn(text, rewrite(F.when(is_edited, F.col("text")), F.col(edit)))
     changes = {"text": F.col(text), "n_chars": F.length(text)}

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattpanel.functions.columns import named
 from wattpanel.llm import cotraining, embeddings, lines, minhash, packing, quality_rules, repeats, sentence_pieces, token_counts
-from wattpanel.llm.corpus import read_table, texts_of
+from wattpanel.llm.corpus import per_document, read_table, texts_of
 
 # The vocabulary files in ``$TOKENIZER_DIR``, the id that closes a packed document, and the context to count against.
 PACKING_TOKENIZER = "word_bpe_49k.json"
@@ -26,7 +26,7 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = texts_of(read_table(spark, data_dir, "documents"))
     bitmaps = lines.keep_bitmaps(docs)
     digests = lines.apply_bitmaps(docs, bitmaps).select("doc_id", *named(kept_sha256="sha2(text, 256)"))
-    return digests.join(bitmaps, "doc_id").select("doc_id", "n_lines", "n_dropped", "kept_sha256")
+    return digests.join(per_document(bitmaps), "doc_id").select("doc_id", "n_lines", "n_dropped", "kept_sha256")
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

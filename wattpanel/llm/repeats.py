@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from wattpanel.functions.columns import named
 from wattpanel.llm import arrays
-from wattpanel.llm.corpus import one_per_id, rewrite_texts, texts_of
+from wattpanel.llm.corpus import one_per_id, per_document, rewrite_texts, texts_of
 from wattpanel.llm.execution import Columns, arrow_function, map_batches, map_groups, store_result
 from wattpanel.llm.segments import deal_segments
 from wattpanel.llm.suffix_array import SuffixArray
@@ -55,7 +55,7 @@ def repeated_spans(docs: DataFrame, min_length: int = MIN_LENGTH, bucket_segment
 
 def cut_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
     """``(doc_id, n_bytes, spans, kept)`` for each document: its ``repeated_spans`` and exactly the bytes outside them."""
-    joined = one_per_id(texts_of(docs)).join(repeated_spans(docs, min_length), "doc_id", "left")
+    joined = one_per_id(texts_of(docs)).join(per_document(repeated_spans(docs, min_length)), "doc_id", "left")
     text = F.col("text").cast("binary")
     cut = arrow_function(docs.sparkSession, functools.partial(_without_spans, whole_characters=False), "binary")
     kept = F.coalesce(cut(F.when(F.col("spans").isNotNull(), text), "spans"), text)

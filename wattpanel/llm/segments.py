@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from wattpanel.functions.columns import named
 from wattpanel.llm import arrays
+from wattpanel.llm.corpus import per_document
 from wattpanel.llm.execution import Columns, map_stream, store, store_measured
 from wattpanel.llm.suffix_array import padded_rows, window_hashes
 
@@ -51,7 +52,7 @@ def deal_segments(texts: DataFrame, length: int, bucket_segments: int) -> Segmen
     """
     if not 1 <= length <= np.iinfo(_PLACE["lead"]).max:
         raise ValueError("the length of a repeat must be between 1 and 32767 bytes")
-    places = store(_shared_places(texts, length))
+    places = per_document(store(_shared_places(texts, length)))
     schema = "doc_id bigint, start int, lead int, bytes binary"
     pending = map_stream(texts.join(places, "doc_id"), lambda batches: _cut(batches, length), schema)
     width, dealt = _n_leads(length), []
