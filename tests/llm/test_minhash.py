@@ -83,6 +83,6 @@ def test_components_of_a_path_and_a_hub_that_no_task_sees_whole(spark):
     nodes = chance.sample(range(-500, 500), 200)
     links = [*pairwise(nodes[:60]), *((nodes[60], node) for node in nodes[60:150]), *zip(nodes[150::2], nodes[151::2])]
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 5}):
-        found = connected_components(small_table(spark, links, "one bigint, other bigint"))
+        found = connected_components(small_table(spark, links, "one bigint, other bigint"), len(nodes))
     expected = smallest_reachable(nodes, links)
     assert sorted(map(tuple, found.collect())) == sorted(pair for pair in expected.items() if pair[0] != pair[1])

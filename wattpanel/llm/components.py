@@ -11,18 +11,29 @@ from wattpanel.functions.columns import named
 from wattpanel.llm import arrays
 from wattpanel.llm.execution import Columns, map_batches, store
 
+_NODES_PER_TASK = 1_000_000
 
-def connected_components(links: DataFrame) -> DataFrame:
+
+def connected_components(links: DataFrame, n_nodes: int) -> DataFrame:
     """``(node, root)`` for every node that can reach a smaller one; ``root`` is the smallest that it can reach.
 
-    ``links`` has two columns of ids, in either order. Each task first contracts the links that it sees. Then, in
-    rounds, every node hooks onto its smallest neighbour and skips to that one's, and the other links move up to the
+    ``links`` has two columns of ids, in either order. In each round every task contracts the links that it sees.
+    Then every node hooks onto its smallest neighbour and skips to that one's, and the other links move up to the
     hooks, until only stars are left. Paths halve with each round. Since the rounds consist of aggregates and joins, a
     node with very many links is combined on the map side or split by adaptive execution.
+
+    A graph is tiny beside the corpus that the session's partitions are meant for, so the number of tasks and files in a
+    round follows ``n_nodes``, an estimate of its size.
     """
-    edges = store(map_batches(links.toDF("node", "root").distinct(), _contract, "node bigint, root bigint"))
+    n_tasks = max(links.sparkSession.sparkContext.defaultParallelism, n_nodes // _NODES_PER_TASK)
+
+    def contracted(edges: DataFrame) -> DataFrame:
+        return store(map_batches(edges.distinct().coalesce(n_tasks), _contract, "node bigint, root bigint"))
+
+    edges = contracted(links.toDF("node", "root"))
     while not _are_stars(edges):
-        edges = store(_hook(edges))
+        hooks = store(edges.groupBy("node").agg(*named(hook="min(root)")).coalesce(n_tasks))
+        edges = contracted(_follow(edges, hooks))
     return edges
 
 
@@ -38,9 +49,8 @@ def _are_stars(edges: DataFrame) -> bool:
     return ends.groupBy("id").agg(*named(is_open="bool_or(points) AND count(*) > 1")).where("is_open").count() == 0
 
 
-def _hook(edges: DataFrame) -> DataFrame:
-    hooks = store(edges.groupBy("node").agg(*named(hook="min(root)")))
+def _follow(edges: DataFrame, hooks: DataFrame) -> DataFrame:
     both = edges.join(hooks, "node").join(hooks.toDF("root", "above"), "root", "left")
     one = F.when(F.col("root") == F.col("hook"), F.col("node")).otherwise(F.col("hook"))
     other = F.coalesce("above", "root")
-    return both.where(one != other).select(*named(node=F.greatest(one, other), root=F.least(one, other))).distinct()
+    return both.where(one != other).select(*named(node=F.greatest(one, other), root=F.least(one, other)))

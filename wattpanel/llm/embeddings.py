@@ -61,7 +61,7 @@ def near_duplicate_vectors(rows: DataFrame, within: str | None = None, search: C
         found = store(_compare(_assign(distinct, search), search))
 
         links = found.groupBy("vec_id").agg(*named(n_others="sum(n_links)"))
-        roots = connected_components(found.select("vec_id", "partner")).toDF("vec_id", "root")
+        roots = connected_components(found.select("vec_id", "partner"), distinct.count()).toDF("vec_id", "root")
         outcome = named(n_links="n_copies - 1 + nvl(n_others, 0)", root="nvl(root, vec_id)")
         leaders = distinct.join(links, "vec_id", "left").join(roots, "vec_id", "left")
         placed = vectors.join(leaders.select("scope", "embedding", *outcome), ["scope", "embedding"], "left")

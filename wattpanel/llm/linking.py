@@ -42,7 +42,7 @@ def link_within_groups(members: DataFrame, matcher: Matcher, block_weight: int)
     links = store(_link(dealt.withColumn("tile", F.xxhash64("group", "block")), matcher, block_weight))
 
     crowd = members.join(crowded.join_side(), "group").join(links, ["group", "doc_id"], "left")
-    crowd = store(crowd.select(*members.columns, *named(is_loose="nvl(partner, doc_id) != hub")))
+    crowd = crowd.select(*members.columns, *named(is_loose="nvl(partner, doc_id) != hub"))
     return links.union(_link(_pair_blocks(crowd, block_weight), matcher, block_weight)).drop("group")
 
 

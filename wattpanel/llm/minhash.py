@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from wattpanel.functions.columns import named
 from wattpanel.llm import arrays, shingles
 from wattpanel.llm.components import connected_components
-from wattpanel.llm.corpus import free_name, one_per_id, texts_of
+from wattpanel.llm.corpus import free_name, one_per_id, per_document, texts_of
 from wattpanel.llm.execution import Columns, map_texts, store, store_result
 from wattpanel.llm.linking import link_within_groups
 
@@ -97,7 +97,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """The documents that ``near_duplicates`` keeps, with all their columns."""
     key = free_name(docs, "duplicate_id")
     duplicates = near_duplicates(docs, similarity).where("NOT kept").select(F.col("doc_id").alias(key))
-    return one_per_id(docs).join(duplicates, F.col("doc_id") == F.col(key), "anti")
+    return one_per_id(docs).join(per_document(duplicates), F.col("doc_id") == F.col(key), "anti")
 
 
 def _sketch(batch: pa.RecordBatch, similarity: Similarity) -> Columns:
@@ -133,13 +133,14 @@ def _rarest_values(sets: DataFrame, similarity: Similarity) -> DataFrame:
 def _components(texts: DataFrame, searchers: DataFrame, similarity: Similarity) -> DataFrame:
     listed = searchers.select("doc_id", "oddity", *named(group="explode(lists)", payload="sketch", weight="1"))
     candidates = link_within_groups(listed, functools.partial(_UnionEstimate, similarity), similarity.block_rows)
-    roots = connected_components(candidates)
+    n_searchers = searchers.count()
+    roots = connected_components(candidates, n_searchers)
     clusters = roots.toDF("doc_id", "group").union(roots.select("root", "root").distinct())
-    members = clusters.join(searchers.select("doc_id", "oddity"), "doc_id").join(texts, "doc_id")
+    members = texts.join(per_document(clusters.join(searchers.select("doc_id", "oddity"), "doc_id")), "doc_id")
     weight = F.ceil(F.octet_length("text") / _BYTES_PER_ROW)
     members = store(members.select("doc_id", "group", "oddity", *named(payload="text", weight=weight)))
     confirmed = link_within_groups(members, functools.partial(_ExactJaccard, similarity), similarity.block_rows)
-    return connected_components(confirmed)
+    return connected_components(confirmed, n_searchers)
 
 
 class _UnionEstimate:
