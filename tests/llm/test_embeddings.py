@@ -34,10 +34,19 @@ def test_probing_every_cell_counts_each_pair_once(spark, block_rows):
     labels = chance.integers(0, 2, len(vectors))
     links = all_links(vectors, labels)
     roots = smallest_reachable(range(len(vectors)), np.argwhere(links).tolist())
-    found = near_duplicate_vectors(vector_table(spark, vectors, labels), "label", CellSearch(probes=99, block_rows=block_rows))
+    search = CellSearch(probes=99, block_rows=block_rows)
+    found = near_duplicate_vectors(vector_table(spark, vectors, labels), "label", search)
     assert values(found) == [(row, links[row].sum(), root, row == root) for row, root in roots.items()]
 
 
+def test_a_third_of_all_vectors_in_one_dense_group_are_all_linked(spark):
+    chance = np.random.default_rng(3)
+    vectors, labels = chance.normal(size=(3000, 64)), np.zeros(3000, int)
+    vectors[:1000] = vectors[-1] + vectors[:1000] * chance.choice([0.03, 0.03, 0.03, 0.25], (1000, 1))
+    found = near_duplicate_vectors(vector_table(spark, vectors, labels), search=CellSearch(block_rows=200))
+    assert values(found, "vec_id", "n_links") == list(enumerate(all_links(vectors, labels).sum(axis=1)))
+
+
 def test_recall_of_pairs_just_above_the_threshold(spark):
     chance = np.random.default_rng(1)
     first, aside = np.moveaxis(np.linalg.qr(chance.normal(size=(2000, 64, 2)))[0], 2, 0)
@@ -51,7 +60,7 @@ def test_recall_of_pairs_just_above_the_threshold(spark):
 def test_iterations_bring_centroids_closer_to_their_cells(spark):
     vectors = np.random.default_rng(2).normal(size=(400, 8))
     table, units = vector_table(spark, vectors, np.zeros(400, int)), vectors / np.linalg.norm(vectors, axis=1)[:, None]
-    before, after = (kmeans.fit_centroids(table, 64, n_iterations) for n_iterations in (0, 3))
+    before, after = (kmeans.fit_centroids(table, 64, n_iterations, 0.99) for n_iterations in (0, 3))
     assert np.allclose(np.linalg.norm(after, axis=1), 1)
     assert (units @ after.T).max(axis=1).mean() > (units @ before.T).max(axis=1).mean() + 0.03
 
@@ -59,7 +68,7 @@ def test_iterations_bring_centroids_closer_to_their_cells(spark):
 def test_odd_vectors_labels_ids_and_columns(spark):
     useless = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [(10 + number, vector, 1) for number, vector in enumerate(useless * 2)]
-    rows += [(1, [1.0, 1.0], 1), (1, [1.0, 1.0], 1), (2, [1e300, 1e300], 1), (3, [1e-310, 1e-310], 1), (None, [1.0, 1.0], 1)]
+    rows += [(1, [1.0, 1.0], 1)] * 2 + [(2, [1e300, 1e300], 1), (3, [1e-310, 1e-310], 1), (None, [1.0, 1.0], 1)]
     rows += [(4, [1.0, 1.0], 2), (5, [1.0, 1.0], None), (6, [1.0, 1.0], None), (7, [1.0, 1.0, 0.0], 1)]
     found = by_id(near_duplicate_vectors(with_clashing_columns(small_table(spark, rows, SCHEMA)), "label"), "vec_id")
     assert [tuple(found.pop(number)) for number in (1, 2, 3)] == [(1, 2, 1, True), (2, 2, 1, False), (3, 2, 1, False)]

@@ -1,12 +1,16 @@
 """Near-duplicate vectors: spherical k-means makes cells, and matrix products compare the vectors within each.
 
 Every vector is entered in several of its nearest cells, so that a pair on either side of a border still meets. A pair
-counts in the lowest cell that it shares. Equal vectors are compared once for all, and a crowded cell is cut into blocks
-that are paired off across tasks, so no vector is left out and no task grows.
+counts in the lowest cell that it shares. A crowded cell is cut into blocks that are paired off across tasks, so no
+vector is left out and no task grows.
+
+Large groups of copies take no products among themselves. Equal vectors are entered once. Those within half the
+threshold's angle of a centroid, its *core*, are all linked by the triangle inequality, and need only be counted.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import product
@@ -24,6 +28,9 @@ from wattpanel.llm.execution import Columns, arrow_function, map_groups, store,
 
 _HAS_DIRECTION = "forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf')) AND exists(embedding, x -> x != 0)"
 
+# Centroids are kept in single precision, so a core stays this far inside its bound.
+_ROUNDING = 1e-6
+
 
 @dataclass(frozen=True)
 class CellSearch:
@@ -48,7 +55,7 @@ def near_duplicate_vectors(rows: DataFrame, within: str | None = None, search: C
     """``(vec_id, n_links, component_id, kept)`` for rows of ``vec_id`` and ``embedding``.
 
     ``component_id`` is the smallest id that a chain of links leads to, and that vector is the one kept. Vectors are
-    compared only if they are equally long and, if ``within`` names a column, have the same value there, other than null.
+    compared only if they are equally long and, if ``within`` names a column, have the same non-null value there.
     A vector that is null or zero, or has a null or non-finite component, is linked with nothing. Rows without an id are
     left out, and rows that share an id count once, with their greatest vector.
     """
@@ -58,7 +65,8 @@ def near_duplicate_vectors(rows: DataFrame, within: str | None = None, search: C
         vectors = one_per_id(rows.select(*columns), "vec_id", "embedding")
         usable = vectors.where(f"scope IS NOT NULL AND {_HAS_DIRECTION}")
         distinct = store(usable.groupBy("scope", "embedding").agg(*named(vec_id="min(vec_id)", n_copies="count(*)")))
-        found = store(_compare(_assign(distinct, search), search))
+        assigned = store(_assign(distinct, search))
+        found = store(_compare(assigned, search).union(_links_in_cores(assigned)))
 
         links = found.groupBy("vec_id").agg(*named(n_others="sum(n_links)"))
         roots = connected_components(found.select("vec_id", "partner"), distinct.count()).toDF("vec_id", "root")
@@ -72,31 +80,57 @@ def near_duplicate_vectors(rows: DataFrame, within: str | None = None, search: C
 
 
 def _assign(vectors: DataFrame, search: CellSearch) -> DataFrame:
-    """A row for each ``cell`` of each vector's ``cells``. Rows of one ``group`` are to be compared."""
-    centroids = kmeans.fit_centroids(vectors, search.sample_per_cell, search.n_iterations)
+    """Add each vector's ``cells``, and the ``core`` that it lies in, or -1."""
+    centroids = kmeans.fit_centroids(vectors, search.sample_per_cell, search.n_iterations, search.threshold)
+    half_angle = math.sqrt((1 + search.threshold) / 2) + _ROUNDING
 
     def probe(embeddings: pa.Array) -> pa.Array:
         cells = kmeans.nearest_cells(embeddings, centroids, search.probes)
-        return arrays.lists_of(cells.ravel(), np.full(len(cells), cells.shape[1]))
+        units, core = kmeans.unit_rows(embeddings, centroids.shape[1]), np.full(len(cells), -1, dtype=np.int32)
+        for cell in cells.T:
+            core = np.maximum(core, np.where((units * centroids[cell]).sum(axis=1) >= half_angle, cell, -1))
+        listed = arrays.lists_of(cells.ravel(), np.full(len(cells), cells.shape[1]))
+        return pa.StructArray.from_arrays([listed, core], ["cells", "core"])
+
+    place = arrow_function(vectors.sparkSession, probe, "struct<cells: array<int>, core: int>")("embedding")
+    placed = vectors.withColumns({"place": place, "scope": F.xxhash64("scope", F.size("embedding"))})
+    return placed.select(*vectors.columns, "place.*")
 
-    assigned = store(vectors.withColumn("cells", arrow_function(vectors.sparkSession, probe, "array<int>")("embedding")))
-    entries = assigned.withColumn("cell", F.explode("cells"))
-    return entries.withColumn("group", F.xxhash64("scope", F.size("embedding"), "cell")).drop("scope")
 
+def _links_in_cores(assigned: DataFrame) -> DataFrame:
+    members = assigned.where("core >= 0")
+    cores = members.groupBy("scope", "core").agg(*named(size="sum(n_copies)", partner="min(vec_id)"))
+    joined = members.join(store_measured(cores).join_side(), ["scope", "core"])
+    return joined.select("vec_id", *named(n_links="size - n_copies"), "partner")
 
-def _compare(entries: DataFrame, search: CellSearch) -> DataFrame:
-    """``(vec_id, n_links, partner)`` for each tile, a pair of blocks of a group, in which a vector has links."""
-    crowded = store_measured(entries.groupBy("group").count().where(F.col("count") > search.block_rows))
-    n_blocks = F.coalesce(F.ceil(F.col("count") / search.block_rows), F.lit(1))
-    blocks = named(block=F.pmod(F.xxhash64("vec_id"), n_blocks), other=F.explode(F.sequence(F.lit(0), n_blocks - 1)))
-    copies = entries.join(crowded.join_side(), "group", "left").select("*", *blocks)
+
+def _compare(assigned: DataFrame, search: CellSearch) -> DataFrame:
+    """``(vec_id, n_links, partner)`` for each tile, a pair of blocks of a cell, in which a vector has links.
+
+    In a crowded cell, the members of the largest core get blocks of their own, which meet only the other, loose ones.
+    """
+    entries = assigned.withColumn("cell", F.explode("cells")).withColumn("group", F.xxhash64("scope", "cell"))
+    sizes = entries.groupBy("group", "core").count().groupBy("group")
+    sizes = sizes.agg(*named(size="sum(count)", main="max(struct(if(core < 0, 0, count) AS size, core))"))
+    blocks = {"n_dense": "main.size", "n_loose": "size - main.size"}
+    blocks = {name: F.ceil(F.expr(size) / search.block_rows) for name, size in blocks.items()}
+    crowded = sizes.where(F.col("size") > search.block_rows).select("group", *named(main="main.core", **blocks))
+    entries = entries.join(store_measured(crowded).join_side(), "group", "left").fillna({"n_dense": 0, "n_loose": 1})
+
+    is_dense = "n_dense > 0 AND core = main"
+    pairing = named(
+        block=f"if({is_dense}, n_loose + pmod(xxhash64(vec_id), n_dense), pmod(xxhash64(vec_id), n_loose))",
+        other=f"explode(sequence(0, n_loose + if({is_dense}, 0, n_dense) - 1))",
+    )
+    copies = entries.where("n_loose > 0").select("*", *pairing)
     tiles = copies.select("*", *named(tile="xxhash64(group, least(block, other), greatest(block, other))", weight="1"))
     schema = "vec_id bigint, n_links bigint, partner bigint"
     return map_groups(tiles, ["tile", "vec_id"], search.block_rows, lambda batch: _compare_tiles(batch, search), schema)
 
 
 def _compare_tiles(batch: pa.RecordBatch, search: CellSearch) -> Iterator[Columns]:
-    units, cells = kmeans.unit_rows(batch["embedding"]), arrays.numbers(batch["cells"].flatten()).reshape(len(batch), -1)
+    units, core = kmeans.unit_rows(batch["embedding"]), arrays.numbers(batch["core"])
+    cells = arrays.numbers(batch["cells"].flatten()).reshape(len(batch), -1)
     cell, block, other, n_copies = (arrays.numbers(batch[name]) for name in ("cell", "block", "other", "n_copies"))
     n_links, roots = np.zeros(len(batch), dtype=np.int64), np.arange(len(batch))
     for start, size in zip(*arrays.runs(arrays.numbers(batch["tile"]))):
@@ -107,7 +141,7 @@ def _compare_tiles(batch: pa.RecordBatch, search: CellSearch) -> Iterator[Column
         if not len(left):
             continue
         left, right = lower[left], upper[right]
-        met_before = np.zeros(len(left), dtype=bool)
+        met_before = (core[left] >= 0) & (core[left] == core[right])
         for mine, yours in product(cells.T[:, left], cells.T[:, right]):
             met_before |= (mine == yours) & (mine < cell[start])
         left, right = left[~met_before], right[~met_before]

@@ -19,10 +19,11 @@ MAX_CENTROID_BYTES = 32 * 1024 * 1024
 _PRODUCTS_AT_ONCE = 1 << 21
 
 
-def fit_centroids(vectors: DataFrame, sample_per_cell: int, n_iterations: int) -> np.ndarray:
+def fit_centroids(vectors: DataFrame, sample_per_cell: int, n_iterations: int, max_cosine: float) -> np.ndarray:
     """Unit centroids for ``(vec_id, embedding)``, fitted on about ``sample_per_cell`` vectors each, chosen by hash.
 
     There are about as many cells as vectors in a cell, which balances the cost of finding cells and of searching them.
+    No two centroids have a cosine of ``max_cosine``, so that a dense group is not torn into many cells.
     """
     n_vectors, width = vectors.agg(F.count("*"), F.max(F.size("embedding"))).first()
     if not n_vectors:
@@ -33,8 +34,8 @@ def fit_centroids(vectors: DataFrame, sample_per_cell: int, n_iterations: int) -
     seeds = vectors.orderBy(draw, "vec_id").limit(n_cells).select("embedding").toArrow()
     centroids = unit_rows(seeds["embedding"].combine_chunks(), width).astype(np.float32)
     for _ in range(n_iterations):
-        centroids = _improve(sample, centroids)
-    return centroids
+        centroids = _improve(sample, _far_apart(centroids, max_cosine))
+    return _far_apart(centroids, max_cosine)
 
 
 def nearest_cells(embeddings: pa.Array, centroids: np.ndarray, n_wanted: int) -> np.ndarray:
@@ -58,6 +59,15 @@ def unit_rows(embeddings: pa.Array, width: int | None = None) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
+def _far_apart(centroids: np.ndarray, max_cosine: float) -> np.ndarray:
+    """The centroids without those that are close to an earlier one that stays."""
+    stays, step = np.ones(len(centroids), dtype=bool), max(_PRODUCTS_AT_ONCE // len(centroids), 1)
+    for start in range(0, len(centroids), step):
+        for cell, is_close in enumerate(centroids[start : start + step] @ centroids.T >= max_cosine, start):
+            stays[cell] = not (is_close & stays)[:cell].any()
+    return centroids[stays]
+
+
 def _improve(sample: DataFrame, centroids: np.ndarray) -> np.ndarray:
     """Move each centroid to the mean direction of its cell. One whose cell has no direction stays where it is."""
 
