@@ -12,8 +12,18 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.support import ODD_TEXTS, by_id, corpus, edited, sample_texts, some_words, table_of, with_clashing_columns
+from tests.llm.support import (
+    ODD_TEXTS,
+    by_id,
+    corpus,
+    edited,
+    sample_texts,
+    some_words,
+    table_of,
+    with_clashing_columns,
+)
 from wattpanel.llm import arrays, queries
+from wattpanel.llm.repeat_groups import repeat_groups
 from wattpanel.llm.repeats import cut_repeats, drop_repeats, repeated_spans
 from wattpanel.llm.segments import deal_segments
 from wattpanel.llm.suffix_array import SuffixArray
@@ -76,6 +86,19 @@ def test_spans_equal_brute_force(spark, length, bucket_segments):
     assert {doc: list(map(tuple, row.spans)) for doc, row in found.items()} == expected
 
 
+def test_groups_are_the_maximal_repeats_at_their_full_length(spark):
+    chance = random.Random(8)
+    original = some_words(chance, 40, vocabulary=9)
+    made_up = [" ".join(edited(chance, original, chance.randrange(3))[chance.randrange(3) :]) for _ in range(12)]
+    texts = [*ODD_TEXTS, *ODD_TEXTS, "a" * 40, "ab" * 30, *made_up]
+    groups = defaultdict(list)
+    for row in repeat_groups(corpus(spark, texts), min_length=12).collect():
+        groups[row.repeat_id, row.length].append((row.doc_id, row.start))
+    expected = maximal_repeats_by_brute_force([(text or "").encode() for text in texts], 12)
+    found = sorted((length, sorted(places)) for (_, length), places in groups.items())
+    assert found == sorted((length, sorted(places)) for length, places in expected)
+
+
 def test_a_common_phrase_in_ever_new_surroundings_crowds_no_bucket(spark):
     texts = {doc: text or "" for doc, text in tangled_texts(0).items()}
     sizes = deal_segments(corpus(spark, texts), 100, bucket_segments=8).distinct.groupBy("bucket").count()
@@ -101,7 +124,8 @@ def test_query_equals_brute_force(spark, sample_dir):
         kept = bytearray(data := texts[doc].encode())
         for start, end in reversed(spans):
             del kept[start:end]
-        assert tuple(found[doc]) == (doc, len(data), len(data) - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        digest = hashlib.sha256(kept).hexdigest()
+        assert tuple(found[doc]) == (doc, len(data), len(data) - len(kept), len(spans), digest)
 
 
 def test_texts_keep_whole_characters_despite_odd_ids_and_extra_columns(spark):
@@ -115,4 +139,4 @@ def test_texts_keep_whole_characters_despite_odd_ids_and_extra_columns(spark):
 
 
 def test_empty_table(spark):
-    assert cut_repeats(corpus(spark, [])).collect() == []
+    assert cut_repeats(corpus(spark, [])).collect() == repeat_groups(corpus(spark, [])).collect() == []

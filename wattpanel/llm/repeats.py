@@ -3,6 +3,7 @@
 ``segments`` deals the suffixes out so that all that begin with the same ``min_length`` bytes meet. Each task sorts its
 share into an enhanced suffix array and scans its common-prefix intervals for maximal repeats. A repeat is found with
 all its occurrences, not only those that are neighbours in the array, so its earliest one is known and can be kept.
+``repeat_groups`` lists the repeats themselves.
 
 Texts are taken as UTF-8 bytes, null as empty, and a repeat never crosses from one document into another. Rows without
 an id are left out, and rows that share an id count once, with their greatest text.
@@ -45,7 +46,7 @@ def repeated_spans(docs: DataFrame, min_length: int = MIN_LENGTH, bucket_segment
     """
 
     def job() -> DataFrame:
-        later = _occurrences(docs, min_length, bucket_segments, _later_occurrences)
+        later = find_in_buckets(one_per_id(texts_of(docs)), min_length, _later_occurrences, bucket_segments)
         packed = later.select("doc_id", *named(span=F.col("start") * _STRIDE + F.col("length"))).repartition("doc_id")
         gathered = packed.groupBy("doc_id").agg(*named(spans="collect_list(span)"))
         return map_batches(gathered, _merge_spans, f"doc_id bigint, spans {_SPANS}")
@@ -54,7 +55,7 @@ def repeated_spans(docs: DataFrame, min_length: int = MIN_LENGTH, bucket_segment
 
 
 def cut_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
-    """``(doc_id, n_bytes, spans, kept)`` for each document: its ``repeated_spans`` and exactly the bytes outside them."""
+    """``(doc_id, n_bytes, spans, kept)`` for each document: its ``repeated_spans`` and just the bytes outside them."""
     joined = one_per_id(texts_of(docs)).join(per_document(repeated_spans(docs, min_length)), "doc_id", "left")
     text = F.col("text").cast("binary")
     cut = arrow_function(docs.sparkSession, functools.partial(_without_spans, whole_characters=False), "binary")
@@ -74,7 +75,7 @@ def drop_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
     )
 
 
-class _Bucket:
+class Bucket:
     """Distinct segments and their suffix array. One with several copies is entered twice: its first, and all later."""
 
     def __init__(self, batch: pa.RecordBatch, min_length: int):
@@ -94,25 +95,28 @@ class _Bucket:
         return *self.entries.select(_SEGMENT_COLUMNS).take(entries).columns, self.is_later[entries]
 
 
-def _occurrences(
-    docs: DataFrame, min_length: int, bucket_segments: int, report: Callable[[_Bucket], Iterator[Columns]], more: str = ""
+def find_in_buckets(
+    texts: DataFrame,
+    min_length: int,
+    report: Callable[[Bucket], Iterator[Columns]],
+    bucket_segments: int = BUCKET_SEGMENTS,
 ) -> DataFrame:
-    """What ``report`` finds in the buckets, at every place in the corpus: ``doc_id``, ``start``, ``length`` and more."""
-    segments = deal_segments(one_per_id(texts_of(docs)), min_length, bucket_segments)
+    """``(doc_id, start, length)``: the stretches that ``report`` finds in the buckets, wherever the corpus has them."""
+    segments = deal_segments(texts, min_length, bucket_segments)
     found = map_groups(
         segments.distinct.withColumn("weight", F.least("n_copies", F.lit(2))),
         ["bucket"],
         BUCKET_SEGMENTS,
-        lambda batch: report(_Bucket(batch, min_length)),
+        lambda batch: report(Bucket(batch, min_length)),
         "bucket bigint, segment_id bigint, first_doc bigint, first_start int, is_later boolean, "
-        f"offset bigint, length bigint{more}",
+        "offset bigint, length bigint",
     )
     placed = segments.copies.join(found, ["segment_id", "bucket"])
     matching = placed.where("is_later = (doc_id != first_doc OR start != first_start)")
     return matching.withColumn("start", F.col("start") + F.col("offset")).drop(*_SEGMENT_COLUMNS, "is_later", "offset")
 
 
-def _later_occurrences(bucket: _Bucket) -> Iterator[Columns]:
+def _later_occurrences(bucket: Bucket) -> Iterator[Columns]:
     """The stretches of each entry that are covered by a maximal repeat of which it is not the earliest occurrence."""
     suffixes, order = bucket.suffixes, bucket.suffix_order()
     reach = np.zeros(len(order), dtype=np.int64)

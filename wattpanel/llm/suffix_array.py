@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,7 +11,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from wattpanel.llm import arrays
 
 # Stands for the byte before a suffix that begins its segment, and for the bytes before suffixes that disagree on it.
-_DIVERSE = -1
+DIVERSE = -1
 
 
 def window_hashes(data: np.ndarray, width: int) -> np.ndarray:
@@ -33,9 +33,31 @@ def padded_rows(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tupl
     return sliding_window_view(padded, width)[starts - first], np.arange(width) < sizes[:, None]
 
 
+def left_diverse_intervals(suffixes: Iterable[tuple[int, int]]) -> Iterator[tuple[int, int, int]]:
+    """``(length, first, end)`` of the maximal repeats among sorted suffixes, in one pass.
+
+    Each suffix is given by the byte before it and its common prefix with the next. The stack holds the path from the
+    root of the tree of common-prefix intervals to the current suffix. An interval cannot be extended to the right. Its
+    children pass up the byte before them, and if they disagree, it cannot be extended to the left either.
+    """
+    path = [[0, 0, DIVERSE]]
+    for index, (before, common) in enumerate(suffixes):
+        first = index
+        while path[-1][0] > common:
+            length, first, seen = path.pop()
+            if before != seen:
+                before = DIVERSE
+            if before == DIVERSE:
+                yield length, first, index + 1
+        if path[-1][0] < common:
+            path.append([common, first, before])
+        elif path[-1][2] != before:
+            path[-1][2] = DIVERSE
+
+
 @dataclass(frozen=True)
 class SuffixArray:
-    """Suffixes in byte order: each one's segment and offset, the byte before it, and its common prefix with the next."""
+    """Suffixes in byte order: each one's segment and offset, the byte before it, its common prefix with the next."""
 
     segment: np.ndarray
     offset: np.ndarray
@@ -51,7 +73,7 @@ class SuffixArray:
         n_suffixes = np.diff(offsets) - min_length + 1
         segment, offset = arrays.owners_of(n_suffixes), arrays.ranges(0, n_suffixes)
         starts = offsets[segment] + offset
-        before = np.where(offset > 0, data[starts - 1].astype(np.int16), _DIVERSE)
+        before = np.where(offset > 0, data[starts - 1].astype(np.int16), DIVERSE)
         chosen = _promising(window_hashes(data, min_length)[starts], before)
         if not len(chosen):
             return cls(chosen, chosen, chosen, chosen)
@@ -67,25 +89,8 @@ class SuffixArray:
         return cls(segment[chosen], offset[chosen], before[chosen], np.where(common >= min_length, common, 0))
 
     def maximal_repeats(self) -> Iterator[tuple[int, int, int]]:
-        """``(length, first, end)`` of each maximal repeat; the suffixes from first up to end are all its occurrences.
-
-        The stack holds the path from the root of the tree of common-prefix intervals to the current suffix. An interval
-        cannot be extended to the right. Its children pass up the byte before them, and if they disagree, it cannot be
-        extended to the left either.
-        """
-        path = [[0, 0, _DIVERSE]]
-        for index, (before, common) in enumerate(zip(self.before.tolist(), self.common.tolist())):
-            first = index
-            while path[-1][0] > common:
-                length, first, seen = path.pop()
-                if before != seen:
-                    before = _DIVERSE
-                if before == _DIVERSE:
-                    yield length, first, index + 1
-            if path[-1][0] < common:
-                path.append([common, first, before])
-            elif path[-1][2] != before:
-                path[-1][2] = _DIVERSE
+        """``(length, first, end)`` of each maximal repeat; the suffixes from first up to end are its occurrences."""
+        return left_diverse_intervals(zip(self.before.tolist(), self.common.tolist()))
 
     def groups_by_length(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """For each length, rising: the suffixes of its maximal repeats, group after group, and each group's size.
@@ -103,4 +108,4 @@ def _promising(hashes: np.ndarray, before: np.ndarray) -> np.ndarray:
     order = np.argsort(hashes)
     starts, sizes = arrays.runs(hashes[order])
     lowest, highest = (extreme.reduceat(before[order], starts) for extreme in (np.minimum, np.maximum))
-    return order[np.repeat((sizes > 1) & ((lowest != highest) | (lowest == _DIVERSE)), sizes)]
+    return order[np.repeat((sizes > 1) & ((lowest != highest) | (lowest == DIVERSE)), sizes)]
