@@ -2,10 +2,22 @@
 
 from __future__ import annotations
 
+from importlib import resources
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wattpanel.functions.columns import named
-from wattpanel.llm import cotraining, embeddings, lines, minhash, packing, quality_rules, repeats, sentence_pieces, token_counts
+from wattpanel.llm import (
+    cotraining,
+    embeddings,
+    lines,
+    minhash,
+    packing,
+    quality_rules,
+    repeats,
+    sentence_pieces,
+    token_counts,
+)
 from wattpanel.llm.corpus import per_document, read_table, texts_of
 
 # The vocabulary files in ``$TOKENIZER_DIR``, the id that closes a packed document, and the context to count against.
@@ -16,6 +28,11 @@ END_ID = 1
 TOKEN_LIMIT = 1024
 
 
+def statement(name: str) -> str:
+    """A query's result stated in DuckDB's SQL over the same tables, as an independent check, if it has such a file."""
+    return (resources.files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+
+
 def minhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, by a Jaccard similarity of 0.8 on pairs of words."""
     return minhash.near_duplicates(read_table(spark, data_dir, "documents"), minhash.Similarity(width=2))
@@ -67,5 +84,5 @@ def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's probability of being good, by classifiers of its content and of its page that taught each other."""
+    """Each document's probability of being good, by classifiers of its content and its page that taught each other."""
     return cotraining.score_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
