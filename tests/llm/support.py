@@ -20,8 +20,8 @@ ODD_TEXTS = [
     "one",
     "One",
     "  padded  words \r\n",
-    "no break spaces\x1c and\x85more",
-    "Éa ÉA éa İ ß ΣΑΣ é ﬁ",
+    "no\xa0break\N{EM SPACE}spaces\x1c and\x85more",
+    "Éa ÉA éa İ ß ΣΑΣ e\N{COMBINING ACUTE ACCENT} ﬁ",
     "nul\x00inside \x00",
     "日本語のテキスト 😀 👩‍👩‍👧",
 ]
@@ -47,7 +47,8 @@ def table_of(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]])
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
     """The same rows with extra columns that must neither confuse an operator nor be changed by it."""
     extras = {name: F.lit("mine") for name in CLASHING if name not in rows.columns}
-    return rows.withColumns({**extras, "odd.name": F.create_map(F.lit(1), F.lit(2)), "nothing": F.lit(None).cast("int")})
+    awkward = {"odd.name": F.create_map(F.lit(1), F.lit(2)), "nothing": F.lit(None).cast("int")}
+    return rows.withColumns(extras | awkward)
 
 
 def by_id(rows: DataFrame, key: str = "doc_id") -> dict[int, Row]:

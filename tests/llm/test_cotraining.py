@@ -25,13 +25,14 @@ def test_held_out_accuracy_and_calibration(spark, larger_sample_dir):
     docs, labels = (read_table(spark, larger_sample_dir, name) for name in ("documents", "labels"))
     scores = score_documents(docs, labels.where("doc_id % 2 = 0"))
     held_out = scores.join(labels.where("doc_id % 2 = 1"), "doc_id")
-    accuracy, squared_error = held_out.selectExpr("avg(int(int(kept) = quality))", "avg(pow(score - quality, 2))").first()
+    measures = held_out.selectExpr("avg(int(int(kept) = quality))", "avg(pow(score - quality, 2))")
+    accuracy, squared_error = measures.first()
     assert scores.count() == docs.count()
     assert accuracy > 0.97 and squared_error < 0.025
 
 
 def test_each_view_learns_from_the_other_what_no_label_shows(spark):
-    # Made-up pages. The labels show only the first two kinds; the next two have a known source, the last two a known style.
+    # Made-up pages. Only the first two kinds have labels; the next two have a known source, the last two a known style.
     kinds = [("abcd", "fine", 1), ("WXYZ", "spam", 0), ("STUV", "fine", 1), ("efgh", "spam", 0)]
     kinds += [("abcd", "new", 1), ("WXYZ", "newer", 0)]
     chance = random.Random(1)
@@ -53,7 +54,8 @@ def test_calibration_undoes_overconfidence():
     chance = np.random.default_rng(0)
     features = chance.normal(size=(20_000, 2))
     is_good = chance.random(20_000) < probability(features @ [1, -2] + 0.5)
-    for model in (Logistic.fit(features, is_good, 1.0), Logistic(np.array([5.0, -10.0]), -3).calibrated(features, is_good)):
+    overconfident = Logistic(np.array([5.0, -10.0]), -3)
+    for model in (Logistic.fit(features, is_good, 1.0), overconfident.calibrated(features, is_good)):
         assert [*model.weights, model.intercept] == pytest.approx([1, -2, 0.5], abs=0.1)
 
 
@@ -62,7 +64,8 @@ def test_odd_rows_and_hardly_any_labels(spark, labels):
     rows = [(doc, text, None, "en") for doc, text in enumerate([*ODD_TEXTS, "long text " * 300_000])]
     rows += [rows[5], (None, "no id", "somewhere", None)]
     docs = with_clashing_columns(small_table(spark, rows, DOCUMENTS))
-    found = values(score_documents(docs, small_table(spark, labels, LABELS), CoTraining(n_rounds=1)), "doc_id", "score", "kept")
+    scores = score_documents(docs, small_table(spark, labels, LABELS), CoTraining(n_rounds=1))
+    found = values(scores, "doc_id", "score", "kept")
     assert [doc for doc, _, _ in found] == values(docs, "doc_id")
     assert all(0 <= score <= 1 and (score == 0) == (doc in range(5)) for doc, score, _ in found)
     assert len(labels) > 1 or all(kept == (score > 0) for _, score, kept in found)

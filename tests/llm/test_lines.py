@@ -33,7 +33,8 @@ def lines_that_stay(texts: dict[int, str | None], rule: LineRule) -> dict[int, l
 @pytest.mark.parametrize("batch_rows", [7, 10_000])
 def test_bitmaps_equal_brute_force_wherever_batches_end(spark, rule, batch_rows):
     chance = random.Random(1)
-    pool = [f"{'line ' * 8}{number}" for number in range(60)] + [NOTICE, f"\t{NOTICE.upper()}\r", "é" * 39, "É" * 40] * 8
+    pool = [f"{'line ' * 8}{number}" for number in range(60)]
+    pool += [NOTICE, f"\t{NOTICE.upper()}\r", "é" * 39, "É" * 40] * 8
     made_up = ["\n".join(chance.choices(pool, k=chance.randrange(7))) for _ in range(150)]
     texts = {3 * number - 100: text for number, text in enumerate([*ODD_TEXTS, *made_up])}
     docs = corpus(spark, texts)
@@ -52,7 +53,8 @@ def test_bitmaps_equal_brute_force_wherever_batches_end(spark, rule, batch_rows)
 def test_repeats_within_a_document_count_once_and_all_stay_in_the_keeper(spark):
     twice = f"{NOTICE}\n{NOTICE}"
     assert not keep_bitmaps(corpus(spark, [twice] * 4)).where("n_dropped > 0").count()
-    assert [row.n_dropped for _, row in sorted(by_id(keep_bitmaps(corpus(spark, [twice] * 5))).items())] == [2] * 4 + [0]
+    found = by_id(keep_bitmaps(corpus(spark, [twice] * 5)))
+    assert [found[doc].n_dropped for doc in range(5)] == [2, 2, 2, 2, 0]
 
 
 def test_a_very_long_text_gets_a_small_bitmap(spark):

@@ -7,7 +7,17 @@ from itertools import combinations, pairwise
 
 import pytest
 
-from tests.llm.support import ODD_TEXTS, by_id, corpus, edited, sample_texts, smallest_reachable, some_words, table_of, with_clashing_columns
+from tests.llm.support import (
+    ODD_TEXTS,
+    by_id,
+    corpus,
+    edited,
+    sample_texts,
+    smallest_reachable,
+    some_words,
+    table_of,
+    with_clashing_columns,
+)
 from wattpanel.llm import queries
 from wattpanel.llm.components import connected_components
 from wattpanel.llm.minhash import Similarity, drop_near_duplicates, near_duplicates

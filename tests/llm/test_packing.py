@@ -26,7 +26,8 @@ def histogram(lengths: list[int], capacity: int) -> np.ndarray:
 
 
 def bins_of(plan) -> list[list[int]]:
-    return [[length for length, copies in each.contents for _ in range(copies)] for each in plan for _ in range(each.n_bins)]
+    filled = (([length for length, copies in contents for _ in range(copies)], n_bins) for contents, n_bins, _ in plan)
+    return [lengths for lengths, n_bins in filled for _ in range(n_bins)]
 
 
 def fewest_bins(lengths: list[int], capacity: int) -> int:
@@ -93,7 +94,8 @@ def test_sequences_hold_exactly_the_tokens_of_all_documents(spark, tokenizer):
         parts = np.split(ids, [piece.offset for piece in row.pieces[1:]])
         found |= {(piece.doc_id, piece.piece): part.tolist() for piece, part in zip(row.pieces, parts)}
     expected = library_ids(texts, tokenizer)
-    assert found == {(doc, at // 64): ids[at : at + 64] for doc, ids in expected.items() for at in range(0, len(ids), 64)}
+    pieces = {(doc, at // 64): ids[at : at + 64] for doc, ids in expected.items() for at in range(0, len(ids), 64)}
+    assert found == pieces
 
 
 def test_query_is_gapless_and_nearly_as_tight_as_can_be(spark, larger_sample_dir):

@@ -38,7 +38,7 @@ def test_each_stage_catches_its_cases_and_leaves_clean_documents_alone(spark, tm
     for (_, stage), effect in zip(corpus_pipeline.STAGES, effects):
         docs = store(stage(spark, docs, str(tmp_path)))
         texts = {doc: text for doc, text in (texts | effect).items() if text is not None}
-        assert {doc: tuple(row) for doc, row in by_id(docs).items()} == {doc: (doc, text, len(text)) for doc, text in texts.items()}
+        assert sorted(map(tuple, docs.collect())) == [(doc, text, len(text)) for doc, text in sorted(texts.items())]
 
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert by_id(packed) == by_id(corpus_pipeline.pack(spark, docs, str(tmp_path)))

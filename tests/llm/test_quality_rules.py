@@ -39,7 +39,8 @@ def test_statistics_equal_brute_force(spark):
     texts = [*ODD_TEXTS, *made_up, TEN_WORDS, long, at_the_limit, at_the_limit.replace(" 7", "")]
     columns = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
     found = by_id(judge(corpus(spark, texts), DecisionList()))
-    assert [tuple(found[doc][name] for name in columns) for doc in sorted(found)] == list(map(base_by_brute_force, texts))
+    expected = list(map(base_by_brute_force, texts))
+    assert [tuple(found[doc][name] for name in columns) for doc in sorted(found)] == expected
     assert all(row.kept != row.base_failed for row in found.values())
 
 

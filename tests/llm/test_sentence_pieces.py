@@ -68,9 +68,9 @@ def test_round_trip_of_odd_and_very_long_texts(spark):
 
 
 def test_query_equals_the_library(spark, sample_dir):
-    library, found = SentencePieceProcessor(model_proto=read_vocabulary(NAME)), by_id(queries.piece_encoding(spark, sample_dir))
-    expected = {doc: library.encode(text) for doc, text in sample_texts(sample_dir).items()}
-    assert {doc: tuple(row) for doc, row in found.items()} == {doc: (doc, ids, len(ids), True) for doc, ids in expected.items()}
+    library = SentencePieceProcessor(model_proto=read_vocabulary(NAME))
+    expected = sorted((doc, library.encode(text)) for doc, text in sample_texts(sample_dir).items())
+    assert values(queries.piece_encoding(spark, sample_dir)) == [(doc, ids, len(ids), True) for doc, ids in expected]
 
 
 def test_every_row_is_encoded_whatever_its_id_and_other_columns(spark):
@@ -80,7 +80,8 @@ def test_every_row_is_encoded_whatever_its_id_and_other_columns(spark):
 
 
 def test_ids_outside_the_model_decode_to_null(spark):
-    rows = small_table(spark, list(enumerate([[264, 2], [264, None], [-1], [32_000], []])), "doc_id bigint, ids array<int>")
+    lists = [[264, 2], [264, None], [-1], [32_000], []]
+    rows = small_table(spark, list(enumerate(lists)), "doc_id bigint, ids array<int>")
     assert values(decode(rows, NAME)) == [(0, "a"), (1, None), (2, None), (3, None), (4, "")]
 
 

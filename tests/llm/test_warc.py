@@ -37,7 +37,8 @@ def parsed(spark, *archives: bytes | None):
 
 def test_plain_and_compressed_files_give_the_same_records(spark, tmp_path):
     body = b"\xff\x00\r\n\r\nWARC/1.0\r\n" * 400_000
-    records = [record("a", "<http://a.example/>", 0, http(200, "X-Long: one", "\ttwo", "x:1", body=body)), record("b", "", 1, b"i")]
+    response = http(200, "X-Long: one", "\ttwo", "x:1", body=body)
+    records = [record("a", "<http://a.example/>", 0, response), record("b", "", 1, b"i")]
     (tmp_path / "plain.warc").write_bytes(b"".join(records))
     (tmp_path / "packed.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
     rows = read_records(spark, str(tmp_path)).orderBy("record_id").collect()
@@ -49,17 +50,23 @@ def test_plain_and_compressed_files_give_the_same_records(spark, tmp_path):
 
 def test_damage_is_reported_and_reading_goes_on(spark):
     good = record("good", "http://a.example/", 0, http(200, body=b"page"))
-    archives = [None, b"", b"junk\nmore\n" + good, b"WARC/1.0\r\n\r\nlost\r\n" + good, good[:-7], gzip.compress(good)[:40]]
+    archives = [None, b"", b"junk\nmore\n" + good, b"WARC/1.0\r\n\r\nlost\r\n" + good]
+    archives += [good[:-7], gzip.compress(good)[:40]]
     found = parsed(spark, *archives)
     assert values(found.where("error IS NULL"), "record_id") == ["good", "good"]
-    errors = ["broken compression", "no usable Content-Length", "text outside a record", "the archive ends within a record"]
-    assert values(found.where("error IS NOT NULL"), "error") == errors
+    assert values(found.where("error IS NOT NULL"), "error") == [
+        "broken compression",
+        "no usable Content-Length",
+        "text outside a record",
+        "the archive ends within a record",
+    ]
 
 
 def test_written_records_read_back(spark):
     first = parsed(spark, record("a", "http://a.example/é", 0, http(200, "A: b", "A: c", body=b"\xff\r\n")))
     fields = {"WARC-Target-URI": F.col("url"), "WARC-Profile": F.col("profile")}
-    again = parse_records(first.select(format_record(fields, F.lit("200 OK"), first.headers, first.payload).alias("content")))
+    written = format_record(fields, F.lit("200 OK"), first.headers, first.payload)
+    again = parse_records(first.select(written.alias("content")))
     columns = ["url", "profile", "status", "headers", "payload", "error"]
     assert again.select(columns).collect() == first.select(columns).collect()
 
@@ -101,7 +108,8 @@ def test_validators(spark):
 
 def test_only_permitted_headers_are_updated(spark):
     stored = ['ETag: "1"', "Content-Length: 4", "Link: a", "Link: b", "Server: old", "Content-Encoding: br"]
-    fresh = ['ETag: "1"', "Content-Length: 0", "LINK: c", "Connection: close, X-Hop", "X-Hop: 1", "Content-Encoding: gzip"]
+    fresh = ['ETag: "1"', "Content-Length: 0", "LINK: c", "Content-Encoding: gzip"]
+    fresh += ["Connection: close, X-Hop", "X-Hop: 1"]
     archive = record("a", "http://a.example", 0, http(200, *stored)) + revisit("b", "http://a.example", 1, *fresh)
     merged = [": ".join(header) for header in resolve_revisits(parsed(spark, archive)).first().headers]
     assert merged == ["Content-Length: 4", "Server: old", "Content-Encoding: br", 'ETag: "1"', "LINK: c"]
@@ -109,16 +117,16 @@ def test_only_permitted_headers_are_updated(spark):
 
 def test_originals_equal_brute_force_with_a_hot_url_and_ties(spark):
     chance = random.Random(1)
-    captures = [
-        (f"{number:04}", f"http://{chance.choice([0, chance.randrange(40)])}.example", 900 * chance.randrange(100), status)
-        for number, status in enumerate(chance.choices([200, 304, 404, 206], [2, 8, 1, 1], k=900))
-    ]
-    archives = [record(name, url, second, http(status, "ETag: x", body=name.encode())) for name, url, second, status in captures]
+    archives, captures = [], {200: [], 304: [], 404: [], 206: []}
+    for number, status in enumerate(chance.choices(list(captures), [2, 8, 1, 1], k=900)):
+        url, second = f"http://{chance.choice([0, chance.randrange(40)])}.example", 900 * chance.randrange(100)
+        name = f"{number:04}"
+        archives.append(record(name, url, second, http(status, "ETag: x", body=name.encode())))
+        captures[status].append((name, url, second))
     expected = {}
-    for name, url, second, status in captures:
-        earlier = [(when, other) for other, place, when, code in captures if place == url and when < second and code == 200]
-        if status == 304:
-            expected[name] = (max(earlier)[1], max(earlier)[1].encode()) if earlier else (None, None)
+    for name, url, second in captures[304]:
+        earlier = [(when, other) for other, place, when in captures[200] if place == url and when < second]
+        expected[name] = (max(earlier)[1], max(earlier)[1].encode()) if earlier else (None, None)
     found = by_id(resolve_revisits(parsed(spark, *archives)), "record_id")
     assert {name: (row.original_id, row.payload) for name, row in found.items()} == expected
 
@@ -130,8 +138,13 @@ def test_odd_records_and_extra_columns(spark):
     odd = [revisit("undated", url, None), revisit("nowhere", "?", 9), record("bare", url, 9, b"", "revisit", PROFILE)]
     by_digest = record("other profile", url, 9, http(200), "revisit", "WARC-Profile: identical-payload-digest\r\n")
     records = with_clashing_columns(parsed(spark, full, full, cut_short, again, again, by_digest, b"junk", *odd))
-    outcomes = [("bare", "unverified"), ("nowhere", "no_original"), *[("twice", "resolved")] * 2, ("undated", "no_original")]
-    assert values(resolve_revisits(records), "record_id", "outcome") == outcomes
+    assert values(resolve_revisits(records), "record_id", "outcome") == [
+        ("bare", "unverified"),
+        ("nowhere", "no_original"),
+        ("twice", "resolved"),
+        ("twice", "resolved"),
+        ("undated", "no_original"),
+    ]
 
 
 def test_empty_table(spark):

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from wattpanel.functions.columns import any_of, named
 from wattpanel.llm import arrays
-from wattpanel.llm.corpus import labelled_sample
+from wattpanel.llm.corpus import labelled_sample, per_document
 from wattpanel.llm.execution import Columns, map_batches, store
 from wattpanel.llm.logistic import Logistic, probability
 from wattpanel.llm.views import VIEWS, both_views, matrix
@@ -67,7 +67,8 @@ class QualityModel:
             score = np.where(arrays.numbers(batch["has_words"]), together, 0)
             return batch["doc_id"], probability(content), probability(page), score, score >= 0.5
 
-        return map_batches(views, combine, "doc_id bigint, content_score double, page_score double, score double, kept boolean")
+        schema = "doc_id bigint, content_score double, page_score double, score double, kept boolean"
+        return map_batches(views, combine, schema)
 
     def log_odds(self, batch: pa.RecordBatch) -> list[np.ndarray]:
         """Each view's log odds that the documents are good."""
@@ -89,7 +90,7 @@ def co_train(views: DataFrame, labels: DataFrame, settings: CoTraining = CoTrain
     sample = F.broadcast(labelled_sample(views, labels, settings.max_labelled))
     labelled = _fetch(views.join(sample, "doc_id").withColumn("pupil", F.lit("both")))
     known = labels.where(F.col("quality").cast("int").isin(0, 1)).select("doc_id")
-    unlabelled = store(views.where("has_words AND doc_id IS NOT NULL").join(known, "doc_id", "anti"))
+    unlabelled = store(views.where("has_words AND doc_id IS NOT NULL").join(per_document(known), "doc_id", "anti"))
 
     model = _fit(labelled, labelled[:0], settings)
     for done in range(settings.n_rounds if len(labelled["is_good"].unique()) == 2 else 0):
@@ -118,7 +119,8 @@ def _pseudo_labels(unlabelled: DataFrame, model: QualityModel, quota: int, confi
     schema = "doc_id bigint, content binary, page binary, by_content double, by_page double"
     scored = map_batches(unlabelled.drop("has_words"), lambda batch: (*batch.columns, *model.log_odds(batch)), schema)
     lessons = scored.selectExpr("doc_id", *VIEWS, "stack(2, 'page', by_content, 'content', by_page) AS (pupil, odds)")
-    sure = lessons.where(F.abs("odds") >= math.log(confidence / (1 - confidence))).withColumn("is_good", F.col("odds") > 0)
+    sure = lessons.where(F.abs("odds") >= math.log(confidence / (1 - confidence)))
+    sure = sure.withColumn("is_good", F.col("odds") > 0)
 
     draw, is_drawn = F.pmod(F.xxhash64("doc_id", "pupil"), F.lit(_DRAWS)) / _DRAWS, [F.lit(False)]
     for pupil, is_good, count in sure.groupBy("pupil", "is_good").count().collect():

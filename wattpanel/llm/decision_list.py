@@ -79,7 +79,8 @@ class Covering:
         while len(rules) < self.max_rules and (grown := self._grow(examples, is_bad, is_left & ~prunes)):
             rule = _prune(grown, examples, is_bad, is_left & prunes)
             covered = is_left & _covers(rule, examples)
-            is_precise = all(is_bad[rows].sum() >= self.min_precision * rows.sum() for rows in (covered, covered & prunes))
+            checked = (is_bad[covered], is_bad[covered & prunes])
+            is_precise = all(hits.sum() >= self.min_precision * len(hits) for hits in checked)
             if not is_precise or is_bad[covered].sum() < self.min_support:
                 break
             rules.append(rule)

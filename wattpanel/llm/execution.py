@@ -55,7 +55,9 @@ def store_result(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def map_stream(rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str) -> DataFrame:
+def map_stream(
+    rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
+) -> DataFrame:
     """Pass the batches of each task through ``work``, which yields the columns of ``schema`` in order."""
     _ship_library(rows.sparkSession)
     result = StructType.fromDDL(schema)

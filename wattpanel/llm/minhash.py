@@ -73,8 +73,8 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     """``(doc_id, n_shingles, component_id, kept)`` for each document.
 
     ``component_id`` is the smallest id that a chain of links leads to, and that document is the one kept. A text with
-    fewer words than a shingle is one shingle. A null text, or one without words, is linked with nothing. Rows without an
-    id are left out, and rows that share an id count once, with their greatest text.
+    fewer words than a shingle is one shingle. A null text, or one without words, is linked with nothing. Rows without
+    an id are left out, and rows that share an id count once, with their greatest text.
     """
 
     def job() -> DataFrame:

@@ -43,7 +43,8 @@ def canonical_url(url: Column) -> Column:
     scheme, host, path, query = (F.regexp_extract(F.trim(url), _URL, group) for group in range(1, 5))
     origin = F.regexp_replace(F.lower(F.concat(scheme, host)), _DEFAULT_PORT, "$1$2")
     parameters = F.filter(F.split(query, "&"), lambda parameter: (parameter != "") & ~parameter.rlike(_TRACKING))
-    joined = F.concat(origin, F.lit("/"), F.substr(path, F.lit(2)), F.lit("?"), F.array_join(F.sort_array(parameters), "&"))
+    rest = F.concat_ws("?", F.substr(path, F.lit(2)), F.array_join(F.sort_array(parameters), "&"))
+    joined = F.concat(origin, F.lit("/"), rest)
     return F.when(host != "", F.regexp_replace(joined, r"^([^?]*)\?$", "$1"))
 
 
@@ -61,8 +62,9 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     """
     is_full = F.expr("type = 'response' AND status = 200 AND truncated IS NULL")
     is_revisit = F.expr("status = 304 OR type = 'revisit' AND endswith(profile, '/server-not-modified')")
-    added = named(canonical_url=canonical_url(F.col("url")), is_full=is_full.eqNullSafe(True), row=F.monotonically_increasing_id())
-    captures = store(records.where(is_full | is_revisit).select("record_id", "url", "date", "headers", "payload", *added))
+    added = named(canonical_url=canonical_url(F.col("url")), is_full=is_full.eqNullSafe(True))
+    wanted = records.where(is_full | is_revisit).select("record_id", "url", "date", "headers", "payload", *added)
+    captures = store(wanted.withColumn("row", F.monotonically_increasing_id()))
 
     # A record without an original gets a key that matches nothing and is its own, so that such records do not pile up.
     revisits = captures.where("NOT is_full").drop("payload")
@@ -93,7 +95,8 @@ def _latest_earlier(captures: DataFrame) -> DataFrame:
     the hours, so no task sees all the captures of a URL, however many there are.
     """
     rival = F.when(F.col("is_full"), F.struct("date", "record_id", F.xxhash64("headers").alias("digest"), "row"))
-    instants = captures.dropna(subset=["canonical_url", "date"]).groupBy("canonical_url", "date").agg(F.max(rival).alias("latest"))
+    dated = captures.dropna(subset=["canonical_url", "date"])
+    instants = dated.groupBy("canonical_url", "date").agg(F.max(rival).alias("latest"))
     instants = instants.withColumn("period", F.floor(F.unix_seconds("date") / _SECONDS_PER_PERIOD))
 
     def before(order: str, *keys: str) -> Column:

@@ -60,14 +60,15 @@ def deal_segments(texts: DataFrame, length: int, bucket_segments: int) -> Segmen
         copies = store(_into_buckets(pending, length, width))
         totals = named(bytes="first(bytes)", n_copies="count(*)", first="min(struct(doc_id, start))")
         distinct = copies.groupBy("segment_id", "bucket").agg(*totals)
-        distinct = store(distinct.select("*", *named(first_doc="first.doc_id", first_start="first.start")).drop("first"))
+        places = named(first_doc="first.doc_id", first_start="first.start")
+        distinct = store(distinct.select("*", *places).drop("first"))
         sizes = distinct.groupBy("bucket").count()
         crowded = store_measured(sizes.where(F.col("count") > bucket_segments).select("bucket"))
         if width == 1 or not crowded.n_bytes:
             dealt.append([distinct, copies])
             distinct, copies = (functools.reduce(DataFrame.union, levels) for levels in zip(*dealt))
             return Segments(distinct, copies.select("bucket", "segment_id", "doc_id", "start"))
-        dealt.append([rows.join(crowded.join_side(), "bucket", "anti").select(rows.columns) for rows in (distinct, copies)])
+        dealt.append([rows.join(crowded.join_side(), "bucket", "anti")[rows.columns] for rows in (distinct, copies)])
         pending = copies.join(crowded.join_side(), "bucket", "semi")
         width = -(-width // _SPLIT_FACTOR)
 
@@ -102,7 +103,7 @@ def _shared_places(texts: DataFrame, length: int) -> DataFrame:
     """``(doc_id, places)`` of the segments whose anchor's hash occurs more than once. No text is shuffled for this."""
     schema = "anchor bigint, doc_id bigint, place bigint"
     anchors = map_stream(texts, lambda batches: _thinned(_find_segments(batches, length)), schema)
-    keyed = anchors.select("doc_id", "place", *named(known="anchor IS NULL", key="nvl(anchor, xxhash64(doc_id, place))"))
+    keyed = anchors.selectExpr("doc_id", "place", "isnull(anchor) known", "nvl(anchor, xxhash64(doc_id, place)) key")
     shared = keyed.withColumn("n", F.count("*").over(Window.partitionBy("key"))).where("known OR n > 1")
     return shared.repartition("doc_id").groupBy("doc_id").agg(*named(places="collect_list(place)"))
 

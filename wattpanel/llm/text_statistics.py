@@ -44,7 +44,9 @@ def text_counts(text: Column) -> Column:
     all_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(_NOT_SPACE))
     return _let(
         all_words,
-        lambda words: _let(F.array_join(words, ""), lambda letters: _let(all_lines, lambda lines: count(words, letters, lines))),
+        lambda words: _let(
+            F.array_join(words, ""), lambda letters: _let(all_lines, lambda lines: count(words, letters, lines))
+        ),
     )
 
 
@@ -82,13 +84,13 @@ def _repeat_words(windows: Column) -> Column:
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(entry: Column, index: Column) -> Column:
-            return (entry.window == F.get(ordered, index - 1).window) | (entry.window == F.get(ordered, index + 1).window)
+            return entry.window.isin(F.get(ordered, index - 1).window, F.get(ordered, index + 1).window)
 
         return F.sort_array(F.filter(ordered, has_twin).start)
 
     def covered(starts: Column) -> Column:
-        added = F.transform(starts, lambda start, index: F.least(start - F.get(starts, index - 1), F.lit(_WINDOW_WORDS)))
-        return F.aggregate(added, F.lit(0), lambda total, count: total + count)
+        steps = F.transform(starts, lambda start, index: start - F.get(starts, index - 1))
+        return F.aggregate(steps, F.lit(0), lambda total, step: total + F.least(step, F.lit(_WINDOW_WORDS)))
 
     entries = F.transform(windows, lambda window, start: F.struct(*named(window=window, start=start)))
     has_repeats = F.size(F.array_distinct(windows)) < F.size(windows)

@@ -55,7 +55,7 @@ class Segmenter:
         self.scores[_ROOT] = 0.0 if is_bpe else min(scores.values(), default=0.0) - _UNKNOWN_PENALTY
         self.sizes = [len(text) or 1 for text in self.automaton.texts]
         splits = ((piece[:at], piece[at:]) for piece in scores if is_bpe for at in range(1, len(piece)))
-        self.ranks = {(left, right): -scores[left + right] for left, right in splits if left in scores and right in scores}
+        self.ranks = {pair: -scores["".join(pair)] for pair in splits if scores.keys() >= set(pair)}
         self.allowed: dict[int, bool] = {}
 
     def __call__(self, text: str) -> list[str]:

@@ -25,7 +25,8 @@ _FIELDS = {
     "profile": "warc-profile",
     "truncated": "warc-truncated",
 }
-_SCHEMA = ", ".join([*(f"{name} string" for name in _FIELDS), f"status int, headers {HEADERS}, payload binary, error string"])
+_RESPONSE = f"status int, headers {HEADERS}, payload binary"
+_SCHEMA = ", ".join([*(f"{name} string" for name in _FIELDS), _RESPONSE, "error string"])
 
 _GZIP_MAGIC = b"\x1f\x8b"
 _BATCH_BYTES = 4 * 1024 * 1024
@@ -62,7 +63,7 @@ def parse_records(archives: DataFrame) -> DataFrame:
 
 
 def format_record(fields: Mapping[str, Column], status: Column, headers: Column, payload: Column) -> Column:
-    """The bytes of a record with an HTTP response, such as one with the ``status`` '200 OK'. Null fields are left out."""
+    """The bytes of a record with an HTTP response, whose ``status`` reads like '200 OK'. Null fields are left out."""
     lines = F.transform(headers, lambda header: F.concat(header["name"], F.lit(": "), header["value"]))
     response = F.concat_ws("\r\n", F.concat(F.lit("HTTP/1.1 "), status), lines, F.lit("\r\n"))
     body = F.coalesce(payload.cast("binary"), F.lit(b""))
