@@ -37,6 +37,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 @pytest.fixture(scope="session")
 def samples() -> str:
     """The folder with the sample tables in three sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.001, sf0.01 and sf0.1", 2)
     return os.environ["TEST_DATA_DIR"]
 
 

@@ -334,7 +334,8 @@ def test_forecasts_come_from_a_fit_on_earlier_months_alone(spark, odd_dir, known
     for serial, month in origins.groupby("serial"):
         past = origins[origins.serial < serial].dropna()
         weights = brute_force.ridge(past[features].to_numpy(), past.actual, 1.0) if len(past) else [0, 1, 0, 0]
-        period, forecast = dt.date(int(serial // 12), int(serial % 12 + 1), 1), weights[0] + month[features] @ weights[1:]
+        period = dt.date(int(serial // 12), int(serial % 12 + 1), 1)
+        forecast = weights[0] + month[features] @ weights[1:]
         rows.append(month.assign(period_date=period, n_train=len(past), forecast=forecast))
     found = modelling.forecast_next_month(spark, odd_dir)
     assert_same_rows(found, pd.concat(rows)[found.columns], CLOSE)
@@ -348,7 +349,8 @@ def test_trait_effects_equal_a_regression_with_one_intercept_per_location(spark,
     design = np.column_stack([terms, pd.get_dummies(local.mozip)])
     influence = np.linalg.pinv(design)
     weights = influence @ local.lusage
-    by_household = pd.DataFrame((influence * (local.lusage - design @ weights).to_numpy()).T).groupby(local.hh_id.values)
+    residuals = (local.lusage - design @ weights).to_numpy()
+    by_household = pd.DataFrame((influence * residuals).T).groupby(local.hh_id.values)
     results = dict(zip(fitted, zip(weights, np.linalg.norm(by_household.sum(), axis=0))))
     found = trait_effects(bills)
     rows = [(name, len(local), local.hh_id.nunique(), *results.get(name, (None, None))) for name in TRAITS]

@@ -87,7 +87,8 @@ def test_gaps_are_measured_over_ten_whole_years(spark):
 def test_of_equally_common_spellings_the_clean_one_is_the_main_one(spark):
     names = [" H1", "H1", "h1", "h2", "h2", "H2", "H3"]
     variants = consistency.key_variants(frame(spark, [bill(hh_id=name) for name in names]))
-    assert values(variants, "spelling", "main_spelling", "main_n") == [(" H1", "H1", 1), ("H2", "h2", 2), ("h1", "H1", 1)]
+    expected = [(" H1", "H1", 1), ("H2", "h2", 2), ("h1", "H1", 1)]
+    assert values(variants, "spelling", "main_spelling", "main_n") == expected
 
 
 def test_a_unit_error_is_judged_by_the_history_and_else_by_the_location(spark):

@@ -69,7 +69,9 @@ def test_folding_and_compacting_change_no_row_for_jobs_or_for_sql(spark, loaded,
     assert april_of(loaded) == [("H1", 9.0, None)]
 
 
-@pytest.mark.parametrize("job", [lambda table: merge(table, delivery(2, 6, lusage=9.0)), lambda table: table.compact(STAGING)])
+@pytest.mark.parametrize(
+    "job", [lambda tables: merge(tables, delivery(2, 6, lusage=9.0)), lambda tables: tables.compact(STAGING)]
+)
 def test_a_write_stopped_halfway_is_not_seen_and_loses_nothing(loaded, monkeypatch, job):
     def lose_a_file_and_stop(*_):
         (files_of(loaded.location) - before).pop().unlink()

@@ -160,7 +160,8 @@ class CrossedEffects:
         second, penalty = list(self.second), self.alpha + _DAMPING * F.col("n")
 
         def multiply(state: DataFrame) -> DataFrame:
-            guessed = self._with_first_sums(shared.join(state.select(*second, "guess"), second), taken=F.expr("n * guess"))
+            guessed = shared.join(state.select(*second, "guess"), second)
+            guessed = self._with_first_sums(guessed, taken=F.expr("n * guess"))
             summed = state.join(guessed.groupBy(*second).agg(*named(product="sum(n * guess - share * taken)")), second)
             return summed.withColumn("product", F.col("product") + penalty * F.col("guess"))
 

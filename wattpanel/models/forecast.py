@@ -26,8 +26,8 @@ def forecast_next_month(staged: DataFrame, alpha: float = RIDGE_ALPHA) -> DataFr
     """For each household and month with a reading, the ``forecast`` for the next month beside the ``actual`` usage.
 
     The features are the month's usage, the household's mean up to then, and how its usage changed between the same two
-    months of 2009. A model learns from the ``n_train`` earlier months, of all households, whose sequel is known; without
-    any, the forecast is the last usage.
+    months of 2009. A model learns from the ``n_train`` earlier months, of all households, whose sequel is known.
+    Without any, the forecast is the last usage.
     """
     origins = measure(_origins(staged), months="collect_set(serial)")
     grams = Terms((*_FEATURES, "actual")).gram_matrices(origins.rows.where("actual IS NOT NULL"), F.col("serial"))

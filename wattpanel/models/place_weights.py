@@ -50,7 +50,7 @@ class PlaceProblem(NamedTuple):
 
 
 def regress_on_places(problems: Sequence[PlaceProblem]) -> Iterator[PlaceFit]:
-    """Solve the problems in order: in memory, which then holds one set of cells at a time, or else all at once on Spark."""
+    """Solve the problems in order: in memory, one set of cells at a time, or else all at once on Spark."""
     if all(cells.n_bytes <= SOLVER_BYTES.of(cells.rows.sparkSession) for cells, _, _ in problems):
         for _, (first, *more) in groupby(problems, key=lambda problem: id(problem.cells)):
             yield from map(_FewPlaces(first.cells).regress, [first, *more])

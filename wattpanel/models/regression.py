@@ -81,7 +81,9 @@ def fit_together(fits: Sequence[Fit]) -> list[LinearModel]:
     for _, alpha, without in fits:
         if alpha < 0 or not set(without) <= set(FEATURES) or len(set(without) & set(PLACES)) == 1:
             raise ValueError("alpha must not be negative, and without must name features, with both places or none")
-    designs = [_Design.of(fit.training.gram, fit.fills, fit.alpha) if fit.training.profile.census.n else None for fit in fits]
+    designs = [
+        _Design.of(fit.training.gram, fit.fills, fit.alpha) if fit.training.profile.census.n else None for fit in fits
+    ]
     problems = {
         number: PlaceProblem(fit.training.profile.census.cells, design.rows, fit.alpha)
         for number, (fit, design) in enumerate(zip(fits, designs))

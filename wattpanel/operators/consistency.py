@@ -123,7 +123,8 @@ def panel_gaps(staged: DataFrame, window: StudyWindow = STUDY_WINDOW) -> DataFra
     periods = named(first_period="min(period_date)", last_period="max(period_date)")
     by_household = with_household(staged).withColumn("position", position).groupBy("hh_id")
     coverage = by_household.agg(*periods, *named(billed=marks("true"), metered=marks("lusage IS NOT NULL")))
-    return coverage.selectExpr("*", "btrim(billed, '0') AS span", "length(replace(billed, '0')) AS n_months").selectExpr(
+    spans = coverage.selectExpr("*", "btrim(billed, '0') AS span", "length(replace(billed, '0')) AS n_months")
+    return spans.selectExpr(
         "hh_id",
         "first_period",
         "last_period",

@@ -62,5 +62,6 @@ def _greatest_gaps(shares: DataFrame) -> DataFrame:
     earlier = Window.partitionBy(*_GROUP).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     buckets = bucketed.groupBy(*_GROUP, "bucket").agg(*named(excess="sum(excess)"))
     carried = buckets.select(*_GROUP, "bucket", F.zeroifnull(F.sum("excess").over(earlier)).alias("carried"))
-    running = bucketed.withColumn("within", F.sum("excess").over(Window.partitionBy(*_GROUP, "bucket").orderBy(*_VALUE)))
-    return running.join(carried, [*_GROUP, "bucket"]).groupBy(*_GROUP).agg(*named(distance="max(abs(carried + within))"))
+    in_bucket = Window.partitionBy(*_GROUP, "bucket").orderBy(*_VALUE)
+    running = bucketed.withColumn("within", F.sum("excess").over(in_bucket)).join(carried, [*_GROUP, "bucket"])
+    return running.groupBy(*_GROUP).agg(*named(distance="max(abs(carried + within))"))

@@ -37,5 +37,6 @@ def household_panel(staged: DataFrame, window: StudyWindow = STUDY_WINDOW) -> Da
         *named(n_bills="if(skipped = 0, n_bills, 0)", lusage="if(skipped = 0, lusage, NULL)"),
         *named(source="CASE WHEN skipped > 0 THEN 'absent' WHEN lusage IS NULL THEN 'unread' ELSE 'read' END"),
     )
-    located = materialize(months).select("*", *named(year="year(period_date)", month="month(period_date)", mozip="zipcode"))
+    keys = named(year="year(period_date)", month="month(period_date)", mozip="zipcode")
+    located = materialize(months).select("*", *keys)
     return fill_usage(located).select("hh_id", "period_date", "zipcode", "n_bills", "source", "lusage")

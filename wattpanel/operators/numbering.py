@@ -47,9 +47,11 @@ def _numbered(rows: DataFrame, name: str, columns: Sequence[str]) -> DataFrame:
     """Identical rows are collapsed to a count and then made again, those of a very common row by many tasks."""
     start, end = F.col("start"), F.col("end")
     so_far = Window.partitionBy(*columns).orderBy(*rows.columns).rowsBetween(Window.unboundedPreceding, 0)
-    distinct = rows.groupBy(*rows.columns).agg(*named(copies="count(*)")).withColumn("end", F.sum("copies").over(so_far))
+    distinct = rows.groupBy(*rows.columns).agg(*named(copies="count(*)"))
+    distinct = distinct.withColumn("end", F.sum("copies").over(so_far))
     starts = F.sequence(end - F.col("copies"), end - 1, F.lit(_COPIES_PER_CHUNK))
     chunks = distinct.select("*", F.posexplode(starts).alias("chunk", "start"))
-    further = chunks.where("chunk > 0").repartition(rows.sparkSession.sparkContext.defaultParallelism, *columns, "start")
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    further = chunks.where("chunk > 0").repartition(cores, *columns, "start")
     numbers = F.sequence(start, F.least(start + _COPIES_PER_CHUNK, end) - 1)
     return chunks.where("chunk = 0").union(further).select(*rows.columns, F.explode(numbers).alias(name))

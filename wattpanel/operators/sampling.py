@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from wattpanel.functions.scalars import uniform_draw
 from wattpanel.operators.numbering import number_copies
 from wattpanel.schema import BILL_COLUMNS
-from wattpanel.sources.scratch import materialize
 
 # The default seed, and the share of readings that a model is tested on rather than trained on.
 SEED = 42

@@ -46,7 +46,7 @@ def publish_view(warehouse: Warehouse, reader: str, view: str, run: str = BASELI
 
     The view holds no rights of its own: it follows later changes of the curated rows and of the policies in force.
     """
-    columns = (f"if(array_contains(rights.hidden, '{name}'), NULL, bill.{name}) AS {name}" for name in CURATED_SCHEMA.names)
+    columns = (f"if(array_contains(hidden, '{name}'), NULL, bill.{name}) AS {name}" for name in CURATED_SCHEMA.names)
     warehouse.create(CURATED)
     warehouse.create(READER_RIGHTS.holding(warehouse.read(READER_RIGHTS)))
     warehouse.spark.sql(
@@ -75,7 +75,8 @@ def audit_views(warehouse: Warehouse, views: Mapping[str, str]) -> DataFrame:
     """What each principal's view shows right now: its ``n`` rows, and how many show an income band and a floor area."""
     has_income = any_of(map(F.isnotnull, INCOME_FLAGS))
     counts = [F.count("*"), F.count_if(has_income), F.count("size_sqft")]
-    seen = [(reader, *warehouse.spark.table(warehouse.full_name(view)).agg(*counts).first()) for reader, view in views.items()]
+    tables = {reader: warehouse.spark.table(warehouse.full_name(view)) for reader, view in views.items()}
+    seen = [(reader, *rows.agg(*counts).first()) for reader, rows in tables.items()]
     return small_table(warehouse.spark, seen, "grantee string, n bigint, n_income bigint, n_size bigint")
 
 

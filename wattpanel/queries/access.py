@@ -23,7 +23,7 @@ def publish_analyst_view(spark: SparkSession, data_dir: str, reader: str = _ANAL
 
 
 def apply_access_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What every principal's view shows at first, after tags change hands, and after rows and a column are withdrawn."""
+    """What each principal's view shows at first, after tags change hands, and after rows and a column are withdrawn."""
     warehouse = curated_warehouse(spark, data_dir)
     publishing.set_policies(warehouse, Policies.read(spark, data_dir))
     views = publishing.publish_views(warehouse)

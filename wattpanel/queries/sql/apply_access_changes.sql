@@ -23,7 +23,7 @@ seen AS (
 )
 SELECT phase, grantee, count(hh_id) AS n,
        count(*) FILTER (
-           len([k FOR k IN range(1, 9) IF incomes[k] IS NOT NULL AND NOT list_contains(blanked, 'income' || (k + 1))]) > 0
+           len([k FOR k IN range(2, 10) IF incomes[k - 1] NOTNULL AND NOT list_contains(blanked, 'income' || k)]) > 0
        ) AS n_income,
        count(size_sqft) FILTER (NOT list_contains(blanked, 'size_sqft')) AS n_size
 FROM readers LEFT JOIN seen USING (phase, grantee)

@@ -44,7 +44,8 @@ def records_of_lines(lines: DataFrame) -> DataFrame:
     started = followed.join(measure(_block_starts(followed)).join_side(), _BLOCK)
     further = F.when(inside, F.greatest(beyond, F.lit(0))).otherwise(-1)
     is_whole = (is_unclosed & ~F.col("can_close")) | (~_actual("began") & (~inside | is_unclosed))
-    numbered = started.withColumns({"record_no": started.records_before + _actual("ends") + further, "is_whole": is_whole})
+    record_no = F.col("records_before") + _actual("ends") + further
+    numbered = started.withColumns({"record_no": record_no, "is_whole": is_whole})
     whole = numbered.where("is_whole AND NOT blank").selectExpr("file_id", "object_name", "record_no", "line AS record")
     rejoined = (
         numbered.where("NOT is_whole")
@@ -80,7 +81,8 @@ def _follow_blocks(lines: DataFrame) -> DataFrame:
                 added = {"position": np.ones(len(rows), dtype=bool), "n_lines": filled}
                 for case in "01":
                     state = states(rows.opens.to_numpy(), rows.stays_open.to_numpy(), last.get(f"inside{case}", False))
-                    added |= {f"began{case}": state[:-1], f"inside{case}": state[1:], f"ends{case}": filled & ~state[1:]}
+                    began, inside = state[:-1], state[1:]
+                    added |= {f"began{case}": began, f"inside{case}": inside, f"ends{case}": filled & ~inside}
                 for count in ("position", "n_lines", "ends0", "ends1"):
                     added[count] = last.get(count, 0) + np.cumsum(added[count])
                 so_far[block] = {name: column[-1] for name, column in added.items()}

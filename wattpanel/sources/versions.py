@@ -55,7 +55,8 @@ class Version:
 
     def with_change(self, n_bytes: int) -> Version:
         """The version after one more change set."""
-        return Version(self.homes, self.generation, range(self.changes.start, self.changes.stop + 1), self.n_bytes + n_bytes)
+        changes = range(self.changes.start, self.changes.stop + 1)
+        return Version(self.homes, self.generation, changes, self.n_bytes + n_bytes)
 
     def with_folded_changes(self) -> Version:
         """The version after one change set has taken the place of all others."""

@@ -192,7 +192,8 @@ class Warehouse:
 
     def _changes(self, table: Table, version: Version) -> DataFrame:
         paths = (f"{version.changes_folder}/change={number}" for number in version.changes)
-        return self.spark.read.schema(_numbered(table).schema).option("basePath", version.changes_folder).parquet(*paths)
+        reader = self.spark.read.schema(_numbered(table).schema).option("basePath", version.changes_folder)
+        return reader.parquet(*paths)
 
     def _write_changes(self, table: Table, rows: DataFrame, version: Version) -> None:
         path = f"{version.changes_folder}/change={version.changes[-1]}"
