@@ -71,6 +71,12 @@ def test_very_long_texts(spark, library):
     assert [found[doc].n_tokens for doc in range(3)] == library_counts(library, texts)
 
 
+def test_long_and_short_texts_far_into_a_large_batch(spark, library):
+    texts = ["é " * 20_000] * 40 + ["short", "né " * 30_000, "the end"]
+    found = by_id(count_tokens(table_of(spark, enumerate(texts)).coalesce(1), NAME))
+    assert [found[doc].n_tokens for doc in range(len(texts))] == library_counts(library, texts)
+
+
 def test_query_equals_the_library(spark, library, sample_dir):
     texts = sample_texts(sample_dir)
     rows = zip(texts.items(), library_counts(library, texts.values()))

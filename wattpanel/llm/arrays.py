@@ -90,8 +90,10 @@ def from_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All runs of characters other than ASCII white space, and how many of them each text has."""
     trimmed = pc.ascii_trim_whitespace(texts)
-    words = pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed))
-    return words.flatten(), list_lengths(words)
+    has_words, n_words = byte_lengths(trimmed) > 0, np.zeros(len(texts), dtype=np.int64)
+    words = pc.ascii_split_whitespace(trimmed.filter(has_words))
+    n_words[has_words] = list_lengths(words)
+    return words.flatten(), n_words
 
 
 def scramble(values: np.ndarray) -> np.ndarray:

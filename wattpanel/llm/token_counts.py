@@ -92,16 +92,15 @@ class TokenCounter:
 def _count_or_cut(counter: TokenCounter, batch: pa.RecordBatch, chunk_chars: int) -> Columns:
     texts = batch["text"]
     is_long = arrays.numbers(pc.utf8_length(texts)) > chunk_chars
-    counts = pa.array(counter(pc.if_else(is_long, "", texts)), mask=is_long)
-    chunks = [
-        text and [text[start : start + chunk_chars] for start in range(0, len(text), chunk_chars)]
-        for text in pc.if_else(is_long, texts, None).to_pylist()
-    ]
-    return batch["doc_id"], arrays.byte_lengths(texts), counts, chunks
+    counts, chunks = np.zeros(len(texts), dtype=np.int64), [None] * len(texts)
+    counts[~is_long] = counter(texts.filter(~is_long))
+    for row, text in zip(np.flatnonzero(is_long), texts.filter(is_long).to_pylist()):
+        chunks[row] = [text[start : start + chunk_chars] for start in range(0, len(text), chunk_chars)]
+    return batch["doc_id"], arrays.byte_lengths(texts), pa.array(counts, mask=is_long), chunks
 
 
 def _state_maps(counter: TokenCounter, batch: pa.RecordBatch) -> Columns:
-    """A chunk without a reset is all head, and has no tail: the state that it is left in depends on what came before."""
+    """A chunk without a reset is all head and has no tail: the state that it is left in depends on what came before."""
     parts = []
     for text in batch["text"].to_pylist():
         at = counter.resets(text)
@@ -127,7 +126,7 @@ def _parse(definition: bytes) -> tuple[list[tuple[str, str]], list[str]]:
     """The merges and the special tokens of a tokenizer, if the transducers can stand in for it."""
     config = json.loads(definition)
     model, splitter, added = config["model"], config.get("pre_tokenizer") or {}, config.get("added_tokens", [])
-    is_byte_level = model.get("type") == "BPE" and splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
+    is_byte_level = (model.get("type"), splitter.get("type")) == ("BPE", "ByteLevel") and splitter.get("use_regex", 1)
     options = [
         config.get("normalizer"),
         splitter.get("add_prefix_space"),
