@@ -8,11 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattpanel.functions.aggregates import approx_median
-from wattpanel.functions.columns import any_of, named, names_where
+from wattpanel.functions.columns import all_of, any_of, named, names_where
+from wattpanel.functions.scalars import bit_mask
 from wattpanel.operators.quantiles import column_medians, medians
 from wattpanel.operators.staging import with_reading, without_reading
 from wattpanel.schema import LOCATION, USAGE
@@ -96,6 +97,29 @@ def approximate_medians(staged: DataFrame) -> GroupLookup:
     return GroupLookup(groups.agg(*named(n="count(*)", median=approx_median("lusage"))))
 
 
+def _needed_readings(staged: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``in_groups``, but beyond level 1 only with the values that some gap falls back on. Most groups need none.
+
+    Sets of columns are bit masks here. Finding them takes one scan that is reduced to a row per place.
+    """
+
+    def unknown_in(keys: Sequence[str]) -> Column:
+        known = F.bit_or("known").over(Window.partitionBy(*keys))
+        return F.bitwise_not(F.when(all_of(map(F.isnotnull, keys)), known).otherwise(0))
+
+    masks = {"known": bit_mask(map(F.isnotnull, columns)), "gaps": bit_mask(map(F.isnull, columns))}
+    places = staged.groupBy(*LOCATION, "zipcode").agg(*(F.bit_or(mask).alias(name) for name, mask in masks.items()))
+    places = places.withColumn("second", F.col("gaps").bitwiseAND(unknown_in(LOCATION)))
+    places = places.withColumn("third", F.col("second").bitwiseAND(unknown_in(SEASON)))
+    seasons = places.where("second != 0").groupBy(*SEASON).agg(*named(second="bit_or(second)", third="bit_or(third)"))
+    seasons = measure(seasons, third="coalesce(bit_or(third), 0)")
+
+    grouped = in_groups(staged.join(seasons.join_side(), list(SEASON), "left"), *columns, "second")
+    wanted = F.expr(f"CASE level WHEN 1 THEN -1 WHEN 2 THEN second ELSE {seasons.metrics['third']} END")
+    values = {name: F.when(F.getbit(wanted, F.lit(bit)) == 1, F.col(name)) for bit, name in enumerate(columns)}
+    return grouped.where(wanted != 0).withColumns(values)
+
+
 def apply_fill(rows: DataFrame, fill: str, strategy: str) -> DataFrame:
     """Put the column ``fill`` where ``lusage`` is missing, and add ``was_imputed`` and ``impute_strategy``."""
     is_missing = F.isnull("lusage")
@@ -129,7 +153,7 @@ def fills_by_place(staged: DataFrame, lookup: GroupLookup) -> DataFrame:
 
 def fill_columns(staged: DataFrame, columns: Sequence[str] = USAGE) -> DataFrame:
     """Fill several columns, each from its own medians, and list the filled ones in ``imputed_columns``."""
-    by_column = column_medians(in_groups(staged, *columns), GROUP, columns)
+    by_column = column_medians(_needed_readings(staged, columns), GROUP, columns)
     lookup = GroupLookup(by_column.groupBy(*GROUP).pivot("column_name", list(columns)).max("median"))
 
     gaps = {name: F.isnull(name) for name in columns}
