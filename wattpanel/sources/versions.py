@@ -1,8 +1,8 @@
 """Where the files of a table that takes upserts lie, and which of them count.
 
 Such a table is a *base* and numbered *change sets* on top of it. A new base is written to whichever of two folders is
-not in use. Each write ends with an empty marker file, and readers go by the markers alone: they never see half of a
-write, and the next one simply overwrites what a stopped one left.
+not in use. Each write ends with an empty marker file, and readers go by the markers: they never see half of a
+change, and the next write simply overwrites what a stopped one left.
 """
 
 from __future__ import annotations
@@ -27,9 +27,10 @@ class Version:
 
     @classmethod
     def current(cls, spark: SparkSession, homes: tuple[str, str]) -> Version:
-        """What the markers in the two folders say."""
-        names = (name for home in homes for name in folders.names_in(spark, home) if name.startswith(_GENERATION))
-        base = cls(homes, max((int(name.removeprefix(_GENERATION)) for name in names), default=-1))
+        """What the markers in the two folders say. Partitions that have no marker at all count as the first base."""
+        names = [name for home in homes for name in folders.names_in(spark, home)]
+        marked = (int(name.removeprefix(_GENERATION)) for name in names if name.startswith(_GENERATION))
+        base = cls(homes, max(marked, default=0 if any("=" in name for name in names) else -1))
         marks = (tuple(map(int, name.split("_"))) for name in folders.names_in(spark, f"{base.folder}/_marks"))
         stop, start, n_bytes = max(marks, default=(0, 0, 0))
         return cls(homes, base.generation, range(start, stop), n_bytes)
