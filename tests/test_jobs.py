@@ -105,7 +105,13 @@ def test_command_line(spark, sample_dir, tmp_path, capsys):
     run("build", f"{sample_dir}/raw_usage.parquet")
     assert "miss_lusage" in run("check")
     run("impute", "baseline")
+    assert "miss_delivered" in run("drift", f"{sample_dir}/usage_feed.parquet")
     run("merge", f"{sample_dir}/usage_feed.parquet")
+    run("compact")
+    run("panel")
+    run("start-history")
+    run("add-versions", f"{sample_dir}/usage_feed.parquet")
+    assert "valid_from" in run("as-of", "2011-08-01T00:00+00:00")
     run("refresh")
     assert "staging_histogram" in run("report", "explore")
     run("publish", sample_dir, "--reader", "group:analysts", "--view", "for_analysts")

@@ -14,6 +14,7 @@ NAMES = sorted(statements())
 # The queries that between them use every method that changes with the size of the data.
 SIZE_DEPENDENT = [
     "baseline_leave_one_out",
+    "bill_version_history",
     "csv_load_audit",
     "csv_strict_load",
     "dq_duplicate_bills",
