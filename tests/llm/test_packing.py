@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -18,6 +19,7 @@ from wattpanel.llm import queries
 from wattpanel.llm.bin_packing import best_fit, plan_bins, reduce_by_dominance
 from wattpanel.llm.packing import pack_documents, place_pieces, plan_sequences
 from wattpanel.llm.vocabulary import read_vocabulary
+from wattpanel.llm.word_encoder import WordEncoder
 from wattpanel.session import small_table
 
 
@@ -78,6 +80,18 @@ def test_a_trillion_items_take_few_patterns():
     assert sum(each.n_bins for each in plan) < 1.005 * (counts @ np.arange(513)) / 512
 
 
+@pytest.mark.parametrize(
+    ("name", "goes_by_word"), [(queries.PACKING_TOKENIZER, True), (queries.COUNTING_TOKENIZER, False)]
+)
+def test_encoding_word_by_word_equals_the_library_and_is_used_only_where_it_does(name, goes_by_word):
+    chance, encoder = random.Random(0), WordEncoder(read_vocabulary(name))
+    tricky = [*"aAsStl''..,!? \n\x1c\x85\xa0İΣé1<=😀", "\N{COMBINING ACUTE ACCENT}", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    pools = [tricky, list(map(chr, range(0x600)))] * 10_000
+    texts = ["".join(chance.choices(pool, k=chance.randrange(8))) + chance.choice(["", ".", "'"]) for pool in pools]
+    expected = [ids[:-1] for ids in library_ids(dict(enumerate(texts)), name).values()]
+    assert encoder.goes_by_word == goes_by_word and encoder(pa.array(texts)).to_pylist() == expected
+
+
 @pytest.mark.parametrize("tokenizer", [queries.PACKING_TOKENIZER, queries.COUNTING_TOKENIZER])
 def test_sequences_hold_exactly_the_tokens_of_all_documents(spark, tokenizer):
     chance = random.Random(1)

@@ -8,31 +8,25 @@ Token ids are kept as bytes, four to an id and little-endian, as ``numpy.frombuf
 
 from __future__ import annotations
 
-import functools
-import os
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from wattpanel.functions.columns import named
 from wattpanel.llm import arrays
 from wattpanel.llm.bin_packing import Pattern, plan_bins
 from wattpanel.llm.corpus import one_per_id, texts_of
 from wattpanel.llm.execution import Columns, arrow_function, map_stream, store, store_result, text_portions
-from wattpanel.llm.vocabulary import WordCache, read_vocabulary
+from wattpanel.llm.vocabulary import read_vocabulary
+from wattpanel.llm.word_encoder import WordEncoder
 from wattpanel.operators.numbering import number_rows
 
 CAPACITY = 4096
 
 _PLACE = "struct<sequence_id: bigint, offset: bigint, is_fixed: boolean>"
-_WORDS_AT_ONCE = 512
-
-# Shows whether white space, or what lies across it, has any bearing on a tokenizer's ids.
-_PROBE = " One of the  things:\tit's in New York, 1 2 3 ! ?\r\n\x0b\x0c ́é 日本 語 "
 
 
 def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = CAPACITY) -> DataFrame:
@@ -46,17 +40,19 @@ def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int =
     definition = read_vocabulary(tokenizer)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        encode = _encoder(definition)
+        encode = WordEncoder(definition)
         for batch in text_portions(batches, 2 * arrays.PORTION_BYTES):
-            ids, n_ids = encode(batch["text"])
-            ids = np.insert(ids, np.cumsum(n_ids), end_id).astype("<u4")
+            id_lists = encode(batch["text"])
+            n_ids = arrays.list_lengths(id_lists)
+            ids = np.insert(arrays.numbers(id_lists.flatten()), np.cumsum(n_ids), end_id).astype("<u4")
             n_pieces = n_ids // capacity + 1
             doc, piece = arrays.owners_of(n_pieces), arrays.ranges(0, n_pieces)
             lengths = np.minimum(n_ids[doc] + 1 - piece * capacity, capacity)
             packed = arrays.from_bytes(ids.view(np.uint8), arrays.offsets_of(lengths) * ids.itemsize)
             yield batch["doc_id"].take(doc), piece, piece * capacity, lengths, packed
 
-    return map_stream(one_per_id(texts_of(docs)), cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
+    schema = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
+    return map_stream(one_per_id(texts_of(docs)), cut, schema)
 
 
 def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
@@ -106,7 +102,7 @@ def _histogram(pieces: DataFrame, capacity: int) -> np.ndarray:
 
 
 class _Slots:
-    """The places that a plan provides, in the order of their lengths, so that the n-th shortest piece takes the n-th."""
+    """The places that a plan provides, ordered by length, so that the n-th shortest piece takes the n-th."""
 
     def __init__(self, plan: list[Pattern]):
         slots, sequence = [], 0
@@ -127,38 +123,3 @@ class _Slots:
         further, copy = np.divmod(ranks - self.first_ranks[slot], copies)
         place = {"sequence_id": sequence + further, "offset": offset + copy * length, "is_fixed": is_fixed > 0}
         return pa.StructArray.from_arrays(list(place.values()), list(place))
-
-
-@functools.lru_cache(maxsize=1)
-def _load(definition: bytes) -> Tokenizer:
-    # A task has one core, and the library would otherwise start a thread for each of the machine's.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_buffer(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
-
-
-def _encoder(definition: bytes) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
-    """A function from texts to all their ids and the number of each text's.
-
-    A tokenizer that drops white space treats every word on its own, so it is asked only once about each.
-    """
-    tokenizer, id_lists = _load(definition), pa.list_(pa.uint32())
-
-    def encode(texts: list[str]) -> list[list[int]]:
-        chunks = (texts[start : start + _WORDS_AT_ONCE] for start in range(0, len(texts), _WORDS_AT_ONCE))
-        return [each.ids for chunk in chunks for each in tokenizer.encode_batch_fast(chunk, add_special_tokens=False)]
-
-    def by_text(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids = pa.array(encode(texts.to_pylist()), id_lists)
-        return arrays.numbers(ids.flatten()), arrays.list_lengths(ids)
-
-    def by_word(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words, n_words = arrays.split_words(texts)
-        ids = known(words)
-        return arrays.numbers(ids.flatten()), arrays.part_sums(arrays.list_lengths(ids), n_words)
-
-    known = WordCache(encode, pa.string(), id_lists)
-    probe = " ".join([_PROBE, *(token.content for token in tokenizer.get_added_tokens_decoder().values())])
-    return by_word if encode([probe])[0] == sum(encode(probe.split()), []) else by_text

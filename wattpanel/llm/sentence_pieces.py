@@ -107,7 +107,7 @@ class PieceModel:
 
     def word_cache(self) -> WordCache:
         """A fresh memory of encoded words."""
-        return WordCache(lambda words: list(map(self._encode_word, words)), pa.string(), pa.list_(pa.int32()))
+        return WordCache(lambda words: list(map(self._encode_word, words.to_pylist())), pa.string(), pa.list_(pa.int32()))
 
     def encode(self, texts: pa.Array, known: WordCache) -> pa.Array:
         """The ids of each text."""

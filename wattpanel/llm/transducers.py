@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterable, Mapping
 from enum import IntEnum, auto
 
 import numpy as np
+import pyarrow as pa
 
 from wattpanel.llm.vocabulary import merge_pairs
 
@@ -162,10 +163,10 @@ class MergeCounter:
         self.beginnings = {token[:size] for token in map("".join, self.ranks) for size in range(len(token))}
         self._clear()
 
-    def count(self, words: list[bytes]) -> list[int]:
+    def count(self, words: pa.BinaryArray) -> list[int]:
         """The number of tokens of each word."""
         counts = []
-        for word in words:
+        for word in words.to_pylist():
             state = total = 0
             for byte in word:
                 step = self.transitions.get(state << 8 | byte) or self._compile(state, byte)

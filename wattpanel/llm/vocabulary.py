@@ -40,7 +40,7 @@ def merge_pairs(text: str, ranks: Mapping[tuple[str, str], float]) -> list[str]:
 class WordCache:
     """Applies a costly function of words once per distinct word of a task, within a fixed amount of memory."""
 
-    def __init__(self, compute: Callable[[list], list], word_type: pa.DataType, value_type: pa.DataType):
+    def __init__(self, compute: Callable[[pa.Array], pa.Array | list], word_type: pa.DataType, value_type: pa.DataType):
         self.compute = compute
         self.words, self.values = pa.array([], word_type), pa.array([], value_type)
 
@@ -54,7 +54,7 @@ class WordCache:
         fresh = coded.dictionary.filter(slots < 0)
         slots[slots < 0] = len(self.words) + np.arange(len(fresh))
         self.words = pa.concat_arrays([self.words, fresh])
-        self.values = pa.concat_arrays([self.values, pa.array(self.compute(fresh.to_pylist()), self.values.type)])
+        self.values = pa.concat_arrays([self.values, pa.array(self.compute(fresh), self.values.type)])
 
         values = self.values.take(slots)
         if self.words.nbytes + self.values.nbytes > _CACHE_BYTES:
