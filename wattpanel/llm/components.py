@@ -9,9 +9,7 @@ from pyspark.sql import functions as F
 
 from wattpanel.functions.columns import named
 from wattpanel.llm import arrays
-from wattpanel.llm.execution import Columns, map_batches, store
-
-_NODES_PER_TASK = 1_000_000
+from wattpanel.llm.execution import Columns, map_batches, sized_for, store
 
 
 def connected_components(links: DataFrame, n_nodes: int) -> DataFrame:
@@ -21,18 +19,15 @@ def connected_components(links: DataFrame, n_nodes: int) -> DataFrame:
     Then every node hooks onto its smallest neighbour and skips to that one's, and the other links move up to the
     hooks, until only stars are left. Paths halve with each round. Since the rounds consist of aggregates and joins, a
     node with very many links is combined on the map side or split by adaptive execution.
-
-    A graph is tiny beside the corpus that the session's partitions are meant for, so the number of tasks and files in a
-    round follows ``n_nodes``, an estimate of its size.
+    ``n_nodes`` is an estimate, which sets the number of tasks.
     """
-    n_tasks = max(links.sparkSession.sparkContext.defaultParallelism, n_nodes // _NODES_PER_TASK)
 
     def contracted(edges: DataFrame) -> DataFrame:
-        return store(map_batches(edges.distinct().coalesce(n_tasks), _contract, "node bigint, root bigint"))
+        return store(map_batches(sized_for(edges.distinct(), n_nodes), _contract, "node bigint, root bigint"))
 
     edges = contracted(links.toDF("node", "root"))
     while not _are_stars(edges):
-        hooks = store(edges.groupBy("node").agg(*named(hook="min(root)")).coalesce(n_tasks))
+        hooks = store(sized_for(edges.groupBy("node").agg(*named(hook="min(root)")), n_nodes))
         edges = contracted(_follow(edges, hooks))
     return edges
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import gc
 import io
 import threading
 import zipfile
@@ -30,6 +31,9 @@ _STEP_SETTINGS = {
     "parquet.compression.codec.zstd.level": "1",
 }
 
+_ROWS_PER_TASK = 500_000
+_LINGERING_BYTES = 32 * 1024 * 1024
+
 _shipping = threading.Lock()
 
 
@@ -55,6 +59,15 @@ def store_result(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def sized_for(rows: DataFrame, n_rows: int | None) -> DataFrame:
+    """``rows`` in no more tasks, and so files, than all cores or an estimate of their number call for, if there is one.
+
+    The later rounds of a job are tiny beside the corpus that the session's number of partitions is meant for.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if n_rows is None else rows.coalesce(max(cores, n_rows // _ROWS_PER_TASK))
+
+
 def map_stream(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
@@ -66,6 +79,9 @@ def map_stream(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(batch for batch in batches if batch.num_rows):
             yield pa.record_batch([_typed(*pair) for pair in zip(columns, fields.types, strict=True)], schema=fields)
+        # Arrow's memory does not count towards a collection, so what a task left in cycles would linger in the worker.
+        if pa.total_allocated_bytes() > _LINGERING_BYTES:
+            gc.collect()
 
     return rows.mapInArrow(run, result)
 

@@ -14,13 +14,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattpanel.functions.columns import named
 from wattpanel.llm import arrays
 from wattpanel.llm.corpus import per_document
-from wattpanel.llm.execution import Columns, map_stream, store, store_measured
+from wattpanel.llm.execution import Columns, map_groups, map_stream, sized_for, store, store_measured
 from wattpanel.llm.suffix_array import padded_rows, window_hashes
 
 # A segment's place as one 64-bit number: its anchor's offset in it, its number of windows, its offset in the text.
@@ -29,6 +29,8 @@ _PLACE = np.dtype([("lead", "<i2"), ("n_windows", "<i2"), ("start", "<i4")])
 _WINDOWS_AT_ONCE = 1 << 16
 _BYTES_AT_ONCE = 1 << 21
 _ANCHORS_AT_ONCE = 1 << 19
+_ANCHORS_PER_SHARD = 1 << 16
+_ENTRY_BYTES = 24
 _SPLIT_FACTOR = 4
 
 
@@ -55,22 +57,25 @@ def deal_segments(texts: DataFrame, length: int, bucket_segments: int) -> Segmen
     places = per_document(store(_shared_places(texts, length)))
     schema = "doc_id bigint, start int, lead int, bytes binary"
     pending = map_stream(texts.join(places, "doc_id"), lambda batches: _cut(batches, length), schema)
-    width, dealt = _n_leads(length), []
+    width, n_pending, dealt = _n_leads(length), None, []
     while True:
-        copies = store(_into_buckets(pending, length, width))
-        totals = named(bytes="first(bytes)", n_copies="count(*)", first="min(struct(doc_id, start))")
-        distinct = copies.groupBy("segment_id", "bucket").agg(*totals)
-        places = named(first_doc="first.doc_id", first_start="first.start")
-        distinct = store(distinct.select("*", *places).drop("first"))
-        sizes = distinct.groupBy("bucket").count()
-        crowded = store_measured(sizes.where(F.col("count") > bucket_segments).select("bucket"))
+        copies = store(sized_for(_into_buckets(pending, length, width), n_pending))
+        distinct = store(sized_for(_distinct(copies), n_pending))
+        sizes = distinct.groupBy("bucket").agg(*named(n_distinct="count(*)", n_pending="sum(n_copies)"))
+        crowded = store_measured(sizes.where(F.col("n_distinct") > bucket_segments), n_pending="sum(n_pending)")
         if width == 1 or not crowded.n_bytes:
             dealt.append([distinct, copies])
             distinct, copies = (functools.reduce(DataFrame.union, levels) for levels in zip(*dealt))
             return Segments(distinct, copies.select("bucket", "segment_id", "doc_id", "start"))
         dealt.append([rows.join(crowded.join_side(), "bucket", "anti")[rows.columns] for rows in (distinct, copies)])
         pending = copies.join(crowded.join_side(), "bucket", "semi")
-        width = -(-width // _SPLIT_FACTOR)
+        width, n_pending = -(-width // _SPLIT_FACTOR), crowded.metrics["n_pending"] * _SPLIT_FACTOR
+
+
+def _distinct(copies: DataFrame) -> DataFrame:
+    totals = named(bytes="first(bytes)", n_copies="count(*)", first="min(struct(doc_id, start))")
+    places = named(first_doc="first.doc_id", first_start="first.start")
+    return copies.groupBy("segment_id", "bucket").agg(*totals).select("*", *places).drop("first")
 
 
 def _anchor_length(length: int) -> int:
@@ -101,15 +106,18 @@ def _into_buckets(segments: DataFrame, length: int, width: int) -> DataFrame:
 
 def _shared_places(texts: DataFrame, length: int) -> DataFrame:
     """``(doc_id, places)`` of the segments whose anchor's hash occurs more than once. No text is shuffled for this."""
-    schema = "anchor bigint, doc_id bigint, place bigint"
-    anchors = map_stream(texts, lambda batches: _thinned(_find_segments(batches, length)), schema)
-    keyed = anchors.selectExpr("doc_id", "place", "isnull(anchor) known", "nvl(anchor, xxhash64(doc_id, place)) key")
-    shared = keyed.withColumn("n", F.count("*").over(Window.partitionBy("key"))).where("known OR n > 1")
+    (n_bytes,) = texts.selectExpr("coalesce(sum(octet_length(text)), 0)").first()
+    n_shards = 2 * n_bytes // _n_leads(length) // _ANCHORS_PER_SHARD + 1
+    schema = "shard bigint, weight bigint, entries binary"
+    # In a fixed order, a task that is run again after the loss of its output sends every segment to the same shard.
+    ordered = texts.sortWithinPartitions("doc_id")
+    parcels = map_stream(ordered, lambda batches: _parcels(_find_segments(batches, length), n_shards), schema)
+    shared = map_groups(parcels, ["shard"], _ANCHORS_PER_SHARD, _with_repeated_anchor, "doc_id bigint, place bigint")
     return shared.repartition("doc_id").groupBy("doc_id").agg(*named(places="collect_list(place)"))
 
 
 def _find_segments(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[np.ndarray]:
-    """All segments, in matrices with the rows anchor hash, document and place."""
+    """All segments, in matrices with the columns anchor hash, document and place."""
     step = _WINDOWS_AT_ONCE + length
     for batch in batches:
         data, offsets = arrays.to_bytes(batch["text"])
@@ -125,7 +133,7 @@ def _find_segments(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[n
             first = np.maximum(done + starts, offsets[doc])
             end = np.minimum(done + starts + sizes, offsets[doc + 1] - length + 1)
             places = np.rec.fromarrays([done + anchors - first, end - first, first - offsets[doc]], dtype=_PLACE)
-            yield np.stack([hashes[anchors].view(np.int64), doc_ids[doc], places.view("<i8")])[:, first < end]
+            yield np.column_stack([hashes[anchors].view(np.int64), doc_ids[doc], places.view("<i8")])[first < end]
             done += starts[-1] + sizes[-1]
 
 
@@ -140,22 +148,37 @@ def _leftmost_minima(hashes: np.ndarray, width: int) -> np.ndarray:
     return (keys & lower_half).view(np.int64)
 
 
-def _thinned(found: Iterator[np.ndarray]) -> Iterator[Columns]:
-    """Blank all but two occurrences of an anchor in a portion: they are known to repeat, and need not meet the rest."""
+def _parcels(found: Iterator[np.ndarray], n_shards: int) -> Iterator[Columns]:
+    """Pack the segments of each portion into one row per shard of the anchors' hashes.
+
+    Two occurrences show that an anchor repeats. If a portion has at least two more, those go together to some other
+    shard, salted by the portion, where they show it to each other. So a frequent anchor does not fill its own.
+    """
     while True:
         parts, n_found = [], 0
         while n_found < _ANCHORS_AT_ONCE and (part := next(found, None)) is not None:
             parts.append(part)
-            n_found += part.shape[1]
+            n_found += len(part)
         if not parts:
             return
-        anchors, doc_ids, places = np.concatenate(parts, axis=1)
-        order = np.argsort(anchors)
-        is_surplus = np.zeros(n_found, dtype=bool)
-        is_surplus[order[2:]] = anchors[order[2:]] == anchors[order[:-2]]
-        for start in range(0, n_found, _WINDOWS_AT_ONCE):
-            rows = slice(start, start + _WINDOWS_AT_ONCE)
-            yield pa.array(anchors[rows], mask=is_surplus[rows]), doc_ids[rows], places[rows]
+        entries = np.concatenate(parts)
+        entries = entries[np.argsort(entries[:, 0])]
+        _, sizes = arrays.runs(entries[:, 0])
+        is_surplus = (arrays.ranges(0, sizes) >= 2) & np.repeat(sizes >= 4, sizes)
+        keys = (entries[:, 0] + is_surplus * entries.sum()).view(np.uint64)
+        shards = (arrays.scramble(keys) % np.uint64(n_shards)).view(np.int64)
+        order = np.argsort(shards)
+        starts, sizes = arrays.runs(shards[order])
+        packed = arrays.from_bytes(entries[order].view(np.uint8).ravel(), arrays.offsets_of(sizes) * _ENTRY_BYTES)
+        yield shards[order[starts]], sizes, packed
+
+
+def _with_repeated_anchor(parcels: pa.RecordBatch) -> Iterator[Columns]:
+    anchors, doc_ids, places = arrays.to_bytes(parcels["entries"])[0].view("<i8").reshape(-1, 3).T
+    order = np.argsort(anchors)
+    _, sizes = arrays.runs(anchors[order])
+    repeated = order[np.repeat(sizes > 1, sizes)]
+    yield doc_ids[repeated], places[repeated]
 
 
 def _cut(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[Columns]:
