@@ -8,7 +8,7 @@ from __future__ import annotations
 import functools
 import re
 from collections.abc import Iterator
-from itertools import groupby, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -101,13 +101,17 @@ class PieceModel:
         self.surface_array = pa.array(self.surfaces, pa.binary())
         self.surface_sizes = arrays.byte_lengths(self.surface_array)
         self.word_openers = {number for piece, number in self.ids.items() if piece.startswith(_MARK)}
-        self.spans_words = any(_MARK in piece.lstrip(_MARK) for piece in self.ids) or _MARK not in self.ids
+        self.is_joint = np.zeros((256, 256), dtype=bool)
+        for left, right in {pair for piece in self.ids for pair in pairwise(piece)}:
+            self.is_joint[left.encode()[-1], right.encode()[0]] = True
         scores = {piece: library.get_score(number) for piece, number in self.ids.items()}
         self.segment = Segmenter(scores, is_bpe=trainer.get(_MODEL_TYPE) == _BPE)
 
     def word_cache(self) -> WordCache:
         """A fresh memory of encoded words."""
-        return WordCache(lambda words: list(map(self._encode_word, words.to_pylist())), pa.string(), pa.list_(pa.int32()))
+        return WordCache(
+            lambda words: list(map(self._encode_word, words.to_pylist())), pa.string(), pa.list_(pa.int32())
+        )
 
     def encode(self, texts: pa.Array, known: WordCache) -> pa.Array:
         """The ids of each text."""
@@ -116,7 +120,8 @@ class PieceModel:
         starts = self._word_starts(data, offsets)
         ids = known(arrays.from_bytes(data, starts).cast(pa.string()))
         n_ids = arrays.part_sums(arrays.list_lengths(ids), np.diff(np.searchsorted(starts, offsets)))
-        return pa.ListArray.from_arrays(arrays.offsets_of(n_ids).astype(np.int32), ids.flatten(), mask=texts.is_null())
+        ids, n_ids = self._fuse_unknown(arrays.numbers(ids.flatten()), n_ids)
+        return pa.ListArray.from_arrays(arrays.offsets_of(n_ids).astype(np.int32), ids, mask=texts.is_null())
 
     def decode(self, id_lists: pa.Array) -> pa.Array:
         """The text of each list of ids."""
@@ -134,30 +139,27 @@ class PieceModel:
         return "".join(_as_text(data[first:end]) for first, end in pairwise(edges))
 
     def _word_starts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The places that no piece can span: the ends of texts and, in most models, the first mark of each run."""
-        begins = np.zeros(len(data) + 1, dtype=bool)
-        if not self.spans_words:
-            mark = _MARK.encode()
-            marks = np.flatnonzero(data == mark[0])
-            marks = marks[(data[marks + 1] == mark[1]) & (data[marks + 2] == mark[2])]
-            begins[marks] = True
-            begins[marks + len(mark)] = False
+        """The places that no piece can span: the ends of texts, and between characters that meet in no piece."""
+        begins = np.append(data & 0xC0 != 0x80, True)
+        begins[1:-1] &= ~self.is_joint.take(data[:-1].astype(np.uint16) << 8 | data[1:])
         begins[offsets] = True
         return np.flatnonzero(begins)
 
     def _encode_word(self, word: str) -> list[int]:
-        pieces = self.segment(word)
-        ids = [self.ids.get(piece) for piece in pieces]
-        if None not in ids:
-            return ids
         ids = []
-        for is_known, run in groupby(pieces, self.ids.__contains__):
-            if is_known:
-                ids.extend(map(self.ids.get, run))
+        for piece in self.segment(word):
+            if piece in self.ids:
+                ids.append(self.ids[piece])
             else:
-                ids.extend(map(self.byte_ids.get, "".join(run).encode()) if self.byte_ids else [self.unknown_id])
+                ids.extend(map(self.byte_ids.get, piece.encode()) if self.byte_ids else [self.unknown_id])
         return ids
 
+    def _fuse_unknown(self, ids: np.ndarray, n_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Leave one id for each run of unknown characters in a text."""
+        unknown = np.flatnonzero(ids == self.unknown_id)
+        surplus = np.setdiff1d(unknown[ids[unknown - 1] == self.unknown_id], offsets := arrays.offsets_of(n_ids))
+        return np.delete(ids, surplus), n_ids - np.diff(np.searchsorted(surplus, offsets))
+
     def _n_added(self, ids: np.ndarray) -> int:
         """How many spaces at the start of the decoded text are the normalizer's."""
         count = 0
@@ -178,7 +180,7 @@ def _as_text(data: bytes) -> str:
     try:
         return data.decode()
     except UnicodeDecodeError:
-        return _STRAY_BYTE.sub("�", data.decode(errors="surrogateescape"))
+        return _STRAY_BYTE.sub("\N{REPLACEMENT CHARACTER}", data.decode(errors="surrogateescape"))
 
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
