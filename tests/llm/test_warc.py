@@ -72,6 +72,7 @@ def test_written_records_read_back(spark):
 
 
 def test_canonical_urls(spark):
+    # The credentials in the first URL are made up.
     cases = {
         "HTTP://User:pw@A.Example:80": "http://a.example/",
         "https://a.example:443/P/q?b=2&utm_source=x&a=1#top": "https://a.example/P/q?a=1&b=2",

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from wattpanel.functions.columns import any_of, named
 from wattpanel.llm import arrays
 from wattpanel.llm.corpus import labelled_sample, per_document
-from wattpanel.llm.execution import Columns, map_batches, store
+from wattpanel.llm.execution import Columns, map_batches, store, store_result
 from wattpanel.llm.logistic import Logistic, probability
 from wattpanel.llm.views import VIEWS, both_views, matrix
 
@@ -81,8 +81,12 @@ def score_documents(docs: DataFrame, labels: DataFrame, settings: CoTraining = C
     Every row is scored, also one whose id is null or repeated, and is kept at a score of one half or more. A null text,
     or one without words, scores 0. Null and contradictory labels are ignored; without any label, all else is kept.
     """
-    views = store(both_views(docs, settings.metadata))
-    return co_train(views, labels, settings).score_views(views)
+
+    def job() -> DataFrame:
+        views = store(both_views(docs, settings.metadata))
+        return co_train(views, labels, settings).score_views(views)
+
+    return store_result(docs.sparkSession, job)
 
 
 def co_train(views: DataFrame, labels: DataFrame, settings: CoTraining = CoTraining()) -> QualityModel:

@@ -33,7 +33,7 @@ def repeat_groups(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
     """``(repeat_id, length, doc_id, start)`` for each occurrence of each maximal repeat of ``min_length`` or more.
 
     A repeat is maximal if extending it on either side would lose an occurrence. Repeats nest, so a large group of near
-    copies has very many: remove those first. Odd rows are treated as in ``repeats``.
+    copies or a long periodic run has very many: remove those first. Odd rows are treated as in ``repeats``.
     """
 
     def job() -> DataFrame:
