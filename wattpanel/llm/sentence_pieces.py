@@ -46,7 +46,7 @@ def encode(docs: DataFrame, model: str, verify: bool = False) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         pieces = _load(definition)
         known = pieces.word_cache()
-        for batch in text_portions(batches):
+        for batch in text_portions(batches, 2 * arrays.PORTION_BYTES):
             ids = pieces.encode(batch["text"], known)
             yield batch["doc_id"], ids, *([pc.equal(pieces.decode(ids), batch["text"])] if verify else [])
 
@@ -109,9 +109,7 @@ class PieceModel:
 
     def word_cache(self) -> WordCache:
         """A fresh memory of encoded words."""
-        return WordCache(
-            lambda words: list(map(self._encode_word, words.to_pylist())), pa.string(), pa.list_(pa.int32())
-        )
+        return WordCache(self._encode_words, pa.string(), pa.list_(pa.int32()))
 
     def encode(self, texts: pa.Array, known: WordCache) -> pa.Array:
         """The ids of each text."""
@@ -145,9 +143,14 @@ class PieceModel:
         begins[offsets] = True
         return np.flatnonzero(begins)
 
-    def _encode_word(self, word: str) -> list[int]:
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        order = pc.sort_indices(words)
+        ids = pa.array(map(self._ids_of, self.segment(arrays.numbers(words.take(order)))), pa.list_(pa.int32()))
+        return ids.take(pc.sort_indices(order))
+
+    def _ids_of(self, pieces: list[str]) -> list[int]:
         ids = []
-        for piece in self.segment(word):
+        for piece in pieces:
             if piece in self.ids:
                 ids.append(self.ids[piece])
             else:

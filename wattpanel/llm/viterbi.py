@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from math import inf
 
 from wattpanel.llm.vocabulary import merge_pairs
@@ -58,11 +58,33 @@ class Segmenter:
         self.ranks = {pair: -scores["".join(pair)] for pair in splits if scores.keys() >= set(pair)}
         self.allowed: dict[int, bool] = {}
 
-    def __call__(self, text: str) -> list[str]:
-        """The pieces of ``text``. Of equally good paths, the one whose last piece is longest wins."""
-        automaton, scores, sizes, allowed = self.automaton, self.scores, self.sizes, self.allowed
-        children, is_piece, output = automaton.children, automaton.is_piece, automaton.output
-        best, last, state = [0.0], [_ROOT], _ROOT
+    def __call__(self, texts: Iterable[str]) -> Iterator[list[str]]:
+        """The pieces of each text. Of equally good paths, the one whose last piece is longest wins.
+
+        The best paths to a position do not depend on what follows, so a text takes them over from the one before as far
+        as the two agree. Sorted words share about half of their work.
+        """
+        states, best, last, previous = [_ROOT], [0.0], [_ROOT], ""
+        for text in texts:
+            shared = 0
+            for mine, theirs in zip(text, previous):
+                if mine != theirs:
+                    break
+                shared += 1
+            del states[shared + 1 :], best[shared + 1 :], last[shared + 1 :]
+            self._extend(text[shared:], states, best, last)
+
+            pieces, end, previous = [], len(text), text
+            while end:
+                start = end - self.sizes[last[end]]
+                pieces.append(text[start:end])
+                end = start
+            yield pieces[::-1]
+
+    def _extend(self, text: str, states: list[int], best: list[float], last: list[int]) -> None:
+        """Append for each character the automaton's state, and the score and the last piece of the best path."""
+        automaton, scores, sizes, allowed, is_bpe = self.automaton, self.scores, self.sizes, self.allowed, self.is_bpe
+        children, is_piece, output, state = automaton.children, automaton.is_piece, automaton.output, states[-1]
         for character in text:
             state = children[state].get(character) or automaton.advance(state, character)
             node, top, choice, size = state if is_piece[state] else output[state], -inf, _ROOT, 0
@@ -73,19 +95,15 @@ class Segmenter:
                     may_follow = allowed.get(last[-size] << 32 | node)
                     if may_follow or may_follow is None and self._may_follow(last[-size], node):
                         top, choice = score, node
+                        if is_bpe:
+                            break
                 node = output[node]
             if size != 1 and best[-1] + scores[_ROOT] > top:
                 top, choice = best[-1] + scores[_ROOT], _ROOT
+            states.append(state)
             best.append(top)
             last.append(choice)
 
-        pieces, end = [], len(text)
-        while end:
-            start = end - sizes[last[end]]
-            pieces.append(text[start:end])
-            end = start
-        return pieces[::-1]
-
     def _may_follow(self, before: int, node: int) -> bool:
         if not self.is_bpe:
             return True
