@@ -14,7 +14,7 @@ from sentencepiece import SentencePieceProcessor
 
 from tests.llm.support import ODD_TEXTS, by_id, corpus, sample_texts, some_words, table_of, with_clashing_columns
 from tests.support import values
-from wattpanel.llm import queries
+from wattpanel.llm import queries, viterbi
 from wattpanel.llm.sentence_pieces import PieceModel, decode, encode
 from wattpanel.llm.vocabulary import read_vocabulary
 from wattpanel.session import small_table
@@ -51,6 +51,21 @@ def test_ids_equal_the_library(models, texts):
     assert own.encode(pa.array(texts), own.word_cache()).to_pylist() == library.encode(texts, num_threads=1)
 
 
+@pytest.mark.parametrize("kind", ["bpe", "unigram"])
+@pytest.mark.parametrize(("n_alone", "n_abreast"), [(0, 7), (0, 10_000), (10_000, 1)])
+def test_words_get_the_same_ids_alone_and_side_by_side(monkeypatch, kind, n_alone, n_abreast):
+    monkeypatch.setattr(viterbi, "_FEWEST_ABREAST", n_alone)
+    monkeypatch.setattr(viterbi, "_MOST_ABREAST", n_abreast)
+    # So few slots that remembered steps keep displacing each other.
+    monkeypatch.setattr(viterbi, "_TABLE_BITS", 4)
+    definition, chance = read_vocabulary(NAME) if kind == "bpe" else unigram_model(), random.Random(3)
+    texts = ["", "ab" * 300, *("".join(chance.choices(TRICKY, k=chance.randrange(40))) for _ in range(1000))]
+    own, library = PieceModel(definition), SentencePieceProcessor(model_proto=definition)
+    known = own.word_cache()
+    for batch in (texts, texts, [""]):
+        assert own.encode(pa.array(batch), known).to_pylist() == library.encode(batch, num_threads=1)
+
+
 def test_any_ids_decode_as_in_the_library_and_their_texts_encode_as_there(models):
     own, library = models
     chance = random.Random(1)

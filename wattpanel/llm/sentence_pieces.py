@@ -19,7 +19,7 @@ from sentencepiece import SentencePieceProcessor
 from wattpanel.functions.columns import named
 from wattpanel.llm import arrays
 from wattpanel.llm.execution import Columns, map_stream, text_portions
-from wattpanel.llm.viterbi import Segmenter
+from wattpanel.llm.viterbi import NO_NODE, ROOT, Segmenter
 from wattpanel.llm.vocabulary import WordCache, read_vocabulary
 
 # What stands for a space in pieces.
@@ -87,7 +87,7 @@ class PieceModel:
         library = SentencePieceProcessor(model_proto=definition)
         self.normalize, self.unknown_id = library.normalize, library.unk_id()
         self.ids: dict[str, int] = {}
-        self.byte_ids: dict[int, int] = {}
+        self.byte_ids = np.full(256, self.unknown_id, dtype=np.int32)
         self.surfaces: list[bytes] = []
         for number, piece in enumerate(map(library.id_to_piece, range(len(library)))):
             if library.is_byte(number):
@@ -106,6 +106,7 @@ class PieceModel:
             self.is_joint[left.encode()[-1], right.encode()[0]] = True
         scores = {piece: library.get_score(number) for piece, number in self.ids.items()}
         self.segment = Segmenter(scores, is_bpe=trainer.get(_MODEL_TYPE) == _BPE)
+        self.node_ids = np.array([self.ids.get(text, -1) for text in self.segment.automaton.texts], dtype=np.int32)
 
     def word_cache(self) -> WordCache:
         """A fresh memory of encoded words."""
@@ -144,18 +145,14 @@ class PieceModel:
         return np.flatnonzero(begins)
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        order = pc.sort_indices(words)
-        ids = pa.array(map(self._ids_of, self.segment(arrays.numbers(words.take(order)))), pa.list_(pa.int32()))
-        return ids.take(pc.sort_indices(order))
-
-    def _ids_of(self, pieces: list[str]) -> list[int]:
-        ids = []
-        for piece in pieces:
-            if piece in self.ids:
-                ids.append(self.ids[piece])
-            else:
-                ids.extend(map(self.byte_ids.get, piece.encode()) if self.byte_ids else [self.unknown_id])
-        return ids
+        """An id for each piece of each word, and one for each byte of a character that is no piece."""
+        data, offsets = arrays.to_bytes(words)
+        points = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), "<i4")
+        is_lead = data & 0xC0 != 0x80
+        nodes = self.segment(points, arrays.numbers(pc.utf8_length(words)))[np.cumsum(is_lead) - 1]
+        places = np.flatnonzero((nodes == ROOT) | is_lead & (nodes != NO_NODE))
+        ids = np.where(nodes[places] == ROOT, self.byte_ids[data[places]], self.node_ids[nodes[places]])
+        return arrays.lists_of(ids, np.diff(np.searchsorted(places, offsets)))
 
     def _fuse_unknown(self, ids: np.ndarray, n_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Leave one id for each run of unknown characters in a text."""

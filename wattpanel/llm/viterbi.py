@@ -1,17 +1,29 @@
-"""Segmenting text into the pieces of a vocabulary in one pass of an Aho-Corasick automaton."""
+"""Segmenting words into the pieces of a vocabulary in one pass of an Aho-Corasick automaton."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping
+import functools
+from collections.abc import Callable, Mapping
 from math import inf
 
+import numpy as np
+
+from wattpanel.llm import arrays
 from wattpanel.llm.vocabulary import merge_pairs
 
+# The node that stands for a character that is no piece, and the absence of any node.
+ROOT = 0
+NO_NODE = -1
+
 # How much less than the rarest piece an unknown character scores in a unigram model.
 _UNKNOWN_PENALTY = 10.0
 
-_ROOT = 0
-_REMEMBERED_PAIRS = 600_000
+# A step on arrays costs about as much as one on so many single words, and is fastest on about so many.
+_FEWEST_ABREAST = 64
+_MOST_ABREAST = 16_384
+
+_REMEMBERED_PAIRS = 400_000
+_TABLE_BITS = 21
 
 
 class Automaton:
@@ -24,91 +36,141 @@ class Automaton:
         self.texts = sorted({"", *(piece[:size] for piece in pieces for size in range(1, len(piece) + 1))}, key=len)
         self.is_piece = [text in pieces for text in self.texts]
         self.children: list[dict[str, int]] = [{} for _ in self.texts]
-        self.failure, self.output = [_ROOT] * len(self.texts), [_ROOT] * len(self.texts)
+        self.failure, self.output = [ROOT] * len(self.texts), [ROOT] * len(self.texts)
         nodes = {text: node for node, text in enumerate(self.texts)}
         for node, text in enumerate(self.texts[1:], 1):
             parent = nodes[text[:-1]]
-            if parent != _ROOT:
+            if parent != ROOT:
                 suffix = self.failure[node] = self.advance(self.failure[parent], text[-1])
                 self.output[node] = suffix if self.is_piece[suffix] else self.output[suffix]
             self.children[parent][text[-1]] = node
 
     def advance(self, node: int, character: str) -> int:
         """The node of the longest suffix in the trie, after one more character."""
-        while node != _ROOT and character not in self.children[node]:
+        while node != ROOT and character not in self.children[node]:
             node = self.failure[node]
-        return self.children[node].get(character, _ROOT)
+        return self.children[node].get(character, ROOT)
 
 
 class Segmenter:
-    """Finds the best path through all pieces that occur in a text. A character that is no piece stands for itself.
+    """Finds the best path through all pieces that occur in a word. A character that is no piece stands for itself.
 
     In a unigram model a path scores the sum of its pieces. In a BPE model the scores only order the merges, and the
     merged text is the one path on which every two neighbours, merged alone, come out as they are. So there all pieces
-    score 0, and any other pair of neighbours is barred.
+    score 0, and any other pair of neighbours is barred. Of equally good paths, that with the longest last piece wins.
+
+    The pieces that end at a position are the ``longest`` of the automaton's state, and then ever ``shorter`` ones along
+    the output links, down to a single character.
     """
 
     def __init__(self, scores: Mapping[str, float], is_bpe: bool):
-        self.automaton = Automaton(scores)
+        automaton = self.automaton = Automaton(scores)
         self.is_bpe = is_bpe
-        self.scores = [0.0 if is_bpe else scores.get(text, -inf) for text in self.automaton.texts]
-        self.scores[_ROOT] = 0.0 if is_bpe else min(scores.values(), default=0.0) - _UNKNOWN_PENALTY
-        self.sizes = [len(text) or 1 for text in self.automaton.texts]
+        self.scores = np.array([0.0 if is_bpe else scores.get(text, -inf) for text in automaton.texts])
+        self.scores[ROOT] = 0.0 if is_bpe else min(scores.values(), default=0.0) - _UNKNOWN_PENALTY
+        self.sizes = np.array([len(text) or 1 for text in automaton.texts])
+        self.longest = np.where(automaton.is_piece, np.arange(len(self.sizes)), automaton.output)
+        self.shorter = np.where(self.sizes > 1, automaton.output, NO_NODE)
+        self.as_lists = [table.tolist() for table in (self.scores, self.sizes, self.longest, self.shorter)]
         splits = ((piece[:at], piece[at:]) for piece in scores if is_bpe for at in range(1, len(piece)))
         self.ranks = {pair: -scores["".join(pair)] for pair in splits if scores.keys() >= set(pair)}
-        self.allowed: dict[int, bool] = {}
+        self.may_follow = functools.lru_cache(_REMEMBERED_PAIRS)(self._stay_apart)
+        self.which_may_follow = _PairTable(self.may_follow, np.bool_)
+        self.advance_all = _PairTable(lambda state, point: automaton.advance(state, chr(point)), np.int32)
 
-    def __call__(self, texts: Iterable[str]) -> Iterator[list[str]]:
-        """The pieces of each text. Of equally good paths, the one whose last piece is longest wins.
+    def __call__(self, points: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """For each code point of consecutive words, the node of the piece that ends there, or ``NO_NODE``.
 
-        The best paths to a position do not depend on what follows, so a text takes them over from the one before as far
-        as the two agree. Sorted words share about half of their work.
+        The words advance side by side, a character per step. The few longest would be left to walk on alone, at the
+        full cost of each step, so they go one by one.
         """
-        states, best, last, previous = [_ROOT], [0.0], [_ROOT], ""
-        for text in texts:
-            shared = 0
-            for mine, theirs in zip(text, previous):
-                if mine != theirs:
-                    break
-                shared += 1
-            del states[shared + 1 :], best[shared + 1 :], last[shared + 1 :]
-            self._extend(text[shared:], states, best, last)
-
-            pieces, end, previous = [], len(text), text
-            while end:
-                start = end - self.sizes[last[end]]
-                pieces.append(text[start:end])
-                end = start
-            yield pieces[::-1]
-
-    def _extend(self, text: str, states: list[int], best: list[float], last: list[int]) -> None:
-        """Append for each character the automaton's state, and the score and the last piece of the best path."""
-        automaton, scores, sizes, allowed, is_bpe = self.automaton, self.scores, self.sizes, self.allowed, self.is_bpe
-        children, is_piece, output, state = automaton.children, automaton.is_piece, automaton.output, states[-1]
-        for character in text:
-            state = children[state].get(character) or automaton.advance(state, character)
-            node, top, choice, size = state if is_piece[state] else output[state], -inf, _ROOT, 0
-            while node:
-                size = sizes[node]
-                score = best[-size] + scores[node]
-                if score > top:
-                    may_follow = allowed.get(last[-size] << 32 | node)
-                    if may_follow or may_follow is None and self._may_follow(last[-size], node):
-                        top, choice = score, node
-                        if is_bpe:
-                            break
-                node = output[node]
-            if size != 1 and best[-1] + scores[_ROOT] > top:
-                top, choice = best[-1] + scores[_ROOT], _ROOT
-            states.append(state)
+        ends = np.full(len(points), NO_NODE)
+        order = np.argsort(-lengths, kind="stable")
+        starts, lengths = arrays.offsets_of(lengths)[order], lengths[order]
+        for start, length in zip(starts[:_FEWEST_ABREAST], lengths):
+            ends[start : start + length] = self._walk_alone(points[start : start + length].tolist())
+        for first in range(_FEWEST_ABREAST, len(order), _MOST_ABREAST):
+            words = slice(first, first + _MOST_ABREAST)
+            self._walk_abreast(points, starts[words], lengths[words], ends)
+        return ends
+
+    def _walk_alone(self, points: list[int]) -> list[int]:
+        """The ends of the pieces of one word."""
+        (scores, sizes, longest, shorter), advance = self.as_lists, self.automaton.advance
+        state, best, last = ROOT, [0.0], [ROOT]
+        for character in map(chr, points):
+            state = advance(state, character)
+            node, top, choice = longest[state], -inf, ROOT
+            while node != NO_NODE:
+                score = best[-sizes[node]] + scores[node]
+                if score > top and (not self.is_bpe or self.may_follow(last[-sizes[node]], node)):
+                    top, choice = score, node
+                    if self.is_bpe:
+                        break
+                node = shorter[node]
             best.append(top)
             last.append(choice)
 
-    def _may_follow(self, before: int, node: int) -> bool:
-        if not self.is_bpe:
-            return True
-        if len(self.allowed) >= _REMEMBERED_PAIRS:
-            self.allowed.clear()
+        ends, position = [NO_NODE] * len(points), len(points)
+        while position:
+            ends[position - 1] = last[position]
+            position -= sizes[last[position]]
+        return ends
+
+    def _walk_abreast(self, points: np.ndarray, starts: np.ndarray, lengths: np.ndarray, ends: np.ndarray) -> None:
+        """Enter in ``ends`` the pieces of words that come longest first.
+
+        The score and the last piece of the best path to a position of a word are kept at ``columns[position] + word``.
+        """
+        n_reaching = np.searchsorted(-lengths, -np.arange(lengths[0] + 1), side="right")
+        columns = arrays.offsets_of(n_reaching)
+        best, last = np.full(columns[-1], -inf), np.full(columns[-1], ROOT)
+        best[: len(lengths)] = 0.0
+        states = np.full(len(lengths), ROOT)
+        for position, n_words in enumerate(n_reaching[1:].tolist(), 1):
+            states = self.advance_all(states[:n_words], points[starts[:n_words] + (position - 1)])
+            top, choice = best[columns[position] :], last[columns[position] :]
+            words, nodes = np.arange(n_words), self.longest[states]
+            while len(words):
+                before = columns[position - self.sizes[nodes]] + words
+                scores = best[before] + self.scores[nodes]
+                is_better, shorter = scores > top[words], self.shorter[nodes]
+                if self.is_bpe:
+                    is_better &= self.which_may_follow(last[before], nodes)
+                    shorter = np.where(is_better, NO_NODE, shorter)
+                better, going_on = np.flatnonzero(is_better), np.flatnonzero(shorter != NO_NODE)
+                top[words[better]], choice[words[better]] = scores[better], nodes[better]
+                words, nodes = words[going_on], shorter[going_on]
+
+        words = np.flatnonzero(lengths)
+        positions = lengths[words]
+        while len(words):
+            nodes = ends[starts[words] + positions - 1] = last[columns[positions] + words]
+            positions = positions - self.sizes[nodes]
+            words, positions = words[positions > 0], positions[positions > 0]
+
+    def _stay_apart(self, before: int, node: int) -> bool:
         left, right = self.automaton.texts[before], self.automaton.texts[node]
-        verdict = self.allowed[before << 32 | node] = merge_pairs(left + right, self.ranks)[-1] == right
-        return verdict
+        return node == ROOT or merge_pairs(left + right, self.ranks)[-1] == right
+
+
+class _PairTable:
+    """Applies a function of two numbers below 2^31 to arrays. It keeps a result until another one needs its slot."""
+
+    def __init__(self, compute: Callable[[int, int], int], result: type):
+        self.compute = compute
+        self.keys, self.results = np.full(1 << _TABLE_BITS, -1), np.zeros(1 << _TABLE_BITS, dtype=result)
+        self.shift = np.uint64(64 - _TABLE_BITS)
+
+    def __call__(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        keys = left.astype(np.int64, copy=False) << 32 | right
+        slots = (keys.view(np.uint64) * arrays.GOLDEN >> self.shift).view(np.int64)
+        results, missing = self.results[slots], np.flatnonzero(self.keys[slots] != keys)
+        if len(missing):
+            fresh, places = np.unique(keys[missing], return_inverse=True)
+            found = map(self.compute, *(half.tolist() for half in np.divmod(fresh, 1 << 32)))
+            results[missing] = np.fromiter(found, results.dtype, len(fresh))[places]
+            self.keys[slots[missing]] = keys[missing]
+            kept = missing[self.keys[slots[missing]] == keys[missing]]
+            self.results[slots[kept]] = results[kept]
+        return results
