@@ -39,8 +39,7 @@ def search_alpha(
     sums = _FoldSums.of(with_fold(with_reading(staged), folds, seed), folds)
     n = int(sum(sums.grams)[0, 0])
 
-    # Leaving out a fold that does not exist trains on all bills.
-    sets = in_parallel(staged.sparkSession, *(functools.partial(sums.training_set, fold) for fold in range(folds + 1)))
+    sets = sums.training_sets()
     models = fit_together([Fit(training, alpha) for training in sets for alpha in alphas])
     tested = [[fold] if fold < folds else range(folds) for fold in range(folds + 1) for _ in alphas]
     errors = sums.squared_errors(list(map(_Trial, models, tested)))
@@ -51,6 +50,11 @@ def search_alpha(
     return staged.sparkSession.createDataFrame(pa.Table.from_pandas(results.astype({"alpha": float})))
 
 
+def _by_set(rows: DataFrame, folds: int) -> DataFrame:
+    """A copy of each row for each other fold that can be left ``out``. The last does not exist, so its set has all."""
+    return rows.withColumn("out", F.explode(F.lit(np.arange(folds + 1, dtype=np.int16)))).where("out != fold")
+
+
 class _Trial(NamedTuple):
     """A model and the folds that it is tested on."""
 
@@ -68,22 +72,23 @@ class _FoldSums:
 
     @classmethod
     def of(cls, bills: DataFrame, folds: int) -> _FoldSums:
-        left_out = np.arange(folds + 1, dtype=np.int16)
-        by_set = bills.withColumn("out", F.explode(F.lit(left_out))).where("out != fold")
         cells, grams, medians = in_parallel(
             bills.sparkSession,
             lambda: materialize(TERMS.sums(bills, ["fold", *PLACES])),
             lambda: TERMS.gram_matrices(bills, F.col("fold")),
-            lambda: column_medians(by_set, ["out"], NUMBERS).collect(),
+            lambda: column_medians(_by_set(bills, folds), ["out"], NUMBERS).collect(),
         )
-        by_name = [{row.column_name: row.median for row in medians if row.out == out} for out in left_out]
+        by_name = [{row.column_name: row.median for row in medians if row.out == out} for out in range(folds + 1)]
         return cls(cells, [grams[fold] for fold in range(folds)], by_name)
 
-    def training_set(self, left_out: int) -> TrainingSet:
-        """All folds but one, with fills of their own."""
-        census = Census.of_cells(TERMS.merge(self.cells.where(F.col("fold") != left_out), PLACES))
-        gram = sum(gram for fold, gram in enumerate(self.grams) if fold != left_out)
-        return TrainingSet(FeatureProfile(census, self.medians[left_out]), gram)
+    def training_sets(self) -> list[TrainingSet]:
+        """All folds but the first, all but the second, and so on, and then all; each with fills of its own."""
+        folds, sets = len(self.grams), []
+        sums = TERMS.merge(_by_set(self.cells, folds), ["out", *PLACES])
+        for out, census in enumerate(Census.of_sets(sums, "out", folds + 1)):
+            gram = sum(gram for fold, gram in enumerate(self.grams) if fold != out)
+            sets.append(TrainingSet(FeatureProfile(census, self.medians[out]), gram))
+        return sets
 
     def squared_errors(self, trials: Sequence[_Trial]) -> np.ndarray:
         """The summed squared error of each trial; NaN for a model without weights.

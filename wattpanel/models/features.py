@@ -17,7 +17,7 @@ from wattpanel.models.moments import Terms
 from wattpanel.operators.quantiles import column_medians
 from wattpanel.schema import FLAGS, HISTORY
 from wattpanel.session import in_parallel
-from wattpanel.sources.scratch import Measured, measure
+from wattpanel.sources.scratch import Measured, held_bytes, materialize, measure
 
 TARGET = "lusage"
 
@@ -48,17 +48,27 @@ class Census:
     @classmethod
     def of(cls, training: DataFrame) -> Census:
         """The census of bills with a known target, from one scan."""
-        return cls.of_cells(TERMS.sums(training, PLACES))
+        cells = measure(TERMS.sums(training, PLACES), **_totals())
+        return cls._filled(cells, dict(_commonest_places(cells.rows).collect()))
 
     @classmethod
-    def of_cells(cls, sums: DataFrame) -> Census:
-        """The census of bills that are already summed by mozip and zipcode."""
-        known_places = {f"known_{name}": F.sum(F.when(F.isnotnull(name), F.col("n"))) for name in PLACES}
-        cells = measure(sums, **{name: F.sum(name) for name in TERMS.names}, **known_places)
-        totals = {name: value or 0 for name, value in cells.metrics.items()}
+    def of_sets(cls, sums: DataFrame, key: str, n_sets: int) -> list[Census]:
+        """The censuses of several sets of bills in one go, from their sums by place and ``key``, the set's number."""
+        stored, totals = materialize(sums), _totals()
+        by_set = stored.groupBy(key).agg(*named(n_bytes=held_bytes(stored.drop(key)), **totals))
+        summaries, commonest = in_parallel(sums.sparkSession, by_set.collect, _commonest_places(stored, key).collect)
+        figures = {row[key]: row.asDict() for row in summaries}
+
+        def census(number: int) -> Census:
+            own, rows = figures.get(number, {}), stored.where(F.col(key) == number).drop(key)
+            cells = Measured(rows, own.get("n_bytes", 0), {name: own.get(name) for name in totals})
+            return cls._filled(cells, {feature: level for owner, feature, level in commonest if owner == number})
+
+        return list(map(census, range(n_sets)))
 
-        commonest = place_levels(cells.rows).groupBy("feature").agg(F.expr("min(struct(-n, level)).level"))
-        places = dict(commonest.collect())
+    @classmethod
+    def _filled(cls, cells: Measured, places: Mapping[str, str]) -> Census:
+        totals = {name: value or 0 for name, value in cells.metrics.items()}
         if any(totals[f"known_{name}"] < totals["n"] for name in places):
             cells = measure(TERMS.merge(cells.rows.fillna(places), PLACES))
         flags = {name: 2 * totals[f"sum_{name}"] > totals[f"known_{name}"] for name in FLAGS if totals[f"known_{name}"]}
@@ -104,10 +114,19 @@ class FeatureProfile:
         return {**self.medians, **self.census.modes}
 
 
-def place_levels(cells: DataFrame) -> DataFrame:
-    """One row per place ``feature`` and ``level``, with its ``n`` training rows."""
-    levels = cells.unpivot("n", list(PLACES), "feature", "level").where("level IS NOT NULL")
-    return levels.groupBy("feature", "level").agg(*named(n="sum(n)"))
+def place_levels(cells: DataFrame, *keys: str) -> DataFrame:
+    """One row per place ``feature`` and ``level``, and any further ``keys``, with its ``n`` training rows."""
+    levels = cells.unpivot([*keys, "n"], list(PLACES), "feature", "level").where("level IS NOT NULL")
+    return levels.groupBy(*keys, "feature", "level").agg(*named(n="sum(n)"))
+
+
+def _commonest_places(cells: DataFrame, *keys: str) -> DataFrame:
+    return place_levels(cells, *keys).groupBy(*keys, "feature").agg(F.expr("min(struct(-n, level)).level"))
+
+
+def _totals() -> dict[str, Column]:
+    known_places = {f"known_{name}": F.sum(F.when(F.isnotnull(name), F.col("n"))) for name in PLACES}
+    return {**{name: F.sum(name) for name in TERMS.names}, **known_places}
 
 
 def attach_by_place(rows: DataFrame, table: Measured, value: str, fills: Mapping[str, Column], *keys: str) -> DataFrame:

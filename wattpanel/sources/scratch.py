@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from wattpanel.functions.columns import named
+from wattpanel.functions.columns import named, total
 from wattpanel.limits import BROADCAST_BYTES
 from wattpanel.sources import folders
 
@@ -124,12 +124,15 @@ class Measured:
         return candidates.join(self.join_side(), list(keys), how)
 
 
+def held_bytes(rows: DataFrame) -> Column:
+    """The aggregate that says how much memory flat rows take in a hash table."""
+    text = (F.coalesce(F.sum(F.octet_length(name)), F.lit(0)) for name, kind in rows.dtypes if kind == "string")
+    return total([F.count("*") * (_ROW_BYTES + _COLUMN_BYTES * len(rows.columns)), *text])
+
+
 def measure(rows: DataFrame, **metrics: Column | str) -> Measured:
     """Materialize flat rows, taking their size and the given aggregates while they are written."""
-    text = (F.sum(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string")
-    sizes = [F.count("*") * (_ROW_BYTES + _COLUMN_BYTES * len(rows.columns)), *text]
-    sizing = {f"_bytes{index}": size for index, size in enumerate(sizes)}
     observation = Observation()
-    written = materialize(rows.observe(observation, *named(**sizing, **metrics)))
+    written = materialize(rows.observe(observation, *named(_bytes=held_bytes(rows), **metrics)))
     found = observation.get
-    return Measured(written, sum(found[name] or 0 for name in sizing), {name: found[name] for name in metrics})
+    return Measured(written, found["_bytes"] or 0, {name: found[name] for name in metrics})
