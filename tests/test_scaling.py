@@ -3,21 +3,27 @@
 from __future__ import annotations
 
 import re
+from contextlib import ExitStack
 
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import DataFrameWriter
 
 from tests.support import assert_same_rows, plan_of, values
 from wattpanel.limits import BROADCAST_BYTES, SORTED_VALUES
 from wattpanel.operators import quantiles
+from wattpanel.operators.access import Policies
 from wattpanel.operators.baseline import fill_usage
 from wattpanel.operators.quality import run_checks
-from wattpanel.plans.layers import load_raw
+from wattpanel.plans.layers import load_raw, read_curated
+from wattpanel.plans.publishing import write_extracts
 from wattpanel.queries import insights
-from wattpanel.queries.common import raw_bills, staged_bills
-from wattpanel.session import session_settings
+from wattpanel.queries.common import curated_warehouse, raw_bills, staged_bills
+from wattpanel.session import default_settings, session_settings, small_table
+from wattpanel.sources.inputs import SCHEMAS
 from wattpanel.sources.scratch import measure
-from wattpanel.sources.tables import RAW
+from wattpanel.sources.tables import EXTRACTS, RAW
+from wattpanel.sources.warehouse import OPEN_FILES
 
 
 def failing_once(rows):
@@ -31,6 +37,22 @@ def failing_once(rows):
     return rows.mapInArrow(pass_on, rows.schema)
 
 
+def plan_of_extracts(warehouse, policies, monkeypatch):
+    """Write the extracts, and return how Spark plans that write, including any sort that it adds."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def explained(writer, path, **options):
+        if path == warehouse.path(EXTRACTS):
+            insert = f"EXPLAIN INSERT INTO {warehouse.full_name(EXTRACTS.name)} SELECT * FROM {{rows}}"
+            plans.append(warehouse.spark.sql(insert, rows=writer._df).first()[0])
+        write(writer, path, **options)
+
+    warehouse.create(EXTRACTS)
+    monkeypatch.setattr(DataFrameWriter, "parquet", explained)
+    write_extracts(warehouse, policies)
+    return plans[0]
+
+
 def test_the_study_window_and_the_columns_reach_the_scan(spark, sample_dir):
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
         plan = plan_of(insights.monthly_usage(spark, sample_dir))
@@ -94,3 +116,31 @@ def test_retried_tasks_double_neither_rows_nor_counts(spark, warehouse, odd_dir)
     measured = measure(failing_once(raw), n="count(*)")
     assert measured.metrics["n"] == measured.rows.count() == load_raw(warehouse, failing_once(raw)) == raw.count()
     assert_same_rows(warehouse.read(RAW).select(*raw.columns), raw)
+
+
+def test_the_copies_for_few_principals_are_neither_sorted_nor_shuffled(spark, sample_dir, monkeypatch):
+    plan = plan_of_extracts(curated_warehouse(spark, sample_dir), Policies.read(spark, sample_dir), monkeypatch)
+    assert "WriteFiles" in plan
+    assert not re.search("Sort|Exchange hashpartitioning", plan)
+
+
+def test_the_copies_for_many_principals_are_shared_between_tasks(spark, sample_dir, monkeypatch):
+    warehouse, given = curated_warehouse(spark, sample_dir), Policies.read(spark, sample_dir)
+    readers = [f"reader{number:03}" for number in range(OPEN_FILES + 8)]
+    shared = small_table(spark, [("shared", readers, ["Z001"])], SCHEMAS["row_policies"])
+    plan = plan_of_extracts(warehouse, Policies(shared, given.column_tags, given.tag_grants), monkeypatch)
+    assert "REBALANCE_PARTITIONS_BY_COL" in plan
+    n = read_curated(warehouse).where("zipcode = 'Z001'").count()
+    assert values(warehouse.read(EXTRACTS).groupBy("grantee").count()) == [(reader, n) for reader in readers]
+
+
+def test_a_default_lasts_until_its_last_user_ends_and_yields_to_the_session(spark):
+    key = "spark.sql.maxConcurrentOutputFileWriters"
+    with ExitStack() as first:
+        first.enter_context(default_settings(spark, {key: 5}))
+        with default_settings(spark, {key: 5}):
+            first.close()
+            assert spark.conf.get(key) == "5"
+    assert spark.conf.get(key, None) is None
+    with session_settings(spark, {key: 7}), default_settings(spark, {key: 5}):
+        assert spark.conf.get(key) == "7"

@@ -17,9 +17,9 @@ from wattpanel.plans.layers import BASELINE_RUN, read_curated
 from wattpanel.schema import CURATED_SCHEMA, INCOME_FLAGS
 from wattpanel.session import in_parallel, small_table
 from wattpanel.sources import folders
-from wattpanel.sources.scratch import materialize
+from wattpanel.sources.scratch import materialize, measure
 from wattpanel.sources.tables import COLUMN_TAGS, CURATED, EXTRACTS, READER_RIGHTS, ROW_POLICIES, TAG_GRANTS
-from wattpanel.sources.warehouse import Warehouse, sql_string
+from wattpanel.sources.warehouse import OPEN_FILES, Warehouse, sql_string
 
 _POLICY_TABLES = (ROW_POLICIES, COLUMN_TAGS, TAG_GRANTS)
 
@@ -81,10 +81,18 @@ def audit_views(warehouse: Warehouse, views: Mapping[str, str]) -> DataFrame:
 
 
 def write_extracts(warehouse: Warehouse, policies: Policies, run: str = BASELINE_RUN) -> DataFrame:
-    """Replace all extracts with one folder per principal, in a single write; return what each one sees."""
+    """Replace all extracts with one folder per principal, in a single write; return what each one sees.
+
+    A task makes a copy of each row per reader, so it must not hold them. With few principals they go straight to
+    their files. With many they are first shuffled into tasks of even size.
+    """
     curated = read_curated(warehouse, run)
-    warehouse.replace(EXTRACTS, visible_rows(curated, policies).withColumn("principal", _safe_name()))
-    for (principal,) in policies.grantees().select(_safe_name()).toLocalIterator():
+    principals = measure(policies.grantees().withColumn("principal", _safe_name()), n="count(*)")
+    copies = visible_rows(curated, policies).join(principals.join_side(), "grantee")
+    if principals.metrics["n"] >= OPEN_FILES:
+        copies = copies.hint("rebalance", "principal")
+    warehouse.replace(EXTRACTS, copies)
+    for (principal,) in principals.rows.select("principal").toLocalIterator():
         folders.create(warehouse.spark, f"{warehouse.path(EXTRACTS)}/principal={principal}")
     return scope_totals(curated, policies)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -33,6 +35,10 @@ _SETTINGS = {
     **MANY_SMALL_FILES,
 }
 
+# How many running blocks rely on each default, by session and key.
+_default_users: Counter[tuple[Any, str]] = Counter()
+_defaults_lock = threading.Lock()
+
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """The running session, or a new one. Leave ``master`` unset under ``spark-submit``."""
@@ -56,6 +62,29 @@ def session_settings(spark: SparkSession, settings: Mapping[str, Any]) -> Iterat
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, Any]) -> Iterator[None]:
+    """For the length of a block, supply the settings that the session has not chosen itself.
+
+    Blocks may overlap in several threads: a setting stays until the last of them has ended.
+    """
+    session = spark._jsparkSession
+    with _defaults_lock:
+        supplied = [key for key in settings if _default_users[session, key] or spark.conf.get(key, None) is None]
+        for key in supplied:
+            spark.conf.set(key, settings[key])
+            _default_users[session, key] += 1
+    try:
+        yield
+    finally:
+        with _defaults_lock:
+            for key in supplied:
+                _default_users[session, key] -= 1
+                if not _default_users[session, key]:
+                    del _default_users[session, key]
+                    spark.conf.unset(key)
+
+
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent actions at once, so that the tail of one job does not leave the cluster idle.
 

@@ -14,6 +14,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from wattpanel.functions.columns import named
 from wattpanel.limits import CHANGE_BYTES, CHANGE_SETS
+from wattpanel.session import default_settings
 from wattpanel.sources import folders
 from wattpanel.sources.scratch import Measured, scratch_path
 from wattpanel.sources.versions import Version
@@ -21,6 +22,11 @@ from wattpanel.sources.versions import Version
 # Changes are worked into the base once their files are this large beside it, so a row is rewritten only a few times.
 _CHANGE_SHARE = 0.25
 
+# A task that fills fewer partitions than this keeps a file open for each, instead of sorting all its rows by
+# partition. An open file holds at most one row group in memory.
+OPEN_FILES = 32
+_ROW_GROUP_BYTES = 16 * 1024 * 1024
+
 
 def plain_name(name: object) -> str:
     """``name`` as text, provided that it is safe as the name of a table, view or folder."""
@@ -268,9 +274,14 @@ class Warehouse:
             fixed, *levels = levels
             rows = table.align(rows.withColumn(fixed, F.lit(partition))).drop(fixed)
             path = f"{path}/{fixed}={plain_name(partition)}"
+        options, settings = {"partitionOverwriteMode": scope}, {}
         if table.cluster_by:
             rows = rows.sortWithinPartitions(*levels, *table.cluster_by)
-        rows.write.partitionBy(*levels).option("partitionOverwriteMode", scope).parquet(path, mode="overwrite")
+        elif levels:
+            options["parquet.block.size"] = _ROW_GROUP_BYTES
+            settings["spark.sql.maxConcurrentOutputFileWriters"] = OPEN_FILES
+        with default_settings(rows.sparkSession, settings):
+            rows.write.partitionBy(*levels).options(**options).parquet(path, mode="overwrite")
         if table.key:
             version.commit(self.spark)
         if partition is None:
