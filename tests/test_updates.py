@@ -6,8 +6,8 @@ import datetime as dt
 
 import pytest
 
-from tests.support import Stop, assert_same_rows, bill, delivery, files_of, frame, n_rows, values
-from wattpanel.limits import CHANGE_BYTES, CHANGE_SETS
+from tests.support import Stop, assert_same_rows, bill, delivery, files_of, frame, n_rows, plan_of, values
+from wattpanel.limits import BROADCAST_BYTES, CHANGE_BYTES, CHANGE_SETS
 from wattpanel.plans import history, layers
 from wattpanel.plans.imputation import impute_with_medians
 from wattpanel.plans.updates import merge_deliveries, refresh_curated
@@ -93,6 +93,20 @@ def test_a_write_stopped_halfway_is_not_seen_and_loses_nothing(loaded, monkeypat
     assert april_of(loaded) == [(None, 2.0, None), ("H1", 9.0, "updated")]
 
 
+def test_changes_too_large_to_broadcast_neither_rewrite_nor_shuffle_the_other_bills(spark, loaded):
+    deliveries = [delivery(number, 5, hh_id=f"H{number}", lusage=7.0) for number in range(1, 100)]
+    base = loaded.path(STAGING)
+    limits = {BROADCAST_BYTES.key: 160, CHANGE_BYTES.key: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
+    with session_settings(spark, limits):
+        merge(loaded, *deliveries)
+        assert loaded.path(STAGING) == base
+        staged = loaded.read(STAGING)
+        joins = [line for line in plan_of(staged).splitlines() if "BroadcastHashJoin" in line]
+        assert any("LeftSemi" in join for join in joins) and any("LeftAnti" in join for join in joins)
+        assert staged.count() == len(deliveries) + 3
+        assert_same_rows(spark.table(loaded.full_name(STAGING.name)), staged)
+
+
 def test_a_refresh_moves_fills_in_months_without_deliveries(loaded):
     impute_with_medians(loaded)
     assert values(layers.read_curated(loaded).where("month = 5"), "lusage") == [1.5]

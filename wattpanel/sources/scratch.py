@@ -109,20 +109,36 @@ class Measured:
         """
         if self.is_small:
             return other.join(self.join_side(), list(keys), "left_semi")
-        n_words = BROADCAST_BYTES.of(other.sparkSession) // (_ROW_BYTES + 2 * _COLUMN_BYTES)
-        if self.rows.count() >= n_words * _WORD_BITS:
-            return other
-        digest = F.xxhash64(*(F.col(key).cast(self.rows.schema[key].dataType) for key in keys))
-        word, bit = F.pmod(F.shiftright(digest, 8), F.lit(n_words)), F.pmod(digest, F.lit(_WORD_BITS)).cast("int")
-        positions = self.rows.select(*named(_word=word, bit=bit))
-        bitmap = positions.groupBy("_word").agg(*named(_bits="bit_or(shiftleft(1L, bit))"))
-        return other.join(F.broadcast(bitmap), (word == F.col("_word")) & (F.getbit("_bits", bit) == 1), "left_semi")
+        bitmap = self._bitmap(keys)
+        return other.join(*bitmap, "left_semi") if bitmap else other
 
     def select_from(self, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
         """An inner or semi join in which few rows of ``other`` match. Most of the rest are never shuffled."""
         candidates = other if self.is_small else self.prefilter(other, keys)
         return candidates.join(self.join_side(), list(keys), how)
 
+    def drop_from(self, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """An anti join in which few rows of ``other`` match. Most of the rest are never shuffled.
+
+        ``other`` may be read twice, and must give the same rows each time.
+        """
+        bitmap = None if self.is_small else self._bitmap(keys)
+        if not bitmap:
+            return other.join(self.join_side(), list(keys), "left_anti")
+        candidates, unmatched = (other.join(*bitmap, how) for how in ("left_semi", "left_anti"))
+        return candidates.join(self.rows, list(keys), "left_anti").unionByName(unmatched)
+
+    def _bitmap(self, keys: Sequence[str]) -> tuple[DataFrame, Column] | None:
+        """The hashed keys as a join side, and the condition that a row's bit is set. None if they would fill it."""
+        n_words = BROADCAST_BYTES.of(self.rows.sparkSession) // (_ROW_BYTES + 2 * _COLUMN_BYTES)
+        if n_words <= 0 or self.rows.count() >= n_words * _WORD_BITS:
+            return None
+        digest = F.xxhash64(*(F.col(key).cast(self.rows.schema[key].dataType) for key in keys))
+        word, bit = F.pmod(F.shiftright(digest, 8), F.lit(n_words)), F.pmod(digest, F.lit(_WORD_BITS)).cast("int")
+        positions = self.rows.select(*named(_word=word, bit=bit))
+        bitmap = positions.groupBy("_word").agg(*named(_bits="bit_or(shiftleft(1L, bit))"))
+        return F.broadcast(bitmap), (word == F.col("_word")) & (F.getbit("_bits", bit) == 1)
+
 
 def held_bytes(rows: DataFrame) -> Column:
     """The aggregate that says how much memory flat rows take in a hash table."""

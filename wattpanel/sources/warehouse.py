@@ -143,8 +143,8 @@ class Warehouse:
         rows = self.spark.read.schema(table.schema).parquet(version.folder)
         if version.changes:
             changes = self._changes(table, version)
-            keys = Measured(changes.select(*table.key), version.n_bytes).join_side()
-            rows = rows.join(keys, list(table.key), "left_anti").unionByName(_latest(changes, table, version))
+            replaced = Measured(changes.select(*table.key), version.n_bytes)
+            rows = replaced.drop_from(rows, table.key).unionByName(_latest(changes, table, version))
         return rows.select(*table.schema.names)
 
     def load(self, table: Table, rows: DataFrame) -> int:
@@ -173,14 +173,15 @@ class Warehouse:
         """Let each row, whose key must be its own and not null, replace all stored rows with that key.
 
         Only those rows are written, as a change set. Now and then the sets are folded into one, or into the base.
+        The latter shuffles and rewrites the whole table, so it waits until sets pile up: a lone one is cheap to read.
         """
         self._check_layout(table)
         version = self._version(table).with_change(changes.n_bytes)
         if not any("=" in name for name in folders.names_in(self.spark, version.folder)) and not self.has_rows(table):
             self.load(table, changes.rows)
             return
-        self._write_changes(table, changes.rows, version)
-        on_top = folders.size(self.spark, version.changes_folder)
+        self._write_changes(table, changes.rows, version, rebalance=changes.is_small)
+        on_top = folders.size(self.spark, version.changes_folder) if len(version.changes) > 1 else 0
         if on_top > CHANGE_BYTES.of(self.spark) and on_top > _CHANGE_SHARE * folders.size(self.spark, version.folder):
             self.compact(table)
         elif len(version.changes) > CHANGE_SETS.of(self.spark):
@@ -201,9 +202,11 @@ class Warehouse:
         reader = self.spark.read.schema(_numbered(table).schema).option("basePath", version.changes_folder)
         return reader.parquet(*paths)
 
-    def _write_changes(self, table: Table, rows: DataFrame, version: Version) -> None:
+    def _write_changes(self, table: Table, rows: DataFrame, version: Version, rebalance: bool = True) -> None:
+        """Write the version's last change set. Without ``rebalance``, few rows would be strewn over many files."""
         path = f"{version.changes_folder}/change={version.changes[-1]}"
-        table.align(rows).hint("rebalance").write.parquet(path, mode="overwrite")
+        rows = table.align(rows)
+        (rows.hint("rebalance") if rebalance else rows).write.parquet(path, mode="overwrite")
         version.commit(self.spark)
         self._define_view(table, version)
 
