@@ -10,15 +10,16 @@ import random
 
 import pytest
 
-from tests.support import assert_same_rows, values
+from tests.support import assert_same_rows, files_of, values
 from wattpanel.limits import WHOLE_FILE_BYTES
 from wattpanel.plans.ingest import LoadReport, ingest
 from wattpanel.schema import BILL_COLUMNS, BILL_SCHEMA, load_schema, parse_schema
 from wattpanel.session import session_settings, small_table
-from wattpanel.sources import tables
+from wattpanel.sources import csv_records, tables
 from wattpanel.sources.csv_records import parse_bills, records_of_texts, records_of_uploads, with_cells
 from wattpanel.sources.inputs import read_input
 from wattpanel.sources.landing import read_records
+from wattpanel.sources.warehouse import Warehouse
 from wattpanel.streaming.uploads import stage_uploads
 
 BAD = "bad_cell"
@@ -69,6 +70,33 @@ def test_cells_are_typed_strictly(spark, kind, good, bad):
     assert repr([row[1:] for row in found]) == repr(expected)
 
 
+@pytest.mark.parametrize(
+    ("kind", "cells"),
+    [
+        ("INT64", {"2010": 2010, "2010.0": None, "1e3": None, "1 2": None}),
+        ("FLOAT64", {"6.5": 6.5, "1e3": 1000.0, "1f1": None, "1x1p3": None}),
+        ("BOOL", {"Y": True, "false": False}),
+    ],
+)
+def test_usual_cells_are_typed_without_a_pattern(spark, monkeypatch, kind, cells):
+    for pattern in ("_NUMBER", "_WORD"):
+        monkeypatch.setattr(csv_records, pattern, "(?!)")
+    found = values(parse(spark, "\n".join(["header", *cells]), schema_of(x=kind)), "record_no", "x", "reason")
+    assert [row[1:] for row in found] == [(value, BAD if value is None else None) for value in cells.values()]
+
+
+def test_small_files_share_tasks_in_a_session_made_elsewhere(spark, tmp_path):
+    n_files = 64 * spark.sparkContext.defaultParallelism
+    for number in range(n_files):
+        (tmp_path / f"upload-{number}.csv").write_text(HEADER + "H1,no year\n")
+    plain = spark.newSession()
+    plain.conf.unset("spark.sql.files.openCostInBytes")
+    warehouse = Warehouse.scratch(plain)
+    assert ingest(warehouse, str(tmp_path)) == LoadReport(0, n_files, 0)
+    assert len(files_of(warehouse.path(tables.CSV_QUARANTINE))) <= spark.sparkContext.defaultParallelism
+    assert plain.conf.get("spark.sql.files.openCostInBytes", None) is None
+
+
 def test_short_records_load_and_long_ones_do_not(spark):
     text = "\N{BOM}\r\nname,a,b\n\nshort\r\n\r\nlong,1,2,\nboth,x, y ,3\n \nlast,1,2"
     parsed = parse(spark, text, schema_of(name="STRING", a="INT64", b="INT64"))

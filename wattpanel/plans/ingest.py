@@ -12,6 +12,7 @@ from wattpanel.operators.staging import stamp
 from wattpanel.operators.upload_audit import refused_files
 from wattpanel.plans.layers import load_raw, rebuild_staging
 from wattpanel.schema import BILL_SCHEMA, STUDY_WINDOW, StudyWindow
+from wattpanel.session import MANY_SMALL_FILES, WIDE_ROWS, default_settings
 from wattpanel.sources.csv_records import parse_bills, parsed_once
 from wattpanel.sources.landing import read_records
 from wattpanel.sources.scratch import measure
@@ -47,7 +48,8 @@ def load_records(
     warehouse: Warehouse, records: DataFrame, schema: StructType = BILL_SCHEMA, strict: bool = False
 ) -> LoadReport:
     """Replace the raw table and the quarantine. If ``strict``, one bad record keeps its whole file out."""
-    with parsed_once(records, schema) as (bills, bad_records):
+    settings = default_settings(warehouse.spark, MANY_SMALL_FILES | WIDE_ROWS)
+    with settings, parsed_once(records, schema) as (bills, bad_records):
         n_bad_records = warehouse.load(CSV_QUARANTINE, stamp(bad_records))
         n_refused_files = 0
         if strict:

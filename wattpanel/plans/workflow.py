@@ -12,6 +12,7 @@ from wattpanel.plans.layers import read_staging, rebuild_staging
 from wattpanel.plans.modelling import train_linear_model
 from wattpanel.plans.reports import report_insights
 from wattpanel.schema import STUDY_WINDOW, StudyWindow
+from wattpanel.session import MANY_SMALL_FILES, WIDE_ROWS, default_settings
 from wattpanel.sources import folders
 from wattpanel.sources.landing import read_records
 from wattpanel.sources.scratch import scratch_scope
@@ -41,7 +42,7 @@ def run_workflow(warehouse: Warehouse, landing: str, run_id: str, window: StudyW
     remaining = [name for name in steps if name not in finished]
     for name in remaining:
         log.info("run %s: %s", run_id, name)
-        with scratch_scope(spark):
+        with default_settings(spark, MANY_SMALL_FILES | WIDE_ROWS), scratch_scope(spark):
             steps[name]()
         folders.touch(spark, f"{markers}/{name}")
     return remaining

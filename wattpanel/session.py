@@ -21,6 +21,9 @@ MANY_SMALL_FILES = {
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "128",
 }
 
+# The JVM would interpret any longer method, which is far slower than doing without whole-stage code.
+WIDE_ROWS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 # Results do not depend on these settings, so the library also runs in a session made elsewhere.
 _SETTINGS = {
     "spark.ui.enabled": "false",
@@ -30,8 +33,7 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A workflow generates a few hundred classes, and its jobs share many of them.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # The JVM would interpret any longer method, which is far slower than doing without whole-stage code.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
+    **WIDE_ROWS,
     **MANY_SMALL_FILES,
 }
 

@@ -25,7 +25,7 @@ from wattpanel.session import cached
 
 # The CSV dialect as regular expressions. They never backtrack, so a cell may be of any length.
 _QUOTED = r'"(?:[^"]++|"")*+"'
-_RECORD = rf'(?:[^"\r\n]++|(?<![^,\n]){_QUOTED}|"|\r(?!\n|\z))++'
+_RECORD = rf'(?:[^"\r\n]+|(?<![^,\n]){_QUOTED}|"|\r(?!\n|\z))++'
 _CELL = rf"((?:{_QUOTED})?+[^,]*+),"
 _STAYS_QUOTED = r'(?:[^"]++|"")*+\z'
 _ENDS_QUOTED = rf'\A(?:(?:{_QUOTED}|(?!"))[^,]*+,)*+"{_STAYS_QUOTED}'
@@ -34,6 +34,10 @@ _WORD = r"\A\s*+[+-]?+\w++\s*+\z"
 _NOT_A_NUMBER = r"(?i)\A\s*[+-]?nan\s*\z"
 _BYTE_ORDER_MARK = "\N{BOM}"
 
+# The usual spellings of a flag.
+_TRUE = ("1", "true", "t", "Y", "yes", "True", "TRUE", "T", "y", "Yes")
+_FALSE = ("0", "false", "f", "N", "no", "False", "FALSE", "F", "n", "No")
+
 
 def ends_in_quotes(text: Column) -> Column:
     """Whether text that begins a record ends within a quoted cell. A quote opens one only at the start of a cell."""
@@ -125,7 +129,18 @@ def parsed_once(records: DataFrame, schema: StructType = BILL_SCHEMA) -> Iterato
 
 
 def _typed(cell: Column, kind: DataType) -> Column:
-    """The cell as the given type, or null. Casts trim white space themselves."""
+    """The cell as the given type, or null. Patterns are slow, so only unusual cells are matched against one."""
+    if isinstance(kind, BooleanType):
+        return F.when(cell.isin(*_FALSE), False).when(cell.isin(*_TRUE), True).otherwise(_checked(cell, kind))
+    if isinstance(kind, (LongType, DoubleType)):
+        # Between such ends a cast finds nothing to trim, no type suffix and no hexadecimal prefix.
+        is_bare = F.substring(cell, 1, 1).between("1", "9") & F.substring(cell, -1, 1).between("0", "9")
+        return F.when(is_bare, cell.try_cast(kind.simpleString())).otherwise(_checked(cell, kind))
+    return _checked(cell, kind)
+
+
+def _checked(cell: Column, kind: DataType) -> Column:
+    """``_typed`` for a cell of any form. Casts trim white space themselves."""
     if isinstance(kind, DoubleType):
         # A bare cast would also accept Java literals such as 1f and 0x1p3.
         return F.when(cell.rlike(_NUMBER), cell.try_cast("double")).when(cell.rlike(_NOT_A_NUMBER), math.nan)
